@@ -1,0 +1,76 @@
+"""Small files and scratch folders on whichever file system Spark is set up for."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A folder of small text files, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest file name that matches a glob pattern, if any does."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> None:
+        """Make a file appear with all its text at once; raise `FileExistsError` if the name is taken."""
+        draft, final = self._child(f"_draft-{uuid4().hex}"), self._child(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise FileExistsError(final.toString())
+
+    def new_temporary_folder(self) -> str:
+        """Make a folder of a new name inside this one, to be removed when the application ends."""
+        folder = self._child(f"cofferlake-{uuid4().hex}")
+        self._files.mkdirs(folder)
+        self._files.deleteOnExit(folder)
+        return folder.toString()
+
+    def _child(self, name: str):
+        return self._path_class(self._path, name)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that every executor can reach, inside the one named by `spark.checkpoint.dir`.
+
+    Only a local session may leave that setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cofferlake-"))
+        shared = context.getCheckpointDir()
+    return Folder(spark, shared).new_temporary_folder()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared scratch space and read them back.
+
+    This cuts the lineage, survives the loss of any executor, and tells Spark the true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
