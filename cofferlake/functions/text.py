@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cofferlake.functions.columns import ColumnOrName
 
-WORD = r"[\p{L}\p{N}]+"
+_GAP_AND_WORD = r"([^\p{L}\p{N}]*+)([\p{L}\p{N}]*+)"
+_PLAIN_TITLE = r"^(?:[A-Z][a-z]*+(?: |\z))*+\z"
 
 # The shape of an email address. It ends in \z because $ would let a final newline pass.
 EMAIL = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
@@ -32,15 +33,17 @@ def identifier(column: ColumnOrName) -> Column:
 def title_case(column: ColumnOrName) -> Column:
     """The trimmed text with each run of letters and digits capitalised: `north-EAST` gives `North-East`.
 
-    Spark's `initcap` will not do, since it starts a new word only after a space.
+    Spark's `initcap` will not do, since it starts a new word only after a space. Taking a text apart
+    is slow, so the many that are plainly right already are passed through.
     """
     text = F.trim(column)
-    pieces = F.zip_with(
-        F.split(text, WORD),
-        F.regexp_extract_all(text, F.lit(WORD), 0),
-        lambda gap, word: F.concat_ws("", gap, F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2)))),
-    )
-    return F.array_join(pieces, "")
+    gaps, words = (F.regexp_extract_all(text, F.lit(_GAP_AND_WORD), group) for group in (1, 2))
+    rebuilt = F.array_join(F.zip_with(gaps, words, lambda gap, word: F.concat(gap, _capitalised(word))), "")
+    return F.when(text.rlike(_PLAIN_TITLE), text).otherwise(rebuilt)
+
+
+def _capitalised(word: Column) -> Column:
+    return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
 
 
 def digits_only(column: ColumnOrName) -> Column:

@@ -6,14 +6,12 @@ Unlike snapshots, this also sees the changes that came and went between two runs
 from pyspark.sql import DataFrame
 
 from cofferlake.history.snapshots import RECORDED, TRACKED
-from cofferlake.operators.dedup import first_per_key
+from cofferlake.operators.sequences import Sequences
 from cofferlake.operators.versioning import Timeline
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.silver import accounts
 from cofferlake.sources.tables import Table
 
-STATE_KEY = ("account_id", "lchg_time")
-
 
 def history_table(warehouse: Warehouse) -> Table:
     """Where the backfilled history is stored."""
@@ -27,8 +25,7 @@ def dated_states(raw: DataFrame) -> DataFrame:
 
 def timeline(states: DataFrame) -> Timeline:
     """The timeline of `dated_states`. Rival states of one moment are decided as in Silver."""
-    distinct = first_per_key(states, STATE_KEY, accounts.latest_first())
-    return Timeline(distinct, *STATE_KEY, TRACKED, sample_from=states)
+    return Timeline(Sequences.of(states, ["account_id"], ["lchg_time"]).without_ties(accounts.latest_first()), TRACKED)
 
 
 def as_history(versions: DataFrame) -> DataFrame:

@@ -53,14 +53,14 @@ def rank_anomalies(transactions: DataFrame, sample_from: DataFrame | None = None
     score = " + ".join(f"{name}_surprise" for name in surprises)
     scored = materialize(judged).selectExpr("*", f"round({score}, 4) AS anomaly_score", f"greatest({reasons}).reason AS main_reason")
     queue = Sequences.of(scored.withColumn("_descending", F.negative("anomaly_score")), [], ["_descending", "tran_id"])
-    return queue.with_running_sums({"review_rank": F.lit(1)}).to_frame().drop("_descending")
+    return queue.with_running_sums({"review_rank": "1"}).to_frame().drop("_descending")
 
 
 def _observations(transactions: DataFrame, sample_from: DataFrame | None) -> DataFrame:
     """What each transaction shows of the four habits. Amounts and gaps are on a log scale."""
     ordered = Sequences.of(transactions, ["account_id"], ["created_date", "tran_id"], sample_from)
     return (
-        ordered.with_previous("previous_time", F.col("created_date"))
+        ordered.with_previous("previous_time", "created_date")
         .to_frame()
         .selectExpr(
             "tran_id",

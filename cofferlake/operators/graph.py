@@ -9,12 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofferlake.operators.frames import union_all
 from cofferlake.operators.joins import join_spread
-from cofferlake.sources.storage import materialize
-
-# A search merges the tables of its levels into one whenever there are this many.
-MAX_LEVEL_TABLES = 16
+from cofferlake.sources.storage import materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,19 +53,19 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     `hops` is the length of the shortest path from any source, and `source` the least source that is
     so near. The search is breadth-first from all sources at once, so each node is expanded once.
     """
+    spark = edges.sparkSession
     links = materialize(edges.selectExpr("src AS node", "dst").distinct())
-    frontier = materialize(sources.selectExpr("node", "0 AS hops", "node AS source"))
-    levels = [frontier]
-    for hops in count(1):
-        reached = join_spread(links, frontier, ["node"]).groupBy(F.col("dst").alias("node"))
-        frontier = materialize(
-            reached.agg(F.lit(hops).alias("hops"), F.min("source").alias("source")).join(
-                union_all(levels).select("node"), "node", "left_anti"
-            )
-        )
+    level = sources.selectExpr("node", "0 AS hops", "node AS source")
+    folder, reader = scratch_folder(spark), spark.read.schema(level.schema)
+    for hops in count():
+        level.write.parquet(f"{folder}/{hops}")
+        frontier, reached = reader.parquet(f"{folder}/{hops}"), reader.parquet(f"{folder}/*")
         if frontier.isEmpty():
             break
-        levels.append(frontier)
-        if len(levels) == MAX_LEVEL_TABLES:
-            levels = [materialize(union_all(levels))]
-    return union_all(levels)
+        level = (
+            join_spread(links, frontier, ["node"])
+            .groupBy(F.expr("dst AS node"))
+            .agg(F.expr("min(hops) + 1 AS hops"), F.min("source").alias("source"))
+            .join(reached, "node", "left_anti")
+        )
+    return reached

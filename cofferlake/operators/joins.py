@@ -54,6 +54,8 @@ def join_spread(
 
     ways = F.ceil(F.count("*") / SAMPLED_PER_SHARE).cast("int").alias("_ways")
     hot = describe_hot_keys(rows if sample_from is None else sample_from, keys, ways)
+    if hot is None:
+        return rows.join(parents, list(keys), how)
     # The partition id parts even identical rows and, unlike a random salt, is the same on a retry.
     salted = attach_hot(rows, hot, keys).withColumn("_salt", F.expr("spark_partition_id() % coalesce(_ways, 1)"))
     copies = attach_hot(parents, hot, keys).withColumn("_salt", F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))"))

@@ -8,110 +8,126 @@ slice and broadcast back. Groups that are not hot stay whole, and the rows are s
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cofferlake.operators.dedup import first_per_key
 from cofferlake.operators.skew import SAMPLED_PER_SHARE, attach_hot, describe_hot_keys, share_count
 
-
-def _position(order: Sequence[str]) -> Column:
-    """One comparable value for a row's place in `order`, ascending with nulls last."""
-    fields = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in order)
-    return F.expr(f"struct({fields})")
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+Combine = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
 class Sequences:
     """Rows grouped by `keys` and sorted by `order`, ascending with nulls last.
 
-    Start with `Sequences.of`, chain the steps, and end with `to_frame`. No two rows of a group may
-    be equal in `order`. Without keys, the whole table is one group.
+    Start with `Sequences.of`, chain the steps, whose values are SQL expressions, and end with
+    `to_frame`. No two rows of a group may be equal in `order`; `without_ties` sees to that. Without
+    keys, the whole table is one group.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    is_sliced: bool = False
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame | None = None
     ) -> Sequences:
-        """Slice the hot groups of `rows`.
+        """Slice the hot groups of `rows`, if it has any.
 
         Args:
             sample_from: A table with about the same keys and order values that is cheaper to scan.
         """
         sampled = F.sort_array(F.collect_list(_position(order)))
-        cuts = F.filter(sampled, lambda _, index: index % SAMPLED_PER_SHARE == SAMPLED_PER_SHARE - 1)
+        cuts = F.filter(sampled, lambda _, index: (index + 1) % SAMPLED_PER_SHARE == 0)
         hot = describe_hot_keys(rows if sample_from is None else sample_from, keys, cuts.alias("_cuts"))
+        if hot is None:
+            return cls(rows, keys, order)
         with_cuts = attach_hot(rows, hot, keys) if keys else rows.withColumn("_cuts", hot.scalar())
         sliced = with_cuts.withColumns(
             {"_position": _position(order), "_is_hot": F.isnotnull("_cuts"), "_slice": F.lit(0)}
         )
         # A row's slice is the number of cuts at or before it, found bit by bit in a binary search.
         for bit in reversed(range(share_count(rows.sparkSession).bit_length())):
-            step = 1 << bit
-            advance = f"IF(get(_cuts, _slice + {step - 1}) <= _position, {step}, 0)"
+            advance = f"IF(get(_cuts, _slice + {2**bit - 1}) <= _position, {2**bit}, 0)"
             sliced = sliced.withColumn("_slice", F.expr(f"_slice + {advance}"))
-        return cls(sliced.drop("_cuts", "_position"), keys, order)
+        return cls(sliced.drop("_cuts", "_position"), keys, order, is_sliced=True)
 
-    def with_running_sums(self, amounts: Mapping[str, Column]) -> Sequences:
-        """Add, under each name, the sum of a non-null amount over this and all earlier rows."""
-        by_slice = _earlier(Window.partitionBy(*self.keys).orderBy("_slice"))
-        brought_forward = self._summarise_slices([F.sum(amount).alias(name) for name, amount in amounts.items()]).select(
-            *self._slice_keys, *[F.sum(name).over(by_slice).alias(f"_before_{name}") for name in amounts]
-        )
-        so_far = self._within_slice(backwards=False).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = self.rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        whole = attach_hot(local, brought_forward, self._slice_keys).withColumns(
-            {name: F.expr(f"{name} + coalesce(_before_{name}, 0)") for name in amounts}
-        )
-        return replace(self, rows=whole.drop(*[f"_before_{name}" for name in amounts]))
+    def without_ties(self, preference: Sequence[Column]) -> Sequences:
+        """Of the rows of a group that are equal in `order`, keep the first by `preference`."""
+        return replace(self, rows=first_per_key(self.rows, [*self._partition, *self.order], preference))
 
-    def with_previous(self, name: str, value: Column) -> Sequences:
+    def where(self, condition: str) -> Sequences:
+        """Leave out rows, so that later steps do not see them."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def with_running_sums(self, amounts: Mapping[str, str]) -> Sequences:
+        """Add, under each name, the sum of a non-null amount over this and all earlier rows."""
+        sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
+        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = self.rows.withColumns({name: summed.over(so_far) for name, summed in sums.items()})
+        if self.is_sliced:
+            before = {name: F.sum(name).over(self._across_slices(F.asc("_slice"))) for name in sums}
+            rows = self._carry(rows, sums, before, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+        return replace(self, rows=rows)
+
+    def with_previous(self, name: str, value: str) -> Sequences:
         """Add `value` as it is on the nearest earlier row of the group where it is not null."""
-        return self._with_nearest(name, value, backwards=False)
+        return self._with_nearest(name, value, "lag", F.max_by, F.asc("_slice"))
 
-    def with_next(self, name: str, value: Column) -> Sequences:
+    def with_next(self, name: str, value: str) -> Sequences:
         """Add `value` as it is on the nearest later row of the group where it is not null."""
-        return self._with_nearest(name, value, backwards=True)
-
-    def where(self, condition: Column | str) -> Sequences:
-        """Leave out rows, so that later steps do not see them."""
-        return replace(self, rows=self.rows.where(condition))
+        return self._with_nearest(name, value, "lead", F.min_by, F.desc("_slice"))
 
     def to_frame(self) -> DataFrame:
         """The rows, with the columns that the steps added."""
         return self.rows.drop("_is_hot", "_slice")
 
     @property
-    def _slice_keys(self) -> list[str]:
-        return [*self.keys, "_slice"]
-
-    def _within_slice(self, backwards: bool) -> WindowSpec:
-        direction = F.desc_nulls_first if backwards else F.asc_nulls_last
-        return Window.partitionBy(*self._slice_keys).orderBy(*[direction(name) for name in self.order])
-
-    def _summarise_slices(self, aggregates: Sequence[Column]) -> DataFrame:
-        return self.rows.where("_is_hot").groupBy(*self._slice_keys).agg(*aggregates)
-
-    def _with_nearest(self, name: str, value: Column, backwards: bool) -> Sequences:
-        at_edge, direction = (F.min_by, F.desc) if backwards else (F.max_by, F.asc)
-        edge = at_edge(value, F.when(F.isnotnull(value), _position(self.order)))
-        by_slice = _earlier(Window.partitionBy(*self.keys).orderBy(direction("_slice")))
-        carried = self._summarise_slices([edge.alias("_edge")]).select(
-            *self._slice_keys, F.last("_edge", ignorenulls=True).over(by_slice).alias("_carried")
-        )
-        nearest = F.last(value, ignorenulls=True).over(_earlier(self._within_slice(backwards)))
-        whole = attach_hot(self.rows.withColumn(name, nearest), carried, self._slice_keys)
-        return replace(self, rows=whole.withColumn(name, F.coalesce(name, "_carried")).drop("_carried"))
+    def _partition(self) -> list[str]:
+        # With `_is_hot` among the keys, Spark computes earlier steps for the summaries on hot rows only.
+        return [*self.keys, "_slice", "_is_hot"] if self.is_sliced else list(self.keys)
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._partition).orderBy(*map(F.asc_nulls_last, self.order))
+
+    def _across_slices(self, direction: Column) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
+
+    def _with_nearest(self, name: str, value: str, offset: str, at_edge: Combine, direction: Column) -> Sequences:
+        rows = self.rows.withColumn(name, F.expr(f"{offset}({value}) IGNORE NULLS").over(self._window))
+        if self.is_sliced:
+            edge = at_edge(F.expr(value), F.when(F.isnotnull(F.expr(value)), _position(self.order)))
+            nearest = F.last(name, ignorenulls=True).over(self._across_slices(direction))
+            rows = self._carry(rows, {name: edge}, {name: nearest}, F.coalesce)
+        return replace(self, rows=rows)
+
+    def _carry(
+        self, rows: DataFrame, per_slice: Mapping[str, Column], across: Mapping[str, Column], combine: Combine
+    ) -> DataFrame:
+        """Complete columns that were computed within slices.
+
+        `per_slice` summarises each hot slice, `across` turns those summaries into what each slice
+        takes over from the others, and `combine` merges that into the column of the same name.
+        """
+        slice_key = [*self.keys, "_slice"]
+        hot_slices = self.rows.where("_is_hot").groupBy(*slice_key)
+        summaries = hot_slices.agg(*[summary.alias(name) for name, summary in per_slice.items()])
+        carried = summaries.withColumns(dict(across)).select(*slice_key, F.struct(*across).alias("_carried"))
+        completed = {name: combine(F.col(name), F.col(f"_carried.{name}")) for name in across}
+        return attach_hot(rows, carried, slice_key).withColumns(completed).drop("_carried")
+
+
+def _position(order: Sequence[str]) -> Column:
+    """One comparable value for a row's place in `order`, ascending with nulls last."""
+    fields = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in order)
+    return F.expr(f"struct({fields})")
 
 
 def join_as_of(
@@ -139,7 +155,7 @@ def join_as_of(
     sampled = timeline if sample_from is None else sample_from.withColumn("_is_event", F.lit(True))
     return (
         Sequences.of(timeline, [key], [time, "_is_event", event_id], sampled)
-        .with_previous("_in_force", F.col("_state"))
+        .with_previous("_in_force", "_state")
         .to_frame()
         .where("_is_event")
         .selectExpr(*events.columns, *[f"IF({time} IS NULL, NULL, _in_force.{name}) AS {name}" for name in values])

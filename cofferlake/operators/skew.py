@@ -23,8 +23,8 @@ def share_count(spark: SparkSession) -> int:
     return SHARES_PER_PARTITION * int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def describe_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame:
-    """One row per hot key, with the aggregate `summary` taken over its sampled rows.
+def describe_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame | None:
+    """One row per hot key, with the aggregate `summary` taken over its sampled rows; None if no key is hot.
 
     This scans `rows` at once. The answer is fixed in memory, so that every stage and every retried
     task that uses it sees the same one.
@@ -38,7 +38,8 @@ def describe_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) ->
         .where(f"_sampled > {SAMPLED_PER_SHARE}")
         .drop("_sampled")
     )
-    return spark.createDataFrame(hot.toArrow(), hot.schema)
+    found = hot.toArrow()
+    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def attach_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

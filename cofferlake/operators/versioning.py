@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofferlake.functions.dates import moment
@@ -35,35 +35,35 @@ def snapshot_changes(history: DataFrame, current: DataFrame, key: str, tracked:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Versions worked out from dated states, of which no key has two at one `time`.
+    """Versions worked out from the states of each key, given in the order of their one time column."""
 
-    Attributes:
-        sample_from: A table like `states` that is cheaper to scan; see `Sequences`.
-    """
-
-    states: DataFrame
-    key: str
-    time: str
+    states: Sequences
     tracked: Sequence[str]
-    sample_from: DataFrame | None = None
 
     def version_starts(self) -> DataFrame:
         """The states that open a version: each key's first, and those that differ from the one before."""
-        return self._in_order().where(self._opens()).to_frame().drop("_before")
+        return self._compared().where(self._opens).to_frame().drop("_before")
 
     def versions(self) -> DataFrame:
         """The states that open a version, with `valid_to`, the time at which the next one does."""
-        starts = self._in_order().where(self._opens())
-        return starts.with_next("valid_to", F.col(self.time)).to_frame().drop("_before")
+        return self._compared().where(self._opens).with_next("valid_to", self._time).to_frame().drop("_before")
 
     def annotated_states(self) -> DataFrame:
         """All states, with `opens_version` and the `valid_to` of the version that they belong to."""
-        ended = self._in_order().with_next("valid_to", F.when(self._opens(), F.col(self.time)))
-        return ended.to_frame().withColumn("opens_version", self._opens()).drop("_before")
+        ended = self._compared().with_next("valid_to", f"IF({self._opens}, {self._time}, NULL)")
+        return ended.to_frame().withColumn("opens_version", F.expr(self._opens)).drop("_before")
+
+    @property
+    def _time(self) -> str:
+        return self.states.order[0]
+
+    @property
+    def _values(self) -> str:
+        return f"struct({', '.join(self.tracked)})"
 
-    def _in_order(self) -> Sequences:
-        ordered = Sequences.of(self.states, [self.key], [self.time], self.sample_from)
-        return ordered.with_previous("_before", F.struct(*self.tracked))
+    @property
+    def _opens(self) -> str:
+        return f"_before IS DISTINCT FROM {self._values}"
 
-    def _opens(self) -> Column:
-        return ~F.equal_null("_before", F.struct(*self.tracked))
+    def _compared(self) -> Sequences:
+        return self.states.with_previous("_before", self._values)

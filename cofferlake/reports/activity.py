@@ -19,7 +19,7 @@ def statement_lines(transactions: DataFrame, sample_from: DataFrame | None = Non
     A transaction without a rate gets its line and adds nothing. `sample_from` is as in `Sequences.of`.
     """
     ordered = Sequences.of(transactions, ["account_id"], ["tran_date", "created_date", "tran_id"], sample_from)
-    lines = ordered.with_running_sums({"line_no": F.lit(1), "net": F.expr("coalesce(signed_amount_npr, 0)")})
+    lines = ordered.with_running_sums({"line_no": "1", "net": "coalesce(signed_amount_npr, 0)"})
     return lines.to_frame().selectExpr(
         "tran_id", "account_id", "tran_date", "signed_amount_npr", "line_no", f"CAST(net AS {TOTAL}) AS running_net_npr"
     )
@@ -34,7 +34,7 @@ def double_postings(transactions: DataFrame, within: timedelta, sample_from: Dat
     payments = transactions.where("created_date IS NOT NULL AND tran_amount > 0")
     paired = (
         Sequences.of(payments, SAME_PAYMENT, ["created_date", "tran_id"], sample_from)
-        .with_previous("previous", F.struct("tran_id", "created_date"))
+        .with_previous("previous", "struct(tran_id, created_date)")
         .to_frame()
     )
     return paired.where(F.expr("created_date - previous.created_date") <= duration(within)).selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cofferlake.functions.dates import month_label, month_number, month_of
 from cofferlake.functions.money import CONVERTED
 from cofferlake.operators.joins import join_lookup
+from cofferlake.sources.storage import materialize
 
 # 2 ** 14 registers give a standard error of 0.8%, so that an error of 5% is six deviations out.
 HLL_BITS = 14
@@ -45,31 +46,24 @@ def amount_percentiles(transactions: DataFrame) -> DataFrame:
     """About the median, 90th and 99th percentile of the NPR amounts per month and direction.
 
     Each is an amount that occurs. The sketch holds doubles, which cannot tell vast amounts apart to
-    the cent, so an estimate of that size is looked up among the group's vast amounts.
+    the cent, so if an estimate is of that size, a second pass finds the amount that it stands for.
     """
     group = ["month", "tran_direction"]
-    amounts = transactions.where("tran_amount_npr IS NOT NULL").select(
-        month_of("tran_date").alias("month"),
-        "tran_direction",
-        "tran_amount_npr",
-        F.expr("CAST(tran_amount_npr AS DOUBLE) AS approximate"),
+    amounts = transactions.where("tran_amount_npr IS NOT NULL").withColumns(
+        {"month": month_of("tran_date"), "estimate": F.expr("double(tran_amount_npr)")}
     )
-    quantiles = F.percentile_approx("approximate", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    estimates = (
+    quantiles = F.percentile_approx("estimate", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    estimates = materialize(
         amounts.groupBy(*group)
         .agg(F.count("*").alias("txn_count"), quantiles.alias("quantiles"))
-        .selectExpr(*group, "txn_count", "posexplode(quantiles) AS (place, approximate)")
+        .selectExpr(*group, "txn_count", "posexplode(quantiles) AS (place, estimate)")
     )
-    vast = (
-        amounts.where(f"abs(tran_amount_npr) >= {EXACT_AS_DOUBLE}")
-        .groupBy(*group, "approximate")
-        .agg(F.min("tran_amount_npr").alias("exact"))
-    )
-    amount = f"coalesce(exact, CAST(approximate AS {CONVERTED}))"
-    return (
-        estimates.join(vast, [*group, "approximate"], "left")
-        .groupBy(month_label("month").alias("tran_month"), "tran_direction", "txn_count")
-        .agg(*[F.expr(f"max(IF(place = {place}, {amount}, NULL)) AS {name}") for place, name in enumerate(PERCENTILES)])
+    amount, is_vast = f"CAST(estimate AS {CONVERTED})", f"abs(estimate) >= {EXACT_AS_DOUBLE}"
+    if not estimates.where(is_vast).isEmpty():
+        vast = amounts.where(is_vast).groupBy(*group, "estimate").agg(F.min("tran_amount_npr").alias("exact"))
+        estimates, amount = estimates.join(vast, [*group, "estimate"], "left"), f"coalesce(exact, {amount})"
+    return estimates.groupBy(month_label("month").alias("tran_month"), "tran_direction", "txn_count").agg(
+        *[F.expr(f"max(IF(place = {place}, {amount}, NULL)) AS {name}") for place, name in enumerate(PERCENTILES)]
     )
 
 

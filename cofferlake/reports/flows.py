@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from cofferlake.functions.dates import month_label, month_of, months_spanned
 from cofferlake.functions.money import TOTAL
 from cofferlake.kpis.transactions import MONTHLY_KPIS, flow_measures
+from cofferlake.operators.frames import union_all
 from cofferlake.operators.joins import join_lookup
+from cofferlake.sources.storage import materialize
 
 CUBE_DIMENSIONS = ("tran_month", "province", "product_category")
 
@@ -48,18 +50,36 @@ def flow_cube(transactions: DataFrame, branches: DataFrame, products: DataFrame)
     """
     placed = join_lookup(transactions, branches.select("branch_id", "province"), "branch_id", "left")
     described = join_lookup(placed, products.select("product_id", "product_category"), "product_id", "left")
-    # The cube copies its input eight times, so that is first reduced to one row per cell and customer.
-    cells = described.withColumn("tran_month", month_of("tran_date")).groupBy(*CUBE_DIMENSIONS, "cust_id")
-    cube = (
-        cells.agg(*flow_measures())
-        .cube(*CUBE_DIMENSIONS)
+    by_customer = described.withColumn("tran_month", month_of("tran_date")).groupBy(*CUBE_DIMENSIONS, "cust_id")
+    cells = materialize(by_customer.agg(*flow_measures()))
+    sums = [F.sum(name).alias(name) for name in MONTHLY_KPIS.values()]
+    # A cube copies its input eight times, so it is given one row per cell.
+    flows = cells.groupBy(*CUBE_DIMENSIONS).agg(*sums).cube(*CUBE_DIMENSIONS).agg(F.grouping_id().alias("rolled_up"), *sums)
+    return (
+        union_all([flows, _customers_per_subtotal(cells)], fill_missing=True)
+        .groupBy(F.expr("int(rolled_up) AS rolled_up"), *CUBE_DIMENSIONS)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("txn_count").alias("txn_count"),
-            F.count_distinct("cust_id").alias("customer_count"),
-            F.sum("txn_value").cast(TOTAL).alias("txn_value"),
-            F.sum("net_cash_flow").cast(TOTAL).alias("net_cash_flow"),
+            F.max("txn_count").alias("txn_count"),
+            F.max("customer_count").alias("customer_count"),
+            F.max("txn_value").cast(TOTAL).alias("txn_value"),
+            F.max("net_cash_flow").cast(TOTAL).alias("net_cash_flow"),
         )
+        .withColumn("tran_month", month_label("tran_month"))
+    )
+
+
+def _customers_per_subtotal(cells: DataFrame) -> DataFrame:
+    """The distinct customers of every row of the cube, from one row per cell and customer.
+
+    A distinct count in a cube would shuffle eight copies of those rows. Here they are shuffled once,
+    by customer, who has at most one per cell; the copies are then made and told apart in place.
+    """
+    bits = {name: 2**place for place, name in enumerate(reversed(CUBE_DIMENSIONS))}
+    return (
+        cells.repartition("cust_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(bits))))))
+        .selectExpr("cust_id", "rolled_up", *[f"IF(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in bits.items()])
+        .distinct()
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(F.count("cust_id").alias("customer_count"))
     )
-    labelled = cube.withColumn("tran_month", month_label("tran_month"))
-    return labelled.select("rolled_up", *labelled.drop("rolled_up").columns)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cofferlake.history.backfill import STATE_KEY, as_history, dated_states, timeline
+from cofferlake.history.backfill import as_history, dated_states, timeline
 from cofferlake.operators.dedup import new_leaders
 from cofferlake.operators.frames import cached
 from cofferlake.operators.joins import join_spread
@@ -57,7 +57,7 @@ def live_history(warehouse: Warehouse) -> DataFrame:
 
 
 def _history_table(warehouse: Warehouse) -> Table:
-    return warehouse.table_in("snapshots", "live_account_history", STATE_KEY)
+    return warehouse.table_in("snapshots", "live_account_history", ["account_id", "lchg_time"])
 
 
 def _open_to_revision(table: Table, arrived: DataFrame) -> DataFrame:
