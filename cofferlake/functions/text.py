@@ -1,61 +1,57 @@
-"""Cleaning and validating text. Trimming removes spaces only, never tabs or no-break spaces."""
+"""Cleaning and validating text. Trimming removes spaces only, never tabs or no-break spaces.
+
+Each function takes a column name, or any SQL expression that gives text.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cofferlake.functions.columns import ColumnOrName
-
-_GAP_AND_WORD = r"([^\p{L}\p{N}]*+)([\p{L}\p{N}]*+)"
-_PLAIN_TITLE = r"^(?:[A-Z][a-z]*+(?: |\z))*+\z"
-
 # The shape of an email address. It ends in \z because $ would let a final newline pass.
 EMAIL = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 # What is shown between the first and the last four characters of a card number.
 CARD_MASK = "-****-****-"
 
+_GAP_AND_WORD = r"([^\p{L}\p{N}]*+)([\p{L}\p{N}]*+)"
+_PLAIN_TITLE = r"^(?:[A-Z][a-z]*+(?: |\z))*+\z"
+
 
-def code(column: ColumnOrName) -> Column:
+def code(text: str) -> Column:
     """A code in its canonical spelling: trimmed and upper-case."""
-    return F.upper(F.trim(column))
+    return F.expr(f"upper(trim({text}))")
 
 
-def empty_to_null(column: ColumnOrName) -> Column:
-    """The text, or null if it is empty."""
-    return F.nullif(column, F.lit(""))
+def blank_to_null(text: str) -> Column:
+    """The trimmed text, or null if nothing is left of it."""
+    return F.expr(f"nullif(trim({text}), '')")
 
 
-def identifier(column: ColumnOrName) -> Column:
-    """An id in its canonical spelling; null if it is blank."""
-    return empty_to_null(code(column))
+def identifier(text: str) -> Column:
+    """An id in its canonical spelling: trimmed and upper-case, and null if it is blank."""
+    return blank_to_null(f"upper({text})")
 
 
-def title_case(column: ColumnOrName) -> Column:
+def title_case(text: str) -> Column:
     """The trimmed text with each run of letters and digits capitalised: `north-EAST` gives `North-East`.
 
     Spark's `initcap` will not do, since it starts a new word only after a space. Taking a text apart
     is slow, so the many that are plainly right already are passed through.
     """
-    text = F.trim(column)
-    gaps, words = (F.regexp_extract_all(text, F.lit(_GAP_AND_WORD), group) for group in (1, 2))
-    rebuilt = F.array_join(F.zip_with(gaps, words, lambda gap, word: F.concat(gap, _capitalised(word))), "")
-    return F.when(text.rlike(_PLAIN_TITLE), text).otherwise(rebuilt)
-
-
-def _capitalised(word: Column) -> Column:
-    return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
+    gaps, words = (f"regexp_extract_all(trim({text}), r'{_GAP_AND_WORD}', {group})" for group in (1, 2))
+    pieces = f"zip_with({gaps}, {words}, (gap, word) -> gap || upper(left(word, 1)) || lower(substr(word, 2)))"
+    return F.expr(f"IF(trim({text}) RLIKE r'{_PLAIN_TITLE}', trim({text}), array_join({pieces}, ''))")
 
 
-def digits_only(column: ColumnOrName) -> Column:
+def digits_only(text: str) -> Column:
     """The digits 0-9 of the text, in order."""
-    return F.regexp_replace(column, "[^0-9]", "")
+    return F.expr(f"regexp_replace({text}, '[^0-9]', '')")
 
 
-def is_email(column: ColumnOrName) -> Column:
+def is_email(text: str) -> Column:
     """Whether the text has the shape of an email address; null for null."""
-    return F.rlike(column, F.lit(EMAIL))
+    return F.expr(f"{text} RLIKE r'{EMAIL}'")
 
 
-def mask_card_number(column: ColumnOrName) -> Column:
+def mask_card_number(text: str) -> Column:
     """A card number with only its first and last four characters showing."""
-    return F.concat(F.left(column, F.lit(4)), F.lit(CARD_MASK), F.right(column, F.lit(4)))
+    return F.expr(f"concat(left({text}, 4), '{CARD_MASK}', right({text}, 4))")

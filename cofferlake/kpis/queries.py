@@ -6,6 +6,9 @@ from cofferlake.kpis import accounts
 from cofferlake.kpis.transactions import transaction_kpis
 from cofferlake.plans.adhoc import Data, open_warehouse
 
+# What the account KPIs read several times over, and is therefore worth storing first.
+ACCOUNT_KPI_INPUTS = ("stg_account", "dim_branch", "dim_product")
+
 
 def _book(spark: SparkSession, data: Data, converted: bool = True) -> DataFrame:
     warehouse = open_warehouse(spark, data)
@@ -16,14 +19,16 @@ def _book(spark: SparkSession, data: Data, converted: bool = True) -> DataFrame:
 def kpi_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Publish the report of all twelve KPIs, each value with its name and definition."""
     warehouse = open_warehouse(spark, data)
-    warehouse.publish_all(["fct_account_balance", "kpi_definitions", "kpi_summary"])
+    warehouse.publish_missing(ACCOUNT_KPI_INPUTS)
+    warehouse.publish_all(["kpi_account", "kpi_transactions", "kpi_definitions", "kpi_summary"])
     return warehouse["kpi_summary"]
 
 
 def kpi_account(spark: SparkSession, data: Data) -> DataFrame:
     """Publish the nine account KPIs by branch, province, product category and overall."""
     warehouse = open_warehouse(spark, data)
-    warehouse.publish_all(["fct_account_balance", "kpi_account"])
+    warehouse.publish_missing(ACCOUNT_KPI_INPUTS)
+    warehouse.publish("kpi_account")
     return warehouse["kpi_account"]
 
 

@@ -25,11 +25,12 @@ def standardised_points(positions: DataFrame) -> DataFrame:
 def segment_customers(positions: DataFrame, segments: int) -> DataFrame:
     """Each customer's `segment` by k-means, and their `distance` from its mean: how untypical of it they are."""
     points = standardised_points(positions).withColumn("features", array_to_vector(F.array(*MEASURES)))
-    if points.isEmpty():
-        assigned = points.withColumn("segment", F.lit(0))
-    else:
-        learner = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=0)
-        assigned = learner.fit(points).transform(points)
+    # Spark's k-means fails unless it finds as many different starting points as it is asked for.
+    possible = points.select(*MEASURES).distinct().limit(segments).count()
+    if possible < 2:
+        return points.selectExpr("cust_id", "0 AS segment", "0D AS distance")
+    learner = KMeans(k=possible, initSteps=possible, maxIter=100, tol=1e-3, seed=0, predictionCol="segment")
+    assigned = learner.fit(points).transform(points)
     means = assigned.groupBy("segment").agg(*[F.avg(name).alias(f"mean_{name}") for name in MEASURES])
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in MEASURES)
     # There is one mean per segment, however many customers there are.

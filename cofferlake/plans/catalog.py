@@ -64,6 +64,14 @@ def in_waves(names: Iterable[str]) -> Iterator[list[str]]:
         lineage.done(*ready)
 
 
+def with_descendants(names: Iterable[str]) -> set[str]:
+    """The named models and all that are built on them, directly or not."""
+    chosen = set(names)
+    for wave in in_waves(MODELS):
+        chosen.update([name for name in wave if chosen.intersection(MODELS[name].parents)])
+    return chosen
+
+
 @model("silver", key="currency_code")
 def fx_rates(warehouse: Warehouse) -> DataFrame:
     return warehouse.source(RATES)

@@ -29,7 +29,7 @@ def deposit_reconciliation(kpis: DataFrame, tolerance: Decimal = DEPOSIT_TOLERAN
     """One row that sets the branches' deposits against the bank's.
 
     It has `passed` if there is exactly one overall figure, no figure is null, and the branches add
-    up to the overall one within the tolerance.
+    up to the overall one within the tolerance. Without branches, that must be exactly 0.
     """
     figures = kpis.where("kpi_code = 'TOTAL_DEPOSITS' AND grain IN ('BRANCH', 'OVERALL')").selectExpr(
         "grain = 'BRANCH' AS is_branch", "kpi_value"
@@ -42,7 +42,7 @@ def deposit_reconciliation(kpis: DataFrame, tolerance: Decimal = DEPOSIT_TOLERAN
         f"CAST(max(IF(is_branch, NULL, kpi_value)) AS {TOTAL}) AS overall_total",
     )
     is_well_formed = F.expr("overall_row_count = 1 AND null_value_count = 0")
-    adds_up = F.expr("abs(overall_total - coalesce(branch_total, 0))") <= tolerance
+    adds_up = F.coalesce(F.expr("abs(branch_total - overall_total)") <= tolerance, F.expr("overall_total = 0"))
     return sides.withColumns(
         {"difference": F.expr("branch_total - overall_total").cast(TOTAL), "passed": is_well_formed & adds_up}
     )

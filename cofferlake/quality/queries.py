@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.incremental.queries import with_accounts_merged, with_both_loaded
-from cofferlake.kpis.queries import kpi_casa_ratio, kpi_total_deposits
+from cofferlake.kpis.queries import ACCOUNT_KPI_INPUTS, kpi_casa_ratio, kpi_total_deposits
 from cofferlake.operators.frames import union_all
 from cofferlake.plans.adhoc import Data, open_warehouse
 from cofferlake.plans.catalog import MODELS
@@ -15,7 +15,8 @@ from cofferlake.sources.declarations import ACCOUNT, BANK_TABLES, TRANSACTION, R
 
 
 def _violations_of(warehouse: Warehouse, rule: suite.AcceptedValues | suite.Relationship) -> DataFrame:
-    return rule.violations(warehouse).selectExpr(f"'{rule.model}' AS model", f"'{rule.column}' AS column_name", "*")
+    violations = rule.violations(warehouse[rule.model], warehouse)
+    return violations.selectExpr(f"'{rule.model}' AS model", f"'{rule.column}' AS column_name", "*")
 
 
 def dq_suite(spark: SparkSession, data: Data) -> DataFrame:
@@ -126,7 +127,7 @@ def dq_casa_ratio_bounds(spark: SparkSession, data: Data) -> DataFrame:
 def dq_all_kpis_present(spark: SparkSession, data: Data) -> DataFrame:
     """Each of the twelve KPIs, with its number of rows and whether it has any."""
     warehouse = open_warehouse(spark, data)
-    warehouse.publish_missing(["fct_account_balance"])
+    warehouse.publish_missing([*ACCOUNT_KPI_INPUTS, "kpi_account", "kpi_transactions"])
     return kpis.kpi_presence(warehouse.kpis())
 
 

@@ -1,6 +1,7 @@
 """The checks that are declared on the warehouse's models, and the report of their results."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from cofferlake.sources.tables import Table
 
 WHOLE_ROW = "*"
 
+# Given a model's rows, and the warehouse for whatever else it needs, returns what is wrong.
+Violations = Callable[[DataFrame, Warehouse], DataFrame]
+
 
 class AcceptedValues(NamedTuple):
     """A column that may only have the listed values, or null."""
@@ -24,9 +28,9 @@ class AcceptedValues(NamedTuple):
     column: str
     values: Sequence[str]
 
-    def violations(self, warehouse: Warehouse) -> DataFrame:
+    def violations(self, rows: DataFrame, _: Warehouse) -> DataFrame:
         """Each `bad_value`, with its `row_count`."""
-        return generic.unaccepted_values(warehouse[self.model], self.column, self.values)
+        return generic.unaccepted_values(rows, self.column, self.values)
 
 
 class Relationship(NamedTuple):
@@ -36,10 +40,10 @@ class Relationship(NamedTuple):
     column: str
     parent: str
 
-    def violations(self, warehouse: Warehouse) -> DataFrame:
+    def violations(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         """The `record_id` and `missing_value` of each row without a parent."""
-        rows = generic.orphans(warehouse[self.model], self.column, warehouse[self.parent])
-        return rows.selectExpr(f"{MODELS[self.model].key} AS record_id", f"{self.column} AS missing_value")
+        orphans = generic.orphans(rows, self.column, warehouse[self.parent])
+        return orphans.selectExpr(f"{MODELS[self.model].key} AS record_id", f"{self.column} AS missing_value")
 
 
 class Check(NamedTuple):
@@ -48,7 +52,7 @@ class Check(NamedTuple):
     name: str
     model: str
     column: str
-    violations: Callable[[Warehouse], DataFrame]
+    violations: Violations
 
 
 ACCEPTED_VALUES = (
@@ -67,42 +71,44 @@ RELATIONSHIPS = (
     Relationship("fct_transactions", "account_id", "dim_account"),
 )
 
-BUSINESS_RULES: dict[str, dict[str, Callable[[Warehouse], DataFrame]]] = {
+BUSINESS_RULES: dict[str, dict[str, Violations]] = {
     "fx_rates": {
-        "fx_rates_positive": lambda w: business.non_positive_rates(w["fx_rates"]),
+        "fx_rates_positive": lambda rows, _: business.non_positive_rates(rows),
     },
     "stg_account": {
-        "no_negative_non_loan": lambda w: business.negative_deposits(w.accounts()),
-        "accounts_reconcile": lambda w: reconcile.missing_accounts(w.source(ACCOUNT), w.accounts()),
-        "scheme_matches_product": lambda w: business.scheme_mismatches(w.accounts(), w["stg_product"]),
+        "no_negative_non_loan": lambda rows, _: business.negative_deposits(rows),
+        "accounts_reconcile": lambda rows, warehouse: reconcile.missing_accounts(warehouse.source(ACCOUNT), rows),
+        "scheme_matches_product": lambda rows, warehouse: business.scheme_mismatches(rows, warehouse["stg_product"]),
     },
     "stg_hist_transactional": {
-        "transactions_reconcile": lambda w: reconcile.missing_transactions(
-            w.source(TRANSACTION), w.accounts(), w.transactions()
+        "transactions_reconcile": lambda rows, warehouse: reconcile.missing_transactions(
+            warehouse.source(TRANSACTION), warehouse.accounts(), rows
+        ),
+        "fx_coverage": lambda rows, warehouse: business.currencies_without_rate(
+            warehouse.accounts(), rows, warehouse["fx_rates"]
         ),
-        "fx_coverage": lambda w: business.currencies_without_rate(w.accounts(), w.transactions(), w["fx_rates"]),
     },
     "fct_transactions": {
-        "converted_amounts_not_null": lambda w: business.unconverted_amounts(
-            w["fct_account_balance"], w["fct_transactions"]
+        "converted_amounts_not_null": lambda rows, warehouse: business.unconverted_amounts(
+            warehouse["fct_account_balance"], rows
         ),
     },
     "kpi_account": {
-        "deposits_reconcile": lambda w: kpis.deposit_reconciliation(w["kpi_account"]).where("NOT passed"),
+        "deposits_reconcile": lambda rows, _: kpis.deposit_reconciliation(rows).where("NOT passed"),
     },
     "kpi_summary": {
-        "casa_ratio_bounds": lambda w: kpis.shares_out_of_bounds(w["kpi_summary"].where("kpi_name = 'CASA Ratio'")),
-        "all_kpis_present": lambda w: kpis.kpi_presence(w.kpis()).where("NOT passed"),
+        "casa_ratio_bounds": lambda rows, _: kpis.shares_out_of_bounds(rows.where("kpi_name = 'CASA Ratio'")),
+        "all_kpis_present": lambda _, warehouse: kpis.kpi_presence(warehouse.kpis()).where("NOT passed"),
     },
 }
 
 
 def _unique(model: str, column: str) -> Check:
-    return Check("unique", model, column, lambda warehouse: generic.repeated_values(warehouse[model], column))
+    return Check("unique", model, column, lambda rows, _: generic.repeated_values(rows, column))
 
 
 def _not_null(model: str, column: str) -> Check:
-    return Check("not_null", model, column, lambda warehouse: generic.null_rows(warehouse[model], column))
+    return Check("not_null", model, column, lambda rows, _: generic.null_rows(rows, column))
 
 
 def _declared_checks() -> Iterator[Check]:
@@ -126,14 +132,16 @@ CHECKS = tuple(_declared_checks())
 Failures = dict[Check, int]
 
 
-def run_checks(warehouse: Warehouse, models: Iterable[str] = tuple(MODELS)) -> Failures:
-    """Run every check of the given models: one Spark query per model, side by side."""
-    groups = [checks for name in models if (checks := [check for check in CHECKS if check.model == name])]
+def check_model(warehouse: Warehouse, name: str) -> Failures:
+    """Run every check of one model, all in one Spark query."""
+    rows = warehouse[name]
+    return generic.count_violations({check: check.violations(rows, warehouse) for check in CHECKS if check.model == name})
 
-    def count(checks: Sequence[Check]) -> Failures:
-        return generic.count_violations({check: check.violations(warehouse) for check in checks})
 
-    return {check: found for counts in concurrently(warehouse.spark, count, groups) for check, found in counts.items()}
+def run_checks(warehouse: Warehouse, models: Iterable[str] = tuple(MODELS)) -> Failures:
+    """Check the given models side by side. A check that fails stops no other."""
+    results = concurrently(warehouse.spark, partial(check_model, warehouse), models)
+    return {check: found for failures in results for check, found in failures.items()}
 
 
 def report_table(warehouse: Warehouse) -> Table:

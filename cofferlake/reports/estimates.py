@@ -1,11 +1,13 @@
 """Reports from sketches: every row is read, and only a summary of fixed size per group is shuffled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cofferlake.functions.dates import month_label, month_number, month_of
-from cofferlake.functions.money import CONVERTED
-from cofferlake.operators.joins import join_lookup
+from cofferlake.operators.joins import join_lookup, join_spread
+from cofferlake.operators.sequences import Sequences
 from cofferlake.sources.storage import materialize
 
 # 2 ** 14 registers give a standard error of 0.8%, so that an error of 5% is six deviations out.
@@ -46,27 +48,30 @@ def amount_percentiles(transactions: DataFrame) -> DataFrame:
     """About the median, 90th and 99th percentile of the NPR amounts per month and direction.
 
     Each is an amount that occurs. The sketch holds doubles, which cannot tell vast amounts apart to
-    the cent, so if an estimate is of that size, a second pass finds the amount that it stands for.
+    the cent, so if an estimate is of that size, the percentiles are worked out exactly instead.
     """
     group = ["month", "tran_direction"]
-    amounts = transactions.where("tran_amount_npr IS NOT NULL").withColumns(
-        {"month": month_of("tran_date"), "estimate": F.expr("double(tran_amount_npr)")}
-    )
-    quantiles = F.percentile_approx("estimate", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    estimates = materialize(
-        amounts.groupBy(*group)
-        .agg(F.count("*").alias("txn_count"), quantiles.alias("quantiles"))
-        .selectExpr(*group, "txn_count", "posexplode(quantiles) AS (place, estimate)")
-    )
-    amount, is_vast = f"CAST(estimate AS {CONVERTED})", f"abs(estimate) >= {EXACT_AS_DOUBLE}"
-    if not estimates.where(is_vast).isEmpty():
-        vast = amounts.where(is_vast).groupBy(*group, "estimate").agg(F.min("tran_amount_npr").alias("exact"))
-        estimates, amount = estimates.join(vast, [*group, "estimate"], "left"), f"coalesce(exact, {amount})"
-    return estimates.groupBy(month_label("month").alias("tran_month"), "tran_direction", "txn_count").agg(
-        *[F.expr(f"max(IF(place = {place}, {amount}, NULL)) AS {name}") for place, name in enumerate(PERCENTILES)]
+    amounts = transactions.where("tran_amount_npr IS NOT NULL").withColumn("month", month_of("tran_date"))
+    sketched = F.percentile_approx("tran_amount_npr", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    found = materialize(amounts.groupBy(*group).agg(F.count("*").alias("txn_count"), sketched.alias("percentiles")))
+    if not found.where(f"exists(percentiles, amount -> abs(amount) >= {EXACT_AS_DOUBLE})").isEmpty():
+        found = _exact_percentiles(amounts, found.select(*group, "txn_count"), group)
+    return found.select(
+        month_label("month").alias("tran_month"),
+        "tran_direction",
+        "txn_count",
+        *[F.get("percentiles", place).alias(name) for place, name in enumerate(PERCENTILES)],
     )
 
 
+def _exact_percentiles(amounts: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    histogram = materialize(amounts.groupBy(*group, "tran_amount_npr").count())
+    ranked = Sequences.of(histogram, group, ["tran_amount_npr"]).with_running_sums({"reached": "count"}).to_frame()
+    picks = [F.expr(f"min(IF(reached >= {share} * txn_count, tran_amount_npr, NULL))") for share in PERCENTILES.values()]
+    sized = join_spread(ranked, counts, group, sample_from=histogram)
+    return sized.groupBy(*group, "txn_count").agg(F.array(*picks).alias("percentiles"))
+
+
 def busiest_accounts(rows: DataFrame) -> DataFrame:
     """The accounts with about 1% or more of a branch's cleaned rows, from a frequent-items sketch per branch."""
     # An estimate exceeds the truth by less than half the listing share, so no more than this many reach it.

@@ -37,10 +37,10 @@ def clean(raw: DataFrame) -> DataFrame:
         identifier("product_id").alias("product_id"),
         code("schm_type").alias("schm_type"),
         code("schm_code").alias("schm_code"),
-        code(F.coalesce("acct_crncy_code", F.lit(REPORTING_CURRENCY))).alias("acct_crncy_code"),
+        code(f"coalesce(acct_crncy_code, '{REPORTING_CURRENCY}')").alias("acct_crncy_code"),
         F.coalesce("account_balance", F.lit(0)).alias("account_balance"),
         F.coalesce("lien_amt", F.lit(0)).alias("lien_amt"),
-        code(F.coalesce("acct_cls_flg", F.lit("N"))).alias("acct_cls_flg"),
+        code("coalesce(acct_cls_flg, 'N')").alias("acct_cls_flg"),
         "lchg_time",
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofferlake.functions.dates import day
-from cofferlake.functions.text import code, empty_to_null, identifier
+from cofferlake.functions.text import blank_to_null, code, identifier
 from cofferlake.operators.dedup import preference
 from cofferlake.operators.joins import join_spread
 from cofferlake.rules import CARD_TYPES
@@ -19,7 +19,7 @@ TIE_BREAKERS = ("account_id", "card_type", "card_balance", "closing_balance")
 def clean(raw: DataFrame) -> DataFrame:
     """Every raw record in standard spelling. Unlike other keys, a card number keeps its case."""
     return raw.select(
-        empty_to_null(F.trim("card_number")).alias("card_number"),
+        blank_to_null("card_number").alias("card_number"),
         identifier("account_id").alias("account_id"),
         F.coalesce("balance", F.lit(0)).alias("card_balance"),
         code("card_type").alias("card_type"),

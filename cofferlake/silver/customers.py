@@ -1,6 +1,6 @@
 """Silver customers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofferlake.functions.text import digits_only, identifier, is_email, title_case
@@ -25,8 +25,8 @@ TIE_BREAKERS = (
 )
 
 
-def _or_unknown(name: str) -> Column:
-    return F.coalesce(name, F.lit("Unknown"))
+def _or_unknown(name: str) -> str:
+    return f"coalesce({name}, 'Unknown')"
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def clean(raw: DataFrame) -> DataFrame:
         title_case("father_name").alias("father_name"),
         title_case("mother_name").alias("mother_name"),
         title_case(_or_unknown("occupation")).alias("occupation"),
-        F.trim(_or_unknown("education")).alias("education"),
+        F.trim(F.expr(_or_unknown("education"))).alias("education"),
         title_case(_or_unknown("nationality")).alias("nationality"),
     )
 

@@ -52,7 +52,7 @@ def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         identifier("account_id").alias("account_id"),
         identifier("branch_id").alias("branch_id"),
         F.coalesce("tran_amount", F.lit(0)).alias("tran_amount"),
-        code(F.coalesce("tran_crncy", F.lit(REPORTING_CURRENCY))).alias("tran_crncy"),
+        code(f"coalesce(tran_crncy, '{REPORTING_CURRENCY}')").alias("tran_crncy"),
         "tran_date",
         F.trim("tran_particular").alias("tran_particular"),
         F.trim("tran_remarks").alias("tran_remarks"),

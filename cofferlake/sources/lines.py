@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cofferlake.functions.dates import moment
 from cofferlake.functions.parsing import parse, split_quoted, unquote
-from cofferlake.functions.text import empty_to_null
 from cofferlake.operators.frames import cached
 from cofferlake.operators.joins import join_spread
 from cofferlake.sources.bronze import Bronze
@@ -102,7 +101,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def _typed(split: DataFrame, texts: Mapping[Field, Column]) -> DataFrame:
     """Add the status, and each field as read from its text, to lines whose `_fields` are null if misshapen."""
     to_parse = [field for field in texts if field.type != "string"]
-    parsed = split.withColumns({field.name: empty_to_null(text) for field, text in texts.items()}).withColumns(
+    parsed = split.withColumns({field.name: F.nullif(text, F.lit("")) for field, text in texts.items()}).withColumns(
         {f"_{field.name}": parse(field.name, field.type) for field in to_parse}
     )
     unreadable = " OR ".join(["false", *[f"{field.name} IS NOT NULL AND _{field.name} IS NULL" for field in to_parse]])
