@@ -74,10 +74,11 @@ def _extract(warehouse: Warehouse, options: Options) -> bool:
 def _load_files(warehouse: Warehouse, options: Options) -> bool:
     """Add comma-separated files of accounts or transactions to Bronze, and quarantine unreadable lines."""
     spark, bronze = warehouse.spark, Bronze(warehouse.spark, warehouse.root)
-    if options.kind == "accounts":
-        table, parsed = ACCOUNT, lines.parse_by_header(lines.read_headed_lines(spark, options.path), ACCOUNT, options.time)
+    table = ACCOUNT if options.kind == "accounts" else TRANSACTION
+    if table is ACCOUNT:
+        parsed = lines.parse_by_header(lines.read_headed_lines(spark, options.path), table, options.time)
     else:
-        table, parsed = TRANSACTION, lines.parse_by_position(lines.read_lines(spark, options.path), TRANSACTION)
+        parsed = lines.parse_by_position(lines.read_lines(spark, options.path), table)
     lines.store_lines(bronze, table, parsed, options.time)
     _show(lines.stored_lines(bronze, table).groupBy("status").count())
     return True
@@ -154,6 +155,13 @@ def _sql(warehouse: Warehouse, options: Options) -> bool:
     return _deliver(warehouse.spark.sql(options.query), options.output)
 
 
+def _superseded(warehouse: Warehouse, _: Options) -> bool:
+    """List the folders that no table uses any more, for a retention job to remove."""
+    for folder in warehouse.superseded_folders():
+        print(folder)
+    return True
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
@@ -219,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("sql", _sql)
     option("query")
     option("--output", help="a new folder to write the whole result to")
+    command("superseded", _superseded)
     return parser
 
 

@@ -41,7 +41,8 @@ def take_snapshot(warehouse: Warehouse, run: Run) -> None:
         versions = snapshot_changes(table.read(), current, "account_id", TRACKED, run.time)
     else:
         versions = first_versions(current, run.time)
-    table.upsert(versions.selectExpr("*", "valid_from AS updated_at", "account_id || '@' || valid_from AS scd_id"), run.step)
+    stamped = versions.selectExpr("*", "valid_from AS updated_at", "account_id || '@' || valid_from AS scd_id")
+    table.upsert(stamped, run.step)
 
 
 def current_versions(history: DataFrame) -> DataFrame:

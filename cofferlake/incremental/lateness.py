@@ -23,4 +23,5 @@ def arrival_profile(raw: DataFrame) -> DataFrame:
     # The window runs over the histogram, which has one row per number of days.
     ascending = Window.orderBy("days_late")
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.withColumn("covered_share", F.sum("txn_count").over(ascending) / F.sum("txn_count").over(everything))
+    transaction_count = F.sum("txn_count")
+    return histogram.withColumn("covered_share", transaction_count.over(ascending) / transaction_count.over(everything))

@@ -8,7 +8,7 @@ checks in `quality.reconcile` find those, and `plans.refresh` recovers them.
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +52,8 @@ Listener = Callable[[Warehouse, Load], None]
 
 
 def high_water_mark(table: Table, column: str) -> datetime | None:
-    """The latest time in a column that loads only ever raise; None if the table does not exist."""
-    if not table.exists():
-        return None
-    return table.read_with_superseded().agg(F.max(column)).first()[0] or EARLIEST_MARK
+    """The latest time in a column; None if the table does not exist."""
+    return (table.latest_time(column) or EARLIEST_MARK) if table.exists() else None
 
 
 def changed_accounts(warehouse: Warehouse, run: Run) -> Selection:

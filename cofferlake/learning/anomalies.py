@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cofferlake.operators.joins import join_spread
 from cofferlake.operators.sequences import Sequences
-from cofferlake.sources.storage import materialize
+from cofferlake.storage import materialize
 
 # How many imagined transactions the bank's habits count for in each account.
 PRIOR_WEIGHT = 3
@@ -35,7 +35,8 @@ def rank_anomalies(transactions: DataFrame, sample_from: DataFrame | None = None
     observed = materialize(_observations(transactions, sample_from))
     bank = observed.agg(*_habits(), F.approx_count_distinct("branch").alias("branches")).first()
     by_branch = observed.groupBy("account_id", "branch").agg(F.count("*").alias("visits"))
-    habits = join_spread(by_branch, observed.groupBy("account_id").agg(*_habits()), ["account_id"], sample_from=observed)
+    by_account = observed.groupBy("account_id").agg(*_habits())
+    habits = join_spread(by_branch, by_account, ["account_id"], sample_from=observed)
     surprises = {
         "amount": _deviation_surprise("amount", bank),
         "hour": _hour_surprise(bank),
@@ -51,7 +52,9 @@ def rank_anomalies(transactions: DataFrame, sample_from: DataFrame | None = None
     )
     reasons = ", ".join(f"struct({name}_surprise AS surprise, '{name.upper()}' AS reason)" for name in surprises)
     score = " + ".join(f"{name}_surprise" for name in surprises)
-    scored = materialize(judged).selectExpr("*", f"round({score}, 4) AS anomaly_score", f"greatest({reasons}).reason AS main_reason")
+    scored = materialize(judged).withColumns(
+        {"anomaly_score": F.round(F.expr(score), 4), "main_reason": F.expr(f"greatest({reasons}).reason")}
+    )
     queue = Sequences.of(scored.withColumn("_descending", F.negative("anomaly_score")), [], ["_descending", "tran_id"])
     return queue.with_running_sums({"review_rank": "1"}).to_frame().drop("_descending")
 
@@ -77,9 +80,13 @@ def _observations(transactions: DataFrame, sample_from: DataFrame | None) -> Dat
 
 def _habits() -> list[Column]:
     """Aggregates of observations. All are sums, so that one transaction can be taken back out of them."""
-    moments = [f"struct(count({name}) AS n, sum({name}) AS sum, sum({name} * {name}) AS squares) AS {name}s" for name in ("amount", "gap")]
     bands = ", ".join(f"count_if(band = {band})" for band in _BANDS)
-    return [F.expr(aggregate) for aggregate in ("count(*) AS txn_count", "count(band) AS timed", f"array({bands}) AS bands", *moments)]
+    counts = ["count(*) AS txn_count", "count(band) AS timed", f"array({bands}) AS bands"]
+    moments = [
+        f"struct(count({name}) AS n, sum({name}) AS sum, sum({name} * {name}) AS squares) AS {name}s"
+        for name in ("amount", "gap")
+    ]
+    return [F.expr(aggregate) for aggregate in counts + moments]
 
 
 def _deviation_surprise(name: str, bank: Row, only_below: bool = False) -> Column:

@@ -12,7 +12,7 @@ from cofferlake.learning.logistic import with_probability
 from cofferlake.operators.frames import union_all
 from cofferlake.rules import SCHEME_TYPES
 from cofferlake.session import concurrently
-from cofferlake.sources.storage import materialize
+from cofferlake.storage import materialize
 
 FOLDS = 3
 RECENT_DAYS = 180

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from cofferlake.functions.dates import day
 from cofferlake.learning.logistic import with_probability
-from cofferlake.sources.storage import materialize
+from cofferlake.storage import materialize
 
 FEATURE_SLOTS = 1 << 16
 
 
 def _tokens() -> Column:
     """The features of a pattern: its opening word, all its words, and the other three columns."""
-    context = "array('first=' || split_part(wording, ' ', 1), 'size=' || size, 'currency=' || currency, 'scheme=' || scheme)"
-    return F.concat(F.expr(context), F.split("wording", r"[^\p{L}#]+"))
+    context = "'first=' || split_part(wording, ' ', 1), 'size=' || size, 'currency=' || currency, 'scheme=' || scheme"
+    return F.concat(F.expr(f"array({context})"), F.split("wording", r"[^\p{L}#]+"))
 
 
 def suggest_directions(transactions: DataFrame, trained_before: date) -> DataFrame:
@@ -49,7 +49,8 @@ def suggest_directions(transactions: DataFrame, trained_before: date) -> DataFra
         .agg(F.count("*").alias("weight"))
     )
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
-    training, cases = (hasher.transform(rows.withColumn("tokens", _tokens())) for rows in (examples, described.where("NOT is_training")))
+    training = hasher.transform(examples.withColumn("tokens", _tokens()))
+    cases = hasher.transform(described.where("NOT is_training").withColumn("tokens", _tokens()))
     learner = LogisticRegression(regParam=0.001, tol=1e-4)
     return with_probability(learner, training, cases, "credit_probability").selectExpr(
         "tran_id",

@@ -20,7 +20,8 @@ def extend_trends(months: DataFrame, months_ahead: int) -> DataFrame:
         F.avg("y").alias("level"),
         F.regr_slope("y", "x").alias("slope"),
     )
-    steps = lines.where(f"months_used >= {MIN_MONTHS}").selectExpr("*", f"explode(sequence(1, {months_ahead:d})) AS months_ahead")
+    horizon = F.explode(F.sequence(F.lit(1), F.lit(months_ahead)))
+    steps = lines.where(f"months_used >= {MIN_MONTHS}").withColumn("months_ahead", horizon)
     return steps.select(
         "branch_id",
         "months_ahead",

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofferlake.sources.storage import materialize
+from cofferlake.storage import materialize
 
 MEASURES = ("open_accounts", "deposits_npr", "loans_npr", "txn_count")
 

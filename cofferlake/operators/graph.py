@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofferlake.operators.joins import join_spread
-from cofferlake.sources.storage import materialize, scratch_folder
+from cofferlake.storage import materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is within the session's broadcast limit."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a code table such as rates, branches or products, which is broadcast unless it has grown."""
     is_small = estimated_bytes(lookup) <= LOOKUP_LIMIT_BYTES
@@ -49,7 +54,7 @@ def join_spread(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of an unmatched parent")
-    if estimated_bytes(parents) <= broadcast_limit(parents.sparkSession):
+    if fits_broadcast(parents):
         return rows.join(F.broadcast(parents), list(keys), how)
 
     ways = F.ceil(F.count("*") / SAMPLED_PER_SHARE).cast("int").alias("_ways")
@@ -67,8 +72,10 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     The result has every stored row whose text `key` occurs in the batch, and may have others. The
     batch's key range goes to the Parquet scan, which skips what lies outside it. If the batch's keys
-    fit the broadcast limit, only the rows with those keys are kept.
+    fit the broadcast limit, only the rows with those keys are kept. A small table is left as it is.
     """
+    if fits_broadcast(stored):
+        return stored
     low, high, size = batch.agg(F.min(key), F.max(key), F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES)).first()
     in_range = stored.where(F.col(key).between(low, high))
     if size is None or size > broadcast_limit(stored.sparkSession):

@@ -19,7 +19,9 @@ def first_versions(current: DataFrame, at: datetime) -> DataFrame:
     return current.withColumns({"valid_from": moment(at), "valid_to": moment(None)})
 
 
-def snapshot_changes(history: DataFrame, current: DataFrame, key: str, tracked: Sequence[str], at: datetime) -> DataFrame:
+def snapshot_changes(
+    history: DataFrame, current: DataFrame, key: str, tracked: Sequence[str], at: datetime
+) -> DataFrame:
     """The versions that a snapshot of `current` closes and opens. A key that has vanished stays open."""
     opened = first_versions(current, at)
     version = F.struct(*opened.columns)

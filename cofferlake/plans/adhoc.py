@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.rules import Rules
 from cofferlake.sources.extracts import parquet_source
-from cofferlake.sources.storage import scratch_folder
+from cofferlake.storage import scratch_folder
 
 # A fixed day rather than today, so that the same extracts always give the same answer.
 REPORTING_DATE = date(2026, 1, 1)

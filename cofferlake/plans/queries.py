@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.incremental.queries import with_both_loaded
 from cofferlake.incremental.schedule import CATCH_UP, Run
-from cofferlake.operators.frames import literal_table
 from cofferlake.plans.adhoc import Data, open_warehouse
-from cofferlake.plans.build import build, build_gated, inventory
+from cofferlake.plans.build import build, build_gated, gate_report, inventory
 from cofferlake.plans.refresh import full_refresh
 from cofferlake.plans.scheduled import run_scheduled
 from cofferlake.plans.warehouse import Warehouse
@@ -30,11 +29,10 @@ def warehouse_build_gated(spark: SparkSession, data: Data, run_time: datetime =
 
     The KPI definitions, being fixed text, are not listed.
     """
-    outcome = build_gated(open_warehouse(spark, data), run_time)
-    if not outcome.passed:
-        logger.warning("the gated build is incomplete: a model failed its checks")
-    rows = [row for row in outcome.models.values() if row.model != "kpi_definitions"]
-    return literal_table(spark, rows, "model string, status string, row_count bigint, failed_checks bigint")
+    warehouse = open_warehouse(spark, data)
+    if not build_gated(warehouse, run_time).passed:
+        logger.warning("the gated build did not pass: a model failed its checks")
+    return gate_report(warehouse).read().where("model <> 'kpi_definitions'")
 
 
 def warehouse_incremental_run(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:

@@ -16,6 +16,7 @@ from cofferlake.silver import accounts, transactions
 from cofferlake.sources.declarations import ACCOUNT, TRANSACTION
 from cofferlake.sources.extracts import Source, landed_before
 from cofferlake.sources.tables import BeforePublish, Table
+from cofferlake.storage import Folder
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,12 @@ class Warehouse:
         for name in MODELS:
             self[name].createOrReplaceTempView(name)
 
+    def superseded_folders(self) -> list[str]:
+        """The superseded folders of all tables. The library never removes them; see `Table`."""
+        root = Folder(self.spark, self.root)
+        tables = [self.table_in(layer, name) for layer in root.names("*") for name in root.names(f"{layer}/*")]
+        return [folder for table in tables if table.exists() for folder in table.superseded_folders()]
+
     def seeing_until(self, cutoff: datetime | None) -> Warehouse:
         """The same warehouse with a source that has only what landed before `cutoff`."""
         return replace(self, source=landed_before(self.source, cutoff))

@@ -56,7 +56,8 @@ def constraint_violations(source: Source, table: RawTable) -> DataFrame:
 
 
 def _labelled(rows: DataFrame, table: RawTable, field: Field, rule: str, *kept: str) -> DataFrame:
-    return rows.selectExpr(f"'{field.name}' AS column_name", f"'{rule}' AS rule_name", f"{table.key} AS record_id", *kept)
+    labels = [f"'{field.name}' AS column_name", f"'{rule}' AS rule_name"]
+    return rows.selectExpr(*labels, f"{table.key} AS record_id", *kept)
 
 
 def _row_rules(field: Field) -> dict[str, str]:
@@ -74,7 +75,8 @@ def _row_rules(field: Field) -> dict[str, str]:
 def _row_rule_violations(rows: DataFrame, table: RawTable) -> DataFrame:
     rules = [(field.name, rule, is_broken) for field in table.fields for rule, is_broken in _row_rules(field).items()]
     labels = ", ".join(
-        f"IF({is_broken}, struct('{name}' AS column_name, '{rule}' AS rule_name), NULL)" for name, rule, is_broken in rules
+        f"IF({is_broken}, struct('{name}' AS column_name, '{rule}' AS rule_name), NULL)"
+        for name, rule, is_broken in rules
     )
     offenders = rows.where(" OR ".join(is_broken for _, _, is_broken in rules))
     return offenders.selectExpr(f"inline(array({labels}))", f"{table.key} AS record_id").where("rule_name IS NOT NULL")

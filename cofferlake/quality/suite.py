@@ -42,8 +42,10 @@ class Relationship(NamedTuple):
 
     def violations(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         """The `record_id` and `missing_value` of each row without a parent."""
-        orphans = generic.orphans(rows, self.column, warehouse[self.parent])
-        return orphans.selectExpr(f"{MODELS[self.model].key} AS record_id", f"{self.column} AS missing_value")
+        key = MODELS[self.model].key
+        sample_from = warehouse.transaction_traffic() if key == "tran_id" else None
+        orphans = generic.orphans(rows, self.column, warehouse[self.parent], sample_from)
+        return orphans.selectExpr(f"{key} AS record_id", f"{self.column} AS missing_value")
 
 
 class Check(NamedTuple):
@@ -135,7 +137,8 @@ Failures = dict[Check, int]
 def check_model(warehouse: Warehouse, name: str) -> Failures:
     """Run every check of one model, all in one Spark query."""
     rows = warehouse[name]
-    return generic.count_violations({check: check.violations(rows, warehouse) for check in CHECKS if check.model == name})
+    checks = [check for check in CHECKS if check.model == name]
+    return generic.count_violations({check: check.violations(rows, warehouse) for check in checks})
 
 
 def run_checks(warehouse: Warehouse, models: Iterable[str] = tuple(MODELS)) -> Failures:
@@ -151,6 +154,8 @@ def report_table(warehouse: Warehouse) -> Table:
 
 def store_report(warehouse: Warehouse, failures: Failures) -> None:
     """Replace the report with one row per check that was run."""
-    rows = [(check.name, check.model, check.column, found, "FAIL" if found else "PASS") for check, found in failures.items()]
+    rows = [
+        (check.name, check.model, check.column, found, "FAIL" if found else "PASS") for check, found in failures.items()
+    ]
     schema = "check_name string, model string, column_name string, failures bigint, status string"
     report_table(warehouse).replace(literal_table(warehouse.spark, rows, schema))

@@ -42,7 +42,9 @@ def double_postings(transactions: DataFrame, within: timedelta, sample_from: Dat
     )
 
 
-def with_account_as_it_was(transactions: DataFrame, history: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def with_account_as_it_was(
+    transactions: DataFrame, history: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Each transaction with the home branch, product and status that its account had when it was created.
 
     They are null if the account had no version yet. `sample_from` is as in `join_as_of`.

@@ -55,10 +55,11 @@ def month_end_books(
     """
     first_month, last_month = day(first.replace(day=1)), day(last.replace(day=1))
     book = with_dimensions(with_balance_npr(history.where("acct_cls_flg <> 'Y'"), rates), branches, products)
+    sums = [F.expr(f"sum({amount}) AS {name}") for name, amount in BOOK_AMOUNTS.items()]
     spans = book.groupBy(
         F.greatest(month_of(F.expr("CAST(valid_from AS DATE)")), first_month).alias("since"),
         F.least(F.add_months(month_of(F.expr("CAST(valid_to AS DATE)")), -1), last_month).alias("until"),
-    ).agg(F.count("*").alias("accounts"), *[F.expr(f"sum({amount}) AS {name}") for name, amount in BOOK_AMOUNTS.items()])
+    ).agg(F.count("*").alias("accounts"), *sums)
     whole_span = history.sparkSession.range(1).select(
         first_month.alias("since"), last_month.alias("until"), F.lit(0).alias("accounts")
     )

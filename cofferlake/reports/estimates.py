@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cofferlake.functions.dates import month_label, month_number, month_of
 from cofferlake.operators.joins import join_lookup, join_spread
 from cofferlake.operators.sequences import Sequences
-from cofferlake.sources.storage import materialize
+from cofferlake.storage import materialize
 
 # 2 ** 14 registers give a standard error of 0.8%, so that an error of 5% is six deviations out.
 HLL_BITS = 14
@@ -30,7 +30,8 @@ def active_customers(transactions: DataFrame, branches: DataFrame) -> DataFrame:
 
     The yearly figure merges the monthly HyperLogLog sketches, so the transactions are read once.
     """
-    served = join_lookup(transactions.where("cust_id IS NOT NULL"), branches.select("branch_id"), "branch_id", "left_semi")
+    owned = transactions.where("cust_id IS NOT NULL")
+    served = join_lookup(owned, branches.select("branch_id"), "branch_id", "left_semi")
     months = served.groupBy("branch_id", month_of("tran_date").alias("month")).agg(
         F.count("*").alias("txn_count"), F.hll_sketch_agg("cust_id", HLL_BITS).alias("customers")
     )
@@ -67,7 +68,8 @@ def amount_percentiles(transactions: DataFrame) -> DataFrame:
 def _exact_percentiles(amounts: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
     histogram = materialize(amounts.groupBy(*group, "tran_amount_npr").count())
     ranked = Sequences.of(histogram, group, ["tran_amount_npr"]).with_running_sums({"reached": "count"}).to_frame()
-    picks = [F.expr(f"min(IF(reached >= {share} * txn_count, tran_amount_npr, NULL))") for share in PERCENTILES.values()]
+    shares = PERCENTILES.values()
+    picks = [F.expr(f"min(IF(reached >= {share} * txn_count, tran_amount_npr, NULL))") for share in shares]
     sized = join_spread(ranked, counts, group, sample_from=histogram)
     return sized.groupBy(*group, "txn_count").agg(F.array(*picks).alias("percentiles"))
 
@@ -76,11 +78,9 @@ def busiest_accounts(rows: DataFrame) -> DataFrame:
     """The accounts with about 1% or more of a branch's cleaned rows, from a frequent-items sketch per branch."""
     # An estimate exceeds the truth by less than half the listing share, so no more than this many reach it.
     candidates = int(2 / BUSY_SHARE)
-    sketched = (
-        rows.where("branch_id IS NOT NULL AND account_id IS NOT NULL")
-        .groupBy("branch_id")
-        .agg(F.count("*").alias("branch_rows"), F.expr(f"approx_top_k(account_id, {candidates}, {TRACKED_ACCOUNTS}) AS top"))
-    )
+    top = F.expr(f"approx_top_k(account_id, {candidates}, {TRACKED_ACCOUNTS}) AS top")
+    identified = rows.where("branch_id IS NOT NULL AND account_id IS NOT NULL")
+    sketched = identified.groupBy("branch_id").agg(F.count("*").alias("branch_rows"), top)
     return (
         sketched.selectExpr("branch_id", "branch_rows", "inline(top) AS (account_id, estimated_rows)")
         .where(f"estimated_rows >= {BUSY_SHARE} * branch_rows")

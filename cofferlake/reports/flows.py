@@ -8,7 +8,7 @@ from cofferlake.functions.money import TOTAL
 from cofferlake.kpis.transactions import MONTHLY_KPIS, flow_measures
 from cofferlake.operators.frames import union_all
 from cofferlake.operators.joins import join_lookup
-from cofferlake.sources.storage import materialize
+from cofferlake.storage import materialize
 
 CUBE_DIMENSIONS = ("tran_month", "province", "product_category")
 
@@ -54,7 +54,8 @@ def flow_cube(transactions: DataFrame, branches: DataFrame, products: DataFrame)
     cells = materialize(by_customer.agg(*flow_measures()))
     sums = [F.sum(name).alias(name) for name in MONTHLY_KPIS.values()]
     # A cube copies its input eight times, so it is given one row per cell.
-    flows = cells.groupBy(*CUBE_DIMENSIONS).agg(*sums).cube(*CUBE_DIMENSIONS).agg(F.grouping_id().alias("rolled_up"), *sums)
+    by_cell = cells.groupBy(*CUBE_DIMENSIONS).agg(*sums)
+    flows = by_cell.cube(*CUBE_DIMENSIONS).agg(F.grouping_id().alias("rolled_up"), *sums)
     return (
         union_all([flows, _customers_per_subtotal(cells)], fill_missing=True)
         .groupBy(F.expr("int(rolled_up) AS rolled_up"), *CUBE_DIMENSIONS)
@@ -75,10 +76,11 @@ def _customers_per_subtotal(cells: DataFrame) -> DataFrame:
     by customer, who has at most one per cell; the copies are then made and told apart in place.
     """
     bits = {name: 2**place for place, name in enumerate(reversed(CUBE_DIMENSIONS))}
+    kept = [f"IF(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in bits.items()]
     return (
         cells.repartition("cust_id")
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(bits))))))
-        .selectExpr("cust_id", "rolled_up", *[f"IF(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in bits.items()])
+        .selectExpr("cust_id", "rolled_up", *kept)
         .distinct()
         .groupBy("rolled_up", *CUBE_DIMENSIONS)
         .agg(F.count("cust_id").alias("customer_count"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cofferlake.operators.graph import connected_components, nearest_sources
 from cofferlake.operators.joins import join_spread
-from cofferlake.sources.storage import materialize
+from cofferlake.storage import materialize
 
 # The descriptions of transactions that send money to another account.
 OUTGOING_TRANSFERS = ("Fund Transfer - Outward", "Mobile Banking Transfer")
@@ -24,7 +24,8 @@ def contact_groups(customers: DataFrame) -> DataFrame:
     )
     # A valid email has an @ and a valid phone has none, so one column can hold both.
     contacts = people.selectExpr("cust_id AS src", "explode(array(phone, email)) AS contact").dropna()
-    shared = contacts.groupBy("contact").agg(F.min("src").alias("dst"), F.count("*").alias("holders")).where("holders > 1")
+    by_contact = contacts.groupBy("contact").agg(F.min("src").alias("dst"), F.count("*").alias("holders"))
+    shared = by_contact.where("holders > 1")
     members = connected_components(join_spread(contacts, shared, ["contact"]))
     sized = join_spread(members, members.groupBy("component").count(), ["component"])
     return people.join(sized.withColumnRenamed("node", "cust_id"), "cust_id", "left").selectExpr(

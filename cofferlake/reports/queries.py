@@ -53,7 +53,8 @@ def transactions_as_of(spark: SparkSession, data: Data) -> DataFrame:
 def dormant_accounts(spark: SparkSession, data: Data, idle_limit_days: int = 365) -> DataFrame:
     """Open accounts that have long had no transaction, with the balances lying in them."""
     warehouse = open_warehouse(spark, data)
-    return activity.dormant(warehouse["fct_account_balance"], warehouse.transactions(), warehouse.rules.as_of, idle_limit_days)
+    as_of = warehouse.rules.as_of
+    return activity.dormant(warehouse["fct_account_balance"], warehouse.transactions(), as_of, idle_limit_days)
 
 
 def average_daily_balance(spark: SparkSession, data: Data, year: int = 2025) -> DataFrame:

@@ -15,7 +15,8 @@ TIE_BREAKERS = ("branch_name", "province", "cluster_name", "city_name")
 
 def clean(raw: DataFrame) -> DataFrame:
     """Every raw record in standard spelling."""
-    return raw.select(identifier("branch_id").alias("branch_id"), *[title_case(name).alias(name) for name in PLACE_NAMES])
+    names = [title_case(name).alias(name) for name in PLACE_NAMES]
+    return raw.select(identifier("branch_id").alias("branch_id"), *names)
 
 
 def screened(raw: DataFrame) -> DataFrame:

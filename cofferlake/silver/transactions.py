@@ -86,7 +86,8 @@ def screened(raw: DataFrame, accounts: DataFrame, account_columns: Sequence[str]
 
 def with_derived_columns(versions: DataFrame, rules: Rules) -> DataFrame:
     """Add the direction, and whether the transaction was edited after it was entered."""
-    return versions.withColumns({"tran_direction": direction(rules), "is_modified": F.expr("modified_date > created_date")})
+    is_modified = F.expr("modified_date > created_date")
+    return versions.withColumns({"tran_direction": direction(rules), "is_modified": is_modified})
 
 
 def stage(raw: DataFrame, accounts: DataFrame, rules: Rules, account_columns: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ LANDED_AT = "landed_at"
 LOAD_TIME = object()
 
 # The currencies in which an account may be held.
-ACCOUNT_CURRENCIES = ("NPR", "USD", "AUD", "EUR", "GBP", "INR", "SGD", "AED", "JPY", "CAD")
+CURRENCIES = ("NPR", "USD", "AUD", "EUR", "GBP", "INR", "SGD", "AED", "JPY", "CAD")
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,7 @@ ACCOUNT = RawTable(
         Field("product_id", length=10, refers_to=PRODUCT.name),
         Field("schm_type", length=5),
         Field("schm_code", length=10),
-        Field("acct_crncy_code", length=5, default=REPORTING_CURRENCY, check=f"acct_crncy_code IN {ACCOUNT_CURRENCIES}"),
+        Field("acct_crncy_code", length=5, default=REPORTING_CURRENCY, check=f"acct_crncy_code IN {CURRENCIES}"),
         Field("lchg_time", TIME, required=True, default=LOAD_TIME),
         Field(LANDED_AT, TIME),
     ),

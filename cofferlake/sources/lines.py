@@ -17,8 +17,8 @@ from cofferlake.operators.frames import cached
 from cofferlake.operators.joins import join_spread
 from cofferlake.sources.bronze import Bronze
 from cofferlake.sources.declarations import LANDED_AT, LOAD_TIME, Field, RawTable
-from cofferlake.sources.storage import materialize
 from cofferlake.sources.tables import Step
+from cofferlake.storage import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,7 +75,8 @@ def store_lines(bronze: Bronze, declared: RawTable, parsed: DataFrame, load_time
     """
     step = Step("files", load_time.isoformat(timespec="microseconds"))
     values = [field.name for field in declared.delivered_fields]
-    with cached(parsed.withColumns({"line": F.expr("IF(status = 'OK', NULL, line)"), LANDED_AT: moment(load_time)})) as rows:
+    landed = parsed.withColumns({"line": F.expr("IF(status = 'OK', NULL, line)"), LANDED_AT: moment(load_time)})
+    with cached(landed) as rows:
         readable = rows.where("status = 'OK'").select("line_id", "file_name", *values, LANDED_AT)
         bronze.file_rows(declared).append(readable, step)
         bronze.unreadable_lines(declared).append(rows.where("status <> 'OK'").drop(*values), step)

@@ -9,30 +9,29 @@ small version file that lists the folders in use::
     stg_account/0000000002-90be77d3/part-*.parquet
 
 Nothing is ever overwritten or deleted, so a DataFrame read earlier keeps showing the rows of its
-time. A table has one writer at a time.
+time. A table has one writer at a time. Jobs reach storage only through `Table`, so this is the one
+class to replace on a platform that has a transactional table format.
 """
 
-from __future__ import annotations
-
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofferlake.functions.dates import moment
 from cofferlake.operators.changes import column_changes
 from cofferlake.operators.dedup import first_per_key
 from cofferlake.operators.frames import union_all
 from cofferlake.operators.joins import estimated_bytes, narrow_to
-from cofferlake.sources.storage import Folder
+from cofferlake.storage import Folder
 
-# Once a table has this many patches they are merged: into the table if they have reached this
-# share of its size, otherwise into one patch.
-MAX_PATCHES = 8
-REWRITE_SHARE = 0.25
+# Once appends and upserts have brought a table to this many folders, the newest are merged.
+MAX_FOLDERS = 16
 
 # Called with the rows of a write when they are on disk but not yet visible. If it raises, the
 # table stays as it was.
@@ -52,15 +51,30 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
+    """A state of a table. A row in one of the `patches` replaces any earlier row with its key."""
+
     number: int = 0
     schema: str = ""
     parts: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     positions: dict[str, int | str] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        return self.parts + self.patches
+
     def includes(self, step: Step | None) -> bool:
         return step is not None and step.writer in self.positions and step.position <= self.positions[step.writer]
 
+    def only(self, folders: Sequence[str]) -> "_Version":
+        parts, patches = ([name for name in names if name in folders] for names in (self.parts, self.patches))
+        return replace(self, parts=parts, patches=patches)
+
+    def plus(self, folder: str, may_replace_rows: bool) -> "_Version":
+        if may_replace_rows and self.parts:
+            return replace(self, patches=[*self.patches, folder])
+        return replace(self, parts=[*self.parts, folder])
+
 
 class Table:
     """The table stored at `path`, with one row per value of the non-null `key` columns if it has any."""
@@ -69,11 +83,11 @@ class Table:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._versions = Folder(spark, f"{path}/_versions")
+        self._files = Folder(spark, path)
 
     def exists(self) -> bool:
         """Whether any write has taken effect."""
-        return self._versions.last_name("*.json") is not None
+        return self._files.last_name("_versions/*.json") is not None
 
     def has_applied(self, step: Step) -> bool:
         """Whether this step, or a later one of its writer, has taken effect."""
@@ -81,17 +95,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now."""
-        version = self._existing()
-        rows = self._scan(version.schema, version.parts)
-        if not version.patches:
-            return rows
-        untouched = rows.join(self._scan(version.schema, version.patches).select(*self.key), self.key, "left_anti")
-        return self._patched_rows(version).unionByName(untouched)
+        return self._rows(self._existing())
 
     def read_with_superseded(self) -> DataFrame:
         """The current rows and some that upserts have replaced: a plain scan, cheaper than `read`."""
         version = self._existing()
-        return self._scan(version.schema, version.parts + version.patches)
+        return self._scan(version, version.folders)
 
     def read_for(self, batch: DataFrame) -> DataFrame:
         """At least the rows that share their first key column with a row of `batch`; see `narrow_to`.
@@ -100,48 +109,48 @@ class Table:
         """
         return narrow_to(self.read(), batch, self.key[0]) if self.exists() else batch.limit(0)
 
+    def latest_time(self, column: str) -> datetime | None:
+        """The greatest value of a time column that upserts never lower; None if it has no value.
+
+        The newest folder is asked first. Its answer lets the scan of the others skip nearly all data.
+        """
+        version = self._existing()
+        *older, newest = version.folders
+        latest = self._scan(version, [newest]).agg(F.max(column)).first()[0]
+        if not older:
+            return latest
+        later = self._scan(version, older).where(F.col(column) >= moment(latest or datetime.min))
+        return later.agg(F.max(column)).first()[0] or latest
+
     def replace(self, rows: DataFrame, before_publish: BeforePublish | None = None) -> None:
         """Make `rows` the whole table. Their columns may differ from the stored ones."""
-        version = self._latest()
-        folder = self._write(version, rows, before_publish)
-        self._publish(replace(version, schema=_schema_of(rows), parts=[folder], patches=[]))
+        version = replace(self._latest().only([]), schema=_schema_of(rows))
+        self._publish(version.plus(self._write(version, rows, before_publish), may_replace_rows=False))
 
     def append(self, rows: DataFrame, step: Step | None = None, before_publish: BeforePublish | None = None) -> None:
         """Add rows whose keys are new, creating the table if need be."""
-        version = self._latest()
-        if not version.includes(step):
-            schema = self._checked_schema(version, rows)
-            folder = self._write(version, rows, before_publish)
-            self._publish(replace(version, schema=schema, parts=[*version.parts, folder]), step)
+        self._add(rows, step, before_publish, may_replace_rows=False)
 
     def upsert(self, rows: DataFrame, step: Step | None = None, before_publish: BeforePublish | None = None) -> None:
         """Let each row replace the stored one with its key, or add it. Only these rows are written."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on")
-        version = self._latest()
-        if not version.number:
-            self.append(rows, step, before_publish)
-        elif not version.includes(step):
-            self._checked_schema(version, rows)
-            folder = self._write(version, rows, before_publish)
-            self._publish(replace(version, patches=[*version.patches, folder]), step)
-            if len(version.patches) + 1 >= MAX_PATCHES:
-                self._merge_patches()
+        self._add(rows, step, before_publish, may_replace_rows=True)
 
     def compact(self) -> None:
         """Rewrite a table that was built up in several writes as one, which is faster to read."""
-        version = self._existing()
-        if len(version.parts) + len(version.patches) > 1:
+        if len(self._existing().folders) > 1:
             self.replace(self.read())
 
-    def folders_in_use(self) -> list[str]:
-        """The folders that hold the current rows. The table's others serve only earlier readers."""
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier readers can still need, for a retention job to remove."""
         version = self._latest()
-        return [f"{self.path}/{folder}" for folder in version.parts + version.patches]
+        finished = [name for name in self._files.names("[0-9]*") if int(name.split("-")[0]) <= version.number]
+        return [f"{self.path}/{name}" for name in finished if name not in version.folders]
 
     def _latest(self) -> _Version:
-        name = self._versions.last_name("*.json")
-        return _Version(**json.loads(self._versions.read(name))) if name else _Version()
+        name = self._files.last_name("_versions/*.json")
+        return _Version(**json.loads(self._files.read(f"_versions/{name}"))) if name else _Version()
 
     def _existing(self) -> _Version:
         version = self._latest()
@@ -149,43 +158,57 @@ class Table:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return version
 
-    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(version.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _patched_rows(self, version: _Version) -> DataFrame:
-        patches = [self._scan(version.schema, [folder]) for folder in version.patches]
-        if len(patches) == 1:
-            return patches[0]
-        numbered = union_all(rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches))
-        return first_per_key(numbered, self.key, [F.desc("_patch")]).drop("_patch")
-
-    def _merge_patches(self) -> None:
+    def _rows(self, version: _Version) -> DataFrame:
+        rows = self._scan(version, version.parts)
+        if not version.patches:
+            return rows
+        patched = self._scan(version, version.patches)
+        untouched = rows.join(patched.select(*self.key), self.key, "left_anti")
+        if len(version.patches) > 1:
+            by_folder = patched.withColumn("_file", F.col("_metadata.file_path"))
+            patched = first_per_key(by_folder, self.key, [F.desc("_file")]).drop("_file")
+        return union_all([patched, untouched])
+
+    def _add(
+        self, rows: DataFrame, step: Step | None, before_publish: BeforePublish | None, may_replace_rows: bool
+    ) -> None:
+        version = self._latest()
+        if version.includes(step):
+            return
+        if not version.number:
+            version = replace(version, schema=_schema_of(rows))
+        elif _schema_of(rows) != version.schema and (changes := column_changes(self._rows(version), rows)):
+            raise ValueError(f"the rows do not have the columns of {self.path}: {changes}")
+        version = version.plus(self._write(version, rows, before_publish), may_replace_rows)
+        self._publish(version, step)
+        if len(version.folders) >= MAX_FOLDERS:
+            self._merge_newest()
+
+    def _merge_newest(self) -> None:
+        """Merge folders back to the first that outweighs all after it, so that old data is seldom rewritten."""
         version = self._latest()
-        patch_bytes = estimated_bytes(self._scan(version.schema, version.patches))
-        if patch_bytes >= REWRITE_SHARE * estimated_bytes(self._scan(version.schema, version.parts)):
-            self.compact()
-        else:
-            self._publish(replace(version, patches=[self._write(version, self._patched_rows(version))]))
-
-    def _checked_schema(self, version: _Version, rows: DataFrame) -> str:
-        schema = _schema_of(rows)
-        if version.number and schema != version.schema:
-            if changes := column_changes(self._scan(version.schema, version.parts), rows):
-                raise ValueError(f"the rows do not have the columns of {self.path}: {changes}")
-        return version.schema or schema
+        sizes = [estimated_bytes(self._scan(version, [folder])) for folder in version.folders]
+        start = len(sizes) - 2
+        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        kept, newest = version.only(version.folders[:start]), version.only(version.folders[start:])
+        self._publish(kept.plus(self._write(version, self._rows(newest)), may_replace_rows=bool(newest.patches)))
 
     def _write(self, version: _Version, rows: DataFrame, before_publish: BeforePublish | None = None) -> str:
         folder = f"{version.number + 1:010d}-{uuid4().hex[:8]}"
         # Files sorted by key let a search for keys skip all row groups and pages but a few.
         (rows.sortWithinPartitions(*self.key) if self.key else rows).write.parquet(f"{self.path}/{folder}")
         if before_publish:
-            before_publish(self._scan(_schema_of(rows), [folder]))
+            before_publish(self._scan(version, [folder]))
         return folder
 
     def _publish(self, version: _Version, step: Step | None = None) -> None:
         positions = {**version.positions, step.writer: step.position} if step else version.positions
         successor = replace(version, number=version.number + 1, positions=positions)
-        self._versions.create(f"{successor.number:010d}.json", json.dumps(asdict(successor)))
+        self._files.create(f"_versions/{successor.number:010d}.json", json.dumps(asdict(successor)))
 
 
 def _schema_of(rows: DataFrame) -> str:

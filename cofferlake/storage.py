@@ -15,8 +15,12 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob pattern, in ascending order."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern))]
+
     def last_name(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob pattern, if any does."""
+        """The last of `names`, if there is one, without fetching the others from the JVM."""
         matches = self._files.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 

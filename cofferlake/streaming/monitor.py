@@ -26,7 +26,8 @@ def monitor_quality(stream: DataFrame, warehouse: Warehouse, every: str | None =
     known = warehouse.accounts().selectExpr("account_id", "true AS has_account")
     cleaned = transactions.clean(stream, keep=[LANDED_AT])
     owned = join_spread(cleaned, known, ["account_id"], "left", sample_from=warehouse.transaction_traffic())
-    rated = join_lookup(owned, warehouse["fx_rates"].withColumnRenamed("currency_code", "tran_crncy"), "tran_crncy", "left")
+    rates = warehouse["fx_rates"].withColumnRenamed("currency_code", "tran_crncy")
+    rated = join_lookup(owned, rates, "tran_crncy", "left")
     faults = {
         "no_id": F.isnull("tran_id"),
         "bad_value": F.expr("tran_date IS NULL OR tran_amount < 0"),

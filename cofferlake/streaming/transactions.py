@@ -16,7 +16,7 @@ from cofferlake.gold.facts import with_amounts_npr
 from cofferlake.incremental.loads import not_yet_stored
 from cofferlake.incremental.totals import add_to_totals, as_monthly_kpis, monthly_increments
 from cofferlake.operators.dedup import new_leaders
-from cofferlake.operators.joins import join_lookup
+from cofferlake.operators.joins import join_lookup, narrow_to
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.silver import transactions
 from cofferlake.silver.screening import accepted, winners
@@ -91,7 +91,7 @@ def maintain_monthly_kpis(stream: DataFrame, warehouse: Warehouse, every: str |
             increments = monthly_increments(counting(written), warehouse["fx_rates"], displaced)
             add_to_totals(_live_monthly_totals(warehouse), increments, step)
 
-        latest.upsert(transactions.screen(newer, warehouse.accounts().select("account_id"), arrived), step, restate)
+        latest.upsert(transactions.screen(newer, _accounts_for(arrived, warehouse), arrived), step, restate)
 
     return start(stream, warehouse, "monthly_kpis", write, every)
 
@@ -100,10 +100,14 @@ def _live_monthly_totals(warehouse: Warehouse) -> Table:
     return warehouse.table_in("gold", "live_monthly_totals", ["tran_month"])
 
 
+def _accounts_for(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return narrow_to(warehouse.accounts().select("account_id"), cleaned, "account_id")
+
+
 def _first_deliveries(batch: DataFrame, warehouse: Warehouse, stored: Table) -> DataFrame:
     """For each id that is not stored yet, its timely and valid row that landed first."""
     timely = transactions.clean(batch, keep=[LANDED_AT]).where(~transactions.is_late(warehouse.rules.lookback))
-    valid = accepted(transactions.screen(timely, warehouse.accounts().select("account_id")))
+    valid = accepted(transactions.screen(timely, _accounts_for(timely, warehouse)))
     first = winners(valid, "tran_id", [F.asc(LANDED_AT), *transactions.latest_first()])
     staged = transactions.with_derived_columns(first, warehouse.rules)
     return not_yet_stored(stored, staged.select(*staged.drop(LANDED_AT).columns, LANDED_AT), keys_from=timely)

@@ -35,8 +35,11 @@ def assert_matches_sql(frame, folder, name):
     expected = duckdb_result(folder, name)
     assert all(sorted(row) == sorted(frame.columns) for row in expected[:1])
     wanted = in_order([row[column] for column in frame.columns] for row in expected)
-    approximate = [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in wanted]
-    assert rows_of(frame) == approximate
+    assert rows_of(frame) == [tuple(map(_comparable, row)) for row in wanted]
+
+
+def _comparable(value):
+    return pytest.approx(value) if isinstance(value, float) else value
 
 
 def plan_of(frame):

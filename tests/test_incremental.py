@@ -48,7 +48,8 @@ def test_an_append_looks_back_and_never_rewrites_and_a_refresh_recovers_the_rest
     landed = [account("A1"), transaction("STORED", 1, at(10))]
     merge_accounts(warehouse_of(*landed), FIRST)
     append_transactions(warehouse_of(*landed), FIRST)
-    landed += [transaction("JUST_IN", 2, at(7)), transaction("TOO_OLD", 3, at(7, second=-1)), transaction("stored", 4, at(90))]
+    landed += [transaction("JUST_IN", 2, at(7)), transaction("TOO_OLD", 3, at(7, second=-1))]
+    landed += [transaction("stored", 4, at(90))]
     warehouse = warehouse_of(*landed)
     append_transactions(warehouse, SECOND)
     append_transactions(warehouse, THIRD)
@@ -83,7 +84,8 @@ def test_monthly_totals_count_a_restarted_run_once_and_follow_a_refresh(warehous
     landed = [account("A1"), transaction("T1", 1, at(1)), transaction("T2", 2, at(40))]
     merge_accounts(warehouse_of(*landed), FIRST)
     append_transactions(warehouse_of(*landed), FIRST)
-    landed += [transaction("T3", 4, at(41)), transaction("T4", 8, at(70), tran_crncy="CHF"), transaction("T5", 16, at(2))]
+    landed += [transaction("T3", 4, at(41)), transaction("T4", 8, at(70), tran_crncy="CHF")]
+    landed += [transaction("TOO_OLD", 16, at(2))]
     warehouse = warehouse_of(*landed)
     for table in ("monthly_totals", "stg_hist_transactional"):
         with stopped_at(table):

@@ -46,12 +46,15 @@ def test_directions_are_about_as_accurate_as_the_first_word_on_held_out_rows(spa
     assert all(0 <= row.credit_probability <= 1 for row in found.values())
     labelled = [case for case in held_out if case[2] != "OTHER"]
     baseline = np.mean([(lead_of_credit[word] > 0) == (direction == "CREDIT") for _, word, direction in labelled])
-    assert np.mean([found[tran_id].predicted_direction == direction for tran_id, _, direction in labelled]) >= baseline - 0.02
+    accuracy = np.mean([found[tran_id].predicted_direction == direction for tran_id, _, direction in labelled])
+    assert accuracy >= baseline - 0.02
 
 
 def test_segments_are_stable_and_tighter_than_deposit_bands(spark, medium_extracts):
-    positions = pd.DataFrame(duckdb_result(medium_extracts, "customer_position")).sort_values(["deposits_npr", "cust_id"])
-    found = queries.learn_customer_segments(spark, medium_extracts).toPandas().set_index("cust_id").loc[positions.cust_id]
+    positions = pd.DataFrame(duckdb_result(medium_extracts, "customer_position"))
+    positions = positions.sort_values(["deposits_npr", "cust_id"])
+    segments = queries.learn_customer_segments(spark, medium_extracts).toPandas()
+    found = segments.set_index("cust_id").loc[positions.cust_id]
     logs = np.log1p(np.abs(positions[list(MEASURES)].to_numpy(float)))
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     segment = found.segment.to_numpy()
@@ -60,11 +63,13 @@ def test_segments_are_stable_and_tighter_than_deposit_bands(spark, medium_extrac
     assert set(segment) == set(range(5))
     assert found.distance.to_numpy() == pytest.approx(distances[segment, np.arange(len(points))])
     assert np.mean(distances.argmin(axis=0) == segment) >= 0.97
-    assert (found.distance**2).sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in np.array_split(points, 5))
+    spread_of_bands = sum(((band - band.mean(axis=0)) ** 2).sum() for band in np.array_split(points, 5))
+    assert (found.distance**2).sum() <= spread_of_bands
 
 
 def test_planted_anomalies_are_ranked_first_for_the_right_reasons(spark, warehouse_of):
-    rows = [account("A1"), account("A2"), account("A3"), transaction("ONLY", account_id="A3", created=None, tran_crncy="CHF")]
+    rows = [account("A1"), account("A2"), account("A3")]
+    rows.append(transaction("ONLY", account_id="A3", created=None, tran_crncy="CHF"))
     for day in range(1, 61):
         rows.append(transaction(f"SMALL{day}", 100 + day % 7, at(day, 10)))
         rows.append(transaction(f"LARGE{day}", 90_000 + day, at(day, 22), account_id="A2", branch_id="B2"))
@@ -88,4 +93,7 @@ def test_models_answer_when_there_is_nothing_to_learn(spark, warehouse_of):
 def test_a_straight_trend_is_continued(spark, warehouse_of):
     postings = [transaction(f"T{month}", 10 * month, datetime(2024, month, 1)) for month in range(7, 13)]
     forecast = queries.forecast_branch_value(spark, warehouse_of(account("A1"), *postings), months_ahead=2)
-    assert rows_of(forecast) == [("B1", 1, "2025-01", 6, pytest.approx(130)), ("B1", 2, "2025-02", 6, pytest.approx(140))]
+    assert rows_of(forecast) == [
+        ("B1", 1, "2025-01", 6, pytest.approx(130)),
+        ("B1", 2, "2025-02", 6, pytest.approx(140)),
+    ]

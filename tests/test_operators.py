@@ -44,7 +44,8 @@ def test_new_leaders_must_beat_the_holder(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, nothing_fits_broadcast, how):
-    rows = spark.range(0, 3000, 1, 8).selectExpr("CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key")
+    key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END"
+    rows = spark.range(0, 3000, 1, 8).selectExpr(f"{key} AS key")
     parents = spark.range(0, 1000).selectExpr("id % 900 AS key", "id AS parent")
     joined = join_spread(rows, parents, ["key"], how)
     assert "_salt" in plan_of(joined)
@@ -69,12 +70,14 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, nothing_fits_broadc
 
 
 def test_narrow_to_keeps_every_matching_row(spark, setting):
-    stored = spark.range(10).selectExpr("string(id) AS key")
-    batch = literal_table(spark, [("3",), ("6",), ("6",), (None,)], "key string")
-    assert values_of(narrow_to(stored, batch, "key"), "key") == ["3", "6"]
-    assert narrow_to(stored, batch.limit(0), "key").isEmpty()
+    stored = spark.range(1000).selectExpr("lpad(id, 3, '0') AS key")
+    batch = literal_table(spark, [("003",), ("006",), ("006",), (None,)], "key string")
+    assert narrow_to(stored, batch, "key") is stored
+    with setting("spark.sql.autoBroadcastJoinThreshold", "100"):
+        assert values_of(narrow_to(stored, batch, "key"), "key") == ["003", "006"]
+        assert narrow_to(stored, batch.limit(0), "key").isEmpty()
     with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert values_of(narrow_to(stored, batch, "key"), "key") == ["3", "4", "5", "6"]
+        assert values_of(narrow_to(stored, batch, "key"), "key") == ["003", "004", "005", "006"]
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +109,8 @@ def test_sequences_agree_with_a_loop_whatever_is_sampled(spark, events, sampled)
     expected = []
     for group in groups.values():
         values = [row[3] for row in group]
-        added = zip(accumulate(value or 0 for value in values), nearest(values), nearest(values[::-1])[::-1], strict=True)
+        totals = accumulate(value or 0 for value in values)
+        added = zip(totals, nearest(values), nearest(values[::-1])[::-1], strict=True)
         expected += [(*row, line, *more) for line, (row, more) in enumerate(zip(group, added, strict=True), 1)]
     assert rows_of(found) == in_order(expected)
 

@@ -1,6 +1,7 @@
 """Every ready-made query whose result can be stated in SQL gives that result."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 import cofferlake
 from cofferlake.kpis.queries import kpi_lookup, kpi_summary
 from cofferlake.plans.adhoc import open_warehouse
+from cofferlake.storage import materialize
 from tests import bank
 from tests.compare import assert_matches_sql, rows_of
 
@@ -41,9 +43,21 @@ def tangled_extracts(tmp_path_factory):
     return bank.write_extracts(tmp_path_factory.mktemp("tangled"), bank.tangled(seed=1))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, small_extracts):
+    """The selected queries' results as finished futures. Each leaves most cores idle, so several run at once."""
+
+    def computed(name):
+        return materialize(QUERIES[name](spark, small_extracts))
+
+    names = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(computed, name) for name in names}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_sql(spark, small_extracts, name):
-    assert_matches_sql(QUERIES[name](spark, small_extracts), small_extracts, name)
+def test_query_matches_sql(results, small_extracts, name):
+    assert_matches_sql(results[name].result(), small_extracts, name)
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEYS)

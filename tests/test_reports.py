@@ -12,7 +12,7 @@ from tests.compare import duckdb_result, rows_of, values_of
 
 def test_postings_count_as_doubles_up_to_five_minutes_after_their_predecessor(spark, warehouse_of):
     seconds = {"T1": 0, "T2": 0, "T3": 300, "T4": 601}
-    postings = [transaction(tran_id, 9, at(2, second=second), tran_particular=None) for tran_id, second in seconds.items()]
+    postings = [transaction(name, 9, at(2, second=second), tran_particular=None) for name, second in seconds.items()]
     found = queries.duplicate_postings(spark, warehouse_of(account("A1"), *postings, transaction("T5", 9, at(2))))
     assert rows_of(found, "tran_id", "previous_tran_id") == [("T2", "T1"), ("T3", "T2")]
 
@@ -21,7 +21,8 @@ def test_dormancy_begins_after_the_limit_and_ignores_the_future(spark, warehouse
     booked = {"A1": date(2025, 1, 1), "A2": date(2024, 12, 31), "A3": date(2026, 1, 2)}
     rows = [account(account_id) for account_id in booked] + [account("A4", acct_cls_flg="Y")]
     rows += [transaction(f"T{account_id}", account_id=account_id, tran_date=day) for account_id, day in booked.items()]
-    assert rows_of(queries.dormant_accounts(spark, warehouse_of(*rows)), "account_id", "idle_days") == [("A2", 366), ("A3", None)]
+    dormant = queries.dormant_accounts(spark, warehouse_of(*rows))
+    assert rows_of(dormant, "account_id", "idle_days") == [("A2", 366), ("A3", None)]
 
 
 def test_daily_balances_skip_versions_that_see_no_midnight_and_days_closed(spark, warehouse_of):
@@ -48,8 +49,9 @@ def test_a_change_at_midnight_belongs_to_the_month_it_begins(spark, warehouse_of
 
 
 def test_branch_months_have_no_gaps_and_the_year_starts_afresh(spark, warehouse_of):
-    warehouse = warehouse_of(account("A1"), transaction("T1", 5, datetime(2023, 11, 30)), transaction("T2", 7, datetime(2024, 1, 1)))
-    assert rows_of(queries.branch_monthly_flows(spark, warehouse), "tran_month", "txn_count", "value_change", "net_flow_ytd") == [
+    postings = [transaction("T1", 5, datetime(2023, 11, 30)), transaction("T2", 7, datetime(2024, 1, 1))]
+    flows = queries.branch_monthly_flows(spark, warehouse_of(account("A1"), *postings))
+    assert rows_of(flows, "tran_month", "txn_count", "value_change", "net_flow_ytd") == [
         ("2023-11", 1, None, 5),
         ("2023-12", 0, -5, 5),
         ("2024-01", 1, 7, 7),
@@ -83,7 +85,8 @@ def test_active_customers_are_within_five_percent_over_a_year_with_a_gap(spark):
 
     for month, (_, _, txn_count, in_month, in_year) in zip(months, rows_of(found), strict=True):
         trailing = set().union(*[served[other] for other in months if month - 11 <= other <= month])
-        assert (txn_count, in_month, in_year) == (40_000, pytest.approx(20_000, 0.05), pytest.approx(len(trailing), 0.05))
+        assert txn_count == 40_000
+        assert (in_month, in_year) == pytest.approx((20_000, len(trailing)), rel=0.05)
 
 
 def test_percentiles_are_amounts_of_nearly_the_right_rank(spark):

@@ -26,7 +26,8 @@ def test_only_nulls_become_unknown_and_flags_are_null_with_their_value(warehouse
 
 def test_main_is_found_inside_a_word(warehouse_of):
     warehouse = warehouse_of(branch("B1", branch_name="DOMAIN road"), branch("B2"), branch("B3", branch_name=None))
-    assert rows_of(warehouse["stg_branch"], "branch_id", "is_main_branch") == [("B1", True), ("B2", False), ("B3", None)]
+    flags = rows_of(warehouse["stg_branch"], "branch_id", "is_main_branch")
+    assert flags == [("B1", True), ("B2", False), ("B3", None)]
 
 
 def test_a_rejected_winner_is_not_replaced_by_the_runner_up(warehouse_of):

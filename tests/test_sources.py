@@ -20,7 +20,8 @@ def test_ingestion_stops_at_a_failure_resumes_and_replaces_on_request(spark, tmp
     Path(broken, "bank_branch.parquet").write_text("not parquet")
     mended = parquet_source(spark, write_extracts(tmp_path / "second", [customer("C2"), branch("B2")]))
 
-    assert list(bronze.ingest(parquet_source(spark, broken), tables=tables).values()) == ["LOADED", "FAILED", "NOT_REACHED"]
+    first_attempt = bronze.ingest(parquet_source(spark, broken), tables=tables)
+    assert list(first_attempt.values()) == ["LOADED", "FAILED", "NOT_REACHED"]
     assert rows_of(bronze.row_counts(tables)) == [("bank_branch", None), ("bank_customer", 2), ("bank_product", None)]
     assert list(bronze.ingest(mended, tables=tables).values()) == ["SKIPPED", "LOADED", "LOADED"]
     assert values_of(bronze.read(CUSTOMER), "cust_id") == [" c1", " c1"]
@@ -31,7 +32,7 @@ def test_ingestion_stops_at_a_failure_resumes_and_replaces_on_request(spark, tmp
 def test_transaction_files_join_bronze_once_and_bad_lines_are_quarantined(spark, tmp_path):
     # The broken lines are made up for the test.
     good = 'T2, a1,B1,1.005,"",0001-01-01,Cash Deposit,"rent, ""March""",2024-03-10 02:30:00,'
-    bad = {"T3,A1,B1,ten,NPR,,,,,": "BAD_VALUE", "T4,A1": "BAD_SHAPE", 'T5,A1,B1,1,NPR,,,"open,,': "BAD_SHAPE", "": "BAD_SHAPE"}
+    bad = {"T3,A1,B1,ten,NPR,,,,,": "BAD_VALUE"} | dict.fromkeys(["T4,A1", 'T5,A1,B1,1,NPR,,,"open,,', ""], "BAD_SHAPE")
     (tmp_path / "postings.csv").write_text("\n".join([*bad, good]))
     bronze = Bronze(spark, str(tmp_path / "warehouse"))
     bronze.ingest(source_of(spark, [transaction("T1")]), tables=[TRANSACTION])
@@ -105,6 +106,8 @@ def test_a_database_table_is_read_once_in_even_ranges_and_declared_types(spark,
 
     assert rows.dtypes == [(field.name, field.type) for field in TRANSACTION.fields]
     keys = [f"T'{number**3}" for number in range(98)] + [None, None]
-    assert rows_of(rows, "tran_id", "tran_amount", "created_date") == in_order((key, money("1.25"), at(2)) for key in keys)
+    expected = in_order((key, money("1.25"), at(2)) for key in keys)
+    assert rows_of(rows, "tran_id", "tran_amount", "created_date") == expected
     assert None not in values_of(rows, "landed_at")
-    assert values_of(rows.selectExpr("spark_partition_id() AS part").groupBy("part").count(), "count") == [23, 25, 25, 27]
+    range_sizes = rows.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    assert values_of(range_sizes, "count") == [23, 25, 25, 27]

@@ -73,7 +73,8 @@ def test_account_history(streamed, extracts):
 
 
 def test_monthly_kpis(streamed, extracts, nothing_fits_broadcast):
-    warehouse = streamed(transactions.maintain_monthly_kpis, TRANSACTION, "latest_transaction_versions", in_landing_order=False)
+    job = transactions.maintain_monthly_kpis
+    warehouse = streamed(job, TRANSACTION, "latest_transaction_versions", in_landing_order=False)
     assert_matches_sql(transactions.live_monthly_kpis(warehouse), extracts, "monthly_flows")
 
 
@@ -120,5 +121,6 @@ def test_the_stream_goes_on_after_a_refresh_has_recovered_its_late_rows(feed, wa
     warehouse.publish("stg_account")
     feed(transactions.append_transactions, warehouse, TRANSACTION, landed)
     assert rows_of(full_refresh(warehouse), "record_id", "change_kind") == [("T2", "ADDED")]
-    feed(transactions.append_transactions, warehouse, TRANSACTION, [transaction("T2", 99, at(9)), transaction("T3", 1, at(9))])
+    later = [transaction("T2", 99, at(9)), transaction("T3", 1, at(9))]
+    feed(transactions.append_transactions, warehouse, TRANSACTION, later)
     assert values_of(warehouse["stg_hist_transactional"], "tran_amount") == [1, 10, 10]

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cofferlake.operators.frames import literal_table
 from cofferlake.sources import tables
-from cofferlake.sources.storage import materialize, scratch_folder
 from cofferlake.sources.tables import Step, Table
+from cofferlake.storage import materialize, scratch_folder
+from tests.bank import at
 from tests.compare import rows_of
 
 
@@ -72,17 +73,38 @@ def test_the_latest_upsert_of_a_key_wins(table, frame):
     assert rows_of(table.read()) == [("a", 1), ("b", 3), ("c", None), ("d", 2)]
 
 
+@pytest.mark.parametrize("write", ["append", "upsert"])
 @pytest.mark.parametrize(("stored_rows", "is_rewritten"), [(1, True), (20_000, False)])
-def test_patches_are_merged_and_a_large_table_is_left_alone(spark, table, frame, stored_rows, is_rewritten):
-    table.replace(spark.range(stored_rows).selectExpr("string(id) AS key", "id AS value"))
-    (original,) = table.folders_in_use()
-    for number in range(tables.MAX_PATCHES):
-        table.upsert(frame(**{"0": -number, "new": number}))
-
-    assert len(table.folders_in_use()) == (1 if is_rewritten else 2)
-    assert (original not in table.folders_in_use()) == is_rewritten
-    assert table.read().count() == stored_rows + 1
-    assert rows_of(table.read().where("key IN ('0', 'new')")) == [("0", -number), ("new", number)]
+def test_many_small_writes_are_merged_and_a_large_table_is_left_alone(table, frame, write, stored_rows, is_rewritten):
+    def folders():
+        return {Path(name).parent.name for name in table.read().inputFiles()}
+
+    expected = {str(number): number for number in range(stored_rows)}
+    table.replace(frame(**expected))
+    (original,) = folders()
+    for number in range(1, tables.MAX_FOLDERS):
+        rows = {f"new{number}": number} | ({"0": -number} if write == "upsert" else {})
+        getattr(table, write)(frame(**rows))
+        expected |= rows
+
+    assert dict(rows_of(table.read())) == expected
+    assert len(folders()) == (1 if is_rewritten else 2)
+    assert (original not in folders()) == is_rewritten
+
+
+def test_only_folders_of_earlier_versions_count_as_superseded(table, frame):
+    table.replace(frame(a=1))
+    (first_file,) = table.read().inputFiles()
+    table.replace(frame(a=2))
+    seen_during_a_write = []
+    table.upsert(frame(a=3), before_publish=lambda _: seen_during_a_write.extend(table.superseded_folders()))
+    assert seen_during_a_write == table.superseded_folders() == [f"{table.path}/{Path(first_file).parent.name}"]
+
+
+def test_the_latest_time_is_found_in_whichever_write_has_it(spark, table):
+    for key, time, latest in [("a", None, None), ("b", at(5), at(5)), ("c", at(2), at(5)), ("d", None, at(5))]:
+        table.append(literal_table(spark, [(key, time)], "key string, time timestamp_ntz"))
+        assert table.latest_time("time") == latest
 
 
 def test_rows_with_other_columns_are_refused(table, frame):

@@ -90,7 +90,8 @@ def test_a_check_finds_its_damage(built, name, model, column, target, damage):
 
 def test_models_can_be_queried_in_sql(spark, built):
     built.register_views()
-    assert rows_of(spark.sql("SELECT kpi_value FROM kpi_summary WHERE kpi_name = 'CASA Ratio' AND grain = 'OVERALL'")) == [(1,)]
+    overall = spark.sql("SELECT kpi_name, kpi_value FROM kpi_summary WHERE grain_value = 'ALL'")
+    assert dict(rows_of(overall))["CASA Ratio"] == 1
 
 
 def test_a_lookup_is_pushed_into_the_stored_fact(spark, built):
@@ -125,7 +126,8 @@ def test_a_gold_table_with_a_repeated_key_is_not_published(spark, warehouse_of):
 def test_a_scheduled_run_that_keeps_stopping_loses_and_doubles_nothing(warehouse_of, stopped_at):
     landed = [*SOUND_BANK, transaction("T2", 20, at(10))]
     run_scheduled(warehouse_of(*landed), Run(at(100)))
-    warehouse = warehouse_of(*landed, account("A1", 300, at(11)), transaction("T3", 40, at(11)), transaction("T4", 80, at(3)))
+    landed += [account("A1", 300, at(11)), transaction("T3", 40, at(11)), transaction("T4", 80, at(3))]
+    warehouse = warehouse_of(*landed)
     for table in ("stg_account", "stg_hist_transactional", "fct_account_balance"):
         with stopped_at(table):
             run_scheduled(warehouse, Run(at(101)))
@@ -133,7 +135,8 @@ def test_a_scheduled_run_that_keeps_stopping_loses_and_doubles_nothing(warehouse
 
     assert values_of(warehouse["kpi_transactions"], "kpi_value") == [3, 70, 70]
     assert values_of(warehouse["kpi_account"].where("kpi_code = 'TOTAL_DEPOSITS'"), "kpi_value") == [300] * 3
-    assert rows_of(snapshot_table(warehouse).read(), "account_id", "valid_to") == [("A1", at(101)), ("A1", None), ("A2", None)]
+    versions = rows_of(snapshot_table(warehouse).read(), "account_id", "valid_to")
+    assert versions == [("A1", at(101)), ("A1", None), ("A2", None)]
     assert rows_of(missed_records(warehouse).read()) == [("stg_hist_transactional", "T4")]
     assert rows_of(load_log(warehouse).read(), "run_time", "rows_inserted", "rows_updated") == [
         (at(100), 2, 0),
