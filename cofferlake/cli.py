@@ -11,9 +11,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cofferlake.gold import queries as gold
+from cofferlake.history import queries as history
 from cofferlake.history.snapshots import take_snapshot
+from cofferlake.incremental import queries as incremental
 from cofferlake.incremental.load_log import load_log
 from cofferlake.incremental.schedule import Run
+from cofferlake.incremental.totals import recompute_monthly_totals
+from cofferlake.kpis import queries as kpis
 from cofferlake.learning import queries as learning
 from cofferlake.plans.build import build, build_gated, inventory
 from cofferlake.plans.catalog import MODELS, with_descendants
@@ -25,6 +30,7 @@ from cofferlake.quality.suite import Failures, run_checks, store_report
 from cofferlake.reports import queries as reports
 from cofferlake.rules import Rules
 from cofferlake.session import start_session
+from cofferlake.silver import queries as silver
 from cofferlake.sources import lines
 from cofferlake.sources.bronze import Bronze
 from cofferlake.sources.database import Database
@@ -42,11 +48,21 @@ STREAMS = {
     "quality-monitor": (TRANSACTION, monitor.monitor_quality),
 }
 
-REPORTS = {
+# Every ready-made query that can run on an existing warehouse.
+QUERIES = {
     name: query
-    for module in (reports, quality, learning)
+    for module in (silver, gold, kpis, incremental, history, quality, reports, learning)
     for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
+    if query.__module__ == module.__name__ and name[0] != "_" and "data" in inspect.signature(query).parameters
+}
+
+# How a query's argument is read from text, by the type of its default. Durations are in seconds.
+ARGUMENT_READERS = {
+    str: str,
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda seconds: timedelta(seconds=float(seconds)),
 }
 
 SHOWN_ROWS = 50
@@ -113,7 +129,10 @@ def _run(warehouse: Warehouse, options: Options) -> bool:
 
 def _publish(warehouse: Warehouse, options: Options) -> bool:
     """Rebuild the named models in full."""
-    warehouse.publish_all(with_descendants(options.models) if options.downstream else options.models)
+    models = with_descendants(options.models) if options.downstream else options.models
+    warehouse.publish_all(models)
+    if "stg_hist_transactional" in models:
+        recompute_monthly_totals(warehouse)
     return True
 
 
@@ -144,9 +163,16 @@ def _stream(warehouse: Warehouse, options: Options) -> bool:
     return True
 
 
-def _report(warehouse: Warehouse, options: Options) -> bool:
-    """Run a ready-made report, check or model."""
-    return _deliver(REPORTS[options.name](warehouse.spark, warehouse), options.output)
+def _query(warehouse: Warehouse, options: Options) -> bool:
+    """Run a ready-made query."""
+    query = QUERIES[options.name]
+    kinds = {name: type(parameter.default) for name, parameter in inspect.signature(query).parameters.items()}
+    arguments = {}
+    for name, _, text in (argument.partition("=") for argument in options.arguments):
+        if kinds.get(name) not in ARGUMENT_READERS:
+            raise SystemExit(f"{options.name} has no argument {name} that can be set here")
+        arguments[name] = ARGUMENT_READERS[kinds[name]](text)
+    return _deliver(query(warehouse.spark, warehouse, **arguments), options.output)
 
 
 def _sql(warehouse: Warehouse, options: Options) -> bool:
@@ -221,8 +247,9 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=list(STREAMS))
     option("--every", help="keep running and look for files this often, e.g. '1 minute'")
     option("--files-per-batch", type=int)
-    option = command("report", _report)
-    option("name", choices=list(REPORTS), metavar="name", help="one of: %(choices)s")
+    option = command("query", _query)
+    option("name", choices=list(QUERIES), metavar="name", help="one of: %(choices)s")
+    option("arguments", nargs="*", metavar="argument=value", help="as in the query's signature, e.g. year=2024")
     option("--output", help="a new folder to write the whole result to")
     option = command("sql", _sql)
     option("query")

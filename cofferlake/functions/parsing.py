@@ -21,8 +21,12 @@ _FORMS = {
 
 def split_quoted(line: ColumnOrName, field_count: int) -> Column:
     """The fields of a line, still in their quotes; null unless it has `field_count` well-quoted ones."""
-    well_formed = F.rlike(line, F.lit(rf"^{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z"))
-    return F.when(well_formed, F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})")))
+    text = as_column(line)
+    # Most lines have no quotes, and splitting at commas is several times faster than matching.
+    plain = F.split(text, ",")
+    matched = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
+    is_well_quoted = text.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z")
+    return F.when(~text.contains('"'), F.when(F.size(plain) == field_count, plain)).when(is_well_quoted, matched)
 
 
 def unquote(field: Column) -> Column:

@@ -7,33 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from cofferlake.history import snapshots
 from cofferlake.history.backfill import account_versions, history_table
 from cofferlake.incremental.loads import merge_accounts
+from cofferlake.incremental.replay import replayed
 from cofferlake.incremental.schedule import CATCH_UP, Run
 from cofferlake.plans.adhoc import Data, open_warehouse
-from cofferlake.plans.warehouse import Warehouse
 from cofferlake.sources.declarations import ACCOUNT
 
 
-def _stored_snapshots(spark: SparkSession, data: Data) -> DataFrame:
-    return snapshots.snapshot_table(data).read() if isinstance(data, Warehouse) else snapshot_scd2(spark, data)
-
-
-def snapshot_scd2(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
-    """The history that a new warehouse has once each run has merged accounts and taken a snapshot."""
-    warehouse = open_warehouse(spark, folder)
-    for run in runs:
-        merge_accounts(warehouse, run)
-        snapshots.take_snapshot(warehouse, run)
+def snapshot_scd2(spark: SparkSession, data: Data, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
+    """The stored history, once each run has merged accounts and taken a snapshot of them."""
+    warehouse = replayed(spark, data, merge_accounts, snapshots.take_snapshot, runs=runs)
     return snapshots.snapshot_table(warehouse).read()
 
 
 def snapshot_current(spark: SparkSession, data: Data) -> DataFrame:
     """Every account's open version in the stored snapshots, with its number of versions."""
-    return snapshots.current_versions(_stored_snapshots(spark, data))
+    return snapshots.current_versions(snapshot_scd2(spark, data))
 
 
 def account_history(spark: SparkSession, data: Data, account_id: str = "AC00000001") -> DataFrame:
     """One account's versions in the stored snapshots, oldest first."""
-    return snapshots.versions_of(_stored_snapshots(spark, data), account_id)
+    return snapshots.versions_of(snapshot_scd2(spark, data), account_id)
 
 
 def history_backfill(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,14 +1,16 @@
 """Ready-made queries that take a new warehouse through a series of runs over a folder of extracts."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofferlake.functions.dates import moment
-from cofferlake.incremental import loads
 from cofferlake.incremental.lateness import arrival_profile
 from cofferlake.incremental.load_log import load_log, record_load
+from cofferlake.incremental.loads import append_transactions, changed_accounts, merge_accounts, recent_transactions
+from cofferlake.incremental.replay import replayed
 from cofferlake.incremental.schedule import CATCH_UP, Run
 from cofferlake.incremental.totals import restate_months, restatements
 from cofferlake.plans.adhoc import Data, open_warehouse
@@ -26,71 +28,58 @@ SECOND_EDITION = (
 )
 
 
-def with_accounts_merged(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> Warehouse:
-    """A new warehouse in which each run has merged accounts."""
-    warehouse = open_warehouse(spark, folder)
-    for run in runs:
-        loads.merge_accounts(warehouse, run)
-    return warehouse
-
-
-def with_both_loaded(
-    spark: SparkSession,
-    folder: str,
-    runs: Sequence[Run] = CATCH_UP,
-    on_merge: loads.Listener | None = None,
-    on_append: loads.Listener | None = None,
-) -> Warehouse:
-    """A new warehouse in which each run has merged accounts and then appended transactions."""
-    warehouse = open_warehouse(spark, folder)
-    for run in runs:
-        loads.merge_accounts(warehouse, run, on_merge)
-        loads.append_transactions(warehouse, run, on_append)
-    return warehouse
-
-
-def _run_number(runs: Sequence[Run]) -> Column:
-    return F.array_position(F.array(*[moment(run.time) for run in runs]), F.col("run_time")).cast("int")
+def _numbered(log: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    number = F.array_position(F.array(*[moment(run.time) for run in runs]), F.col("run_time")).cast("int")
+    return log.withColumn("run_time", number).withColumnRenamed("run_time", "run_no")
 
 
 def incremental_merge(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """Silver accounts after each run has merged the states that changed since the newest one stored."""
-    return with_accounts_merged(spark, folder, runs)["stg_account"]
+    return replayed(spark, folder, merge_accounts, runs=runs)["stg_account"]
 
 
 def incremental_append(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """Silver transactions after each run has appended the new ones, looking back for late arrivals."""
-    return with_both_loaded(spark, folder, runs)["stg_hist_transactional"]
+    return replayed(spark, folder, merge_accounts, append_transactions, runs=runs)["stg_hist_transactional"]
 
 
 def incremental_watermark(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """A dry run of the last merge: the raw account states that it would take, given the runs before it."""
-    return loads.changed_accounts(with_accounts_merged(spark, folder, runs[:-1]), runs[-1]).selected
+    warehouse = replayed(spark, folder, merge_accounts, runs=runs[:-1])
+    return changed_accounts(warehouse, runs[-1]).selected
 
 
 def incremental_lookback(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """A dry run of the last append: the raw transactions that it would take, given the runs before it."""
-    return loads.recent_transactions(with_both_loaded(spark, folder, runs[:-1]), runs[-1]).selected
+    warehouse = replayed(spark, folder, merge_accounts, append_transactions, runs=runs[:-1])
+    return recent_transactions(warehouse, runs[-1]).selected
 
 
 def incremental_load_log(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """For each load of each run, its mark and the rows that it saw, selected, inserted and updated."""
-    warehouse = with_both_loaded(spark, folder, runs, on_merge=record_load, on_append=record_load)
-    return load_log(warehouse).read().withColumn("run_time", _run_number(runs)).withColumnRenamed("run_time", "run_no")
+    logged_loads = [partial(load, listener=record_load) for load in (merge_accounts, append_transactions)]
+    return _numbered(load_log(replayed(spark, folder, *logged_loads, runs=runs)).read(), runs)
+
+
+def incremental_schema_sync(
+    spark: SparkSession,
+    folder: str,
+    runs: Sequence[Run] = CATCH_UP,
+    old_columns: Sequence[str] = FIRST_EDITION,
+    new_columns: Sequence[str] = SECOND_EDITION,
+) -> DataFrame:
+    """Try out a change of the account model: what the table holds if the last run merges with new columns."""
 
+    def merge(warehouse: Warehouse, run: Run) -> None:
+        merge_accounts(warehouse, run, columns=new_columns if run == runs[-1] else old_columns)
 
-def incremental_schema_sync(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
-    """Merged accounts whose table has followed a change of columns in the last run, without a refresh."""
-    warehouse = open_warehouse(spark, folder)
-    for run in runs:
-        loads.merge_accounts(warehouse, run, columns=SECOND_EDITION if run == runs[-1] else FIRST_EDITION)
-    return warehouse["stg_account"]
+    return replayed(spark, folder, merge, runs=runs)["stg_account"]
 
 
 def incremental_monthly_kpis(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """Keep the monthly KPIs current from the appended rows alone, and list the months each run changed."""
-    log = restatements(with_both_loaded(spark, folder, runs, on_append=restate_months)).read()
-    return log.withColumn("run_time", _run_number(runs)).withColumnRenamed("run_time", "run_no")
+    append = partial(append_transactions, listener=restate_months)
+    return _numbered(restatements(replayed(spark, folder, merge_accounts, append, runs=runs)).read(), runs)
 
 
 def late_arrival_profile(spark: SparkSession, data: Data) -> DataFrame:

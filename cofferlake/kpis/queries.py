@@ -5,15 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cofferlake.kpis import accounts
 from cofferlake.kpis.transactions import transaction_kpis
 from cofferlake.plans.adhoc import Data, open_warehouse
-
-# What the account KPIs read several times over, and is therefore worth storing first.
-ACCOUNT_KPI_INPUTS = ("stg_account", "dim_branch", "dim_product")
-
-
-def _book(spark: SparkSession, data: Data, converted: bool = True) -> DataFrame:
-    warehouse = open_warehouse(spark, data)
-    balances = warehouse["fct_account_balance"] if converted else warehouse.accounts()
-    return accounts.with_dimensions(balances, warehouse["dim_branch"], warehouse["dim_product"])
+from cofferlake.plans.catalog import ACCOUNT_KPI_INPUTS
 
 
 def kpi_summary(spark: SparkSession, data: Data) -> DataFrame:
@@ -48,47 +40,47 @@ def kpi_lookup(spark: SparkSession, data: Data, kpi_name: str = "CASA Ratio", gr
 
 def kpi_geo_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Deposits, loans, open accounts and both ratios side by side, per branch, province and overall."""
-    return accounts.geo_rollup(_book(spark, data))
+    return accounts.geo_rollup(open_warehouse(spark, data).book())
 
 
 def kpi_casa_ratio(spark: SparkSession, data: Data) -> DataFrame:
     """The share of deposits in current and savings accounts, per branch, province and overall."""
-    return accounts.geo_kpis(_book(spark, data), ["CASA_RATIO"])
+    return accounts.geo_kpis(open_warehouse(spark, data).book(), ["CASA_RATIO"])
 
 
 def kpi_total_deposits(spark: SparkSession, data: Data) -> DataFrame:
     """The NPR held in open deposit accounts, per branch, province and overall."""
-    return accounts.geo_kpis(_book(spark, data), ["TOTAL_DEPOSITS"])
+    return accounts.geo_kpis(open_warehouse(spark, data).book(), ["TOTAL_DEPOSITS"])
 
 
 def kpi_loan_portfolio(spark: SparkSession, data: Data) -> DataFrame:
     """The NPR owed on open loans, per branch, province and overall."""
-    return accounts.geo_kpis(_book(spark, data), ["LOAN_PORTFOLIO"])
+    return accounts.geo_kpis(open_warehouse(spark, data).book(), ["LOAN_PORTFOLIO"])
 
 
 def kpi_loan_to_deposit_ratio(spark: SparkSession, data: Data) -> DataFrame:
     """Loans over deposits, per branch, province and overall; null where there are no deposits."""
-    return accounts.geo_kpis(_book(spark, data), ["LOAN_TO_DEPOSIT_RATIO"])
+    return accounts.geo_kpis(open_warehouse(spark, data).book(), ["LOAN_TO_DEPOSIT_RATIO"])
 
 
 def kpi_active_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The number of open accounts, loans included, per branch, province and overall."""
-    return accounts.geo_kpis(_book(spark, data), ["ACTIVE_ACCOUNTS"])
+    return accounts.geo_kpis(open_warehouse(spark, data).book(), ["ACTIVE_ACCOUNTS"])
 
 
 def kpi_avg_deposit_balance(spark: SparkSession, data: Data) -> DataFrame:
     """The mean NPR balance of open deposit accounts, per product category."""
-    return accounts.average_deposit_balance(_book(spark, data))
+    return accounts.average_deposit_balance(open_warehouse(spark, data).book())
 
 
 def kpi_account_closure_rate(spark: SparkSession, data: Data) -> DataFrame:
     """The share of accounts that have been closed, per product category."""
-    return accounts.closure_rate(_book(spark, data, converted=False))
+    return accounts.closure_rate(open_warehouse(spark, data).book())
 
 
 def kpi_accounts_per_customer(spark: SparkSession, data: Data) -> DataFrame:
     """How many open accounts a customer who has any holds on average."""
-    return accounts.accounts_per_customer(_book(spark, data, converted=False))
+    return accounts.accounts_per_customer(open_warehouse(spark, data).book())
 
 
 def kpi_card_penetration(spark: SparkSession, data: Data) -> DataFrame:

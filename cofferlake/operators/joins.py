@@ -29,9 +29,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a code table such as rates, branches or products, which is broadcast unless it has grown."""
-    is_small = estimated_bytes(lookup) <= LOOKUP_LIMIT_BYTES
-    return rows.join(F.broadcast(lookup) if is_small else lookup, key, how)
+    """Join a code table such as rates, branches or products: by broadcast, or by `join_spread` if it has grown."""
+    if estimated_bytes(lookup) <= LOOKUP_LIMIT_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_spread(rows, lookup, [key], how)
 
 
 def join_spread(
@@ -61,9 +62,12 @@ def join_spread(
     hot = describe_hot_keys(rows if sample_from is None else sample_from, keys, ways)
     if hot is None:
         return rows.join(parents, list(keys), how)
-    # The partition id parts even identical rows and, unlike a random salt, is the same on a retry.
-    salted = attach_hot(rows, hot, keys).withColumn("_salt", F.expr("spark_partition_id() % coalesce(_ways, 1)"))
-    copies = attach_hot(parents, hot, keys).withColumn("_salt", F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))"))
+    # A row's first other column is normally its own id, and its partition parts even identical rows.
+    # Unlike a random salt, both are the same when a lost task is run again.
+    own_id = [name for name in rows.columns if name not in keys][:1]
+    salts = F.expr("coalesce(_ways, 1)")
+    salted = attach_hot(rows, hot, keys).withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *own_id), salts))
+    copies = attach_hot(parents, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 

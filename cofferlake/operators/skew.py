@@ -27,8 +27,10 @@ def describe_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) ->
     """One row per hot key, with the aggregate `summary` taken over its sampled rows; None if no key is hot.
 
     This scans `rows` at once. The answer is fixed in memory, so that every stage and every retried
-    task that uses it sees the same one.
+    task that uses it sees the same one. A stream cannot be sampled, and has no known hot keys.
     """
+    if rows.isStreaming:
+        return None
     spark = rows.sparkSession
     fraction = min(1.0, SAMPLED_PER_SHARE * share_count(spark) / max(rows.count(), 1))
     hot = (

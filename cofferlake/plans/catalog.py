@@ -28,26 +28,33 @@ Derivation = Callable[["Warehouse"], DataFrame]
 
 @dataclass(frozen=True)
 class Model:
-    """A named result. A view is computed whenever it is read; any other model is stored."""
+    """A named result.
+
+    Attributes:
+        is_view: Whether it is computed whenever it is read, instead of being stored.
+        cluster_by: The columns that readers mostly filter on; see `Table`.
+    """
 
     name: str
-    layer: str
-    key: str | None
-    parents: Sequence[str]
-    is_view: bool
     derive: Derivation
+    layer: str
+    key: str | None = None
+    parents: Sequence[str] = ()
+    is_view: bool = False
+    cluster_by: Sequence[str] = ()
 
 
 MODELS: dict[str, Model] = {}
 
+# What the account KPIs read several times over, and is worth storing before they are computed.
+ACCOUNT_KPI_INPUTS = ("stg_account", "dim_branch", "dim_product")
+
 
-def model(
-    layer: str, key: str | None = None, parents: Sequence[str] = (), is_view: bool = False
-) -> Callable[[Derivation], Derivation]:
-    """Enter a function in `MODELS` under its own name."""
+def model(layer: str, **attributes) -> Callable[[Derivation], Derivation]:
+    """Enter a function in `MODELS` under its own name, with the given attributes of a `Model`."""
 
     def enter(derive: Derivation) -> Derivation:
-        MODELS[derive.__name__] = Model(derive.__name__, layer, key, parents, is_view, derive)
+        MODELS[derive.__name__] = Model(derive.__name__, derive, layer, **attributes)
         return derive
 
     return enter
@@ -137,7 +144,7 @@ def fct_account_balance(warehouse: Warehouse) -> DataFrame:
     return facts.balance_fact(warehouse.accounts(), warehouse["fx_rates"])
 
 
-@model("gold", key="tran_id", parents=["stg_hist_transactional", "stg_account", "fx_rates"])
+@model("gold", key="tran_id", parents=["stg_hist_transactional", "stg_account", "fx_rates"], cluster_by=["tran_date"])
 def fct_transactions(warehouse: Warehouse) -> DataFrame:
     return facts.transaction_fact(warehouse.transactions("cust_id", "product_id"), warehouse["fx_rates"])
 

@@ -6,13 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.incremental.queries import with_both_loaded
+from cofferlake.incremental.loads import append_transactions, merge_accounts
+from cofferlake.incremental.replay import replayed
 from cofferlake.incremental.schedule import CATCH_UP, Run
 from cofferlake.plans.adhoc import Data, open_warehouse
 from cofferlake.plans.build import build, build_gated, gate_report, inventory
 from cofferlake.plans.refresh import full_refresh
 from cofferlake.plans.scheduled import run_scheduled
-from cofferlake.plans.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -37,12 +37,9 @@ def warehouse_build_gated(spark: SparkSession, data: Data, run_time: datetime =
 
 def warehouse_incremental_run(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """Take a new warehouse through the scheduled runs, and return the KPIs that the last one stored."""
-    warehouse = open_warehouse(spark, folder)
-    for run in runs:
-        run_scheduled(warehouse, run)
-    return warehouse.kpis()
+    return replayed(spark, folder, run_scheduled, runs=runs).kpis()
 
 
 def full_refresh_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """Reload incrementally loaded Silver tables in full, and list the records added, removed or changed."""
-    return full_refresh(data if isinstance(data, Warehouse) else with_both_loaded(spark, data))
+    return full_refresh(replayed(spark, data, merge_accounts, append_transactions))

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cofferlake.kpis.accounts import with_dimensions
 from cofferlake.operators.joins import join_spread
 from cofferlake.plans.catalog import MODELS, in_waves
 from cofferlake.rules import Rules
@@ -39,11 +40,11 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """Where a model is stored."""
         model = MODELS[name]
-        return self.table_in(model.layer, name, [model.key] if model.key else [])
+        return self.table_in(model.layer, name, [model.key] if model.key else [], model.cluster_by)
 
-    def table_in(self, layer: str, name: str, key: Sequence[str] = ()) -> Table:
+    def table_in(self, layer: str, name: str, key: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> Table:
         """Any table of the warehouse, such as a history, a log or a quarantine."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}", key)
+        return Table(self.spark, f"{self.root}/{layer}/{name}", key, cluster_by)
 
     def is_stored(self, name: str) -> bool:
         """Whether a model has been written."""
@@ -105,6 +106,10 @@ class Warehouse:
             return self["stg_hist_transactional"]
         return transactions.clean(self.source(TRANSACTION))
 
+    def book(self) -> DataFrame:
+        """The balance fact of known branches and products, with the attributes that it is reported by."""
+        return with_dimensions(self["fct_account_balance"], self["dim_branch"], self["dim_product"])
+
     def kpis(self) -> DataFrame:
         """The rows of all twelve KPIs."""
         return self["kpi_account"].unionByName(self["kpi_transactions"])

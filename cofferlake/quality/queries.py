@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.incremental.queries import with_accounts_merged, with_both_loaded
-from cofferlake.kpis.queries import ACCOUNT_KPI_INPUTS, kpi_casa_ratio, kpi_total_deposits
+from cofferlake.incremental.loads import append_transactions, merge_accounts
+from cofferlake.incremental.replay import replayed
+from cofferlake.kpis.accounts import geo_kpis
 from cofferlake.operators.frames import union_all
 from cofferlake.plans.adhoc import Data, open_warehouse
-from cofferlake.plans.catalog import MODELS
+from cofferlake.plans.catalog import ACCOUNT_KPI_INPUTS, MODELS
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.quality import business, kpis, raw, reconcile, suite
 from cofferlake.session import concurrently
@@ -19,6 +20,13 @@ def _violations_of(warehouse: Warehouse, rule: suite.AcceptedValues | suite.Rela
     return violations.selectExpr(f"'{rule.model}' AS model", f"'{rule.column}' AS column_name", "*")
 
 
+def _published_geo_kpi(spark: SparkSession, data: Data, kpi_code: str) -> DataFrame:
+    """One KPI as it is stored; if it is not, as it would be, without computing the others."""
+    warehouse = open_warehouse(spark, data)
+    rows = warehouse["kpi_account"] if warehouse.is_stored("kpi_account") else geo_kpis(warehouse.book(), [kpi_code])
+    return rows.where(rows.kpi_code == kpi_code)
+
+
 def dq_suite(spark: SparkSession, data: Data) -> DataFrame:
     """Build whatever models are not stored yet, run all declared checks, and store and return the report."""
     warehouse = open_warehouse(spark, data)
@@ -83,19 +91,19 @@ def dq_transaction_currency(spark: SparkSession, data: Data) -> DataFrame:
 
 def dq_accounts_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     """The accounts that incremental merging has missed altogether."""
-    warehouse = data if isinstance(data, Warehouse) else with_accounts_merged(spark, data)
+    warehouse = replayed(spark, data, merge_accounts)
     return reconcile.missing_accounts(warehouse.source(ACCOUNT), warehouse.accounts())
 
 
 def dq_account_value_drift(spark: SparkSession, data: Data) -> DataFrame:
     """The values of incrementally merged accounts that are out of date."""
-    warehouse = data if isinstance(data, Warehouse) else with_accounts_merged(spark, data)
+    warehouse = replayed(spark, data, merge_accounts)
     return reconcile.stale_account_values(warehouse.source(ACCOUNT), warehouse.accounts())
 
 
 def dq_transactions_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     """The transactions that incremental appending has missed, mostly for landing after the lookback."""
-    warehouse = data if isinstance(data, Warehouse) else with_both_loaded(spark, data)
+    warehouse = replayed(spark, data, merge_accounts, append_transactions)
     return reconcile.missing_transactions(warehouse.source(TRANSACTION), warehouse.accounts(), warehouse.transactions())
 
 
@@ -121,7 +129,7 @@ def dq_fx_rates_positive(spark: SparkSession, data: Data) -> DataFrame:
 
 def dq_casa_ratio_bounds(spark: SparkSession, data: Data) -> DataFrame:
     """The CASA ratios outside 0 to 1, which a negative balance on a deposit product can cause."""
-    return kpis.shares_out_of_bounds(kpi_casa_ratio(spark, data))
+    return kpis.shares_out_of_bounds(_published_geo_kpi(spark, data, "CASA_RATIO"))
 
 
 def dq_all_kpis_present(spark: SparkSession, data: Data) -> DataFrame:
@@ -133,4 +141,4 @@ def dq_all_kpis_present(spark: SparkSession, data: Data) -> DataFrame:
 
 def dq_deposits_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     """One row that says whether the branches' deposits add up to the bank's."""
-    return kpis.deposit_reconciliation(kpi_total_deposits(spark, data))
+    return kpis.deposit_reconciliation(_published_geo_kpi(spark, data, "TOTAL_DEPOSITS"))

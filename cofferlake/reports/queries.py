@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.history.backfill import account_versions, version_starts
-from cofferlake.kpis.accounts import with_dimensions
 from cofferlake.plans.adhoc import Data, open_warehouse
 from cofferlake.reports import activity, balances, customers, estimates, flows, networks
 from cofferlake.silver import transactions
@@ -26,9 +25,7 @@ def customer_position(spark: SparkSession, data: Data) -> DataFrame:
 
 def top_depositors(spark: SparkSession, data: Data, top: int = 10) -> DataFrame:
     """Each branch's largest depositors, and how much of its deposits would leave with each."""
-    warehouse = open_warehouse(spark, data)
-    book = with_dimensions(warehouse["fct_account_balance"], warehouse["dim_branch"], warehouse["dim_product"])
-    return customers.largest_depositors(book, top)
+    return customers.largest_depositors(open_warehouse(spark, data).book(), top)
 
 
 def account_statement(spark: SparkSession, data: Data) -> DataFrame:

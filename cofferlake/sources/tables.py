@@ -77,12 +77,17 @@ class _Version:
 
 
 class Table:
-    """The table stored at `path`, with one row per value of the non-null `key` columns if it has any."""
+    """The table stored at `path`, with one row per value of the non-null `key` columns if it has any.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    Rows that agree in `cluster_by` are written to the same few files, and sorted by key within them.
+    Parquet's statistics then let a filter on either skip nearly all of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), cluster_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.cluster_by = list(cluster_by)
         self._files = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -199,8 +204,12 @@ class Table:
 
     def _write(self, version: _Version, rows: DataFrame, before_publish: BeforePublish | None = None) -> str:
         folder = f"{version.number + 1:010d}-{uuid4().hex[:8]}"
-        # Files sorted by key let a search for keys skip all row groups and pages but a few.
-        (rows.sortWithinPartitions(*self.key) if self.key else rows).write.parquet(f"{self.path}/{folder}")
+        if self.cluster_by:
+            # Unlike a repartition, this splits a value with many rows and joins those with few.
+            rows = rows.hint("rebalance", *self.cluster_by)
+        if order := self.cluster_by + self.key:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.parquet(f"{self.path}/{folder}")
         if before_publish:
             before_publish(self._scan(version, [folder]))
         return folder

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from cofferlake.cli import main
@@ -20,9 +22,17 @@ def test_from_extracts_and_files_to_a_report(spark, tmp_path, capsys):
     assert run("run") == 0
     assert run("check", "--models", "stg_account") == 1
     assert "FAIL scheme_matches_product on stg_account.*: 1" in capsys.readouterr().out
-    assert run("report", "currency_exposure", "--output", tmp_path / "report") == 0
+    assert run("query", "currency_exposure", "--output", tmp_path / "report") == 0
     report = spark.read.parquet(str(tmp_path / "report"))
     assert rows_of(report, "acct_crncy_code", "net_position_npr") == [("NPR", -100), ("USD", -300)]
+    assert run("query", "transaction_lookup", "tran_id=T1") == 0
+    assert "CREDIT" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no argument year"):
+        run("query", "transaction_lookup", "year=2024")
+    assert run("publish", "kpi_transactions", "--downstream") == 0
+    assert run("superseded") == 0
+    written_twice = [Path(line).parent.name for line in capsys.readouterr().out.split()]
+    assert written_twice == ["kpi_summary", "kpi_transactions", "fx_rates"]
 
 
 def test_an_unknown_model_is_refused_before_spark_starts():

@@ -64,7 +64,7 @@ def test_salted_join_refuses_to_keep_unmatched_parents(spark):
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, nothing_fits_broadcast):
-    rows = spark.range(10**9)
+    rows = spark.range(10**5)
     assert "BroadcastHashJoin" in plan_of(join_lookup(rows, spark.range(100), "id"))
     assert "Broadcast" not in plan_of(join_lookup(rows, spark.range(10**9), "id"))
 

@@ -107,6 +107,14 @@ def test_the_latest_time_is_found_in_whichever_write_has_it(spark, table):
         assert table.latest_time("time") == latest
 
 
+def test_clustering_keeps_each_value_in_one_file(spark, tmp_path, setting):
+    table = Table(spark, str(tmp_path), ["id"], cluster_by=["day"])
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        table.replace(spark.range(0, 1000, 1, 4).selectExpr("id", "id % 20 AS day"))
+    assert len(table.read().inputFiles()) > 1
+    assert table.read().select("day", F.input_file_name()).distinct().count() == 20
+
+
 def test_rows_with_other_columns_are_refused(table, frame):
     table.replace(frame(a=1))
     with pytest.raises(ValueError, match="retyped=\\('value',\\)"):
