@@ -1,8 +1,8 @@
 """How far each transaction departs from the habits of its account.
 
 Four habits are learnt per account: the size of its amounts, its hours, its branches and the time
-between its transactions. Each gives a surprise, the negative log of how likely the transaction is
-compared with a typical one, and their sum is the score.
+between its transactions. Each gives a surprise, the negative log of a likelihood, and their sum is
+the score. Only a gap that is too short is surprising, not one that is too long.
 
 A transaction is judged by its account's other transactions only, so it cannot vouch for itself.
 Those are blended with a few imagined ones that behave like the whole bank, so that an account with
@@ -16,6 +16,8 @@ from cofferlake.operators.joins import join_spread
 from cofferlake.operators.sequences import Sequences
 from cofferlake.storage import materialize
 
+HABITS = ("amount", "hour", "branch", "pace")
+
 # How many imagined transactions the bank's habits count for in each account.
 PRIOR_WEIGHT = 3
 
@@ -32,31 +34,15 @@ def rank_anomalies(transactions: DataFrame, sample_from: DataFrame | None = None
     Rank 1 is the most unusual. A habit that a transaction has no value for adds nothing to its
     score. `sample_from` is as in `Sequences.of`.
     """
-    observed = materialize(_observations(transactions, sample_from))
-    bank = observed.agg(*_habits(), F.approx_count_distinct("branch").alias("branches")).first()
-    by_branch = observed.groupBy("account_id", "branch").agg(F.count("*").alias("visits"))
-    by_account = observed.groupBy("account_id").agg(*_habits())
-    habits = join_spread(by_branch, by_account, ["account_id"], sample_from=observed)
-    surprises = {
-        "amount": _deviation_surprise("amount", bank),
-        "hour": _hour_surprise(bank),
-        "branch": _rarity("visits", "txn_count", F.lit(1 / max(bank["branches"], 1))),
-        "pace": _deviation_surprise("gap", bank, only_below=True),
-    }
-    judged = join_spread(observed, habits, ["account_id", "branch"]).select(
-        "tran_id",
-        "account_id",
-        "created_date",
-        "tran_amount_npr",
-        *[F.round(F.coalesce(value, F.lit(0.0)), 4).alias(f"{name}_surprise") for name, value in surprises.items()],
-    )
-    reasons = ", ".join(f"struct({name}_surprise AS surprise, '{name.upper()}' AS reason)" for name in surprises)
-    score = " + ".join(f"{name}_surprise" for name in surprises)
-    scored = materialize(judged).withColumns(
-        {"anomaly_score": F.round(F.expr(score), 4), "main_reason": F.expr(f"greatest({reasons}).reason")}
+    judged = _surprises(materialize(_observations(transactions, sample_from)))
+    score = " + ".join(f"{habit}_surprise" for habit in HABITS)
+    reasons = ", ".join(f"struct({habit}_surprise AS surprise, '{habit.upper()}' AS reason)" for habit in HABITS)
+    scored = judged.withColumns(
+        {"anomaly_score": _four_places(F.expr(score)), "main_reason": F.expr(f"greatest({reasons}).reason")}
     )
-    queue = Sequences.of(scored.withColumn("_descending", F.negative("anomaly_score")), [], ["_descending", "tran_id"])
-    return queue.with_running_sums({"review_rank": "1"}).to_frame().drop("_descending")
+    sortable = materialize(scored).withColumn("_descending", F.negative("anomaly_score"))
+    ranked = Sequences.of(sortable, [], ["_descending", "tran_id"]).with_running_sums({"review_rank": "1"})
+    return ranked.to_frame().drop("_descending")
 
 
 def _observations(transactions: DataFrame, sample_from: DataFrame | None) -> DataFrame:
@@ -78,6 +64,32 @@ def _observations(transactions: DataFrame, sample_from: DataFrame | None) -> Dat
     )
 
 
+def _surprises(observed: DataFrame) -> DataFrame:
+    """Learn the habits of the bank and of each account, and set every observation against them."""
+    bank = observed.agg(*_habits(), F.approx_count_distinct("branch").alias("branches")).first()
+    by_account = observed.groupBy("account_id").agg(*_habits())
+    by_branch = observed.groupBy("account_id", "branch").agg(F.count("*").alias("visits"))
+    habits = join_spread(by_branch, by_account, ["account_id"], sample_from=observed)
+    surprises = {
+        "amount": _deviation_surprise("amount", bank),
+        "hour": _hour_surprise(bank),
+        "branch": _rarity("visits", "txn_count", F.lit(1 / max(bank["branches"], 1))),
+        "pace": _deviation_surprise("gap", bank, only_below=True),
+    }
+    return join_spread(observed, habits, ["account_id", "branch"]).select(
+        "tran_id",
+        "account_id",
+        "created_date",
+        "tran_amount_npr",
+        *[_four_places(F.zeroifnull(surprises[habit])).alias(f"{habit}_surprise") for habit in HABITS],
+    )
+
+
+def _four_places(value: Column) -> Column:
+    """Drops the digits that depend on the order of summing, which would otherwise reshuffle equal scores."""
+    return F.rint(value * 10_000) / 10_000
+
+
 def _habits() -> list[Column]:
     """Aggregates of observations. All are sums, so that one transaction can be taken back out of them."""
     bands = ", ".join(f"count_if(band = {band})" for band in _BANDS)

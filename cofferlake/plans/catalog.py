@@ -32,7 +32,7 @@ class Model:
 
     Attributes:
         is_view: Whether it is computed whenever it is read, instead of being stored.
-        cluster_by: The columns that readers mostly filter on; see `Table`.
+        sorted_by: The columns that readers mostly filter on; see `Table`.
     """
 
     name: str
@@ -41,7 +41,7 @@ class Model:
     key: str | None = None
     parents: Sequence[str] = ()
     is_view: bool = False
-    cluster_by: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
 
 
 MODELS: dict[str, Model] = {}
@@ -144,7 +144,7 @@ def fct_account_balance(warehouse: Warehouse) -> DataFrame:
     return facts.balance_fact(warehouse.accounts(), warehouse["fx_rates"])
 
 
-@model("gold", key="tran_id", parents=["stg_hist_transactional", "stg_account", "fx_rates"], cluster_by=["tran_date"])
+@model("gold", key="tran_id", parents=["stg_hist_transactional", "stg_account", "fx_rates"], sorted_by=["tran_date"])
 def fct_transactions(warehouse: Warehouse) -> DataFrame:
     return facts.transaction_fact(warehouse.transactions("cust_id", "product_id"), warehouse["fx_rates"])
 

@@ -40,11 +40,11 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """Where a model is stored."""
         model = MODELS[name]
-        return self.table_in(model.layer, name, [model.key] if model.key else [], model.cluster_by)
+        return self.table_in(model.layer, name, [model.key] if model.key else [], model.sorted_by)
 
-    def table_in(self, layer: str, name: str, key: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> Table:
+    def table_in(self, layer: str, name: str, key: Sequence[str] = (), sorted_by: Sequence[str] = ()) -> Table:
         """Any table of the warehouse, such as a history, a log or a quarantine."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}", key, cluster_by)
+        return Table(self.spark, f"{self.root}/{layer}/{name}", key, sorted_by)
 
     def is_stored(self, name: str) -> bool:
         """Whether a model has been written."""

@@ -33,6 +33,9 @@ from cofferlake.storage import Folder
 # Once appends and upserts have brought a table to this many folders, the newest are merged.
 MAX_FOLDERS = 16
 
+# Enough for about 1% of false positives in a full row group, and smaller in small ones.
+_BLOOM_FILTER_SIZE = {"parquet.bloom.filter.max.bytes": 4 * 1024 * 1024, "parquet.bloom.filter.adaptive.enabled": True}
+
 # Called with the rows of a write when they are on disk but not yet visible. If it raises, the
 # table stays as it was.
 BeforePublish = Callable[[DataFrame], None]
@@ -79,15 +82,15 @@ class _Version:
 class Table:
     """The table stored at `path`, with one row per value of the non-null `key` columns if it has any.
 
-    Rows that agree in `cluster_by` are written to the same few files, and sorted by key within them.
-    Parquet's statistics then let a filter on either skip nearly all of the table.
+    Each file is sorted by key, so that a search for keys skips all but a few of its pages. If other
+    columns are `sorted_by` first, they get that benefit, and the key gets a Bloom filter instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), cluster_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), sorted_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.cluster_by = list(cluster_by)
+        self.sorted_by = list(sorted_by)
         self._files = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -204,12 +207,11 @@ class Table:
 
     def _write(self, version: _Version, rows: DataFrame, before_publish: BeforePublish | None = None) -> str:
         folder = f"{version.number + 1:010d}-{uuid4().hex[:8]}"
-        if self.cluster_by:
-            # Unlike a repartition, this splits a value with many rows and joins those with few.
-            rows = rows.hint("rebalance", *self.cluster_by)
-        if order := self.cluster_by + self.key:
-            rows = rows.sortWithinPartitions(*order)
-        rows.write.parquet(f"{self.path}/{folder}")
+        order = self.sorted_by + self.key
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write
+        if self.sorted_by:
+            writer.options(**_BLOOM_FILTER_SIZE, **{f"parquet.bloom.filter.enabled#{key}": True for key in self.key})
+        writer.parquet(f"{self.path}/{folder}")
         if before_publish:
             before_publish(self._scan(version, [folder]))
         return folder

@@ -107,12 +107,11 @@ def test_the_latest_time_is_found_in_whichever_write_has_it(spark, table):
         assert table.latest_time("time") == latest
 
 
-def test_clustering_keeps_each_value_in_one_file(spark, tmp_path, setting):
-    table = Table(spark, str(tmp_path), ["id"], cluster_by=["day"])
-    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        table.replace(spark.range(0, 1000, 1, 4).selectExpr("id", "id % 20 AS day"))
-    assert len(table.read().inputFiles()) > 1
-    assert table.read().select("day", F.input_file_name()).distinct().count() == 20
+def test_files_are_sorted_for_skipping_and_keys_are_still_found(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["id"], sorted_by=["day"])
+    table.replace(spark.range(0, 1000, 1, 1).selectExpr("id % 20 AS day", "id"))
+    assert [tuple(row) for row in table.read().collect()] == rows_of(table.read())
+    assert rows_of(table.read().where("id = 123")) == [(3, 123)]
 
 
 def test_rows_with_other_columns_are_refused(table, frame):
