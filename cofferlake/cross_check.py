@@ -2,28 +2,36 @@
 
 The statements lie in the `sql` folder beside the code that they check, one file per result. They
 are written for clarity rather than scale, share nothing with the Spark code, and use the queries'
-default arguments. A file names the other results that it reads in a line `-- uses: first, second`.
+default arguments. Two kinds of comment line tie a file to the others::
+
+    -- uses: stg_account, stg_product       the results that it reads
+    -- with: stg_account=incremental_merge  a result that stands in for another in all of those
 """
 
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-_USES = "-- uses: "
-
 
 def statement(name: str) -> str:
     """One self-contained statement for a result, with all that it uses as common table expressions."""
     files = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    stand_ins = dict(pair.split("=") for pair in _listed(files[name].read_text(encoding="utf-8"), "with"))
     texts: dict[str, str] = {}
+    uses: dict[str, list[str]] = {}
     pending = [name]
     while pending:
         part = pending.pop()
-        texts[part] = files[part].read_text(encoding="utf-8")
-        pending += [used for used in _used_by(texts[part]) if used not in texts]
-    order = TopologicalSorter({part: _used_by(text) for part, text in texts.items()}).static_order()
-    return "WITH " + ",\n".join(f"{part} AS (\n{texts[part]})" for part in order) + f"\nSELECT * FROM {name}"
+        if part in stand_ins:
+            texts[part], uses[part] = statement(stand_ins[part]), []
+        else:
+            texts[part] = files[part].read_text(encoding="utf-8")
+            uses[part] = _listed(texts[part], "uses")
+        pending += [used for used in uses[part] if used not in texts]
+    parts = [f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(uses).static_order()]
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 
-def _used_by(text: str) -> list[str]:
-    lines = [line.removeprefix(_USES) for line in text.splitlines() if line.startswith(_USES)]
-    return [name for line in lines for name in line.split(", ")]
+def _listed(text: str, keyword: str) -> list[str]:
+    prefix = f"-- {keyword}: "
+    lines = [line.removeprefix(prefix) for line in text.splitlines() if line.startswith(prefix)]
+    return [entry for line in lines for entry in line.split(", ")]

@@ -1,6 +1,7 @@
 """Ready-made queries on account history."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,16 @@ def account_history(spark: SparkSession, data: Data, account_id: str = "AC000000
     return snapshots.versions_of(snapshot_scd2(spark, data), account_id)
 
 
+def snapshot_as_of(spark: SparkSession, data: Data, time: datetime = CATCH_UP[1].time) -> DataFrame:
+    """Every account as the stored snapshots had it at a time, to reproduce a figure reported then."""
+    return snapshots.versions_at(snapshot_scd2(spark, data), time)
+
+
+def snapshot_movements(spark: SparkSession, data: Data) -> DataFrame:
+    """How many accounts each snapshot found new, closed, reopened, moved, on another product or at another balance."""
+    return snapshots.movements(snapshot_scd2(spark, data))
+
+
 def history_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """Write the complete history of every account, dated by change time, from all delivered states."""
     warehouse = open_warehouse(spark, data)

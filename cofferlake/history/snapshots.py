@@ -1,8 +1,11 @@
 """Account history from periodic snapshots of Silver. A version is dated by the run that first saw it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cofferlake.functions.dates import moment
 from cofferlake.incremental.schedule import Run
 from cofferlake.operators.versioning import first_versions, snapshot_changes
 from cofferlake.plans.warehouse import Warehouse
@@ -59,3 +62,24 @@ def versions_of(history: DataFrame, account_id: str) -> DataFrame:
         .select("account_id", number.alias("version_no"), "account_balance", "valid_from", "valid_to")
         .orderBy("version_no")
     )
+
+
+def versions_at(history: DataFrame, time: datetime) -> DataFrame:
+    """The version of each account that was valid at a time. A version is valid from its start, but not at its end."""
+    has_ended = F.coalesce(F.col("valid_to") <= moment(time), F.lit(False))
+    return history.where((F.col("valid_from") <= moment(time)) & ~has_ended).select(*RECORDED, "valid_from", "valid_to")
+
+
+def movements(history: DataFrame) -> DataFrame:
+    """For each snapshot that found anything, how many accounts were new and how many had each kind of change."""
+    before = F.lag(F.struct(*TRACKED)).over(Window.partitionBy("account_id").orderBy("valid_from"))
+    changes = {
+        "closed": "old.acct_cls_flg <> 'Y' AND acct_cls_flg = 'Y'",
+        "reopened": "old.acct_cls_flg = 'Y' AND acct_cls_flg <> 'Y'",
+        "moved_branch": "old.branch_id IS DISTINCT FROM branch_id",
+        "changed_product": "old.product_id IS DISTINCT FROM product_id",
+        "changed_balance": "old.account_balance <> account_balance",
+    }
+    counts = [F.expr(f"count_if(old IS NOT NULL AND {condition}) AS {name}") for name, condition in changes.items()]
+    by_snapshot = history.withColumn("old", before).groupBy(F.col("valid_from").alias("snapshot_time"))
+    return by_snapshot.agg(F.expr("count_if(old IS NULL) AS new_accounts"), *counts)

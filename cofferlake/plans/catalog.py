@@ -81,81 +81,97 @@ def with_descendants(names: Iterable[str]) -> set[str]:
 
 @model("silver", key="currency_code")
 def fx_rates(warehouse: Warehouse) -> DataFrame:
+    """NPR per unit of each currency, as delivered."""
     return warehouse.source(RATES)
 
 
 @model("silver", key="cust_id", is_view=True)
 def stg_customer(warehouse: Warehouse) -> DataFrame:
+    """One cleaned row per customer."""
     return customers.stage(warehouse.source(CUSTOMER))
 
 
 @model("silver", key="branch_id", is_view=True)
 def stg_branch(warehouse: Warehouse) -> DataFrame:
+    """One cleaned row per branch."""
     return branches.stage(warehouse.source(BRANCH))
 
 
 @model("silver", key="product_id", is_view=True)
 def stg_product(warehouse: Warehouse) -> DataFrame:
+    """One cleaned row per product of a supported scheme."""
     return products.stage(warehouse.source(PRODUCT))
 
 
 @model("silver", key="account_id", parents=["stg_product"])
 def stg_account(warehouse: Warehouse) -> DataFrame:
+    """Each account at its latest state. This is the full load; scheduled runs merge into it."""
     return accounts.stage(warehouse.source(ACCOUNT), warehouse["stg_product"])
 
 
 @model("silver", key="card_number", parents=["stg_account"], is_view=True)
 def stg_card(warehouse: Warehouse) -> DataFrame:
+    """One cleaned row per card of a Silver account."""
     return cards.stage(warehouse.source(CARD), warehouse.accounts(), warehouse.rules.as_of)
 
 
 @model("silver", key="tran_id", parents=["stg_account"])
 def stg_hist_transactional(warehouse: Warehouse) -> DataFrame:
+    """Each transaction at its latest version. This is the full load; scheduled runs append to it."""
     return transactions.stage(warehouse.source(TRANSACTION), warehouse.accounts(), warehouse.rules)
 
 
 @model("gold", key="cust_id", parents=["stg_customer"])
 def dim_customer(warehouse: Warehouse) -> DataFrame:
+    """Customers, without their parents' names."""
     return dimensions.customer_dimension(warehouse["stg_customer"])
 
 
 @model("gold", key="branch_id", parents=["stg_branch"])
 def dim_branch(warehouse: Warehouse) -> DataFrame:
+    """Branches and where they are."""
     return warehouse["stg_branch"]
 
 
 @model("gold", key="product_id", parents=["stg_product"])
 def dim_product(warehouse: Warehouse) -> DataFrame:
+    """Products with their category and group."""
     return dimensions.product_dimension(warehouse["stg_product"], warehouse.rules)
 
 
 @model("gold", key="account_id", parents=["stg_account"])
 def dim_account(warehouse: Warehouse) -> DataFrame:
+    """Accounts with their status."""
     return dimensions.account_dimension(warehouse.accounts())
 
 
 @model("gold", key="card_number", parents=["stg_card"])
 def dim_card(warehouse: Warehouse) -> DataFrame:
+    """Cards with a masked number and their status."""
     return dimensions.card_dimension(warehouse["stg_card"])
 
 
 @model("gold", key="account_id", parents=["stg_account", "fx_rates"])
 def fct_account_balance(warehouse: Warehouse) -> DataFrame:
+    """Each account's balance, also in NPR."""
     return facts.balance_fact(warehouse.accounts(), warehouse["fx_rates"])
 
 
 @model("gold", key="tran_id", parents=["stg_hist_transactional", "stg_account", "fx_rates"], sorted_by=["tran_date"])
 def fct_transactions(warehouse: Warehouse) -> DataFrame:
+    """Each transaction with its customer, its product and its amounts in NPR."""
     return facts.transaction_fact(warehouse.transactions("cust_id", "product_id"), warehouse["fx_rates"])
 
 
 @model("gold")
 def kpi_definitions(warehouse: Warehouse) -> DataFrame:
+    """What each KPI means."""
     return definitions_table(warehouse.spark)
 
 
 @model("gold", parents=["fct_account_balance", "dim_branch", "dim_product", "dim_card"])
 def kpi_account(warehouse: Warehouse) -> DataFrame:
+    """The nine KPIs on accounts."""
     return account_kpis(
         warehouse["fct_account_balance"], warehouse["dim_branch"], warehouse["dim_product"], warehouse["dim_card"]
     )
@@ -163,9 +179,11 @@ def kpi_account(warehouse: Warehouse) -> DataFrame:
 
 @model("gold", parents=["fct_transactions"])
 def kpi_transactions(warehouse: Warehouse) -> DataFrame:
+    """The three monthly KPIs on transactions."""
     return transaction_kpis(warehouse["fct_transactions"])
 
 
 @model("gold", parents=["kpi_account", "kpi_transactions", "kpi_definitions"])
 def kpi_summary(warehouse: Warehouse) -> DataFrame:
+    """All KPI values with their definitions."""
     return summary(warehouse.kpis(), warehouse["kpi_definitions"])

@@ -11,7 +11,7 @@ from cofferlake.plans.catalog import ACCOUNT_KPI_INPUTS, MODELS
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.quality import business, kpis, raw, reconcile, suite
 from cofferlake.session import concurrently
-from cofferlake.silver import accounts
+from cofferlake.silver import accounts, transactions
 from cofferlake.sources.declarations import ACCOUNT, BANK_TABLES, TRANSACTION, RawTable
 
 
@@ -107,6 +107,14 @@ def dq_transactions_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     return reconcile.missing_transactions(warehouse.source(TRANSACTION), warehouse.accounts(), warehouse.transactions())
 
 
+def dq_monthly_kpi_drift(spark: SparkSession, data: Data) -> DataFrame:
+    """How far a full refresh would move each month's transaction KPIs, which tells whether one is due."""
+    warehouse = replayed(spark, data, merge_accounts, append_transactions)
+    delivered = transactions.without_remarks(warehouse.source(TRANSACTION))
+    fully_loaded = transactions.stage(delivered, accounts.current(warehouse.source(ACCOUNT)), warehouse.rules)
+    return reconcile.monthly_kpi_drift(fully_loaded, warehouse.transactions(), warehouse["fx_rates"])
+
+
 def dq_converted_amounts_not_null(spark: SparkSession, data: Data) -> DataFrame:
     """The balances and transactions that could not be converted to NPR."""
     warehouse = open_warehouse(spark, data)

@@ -4,7 +4,7 @@ from cofferlake.history.snapshots import snapshot_table, take_snapshot
 from cofferlake.incremental.schedule import Run
 from cofferlake.sources.declarations import ACCOUNT
 from tests.bank import account, at, money, source_of
-from tests.compare import rows_of
+from tests.compare import rows_of, values_of
 
 
 def test_only_tracked_changes_open_a_version(spark, warehouse_of):
@@ -32,6 +32,12 @@ def test_only_tracked_changes_open_a_version(spark, warehouse_of):
     assert history.select("scd_id").distinct().count() == 7
     current = rows_of(queries.snapshot_current(spark, warehouse), "account_id", "version_count")
     assert current == [("BALANCE", 2), ("GONE", 1), ("LIEN", 1), ("MOVED_NULL", 2), ("NEW", 1)]
+    assert rows_of(queries.snapshot_movements(spark, warehouse)) == [
+        (at(10), 4, 0, 0, 0, 0, 0),
+        (at(20), 1, 0, 0, 1, 1, 1),
+    ]
+    for time, balances in {at(9): [], at(20, second=-1): [100] * 4, at(20): [100] * 4 + [200]}.items():
+        assert values_of(queries.snapshot_as_of(spark, warehouse, time), "account_balance") == balances
     assert [row.account_balance for row in queries.account_history(spark, warehouse, "BALANCE").collect()] == [100, 200]
 
 

@@ -56,6 +56,7 @@ def test_an_append_looks_back_and_never_rewrites_and_a_refresh_recovers_the_rest
 
     assert rows_of(warehouse["stg_hist_transactional"], "tran_id", "tran_amount") == [("JUST_IN", 2), ("STORED", 1)]
     assert values_of(quality.dq_transactions_reconcile(spark, warehouse), "missing_tran_id") == ["TOO_OLD"]
+    assert rows_of(quality.dq_monthly_kpi_drift(spark, warehouse)) == [("2024-03", 0, 2, 2), ("2024-05", 1, 4, 4)]
     assert rows_of(full_refresh(warehouse), "record_id", "change_kind") == [("STORED", "CHANGED"), ("TOO_OLD", "ADDED")]
     assert values_of(warehouse.table("fct_transactions").read(), "tran_amount") == [2, 3, 4]
     assert full_refresh(warehouse).isEmpty()
