@@ -40,4 +40,5 @@ def month_number(column: ColumnOrName) -> Column:
 
 def months_spanned(first: ColumnOrName, last: ColumnOrName) -> Column:
     """An array with the first day of every month from that of `first` to that of the later `last`."""
-    return F.sequence(month_of(first), month_of(last), F.expr("INTERVAL 1 MONTH"))
+    # Spark steps in local time, and would miss an end on the 1st if the clocks skip midnight at the start.
+    return F.sequence(month_of(first), F.last_day(last), F.expr("INTERVAL 1 MONTH"))

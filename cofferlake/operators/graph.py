@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component)` for each node linked to another; a component is named after its least node.
 
     This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). It never adds edges, and a chain takes a logarithmic number of steps.
+    and Beyond" (2014). It never adds edges, and a chain of n nodes takes about log n steps.
     """
     links = materialize(edges.where("src <> dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low"))
     while True:

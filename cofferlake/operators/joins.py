@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from cofferlake.operators.skew import SAMPLED_PER_SHARE, attach_hot, describe_hot_keys
 
+# Code tables have a limit of their own, as most rows share a few of their keys and would shuffle badly.
 LOOKUP_LIMIT_BYTES = 32 * 1024 * 1024
 
 # What a row takes in a broadcast table on top of the bytes of its key.
 _ROW_OVERHEAD_BYTES = 16
 
+_BYTES_PER_UNIT = {"k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a table's size, as `explain("cost")` prints it. It runs no job."""
@@ -20,7 +23,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it is switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    if setting[-1] in _BYTES_PER_UNIT:
+        return int(setting[:-1]) * _BYTES_PER_UNIT[setting[-1]]
+    return int(setting)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -106,9 +106,10 @@ def test_moment_keeps_a_time_that_the_session_zone_skips(spark):
     assert spark.range(1).select(dates.moment(skipped)).first()[0] == skipped
 
 
-def test_months_spanned_crosses_years_and_clock_changes(spark):
+def test_months_spanned_from_a_day_that_has_no_midnight_in_the_session_zone(spark, setting):
     months = F.transform(dates.months_spanned("since", "until"), lambda month: dates.month_label(month))
-    found = evaluate(spark, months, [(date(2023, 10, 31), date(2024, 4, 1))], "since date, until date")
+    with setting("spark.sql.session.timeZone", "America/Asuncion"):
+        found = evaluate(spark, months, [(date(2023, 10, 31), date(2024, 4, 1))], "since date, until date")
     assert found == [["2023-10", "2023-11", "2023-12", "2024-01", "2024-02", "2024-03", "2024-04"]]
 
 

@@ -9,7 +9,7 @@ from cofferlake.operators.changes import ColumnChanges, changed_keys, column_cha
 from cofferlake.operators.dedup import first_per_key, new_leaders, preference
 from cofferlake.operators.frames import literal_table
 from cofferlake.operators.graph import connected_components, nearest_sources
-from cofferlake.operators.joins import join_lookup, join_spread, narrow_to
+from cofferlake.operators.joins import broadcast_limit, join_lookup, join_spread, narrow_to
 from cofferlake.operators.sequences import Sequences, join_as_of
 from tests.compare import in_order, plan_of, rows_of, values_of
 
@@ -69,6 +69,12 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, nothing_fits_broadc
     assert "Broadcast" not in plan_of(join_lookup(rows, spark.range(10**9), "id"))
 
 
+@pytest.mark.parametrize(("text", "limit"), [("-1", -1), ("100", 100), ("100b", 100), ("64m", 2**26), ("1GB", 2**30)])
+def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, text, limit):
+    with setting("spark.sql.autoBroadcastJoinThreshold", text):
+        assert broadcast_limit(spark) == limit
+
+
 def test_narrow_to_keeps_every_matching_row(spark, setting):
     stored = spark.range(1000).selectExpr("lpad(id, 3, '0') AS key")
     batch = literal_table(spark, [("003",), ("006",), ("006",), (None,)], "key string")

@@ -4,6 +4,7 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -12,7 +13,7 @@ from cofferlake.kpis.queries import kpi_lookup, kpi_summary
 from cofferlake.plans.adhoc import open_warehouse
 from cofferlake.storage import materialize
 from tests import bank
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 
 
 def stated_queries():
@@ -48,16 +49,23 @@ def results(request, spark, small_extracts):
     """The selected queries' results as finished futures. Each leaves most cores idle, so several run at once."""
 
     def computed(name):
-        return materialize(QUERIES[name](spark, small_extracts))
+        frame = QUERIES[name](spark, small_extracts)
+        return SimpleNamespace(rows=materialize(frame), plan=plan_of(frame))
 
-    names = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    names = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(computed, name) for name in names}
+        return {name: pool.submit(computed, name) for name in sorted(names)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_sql(results, small_extracts, name):
-    assert_matches_sql(results[name].result(), small_extracts, name)
+    assert_matches_sql(results[name].result().rows, small_extracts, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_plan_has_no_python_and_pairs_no_rows_blindly(results, name):
+    plan = results[name].result().plan
+    assert not [step for step in ("Python", "Pandas", "CartesianProduct", "NestedLoopJoin") if step in plan]
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEYS)

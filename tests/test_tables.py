@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,3 +132,9 @@ def test_scratch_data_goes_to_new_folders_in_the_shared_space(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and Path(first).parent == Path(shared)
     assert all(Path(shared).name in name for name in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_must_name_its_shared_space():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
