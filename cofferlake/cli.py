@@ -120,7 +120,7 @@ def _build(warehouse: Warehouse, options: Options) -> bool:
 
 def _run(warehouse: Warehouse, options: Options) -> bool:
     """Perform one scheduled run. To finish one that stopped, repeat it with the same --time."""
-    run_scheduled(warehouse, Run(options.time, options.landed_before))
+    run_scheduled(warehouse, Run(options.time, options.landed_before), options.monthly_totals)
     _show(load_log(warehouse).read().orderBy("run_time", ascending=False))
     missed = missed_records(warehouse).read().count()
     print(f"{missed} eligible records are missing from Silver")
@@ -236,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--gated", action="store_true", help="build nothing on top of a model that fails its checks")
     option = command("run", _run)
     option("--landed-before", type=datetime.fromisoformat, help="ignore rows delivered from this time on")
+    option("--monthly-totals", action="store_true", help="from now on, log the months that each run restates")
     option = command("publish", _publish)
     option("models", nargs="+", choices=list(MODELS), metavar="model")
     option("--downstream", action="store_true", help="also rebuild all that is built on them")

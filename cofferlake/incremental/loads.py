@@ -91,7 +91,7 @@ def not_yet_stored(table: Table, batch: DataFrame, keys_from: DataFrame) -> Data
 
 
 def merge_accounts(
-    warehouse: Warehouse, run: Run, listener: Listener | None = None, columns: Sequence[str] = ("*",)
+    warehouse: Warehouse, run: Run, listeners: Sequence[Listener] = (), columns: Sequence[str] = ("*",)
 ) -> None:
     """Upsert the valid winners among the changed account states into Silver.
 
@@ -107,10 +107,10 @@ def merge_accounts(
     selection = changed_accounts(warehouse, run)
     batch = accounts.stage(selection.selected, warehouse["stg_product"]).selectExpr(*columns)
     sync_columns(table, batch)
-    table.upsert(batch, run.step, _notifier(listener, warehouse, "stg_account", run, selection))
+    table.upsert(batch, run.step, _notifier(listeners, warehouse, "stg_account", run, selection))
 
 
-def append_transactions(warehouse: Warehouse, run: Run, listener: Listener | None = None) -> None:
+def append_transactions(warehouse: Warehouse, run: Run, listeners: Sequence[Listener] = ()) -> None:
     """Append to Silver the valid winners among the recent transactions whose ids are new.
 
     They are validated against the accounts stored now. A stored transaction never changes.
@@ -121,7 +121,7 @@ def append_transactions(warehouse: Warehouse, run: Run, listener: Listener | Non
     selection = recent_transactions(warehouse, run)
     batch = transactions.stage(selection.selected, warehouse.accounts(), warehouse.rules)
     fresh = not_yet_stored(table, batch, keys_from=transactions.clean(selection.selected))
-    table.append(fresh, run.step, _notifier(listener, warehouse, "stg_hist_transactional", run, selection))
+    table.append(fresh, run.step, _notifier(listeners, warehouse, "stg_hist_transactional", run, selection))
 
 
 def _is_done(table: Table, run: Run) -> bool:
@@ -131,10 +131,11 @@ def _is_done(table: Table, run: Run) -> bool:
 
 
 def _notifier(
-    listener: Listener | None, warehouse: Warehouse, model: str, run: Run, selection: Selection
+    listeners: Sequence[Listener], warehouse: Warehouse, model: str, run: Run, selection: Selection
 ) -> BeforePublish | None:
     def notify(written: DataFrame) -> None:
         before = warehouse[model] if warehouse.is_stored(model) else written.limit(0)
-        listener(warehouse, Load(model, run, selection, before, written))
+        for listener in listeners:
+            listener(warehouse, Load(model, run, selection, before, written))
 
-    return notify if listener else None
+    return notify if listeners else None

@@ -57,7 +57,7 @@ def incremental_lookback(spark: SparkSession, folder: str, runs: Sequence[Run] =
 
 def incremental_load_log(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """For each load of each run, its mark and the rows that it saw, selected, inserted and updated."""
-    logged_loads = [partial(load, listener=record_load) for load in (merge_accounts, append_transactions)]
+    logged_loads = [partial(load, listeners=[record_load]) for load in (merge_accounts, append_transactions)]
     return _numbered(load_log(replayed(spark, folder, *logged_loads, runs=runs)).read(), runs)
 
 
@@ -78,7 +78,7 @@ def incremental_schema_sync(
 
 def incremental_monthly_kpis(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """Keep the monthly KPIs current from the appended rows alone, and list the months each run changed."""
-    append = partial(append_transactions, listener=restate_months)
+    append = partial(append_transactions, listeners=[restate_months])
     return _numbered(restatements(replayed(spark, folder, merge_accounts, append, runs=runs)).read(), runs)
 
 

@@ -7,10 +7,14 @@ from tests.bank import account, customer, transaction, write_extracts
 from tests.compare import rows_of
 
 
-def test_from_extracts_and_files_to_a_report(spark, tmp_path, capsys):
-    def run(*arguments):
-        return main([*map(str, arguments), "--warehouse", str(tmp_path / "warehouse"), "--time", "2024-06-01"])
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a command on the test's warehouse, in the tests' session, and returns its exit status."""
+    common = ["--warehouse", tmp_path / "warehouse", "--time", "2024-06-01"]
+    return lambda *arguments: main([str(argument) for argument in (*arguments, *common)])
 
+
+def test_from_extracts_and_files_to_a_report(spark, run, tmp_path, capsys):
     extracts = write_extracts(tmp_path / "raw", [customer("C1"), account("A1"), transaction("T1")])
     (tmp_path / "rates.csv").write_text("currency_code,rate_to_npr\nNPR,1\nUSD,100\n")
     (tmp_path / "accounts.csv").write_text("account_id,product_id,account_balance,acct_crncy_code\nA2,FD,3,USD\n")
@@ -35,6 +39,16 @@ def test_from_extracts_and_files_to_a_report(spark, tmp_path, capsys):
     assert written_twice == ["kpi_summary", "kpi_transactions", "fx_rates"]
 
 
+def test_a_streamed_warehouse_can_be_snapshotted_and_queried(run, tmp_path, capsys):
+    source = ["--source", write_extracts(tmp_path / "raw", [account("A1", 4321)])]
+    assert run("stream", "account-merge", *source) == 0
+    assert run("snapshot") == 0
+    assert run("query", "snapshot_as_of", "time=2024-06-02") == 0
+    assert "4321.00" in capsys.readouterr().out
+    assert run("sql", "SELECT sum(balance_npr) + 1 FROM fct_account_balance", *source) == 0
+    assert "4322.00" in capsys.readouterr().out
+
+
 def test_an_unknown_model_is_refused_before_spark_starts():
     with pytest.raises(SystemExit, match="2"):
         main(["publish", "dim_nothing", "--warehouse", "unused"])

@@ -22,7 +22,7 @@ def test_a_merge_takes_only_what_changed_after_the_mark(spark, warehouse_of):
     landed += [account("AT_MARK", 0, at(5)), account("AFTER", 2, at(5, second=1)), account("INVALID", -2, at(6))]
     landed += [account("NEW", 2, at(6)), account("LATE", 2, at(4)), account("UNDATED", 2, None)]
     warehouse = warehouse_of(*landed)
-    merge_accounts(warehouse, SECOND, record_load)
+    merge_accounts(warehouse, SECOND, [record_load])
 
     stored = rows_of(warehouse["stg_account"], "account_id", "account_balance")
     assert stored == [("AFTER", 2), ("AT_MARK", 1), ("INVALID", 1), ("NEW", 2)]
@@ -90,8 +90,8 @@ def test_monthly_totals_count_a_restarted_run_once_and_follow_a_refresh(warehous
     warehouse = warehouse_of(*landed)
     for table in ("monthly_totals", "stg_hist_transactional"):
         with stopped_at(table):
-            append_transactions(warehouse, SECOND, restate_months)
-    append_transactions(warehouse, SECOND, restate_months)
+            append_transactions(warehouse, SECOND, [restate_months])
+    append_transactions(warehouse, SECOND, [restate_months])
 
     later_months = [("2024-04", 2, 6, 6), ("2024-05", 1, None, None)]
     assert rows_of(as_monthly_kpis(monthly_totals(warehouse).read())) == [("2024-03", 1, 1, 1), *later_months]

@@ -9,6 +9,7 @@ from cofferlake.gold import queries as gold
 from cofferlake.history.snapshots import snapshot_table
 from cofferlake.incremental.load_log import load_log
 from cofferlake.incremental.schedule import Run
+from cofferlake.incremental.totals import restatements
 from cofferlake.plans.build import build_gated
 from cofferlake.plans.catalog import MODELS, in_waves, with_descendants
 from cofferlake.plans.scheduled import missed_records, run_scheduled
@@ -125,7 +126,7 @@ def test_a_gold_table_with_a_repeated_key_is_not_published(spark, warehouse_of):
 
 def test_a_scheduled_run_that_keeps_stopping_loses_and_doubles_nothing(warehouse_of, stopped_at):
     landed = [*SOUND_BANK, transaction("T2", 20, at(10))]
-    run_scheduled(warehouse_of(*landed), Run(at(100)))
+    run_scheduled(warehouse_of(*landed), Run(at(100)), start_monthly_totals=True)
     landed += [account("A1", 300, at(11)), transaction("T3", 40, at(11)), transaction("T4", 80, at(3))]
     warehouse = warehouse_of(*landed)
     for table in ("stg_account", "stg_hist_transactional", "fct_account_balance"):
@@ -134,6 +135,7 @@ def test_a_scheduled_run_that_keeps_stopping_loses_and_doubles_nothing(warehouse
     run_scheduled(warehouse, Run(at(101)))
 
     assert values_of(warehouse["kpi_transactions"], "kpi_value") == [3, 70, 70]
+    assert rows_of(restatements(warehouse).read(), "added_count", "txn_value") == [(1, 70), (2, 30)]
     assert values_of(warehouse["kpi_account"].where("kpi_code = 'TOTAL_DEPOSITS'"), "kpi_value") == [300] * 3
     versions = rows_of(snapshot_table(warehouse).read(), "account_id", "valid_to")
     assert versions == [("A1", at(101)), ("A1", None), ("A2", None)]
