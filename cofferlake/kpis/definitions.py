@@ -23,6 +23,7 @@ _BY_CATEGORY = "Each product category"
 _BANK_WIDE = "The whole bank"
 _BY_MONTH = "Each booking month"
 
+# The twelve KPIs, with the codes and names that reports know them by.
 DEFINITIONS = (
     Definition(
         "CASA_RATIO",

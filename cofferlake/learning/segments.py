@@ -26,7 +26,7 @@ def segment_customers(positions: DataFrame, segments: int) -> DataFrame:
     """Each customer's `segment` by k-means, and their `distance` from its mean: how untypical of it they are."""
     points = standardised_points(positions).withColumn("features", array_to_vector(F.array(*MEASURES)))
     # Spark's k-means fails unless it finds as many different starting points as it is asked for.
-    possible = points.select(*MEASURES).distinct().limit(segments).count()
+    possible = min(segments, points.select(*MEASURES).distinct().count())
     if possible < 2:
         return points.selectExpr("cust_id", "0 AS segment", "0D AS distance")
     learner = KMeans(k=possible, initSteps=possible, maxIter=100, tol=1e-3, seed=0, predictionCol="segment")

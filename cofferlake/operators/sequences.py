@@ -43,6 +43,7 @@ class Sequences:
         Args:
             sample_from: A table with about the same keys and order values that is cheaper to scan.
         """
+        # This list is drawn from the sample, whose size does not grow with the data.
         sampled = F.sort_array(F.collect_list(_position(order)))
         cuts = F.filter(sampled, lambda _, index: (index + 1) % SAMPLED_PER_SHARE == 0)
         hot = describe_hot_keys(rows if sample_from is None else sample_from, keys, cuts.alias("_cuts"))

@@ -57,6 +57,7 @@ class Check(NamedTuple):
     violations: Violations
 
 
+# The coded columns and their lists. The direction OTHER is not accepted: it means that a rule is missing.
 ACCEPTED_VALUES = (
     AcceptedValues("stg_product", "schm_type", SCHEME_TYPES),
     AcceptedValues("stg_account", "acct_cls_flg", ("Y", "N")),
@@ -64,6 +65,7 @@ ACCEPTED_VALUES = (
     AcceptedValues("stg_hist_transactional", "tran_direction", ("CREDIT", "DEBIT")),
 )
 
+# The foreign keys between models.
 RELATIONSHIPS = (
     Relationship("stg_account", "cust_id", "stg_customer"),
     Relationship("stg_account", "branch_id", "stg_branch"),
@@ -73,6 +75,7 @@ RELATIONSHIPS = (
     Relationship("fct_transactions", "account_id", "dim_account"),
 )
 
+# The checks that concern more than one column, by the model that they are reported under.
 BUSINESS_RULES: dict[str, dict[str, Violations]] = {
     "fx_rates": {
         "fx_rates_positive": lambda rows, _: business.non_positive_rates(rows),

@@ -30,8 +30,10 @@ def daily_balances_by_month(history: DataFrame, year: int) -> DataFrame:
         )
         .where("first_day <= final_day")
     )
+    # An account has at most one span per day, so the spans can be shuffled before they are spread over months.
     months = (
-        spans.withColumn("month", F.explode(months_spanned("first_day", "final_day")))
+        spans.repartition("account_id")
+        .withColumn("month", F.explode(months_spanned("first_day", "final_day")))
         .withColumn("days", F.expr("datediff(least(final_day, last_day(month)), greatest(first_day, month)) + 1"))
         .groupBy("account_id", "month")
         .agg(

@@ -4,7 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
+# The currency that all amounts are converted to, and that a row without one is taken to be in.
 REPORTING_CURRENCY = "NPR"
+
+# The kinds of card that the bank issues.
 CARD_TYPES = ("DEBIT", "CREDIT")
 
 # Transaction descriptions that put money into an account, and those that take it out.

@@ -53,6 +53,7 @@ def test_title_case_agrees_with_a_character_by_character_version(spark):
 
 
 def test_email_shape(spark):
+    # The addresses are made up for the test.
     cases = {"a@b.c": True, "a.b@c.d.e": True, "a@b": False, "a b@c.d": False, "a@@b.c": False, "a@b.c\n": False}
     assert_maps(spark, text.is_email("value"), {**cases, None: None})
 

@@ -36,6 +36,7 @@ def test_raw_accounts_are_judged_without_cleaning(spark):
 
 
 def test_every_holder_of_a_shared_email_is_reported(spark):
+    # The emails are made up for the test.
     emails = {"C1": "a@example.test", "C2": "a@example.test", "C3": "A@example.test", "C4": None, "C5": None}
     source = source_of(spark, [customer(cust_id, email=email) for cust_id, email in emails.items()])
     assert values_of(raw.constraint_violations(source, CUSTOMER), "record_id") == ["C1", "C2"]

@@ -59,6 +59,7 @@ def test_branch_months_have_no_gaps_and_the_year_starts_afresh(spark, warehouse_
 
 
 def test_only_valid_contacts_link_customers(spark, warehouse_of):
+    # The phones and emails are made up for the test.
     warehouse = warehouse_of(
         customer("C1", email="A@example.test", phone_number="12"),
         customer("C2", phone_number="000-000-0001"),

@@ -13,6 +13,7 @@ def test_ids_are_cleaned_before_rivals_are_compared(warehouse_of):
 
 
 def test_only_nulls_become_unknown_and_flags_are_null_with_their_value(warehouse_of):
+    # The phone and the email are made up for the test.
     warehouse = warehouse_of(
         customer("C1"),
         customer("C2", name=" ", country=" ", phone_number="(000) 000-0001", email=" A@Example.Test"),
