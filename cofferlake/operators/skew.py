@@ -13,8 +13,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHARES_PER_PARTITION = 4
-SAMPLED_PER_SHARE = 32
+SHARES_PER_PARTITION = 8
+SAMPLED_PER_SHARE = 16
 
 
 def share_count(spark: SparkSession) -> int:

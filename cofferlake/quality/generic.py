@@ -49,9 +49,9 @@ def count_violations(violations: Mapping[Name, DataFrame]) -> dict[Name, int]:
     """The number of rows in each of several results, counted in one Spark query."""
     if not violations:
         return {}
-    tagged = union_all(rows.selectExpr(f"{number} AS number") for number, rows in enumerate(violations.values()))
-    counts = dict(tagged.groupBy("number").count().collect())
-    return {name: counts.get(number, 0) for number, name in enumerate(violations)}
+    numbered = (rows.selectExpr(f"{number} AS number", "count(*)") for number, rows in enumerate(violations.values()))
+    counts = dict(union_all(numbered).collect())
+    return {name: counts[number] for number, name in enumerate(violations)}
 
 
 def require(model: str, violations: Mapping[str, DataFrame]) -> None:
