@@ -68,7 +68,7 @@ def join_spread(
     hot = describe_hot_keys(rows if sample_from is None else sample_from, keys, ways)
     if hot is None:
         return rows.join(parents, list(keys), how)
-    # A row's first other column is normally its own id, and its partition parts even identical rows.
+    # A row's first other column is normally its own id, and its partition tells identical rows apart.
     # Unlike a random salt, both are the same when a lost task is run again.
     own_id = [name for name in rows.columns if name not in keys][:1]
     salts = F.expr("coalesce(_ways, 1)")

@@ -146,7 +146,7 @@ def join_as_of(
     rather than joined, so a key with many events and many states costs their sum, not their product.
 
     Args:
-        sample_from: A table like `events` that is cheaper to scan.
+        sample_from: A table with about the keys, times and event ids of both sides that is cheaper to scan.
     """
     values = [name for name in states.columns if name not in (key, time)]
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(

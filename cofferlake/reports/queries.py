@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.history.backfill import account_versions, version_starts
+from cofferlake.history.backfill import account_versions, dated_states, version_starts
 from cofferlake.plans.adhoc import Data, open_warehouse
 from cofferlake.reports import activity, balances, customers, estimates, flows, networks
 from cofferlake.silver import transactions
@@ -43,8 +43,11 @@ def duplicate_postings(spark: SparkSession, data: Data, within: timedelta = time
 def transactions_as_of(spark: SparkSession, data: Data) -> DataFrame:
     """Each transaction with the home branch, product and status that its account had at the time."""
     warehouse = open_warehouse(spark, data)
-    history = version_starts(warehouse.source(ACCOUNT))
-    return activity.with_account_as_it_was(warehouse.transactions(), history, warehouse.transaction_traffic())
+    states = warehouse.source(ACCOUNT)
+    # An account can be hot for its many changes as well as for its many transactions.
+    changes = dated_states(states).selectExpr("account_id", "lchg_time AS created_date")
+    traffic = warehouse.transaction_traffic().unionByName(changes, allowMissingColumns=True)
+    return activity.with_account_as_it_was(warehouse.transactions(), version_starts(states), traffic)
 
 
 def dormant_accounts(spark: SparkSession, data: Data, idle_limit_days: int = 365) -> DataFrame:

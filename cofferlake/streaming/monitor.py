@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cofferlake.operators.joins import join_lookup, join_spread
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.silver import transactions
-from cofferlake.sources.declarations import LANDED_AT
+from cofferlake.sources.declarations import LANDED_AT, TRANSACTION
 from cofferlake.sources.tables import Table
 from cofferlake.streaming.runner import start
 
@@ -25,7 +25,8 @@ def monitor_quality(stream: DataFrame, warehouse: Warehouse, every: str | None =
     """
     known = warehouse.accounts().selectExpr("account_id", "true AS has_account")
     cleaned = transactions.clean(stream, keep=[LANDED_AT])
-    owned = join_spread(cleaned, known, ["account_id"], "left", sample_from=warehouse.transaction_traffic())
+    landed_so_far = transactions.clean(warehouse.source(TRANSACTION))
+    owned = join_spread(cleaned, known, ["account_id"], "left", sample_from=landed_so_far)
     rates = warehouse["fx_rates"].withColumnRenamed("currency_code", "tran_crncy")
     rated = join_lookup(owned, rates, "tran_crncy", "left")
     faults = {

@@ -1,5 +1,6 @@
-"""Comparing results regardless of row order."""
+"""Looking at results: their rows regardless of order, their plans and their spread over tasks."""
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -45,3 +46,9 @@ def _comparable(value):
 def plan_of(frame):
     """The text of a DataFrame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(frame):
+    """The share of a DataFrame's rows that come from its busiest task."""
+    sizes = Counter(row[0] for row in frame.selectExpr("spark_partition_id()", "*").collect())
+    return max(sizes.values()) / sizes.total()

@@ -58,6 +58,13 @@ def nothing_fits_broadcast(setting):
         yield
 
 
+@pytest.fixture
+def many_partitions(setting):
+    """Shuffle into 32 partitions and keep them apart, so that it shows how evenly rows are spread."""
+    with setting("spark.sql.shuffle.partitions", "32"), setting("spark.sql.adaptive.enabled", "false"):
+        yield
+
+
 @pytest.fixture
 def warehouse_of(spark, tmp_path):
     """Opens the test's one warehouse over the raw rows given, and the standard code tables unless those are given."""

@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import accumulate
 
 import pytest
@@ -11,18 +11,7 @@ from cofferlake.operators.frames import literal_table
 from cofferlake.operators.graph import connected_components, nearest_sources
 from cofferlake.operators.joins import broadcast_limit, join_lookup, join_spread, narrow_to
 from cofferlake.operators.sequences import Sequences, join_as_of
-from tests.compare import in_order, plan_of, rows_of, values_of
-
-
-def largest_partition_share(frame):
-    sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), *frame.columns).collect())
-    return max(sizes.values()) / sizes.total()
-
-
-@pytest.fixture
-def many_partitions(setting):
-    with setting("spark.sql.shuffle.partitions", "32"), setting("spark.sql.adaptive.enabled", "false"):
-        yield
+from tests.compare import in_order, largest_partition_share, plan_of, rows_of, values_of
 
 
 def test_first_per_key_puts_nulls_last_in_both_directions(spark):

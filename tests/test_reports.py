@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cofferlake.reports import estimates, queries
 from tests.bank import account, at, customer, money, transaction
-from tests.compare import duckdb_result, rows_of, values_of
+from tests.compare import duckdb_result, largest_partition_share, rows_of, values_of
 
 
 def test_postings_count_as_doubles_up_to_five_minutes_after_their_predecessor(spark, warehouse_of):
@@ -17,6 +17,15 @@ def test_postings_count_as_doubles_up_to_five_minutes_after_their_predecessor(sp
     assert rows_of(found, "tran_id", "previous_tran_id") == [("T2", "T1"), ("T3", "T2")]
 
 
+def test_an_account_with_many_changes_and_few_transactions_is_split_too(spark, warehouse_of, many_partitions):
+    changes = [account("A1", minute, at(1, minute=minute)) for minute in range(2000)]
+    minutes = range(0, 2000, 200)
+    postings = [transaction(f"T{minute}", created=at(1, minute=minute, second=30)) for minute in minutes]
+    found = queries.transactions_as_of(spark, warehouse_of(*changes, *postings))
+    assert values_of(found, "version_from") == [at(1, minute=minute) for minute in minutes]
+    assert largest_partition_share(found) < 0.5
+
+
 def test_dormancy_begins_after_the_limit_and_ignores_the_future(spark, warehouse_of):
     booked = {"A1": date(2025, 1, 1), "A2": date(2024, 12, 31), "A3": date(2026, 1, 2)}
     rows = [account(account_id) for account_id in booked] + [account("A4", acct_cls_flg="Y")]
