@@ -86,7 +86,7 @@ def test_a_broken_rates_file_leaves_the_stored_rates(warehouse_of, tmp_path, tex
 
 @pytest.fixture(scope="module")
 def ledger_url(spark):
-    """A table in the in-memory Derby that ships with Spark. It is a library in this JVM and opens no port."""
+    """Tables in the in-memory Derby that ships with Spark. It is a library in this JVM and opens no port."""
     java, url = spark._jvm.java, "jdbc:derby:memory:ledger"
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     types = {"string": "VARCHAR(200)", "timestamp_ntz": "TIMESTAMP"}
@@ -96,10 +96,17 @@ def ledger_url(spark):
     connection.createStatement().execute(f"CREATE TABLE postings ({columns})")
     values = ", ".join(f"({key}, 1.25, '2024-03-02 00:00:00')" for key in keys)
     connection.createStatement().execute(f"INSERT INTO postings (tran_id, tran_amount, created_date) VALUES {values}")
+    connection.createStatement().execute(f"CREATE TABLE deliveries ({columns}, landed_at TIMESTAMP)")
+    values = ", ".join(f"('T{max(number, 80)}', '{at(1, minute=number)}')" for number in range(100))
+    connection.createStatement().execute(f"INSERT INTO deliveries (tran_id, landed_at) VALUES {values}")
     connection.close()
     return url
 
 
+def range_sizes(rows):
+    return values_of(rows.selectExpr("spark_partition_id() AS part").groupBy("part").count(), "count")
+
+
 def test_a_database_table_is_read_once_in_even_ranges_and_declared_types(spark, ledger_url):
     database = Database(spark, ledger_url, table_names={TRANSACTION.name: "postings"}, connections=4, min_range_rows=1)
     rows = database.read(TRANSACTION)
@@ -109,5 +116,10 @@ def test_a_database_table_is_read_once_in_even_ranges_and_declared_types(spark,
     expected = in_order((key, money("1.25"), at(2)) for key in keys)
     assert rows_of(rows, "tran_id", "tran_amount", "created_date") == expected
     assert None not in values_of(rows, "landed_at")
-    range_sizes = rows.selectExpr("spark_partition_id() AS part").groupBy("part").count()
-    assert values_of(range_sizes, "count") == [23, 25, 25, 27]
+    assert range_sizes(rows) == [23, 25, 25, 27]
+
+
+def test_a_key_with_most_of_the_rows_is_divided_by_delivery_time(spark, ledger_url):
+    names = {TRANSACTION.name: "deliveries"}
+    database = Database(spark, ledger_url, table_names=names, connections=4, min_range_rows=1)
+    assert range_sizes(database.read(TRANSACTION)) == [25] * 4
