@@ -30,7 +30,8 @@ def landed_before(source: Source, cutoff: datetime | None) -> Source:
 
 def parquet_stream(spark: SparkSession, folder: str, table: RawTable, files_per_batch: int | None = None) -> DataFrame:
     """One table of `parquet_source` as a stream that takes up its files oldest first."""
-    reader = spark.readStream.schema(table.schema)
+    # By default, a file is silently passed over if it is dated a week before the newest one seen.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a glob, the path may be a single file as well as a folder.

@@ -124,3 +124,13 @@ def test_the_stream_goes_on_after_a_refresh_has_recovered_its_late_rows(feed, wa
     later = [transaction("T2", 99, at(9)), transaction("T3", 1, at(9))]
     feed(transactions.append_transactions, warehouse, TRANSACTION, later)
     assert values_of(warehouse["stg_hist_transactional"], "tran_amount") == [1, 10, 10]
+
+
+def test_a_file_that_lands_with_an_old_modification_time_is_not_passed_over(spark, warehouse_of, tmp_path):
+    warehouse, folder = warehouse_of(), tmp_path / f"{ACCOUNT.name}.parquet"
+    folder.mkdir()
+    for account_id, modified in {"A1": at(100), "A2": at(1)}.items():
+        pq.write_table(bank.arrow_table(ACCOUNT, [account(account_id)]), folder / f"{account_id}.parquet")
+        os.utime(folder / f"{account_id}.parquet", (modified.timestamp(),) * 2)
+        accounts.merge_accounts(parquet_stream(spark, str(tmp_path), ACCOUNT), warehouse).awaitTermination()
+    assert values_of(warehouse["stg_account"], "account_id") == ["A1", "A2"]
