@@ -73,25 +73,24 @@ def maintain_daily_flows(stream: DataFrame, warehouse: Warehouse, every: str | N
 def maintain_monthly_kpis(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the monthly KPIs at what a full build of all rows so far would give, in any order of arrival.
 
-    Each transaction's latest version is stored, valid or not. When a newer one displaces it, the
-    old one is taken out of its month and the new one put into its own.
+    Each transaction's latest version is stored, valid or not, as it was screened and converted on
+    arrival. When a newer one displaces it, just what it added is taken out of its month again, even
+    if accounts or rates have changed since.
     """
     latest = warehouse.table_in("streams", "latest_transaction_versions", ["tran_id"])
 
-    def counting(versions: DataFrame) -> DataFrame:
-        return transactions.with_derived_columns(accepted(versions), warehouse.rules)
-
     def write(batch: DataFrame, step: Step) -> None:
         arrived = transactions.clean(transactions.without_remarks(batch)).where("tran_id IS NOT NULL")
         held = latest.read_for(arrived)
         newer = new_leaders(held, arrived, latest.key, transactions.latest_first())
+        screened = transactions.screen(newer, _accounts_for(arrived, warehouse), sample_from=arrived)
+        directed = transactions.with_derived_columns(screened, warehouse.rules)
 
         def restate(written: DataFrame) -> None:
-            displaced = counting(held.join(written, latest.key, "left_semi")) if latest.exists() else None
-            increments = monthly_increments(counting(written), warehouse["fx_rates"], displaced)
-            add_to_totals(_live_monthly_totals(warehouse), increments, step)
+            displaced = accepted(held.join(written, latest.key, "left_semi")) if latest.exists() else None
+            add_to_totals(_live_monthly_totals(warehouse), monthly_increments(accepted(written), displaced), step)
 
-        latest.upsert(transactions.screen(newer, _accounts_for(arrived, warehouse), arrived), step, restate)
+        latest.upsert(with_amounts_npr(directed, warehouse["fx_rates"]), step, restate)
 
     return start(stream, warehouse, "monthly_kpis", write, every)
 

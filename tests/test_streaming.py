@@ -15,7 +15,7 @@ from cofferlake.sources.declarations import ACCOUNT, TRANSACTION
 from cofferlake.sources.extracts import parquet_stream
 from cofferlake.streaming import accounts, monitor, transactions
 from tests import bank
-from tests.bank import account, at, transaction
+from tests.bank import account, at, rate, transaction
 from tests.compare import assert_matches_sql, duckdb_result, rows_of, values_of
 
 ROWS = bank.tangled(seed=2)
@@ -115,6 +115,14 @@ def test_corrections_can_empty_a_month_or_leave_it_without_a_rate(feed, warehous
     assert rows_of(transactions.live_monthly_kpis(warehouse)) == [("2024-04", 1, None, None)]
 
 
+def test_a_corrected_transaction_is_taken_out_at_the_rate_it_came_in_at(feed, warehouse_of):
+    for day, usd in [(1, 100), (2, 120)]:
+        warehouse = warehouse_of(account("A1"), rate("USD", usd))
+        version = transaction("T1", day, at(day), tran_crncy="USD")
+        feed(transactions.maintain_monthly_kpis, warehouse, TRANSACTION, [version])
+    assert rows_of(transactions.live_monthly_kpis(warehouse)) == [("2024-03", 1, 240, 240)]
+
+
 def test_the_stream_goes_on_after_a_refresh_has_recovered_its_late_rows(feed, warehouse_of):
     landed = [transaction("T1", landed_at=at(5)), transaction("T2", landed_at=at(5, second=1))]
     warehouse = warehouse_of(account("A1"), *landed)
