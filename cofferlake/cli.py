@@ -182,9 +182,9 @@ def _sql(warehouse: Warehouse, options: Options) -> bool:
 
 
 def _superseded(warehouse: Warehouse, _: Options) -> bool:
-    """List the folders that no table uses any more, for a retention job to remove."""
-    for folder in warehouse.superseded_folders():
-        print(folder)
+    """List the folders and files that no table uses any more, for a retention job to remove."""
+    for path in warehouse.superseded_paths():
+        print(path)
     return True
 
 

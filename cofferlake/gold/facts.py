@@ -52,7 +52,8 @@ def balance_fact(accounts: DataFrame, rates: DataFrame) -> DataFrame:
 def transaction_fact(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per transaction, given Silver transactions with their account's `cust_id` and `product_id`.
 
-    The branch and the currency are the transaction's own, not the account's.
+    The branch and the currency are the transaction's own, not the account's. `tran_month` is the first
+    day of the booking month.
     """
     return with_amounts_npr(transactions, rates).selectExpr(
         "tran_id",
@@ -69,4 +70,5 @@ def transaction_fact(transactions: DataFrame, rates: DataFrame) -> DataFrame:
         "signed_amount_npr",
         "created_date",
         "modified_date",
+        "trunc(tran_date, 'month') AS tran_month",
     )

@@ -4,8 +4,11 @@ The new rows are checked after they are written and before anyone can see them.
 `CheckFailed` is raised and the earlier table stays.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cofferlake.functions.dates import day
 from cofferlake.plans.adhoc import Data, open_warehouse
 from cofferlake.plans.catalog import MODELS
 from cofferlake.plans.warehouse import Warehouse
@@ -54,15 +57,28 @@ def fct_account_balance(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def fct_transactions(spark: SparkSession, data: Data) -> DataFrame:
-    """Publish the transaction fact, with customer, product, and unsigned and signed NPR amounts."""
-    return _publish_checked(open_warehouse(spark, data), "fct_transactions", dimension="dim_account")
+    """Publish the transaction fact, with customer, product, and unsigned and signed NPR amounts.
+
+    Its accounts must all be in the stored account dimension, which is published first only if there is none.
+    """
+    warehouse = open_warehouse(spark, data)
+    warehouse.publish_missing(["stg_account", "dim_account"])
+    return _publish_checked(warehouse, "fct_transactions", dimension="dim_account").drop("tran_month")
+
 
+def transaction_lookup(
+    spark: SparkSession, data: Data, tran_id: str = "TX0000000000001", month: str = ""
+) -> DataFrame:
+    """Fetch one transaction from the stored fact, in which each file holds one range of a month's ids.
 
-def transaction_lookup(spark: SparkSession, data: Data, tran_id: str = "TX0000000000001") -> DataFrame:
-    """Fetch one transaction from the stored fact, whose files are sorted so that the scan skips to it."""
+    Args:
+        month: The booking month as `yyyy-MM`, if it is known. Only that month's files are then opened.
+    """
     warehouse = open_warehouse(spark, data)
     warehouse.publish_missing(["fct_transactions"])
     transactions = warehouse["fct_transactions"]
+    if month:
+        transactions = transactions.where(transactions.tran_month == day(date.fromisoformat(f"{month}-01")))
     return transactions.where(transactions.tran_id == tran_id).select(
         "tran_id", "account_id", "tran_amount", "tran_direction", "tran_amount_npr", "signed_amount_npr"
     )

@@ -17,7 +17,7 @@ from cofferlake.sources.declarations import ACCOUNT
 def snapshot_scd2(spark: SparkSession, data: Data, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """The stored history, once each run has merged accounts and taken a snapshot of them."""
     warehouse = replayed(spark, data, merge_accounts, snapshots.take_snapshot, runs=runs)
-    return snapshots.snapshot_table(warehouse).read()
+    return snapshots.snapshot_table(warehouse).read().drop("is_open")
 
 
 def snapshot_current(spark: SparkSession, data: Data) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cofferlake.functions.dates import moment
 from cofferlake.incremental.schedule import Run
-from cofferlake.operators.versioning import first_versions, snapshot_changes
+from cofferlake.operators.versioning import first_versions, next_snapshot
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.sources.tables import Table
 
@@ -29,8 +29,11 @@ RECORDED = (
 
 
 def snapshot_table(warehouse: Warehouse) -> Table:
-    """The stored history. An account has at most one version per run, so none is ever a large group."""
-    return warehouse.table_in("snapshots", "snap_account", ["account_id", "valid_from"])
+    """The stored history. An account has at most one version per run, so none is ever a large group.
+
+    Open versions are kept apart from closed ones, which a snapshot therefore neither reads nor rewrites.
+    """
+    return warehouse.table_in("snapshots", "snap_account", ["account_id", "valid_from"], partitioned_by="is_open")
 
 
 def take_snapshot(warehouse: Warehouse, run: Run) -> None:
@@ -41,11 +44,13 @@ def take_snapshot(warehouse: Warehouse, run: Run) -> None:
     table = snapshot_table(warehouse)
     current = warehouse.accounts().select(*RECORDED, "lchg_time")
     if table.exists():
-        versions = snapshot_changes(table.read(), current, "account_id", TRACKED, run.time)
+        versions = next_snapshot(table.read().where("is_open"), current, "account_id", TRACKED, run.time)
     else:
         versions = first_versions(current, run.time)
-    stamped = versions.selectExpr("*", "valid_from AS updated_at", "account_id || '@' || valid_from AS scd_id")
-    table.upsert(stamped, run.step)
+    stamped = versions.selectExpr(
+        "*", "valid_from AS updated_at", "account_id || '@' || valid_from AS scd_id", "valid_to IS NULL AS is_open"
+    )
+    table.append(stamped, run.step, replacing=["true"])
 
 
 def current_versions(history: DataFrame) -> DataFrame:

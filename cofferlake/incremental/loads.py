@@ -73,7 +73,7 @@ def recent_transactions(warehouse: Warehouse, run: Run) -> Selection:
 
 def sync_columns(table: Table, batch: DataFrame) -> None:
     """Rewrite a table with the batch's columns if they differ. Added ones are null in the stored rows."""
-    if table.exists() and (changes := column_changes(table.read_with_superseded(), batch)):
+    if table.exists() and (changes := column_changes(table.read(), batch)):
         logger.info("bringing %s to new columns: %s", table.path, changes)
         table.replace(conform(table.read(), batch))
 
@@ -82,7 +82,7 @@ def not_yet_stored(table: Table, batch: DataFrame, keys_from: DataFrame) -> Data
     """The rows of a batch whose key is nowhere in a table, in that table's columns.
 
     Every stored key is considered, since an id can return years later with a new date. `keys_from`
-    has at least the batch's keys and is cheap to scan; it limits how much of the table is read.
+    has at least the batch's keys and is cheap to scan; only stored keys that may be among them are shuffled.
     """
     if not table.exists():
         return batch

@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofferlake.operators.bloom import sift
 from cofferlake.operators.skew import SAMPLED_PER_SHARE, attach_hot, describe_hot_keys
 
 # Code tables have a limit of their own, as most rows share a few of their keys and would shuffle badly.
 LOOKUP_LIMIT_BYTES = 32 * 1024 * 1024
 
-# What a row takes in a broadcast table on top of the bytes of its key.
-_ROW_OVERHEAD_BYTES = 16
-
 _BYTES_PER_UNIT = {"k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 
@@ -80,14 +78,20 @@ def join_spread(
 def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The part of a large table that a batch can concern, found without shuffling the table.
 
-    The result has every stored row whose text `key` occurs in the batch, and may have others. The
-    batch's key range goes to the Parquet scan, which skips what lies outside it. If the batch's keys
-    fit the broadcast limit, only the rows with those keys are kept. A small table is left as it is.
+    The result has every stored row whose `key` occurs in the batch, and may have a few others. The
+    batch's key range goes to the Parquet scan, which skips what lies outside it, and a Bloom filter
+    of its keys drops nearly all the rest. A small table is left as it is.
     """
     if fits_broadcast(stored):
         return stored
-    low, high, size = batch.agg(F.min(key), F.max(key), F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES)).first()
-    in_range = stored.where(F.col(key).between(low, high))
-    if size is None or size > broadcast_limit(stored.sparkSession):
-        return in_range
-    return in_range.join(F.broadcast(batch.select(key).dropna()), key, "left_semi")
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return sift(stored.where(F.col(key).between(low, high)), batch, key)
+
+
+def without_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys are not in a batch. Only those that a Bloom filter cannot clear are shuffled."""
+    taken = batch.select(*keys)
+    if fits_broadcast(taken):
+        return stored.join(F.broadcast(taken), list(keys), "left_anti")
+    doubtful = sift(stored, taken, keys[0])
+    return sift(stored, taken, keys[0], "left_anti").unionByName(doubtful.join(taken, list(keys), "left_anti"))

@@ -19,20 +19,18 @@ def first_versions(current: DataFrame, at: datetime) -> DataFrame:
     return current.withColumns({"valid_from": moment(at), "valid_to": moment(None)})
 
 
-def snapshot_changes(
-    history: DataFrame, current: DataFrame, key: str, tracked: Sequence[str], at: datetime
+def next_snapshot(
+    open_versions: DataFrame, current: DataFrame, key: str, tracked: Sequence[str], at: datetime
 ) -> DataFrame:
-    """The versions that a snapshot of `current` closes and opens. A key that has vanished stays open."""
+    """The versions that a snapshot of `current` closes, and all that are open after it, vanished keys' included."""
     opened = first_versions(current, at)
     version = F.struct(*opened.columns)
-    unchanged = " AND ".join(f"_old.{name} <=> _new.{name}" for name in tracked)
-    changed = (
-        opened.select(key, version.alias("_new"))
-        .join(history.where("valid_to IS NULL").select(key, version.alias("_old")), key, "left")
-        .where(f"_old IS NULL OR NOT ({unchanged})")
-    )
+    both = opened.select(key, version.alias("_new")).join(open_versions.select(key, version.alias("_old")), key, "full")
+    same_values = " AND ".join(f"_old.{name} <=> _new.{name}" for name in tracked)
+    stays = F.expr(f"_new IS NULL OR _old IS NOT NULL AND {same_values}")
     closed = F.col("_old").withField("valid_to", moment(at))
-    return changed.select(F.inline(F.array(closed, "_new"))).where(f"{key} IS NOT NULL")
+    versions = F.when(stays, F.array("_old")).otherwise(F.array(closed, "_new"))
+    return both.select(F.inline(versions)).where(f"{key} IS NOT NULL")
 
 
 @dataclass(frozen=True)

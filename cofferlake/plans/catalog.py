@@ -32,7 +32,7 @@ class Model:
 
     Attributes:
         is_view: Whether it is computed whenever it is read, instead of being stored.
-        sorted_by: The columns that readers mostly filter on; see `Table`.
+        partitioned_by: The column, if any, that readers mostly filter on. It must be the last.
     """
 
     name: str
@@ -41,7 +41,7 @@ class Model:
     key: str | None = None
     parents: Sequence[str] = ()
     is_view: bool = False
-    sorted_by: Sequence[str] = ()
+    partitioned_by: str | None = None
 
 
 MODELS: dict[str, Model] = {}
@@ -157,9 +157,11 @@ def fct_account_balance(warehouse: Warehouse) -> DataFrame:
     return facts.balance_fact(warehouse.accounts(), warehouse["fx_rates"])
 
 
-@model("gold", key="tran_id", parents=["stg_hist_transactional", "stg_account", "fx_rates"], sorted_by=["tran_date"])
+@model(
+    "gold", key="tran_id", parents=["stg_hist_transactional", "stg_account", "fx_rates"], partitioned_by="tran_month"
+)
 def fct_transactions(warehouse: Warehouse) -> DataFrame:
-    """Each transaction with its customer, its product and its amounts in NPR."""
+    """Each transaction with its customer, its product and its amounts in NPR, stored by month."""
     return facts.transaction_fact(warehouse.transactions("cust_id", "product_id"), warehouse["fx_rates"])
 
 

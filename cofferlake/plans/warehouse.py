@@ -40,11 +40,11 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """Where a model is stored."""
         model = MODELS[name]
-        return self.table_in(model.layer, name, [model.key] if model.key else [], model.sorted_by)
+        return self.table_in(model.layer, name, [model.key] if model.key else [], model.partitioned_by)
 
-    def table_in(self, layer: str, name: str, key: Sequence[str] = (), sorted_by: Sequence[str] = ()) -> Table:
+    def table_in(self, layer: str, name: str, key: Sequence[str] = (), partitioned_by: str | None = None) -> Table:
         """Any table of the warehouse, such as a history, a log or a quarantine."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}", key, sorted_by)
+        return Table(self.spark, f"{self.root}/{layer}/{name}", key, partitioned_by)
 
     def is_stored(self, name: str) -> bool:
         """Whether a model has been written."""
@@ -52,9 +52,13 @@ class Warehouse:
 
     def publish(self, name: str, before_publish: BeforePublish | None = None) -> None:
         """Derive a model afresh and replace its table, or the session's view of that name."""
-        rows = MODELS[name].derive(self)
-        if MODELS[name].is_view:
+        model = MODELS[name]
+        rows = model.derive(self)
+        if model.is_view:
             rows.createOrReplaceTempView(name)
+        elif model.partitioned_by:
+            # A busy partition is thus written by several tasks, a quiet one by one, and each file has its own keys.
+            self.table(name).replace(rows.repartitionByRange(model.partitioned_by, model.key), before_publish)
         else:
             self.table(name).replace(rows, before_publish)
 
@@ -72,11 +76,11 @@ class Warehouse:
         for name in MODELS:
             self[name].createOrReplaceTempView(name)
 
-    def superseded_folders(self) -> list[str]:
-        """The superseded folders of all tables. The library never removes them; see `Table`."""
+    def superseded_paths(self) -> list[str]:
+        """The superseded folders and files of all tables. The library never removes them; see `Table`."""
         root = Folder(self.spark, self.root)
         tables = [self.table_in(layer, name) for layer in root.names("*") for name in root.names(f"{layer}/*")]
-        return [folder for table in tables if table.exists() for folder in table.superseded_folders()]
+        return [path for table in tables if table.exists() for path in table.superseded_paths()]
 
     def seeing_until(self, cutoff: datetime | None) -> Warehouse:
         """The same warehouse with a source that has only what landed before `cutoff`."""

@@ -2,39 +2,36 @@
 
 Overwriting or appending to a Parquet folder shows readers half a table while it runs, and leaves
 one behind if it stops. So every write goes to a folder of its own and then takes effect through one
-small version file that lists the folders in use::
+small version file that lists the paths in use::
 
     stg_account/_versions/0000000002.json
-    stg_account/0000000001-5c1f09aa/part-*.parquet
-    stg_account/0000000002-90be77d3/part-*.parquet
+    stg_account/write=0000000001-5c1f09aa/part-*.parquet
+    stg_account/write=0000000002-90be77d3/part-*.parquet
 
-Nothing is ever overwritten or deleted, so a DataFrame read earlier keeps showing the rows of its
-time. A table has one writer at a time. Jobs reach storage only through `Table`, so this is the one
-class to replace on a platform that has a transactional table format.
+A read is always a plain scan of those paths. Nothing is ever overwritten or deleted, so a DataFrame
+read earlier keeps showing the rows of its time. A table has one writer at a time. Jobs reach storage
+only through `Table`, so this is the one class to replace where there is a transactional table format.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from itertools import count
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cofferlake.functions.dates import moment
 from cofferlake.operators.changes import column_changes
-from cofferlake.operators.dedup import first_per_key
-from cofferlake.operators.frames import union_all
-from cofferlake.operators.joins import estimated_bytes, narrow_to
+from cofferlake.operators.joins import fits_broadcast, narrow_to, without_keys
 from cofferlake.storage import Folder
 
-# Once appends and upserts have brought a table to this many folders, the newest are merged.
-MAX_FOLDERS = 16
-
-# Enough for about 1% of false positives in a full row group, and smaller in small ones.
-_BLOOM_FILTER_SIZE = {"parquet.bloom.filter.max.bytes": 4 * 1024 * 1024, "parquet.bloom.filter.adaptive.enabled": True}
+# Writes of fewer rows than this are small, and are merged into one when there are so many of them.
+SMALL_WRITE_ROWS = 1_000_000
+MAX_SMALL_WRITES = 16
 
 # Called with the rows of a write when they are on disk but not yet visible. If it raises, the
 # table stays as it was.
@@ -54,48 +51,39 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
-    """A state of a table. A row in one of the `patches` replaces any earlier row with its key."""
+    """A state of a table. `greatest` has, as text, the highest value written to its key and each time column."""
 
     number: int = 0
     schema: str = ""
-    parts: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
+    small: list[str] = field(default_factory=list)
+    greatest: dict[str, str] = field(default_factory=dict)
     positions: dict[str, int | str] = field(default_factory=dict)
 
-    @property
-    def folders(self) -> list[str]:
-        return self.parts + self.patches
-
     def includes(self, step: Step | None) -> bool:
         return step is not None and step.writer in self.positions and step.position <= self.positions[step.writer]
 
-    def only(self, folders: Sequence[str]) -> "_Version":
-        parts, patches = ([name for name in names if name in folders] for names in (self.parts, self.patches))
-        return replace(self, parts=parts, patches=patches)
-
-    def plus(self, folder: str, may_replace_rows: bool) -> "_Version":
-        if may_replace_rows and self.parts:
-            return replace(self, patches=[*self.patches, folder])
-        return replace(self, parts=[*self.parts, folder])
+    def without(self, dropped: Collection[str]) -> "_Version":
+        paths, small = ([path for path in paths if path not in dropped] for paths in (self.paths, self.small))
+        return replace(self, paths=paths, small=small)
 
 
 class Table:
-    """The table stored at `path`, with one row per value of the non-null `key` columns if it has any.
+    """The table stored at `path`. Each file is sorted by the non-null `key` columns, so that searches skip most of it.
 
-    Each file is sorted by key, so that a search for keys skips all but a few of its pages. If other
-    columns are `sorted_by` first, they get that benefit, and the key gets a Bloom filter instead.
+    Rows are kept in one folder per value of the column `partitioned_by`, and a filter on it opens no others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), sorted_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partitioned_by: str | None = None):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.sorted_by = list(sorted_by)
+        self.partitioned_by = partitioned_by
         self._files = Folder(spark, path)
 
     def exists(self) -> bool:
         """Whether any write has taken effect."""
-        return self._files.last_name("_versions/*.json") is not None
+        return self._files.has(_version_file(1))
 
     def has_applied(self, step: Step) -> bool:
         """Whether this step, or a later one of its writer, has taken effect."""
@@ -103,62 +91,73 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now."""
-        return self._rows(self._existing())
-
-    def read_with_superseded(self) -> DataFrame:
-        """The current rows and some that upserts have replaced: a plain scan, cheaper than `read`."""
         version = self._existing()
-        return self._scan(version, version.folders)
+        return self._scan(version, version.paths)
 
     def read_for(self, batch: DataFrame) -> DataFrame:
         """At least the rows that share their first key column with a row of `batch`; see `narrow_to`.
 
         A table that does not exist yet reads as no rows with the batch's columns.
         """
-        return narrow_to(self.read(), batch, self.key[0]) if self.exists() else batch.limit(0)
+        version = self._latest()
+        return self._narrowed(version, self._scan(version, version.paths), batch) if version.number else batch.limit(0)
 
     def latest_time(self, column: str) -> datetime | None:
-        """The greatest value of a time column that upserts never lower; None if it has no value.
-
-        The newest folder is asked first. Its answer lets the scan of the others skip nearly all data.
-        """
-        version = self._existing()
-        *older, newest = version.folders
-        latest = self._scan(version, [newest]).agg(F.max(column)).first()[0]
-        if not older:
-            return latest
-        later = self._scan(version, older).where(F.col(column) >= moment(latest or datetime.min))
-        return later.agg(F.max(column)).first()[0] or latest
+        """The greatest value of a time column that upserts never lower; None if it has no value. It runs no job."""
+        text = self._existing().greatest.get(column)
+        return datetime.fromisoformat(text) if text else None
 
     def replace(self, rows: DataFrame, before_publish: BeforePublish | None = None) -> None:
         """Make `rows` the whole table. Their columns may differ from the stored ones."""
-        version = replace(self._latest().only([]), schema=_schema_of(rows))
-        self._publish(version.plus(self._write(version, rows, before_publish), may_replace_rows=False))
-
-    def append(self, rows: DataFrame, step: Step | None = None, before_publish: BeforePublish | None = None) -> None:
-        """Add rows whose keys are new, creating the table if need be."""
-        self._add(rows, step, before_publish, may_replace_rows=False)
+        latest = self._latest()
+        empty = _Version(latest.number, _schema_of(rows), positions=latest.positions)
+        self._publish(self._write(empty, rows, before_publish))
+
+    def append(
+        self,
+        rows: DataFrame,
+        step: Step | None = None,
+        before_publish: BeforePublish | None = None,
+        replacing: Collection[str] = (),
+    ) -> None:
+        """Add rows, creating the table if need be. The stored partitions with the values in `replacing` give way."""
+        if version := self._awaiting(rows, step):
+            endings = tuple(f"/{self.partitioned_by}={value}" for value in replacing)
+            kept = version.without([path for path in version.paths if path.endswith(endings)])
+            self._publish(self._tidied(self._write(kept, rows, before_publish)), step)
 
     def upsert(self, rows: DataFrame, step: Step | None = None, before_publish: BeforePublish | None = None) -> None:
-        """Let each row replace the stored one with its key, or add it. Only these rows are written."""
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to upsert on")
-        self._add(rows, step, before_publish, may_replace_rows=True)
-
-    def compact(self) -> None:
-        """Rewrite a table that was built up in several writes as one, which is faster to read."""
-        if len(self._existing().folders) > 1:
-            self.replace(self.read())
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier readers can still need, for a retention job to remove."""
+        """Let each row replace the stored one with its key, or add it. Only files that lose a row are rewritten."""
+        if not self.key or self.partitioned_by:
+            raise ValueError(f"{self.path} must have a key, and no partitions, to upsert on")
+        if version := self._awaiting(rows, step):
+            grown = self._write(version, rows, before_publish)
+            written = self._scan(grown, grown.paths[len(version.paths) :])
+            if version.paths and (touched := self._paths_with_keys(version, written)):
+                opened = {path.partition("/")[0] for path in touched}.intersection(version.paths) - touched
+                spared = [f"{folder}/{name}" for folder in opened for name in self._files.names(f"{folder}/part-*")]
+                kept = replace(grown, paths=grown.paths + spared).without(opened | touched)
+                grown = self._write(kept, without_keys(self._scan(version, touched), written, self.key))
+            self._publish(self._tidied(grown), step)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders and files that only earlier readers can still need, for a retention job to remove."""
         version = self._latest()
-        finished = [name for name in self._files.names("[0-9]*") if int(name.split("-")[0]) <= version.number]
-        return [f"{self.path}/{name}" for name in finished if name not in version.folders]
+        partly_used = {path.partition("/")[0] for path in version.paths if "/" in path}
+        finished = [name for name in self._files.names("write=*") if name < _folder_prefix(version.number + 1)]
+        inside = [f"{folder}/{name}" for folder in partly_used for name in self._files.names(f"{folder}/[a-z]*")]
+        unused = {*finished, *inside}.difference(version.paths, partly_used)
+        return [f"{self.path}/{path}" for path in sorted(unused)]
 
     def _latest(self) -> _Version:
-        name = self._files.last_name("_versions/*.json")
-        return _Version(**json.loads(self._files.read(f"_versions/{name}"))) if name else _Version()
+        """Versions are numbered without gaps, so the last is found by bisection instead of a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.has(_version_file(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        return _Version(**json.loads(self._files.read(_version_file(number)))) if number else _Version()
 
     def _existing(self) -> _Version:
         version = self._latest()
@@ -166,60 +165,73 @@ class Table:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return version
 
-    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(version.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
-
-    def _rows(self, version: _Version) -> DataFrame:
-        rows = self._scan(version, version.parts)
-        if not version.patches:
-            return rows
-        patched = self._scan(version, version.patches)
-        untouched = rows.join(patched.select(*self.key), self.key, "left_anti")
-        if len(version.patches) > 1:
-            by_folder = patched.withColumn("_file", F.col("_metadata.file_path"))
-            patched = first_per_key(by_folder, self.key, [F.desc("_file")]).drop("_file")
-        return union_all([patched, untouched])
-
-    def _add(
-        self, rows: DataFrame, step: Step | None, before_publish: BeforePublish | None, may_replace_rows: bool
-    ) -> None:
+    def _awaiting(self, rows: DataFrame, step: Step | None) -> _Version | None:
+        """The version that these rows are to be added to; None if it has them already."""
         version = self._latest()
         if version.includes(step):
-            return
-        if not version.number:
-            version = replace(version, schema=_schema_of(rows))
-        elif _schema_of(rows) != version.schema and (changes := column_changes(self._rows(version), rows)):
+            return None
+        if version.schema not in ("", _schema_of(rows)) and (changes := column_changes(self.read(), rows)):
             raise ValueError(f"the rows do not have the columns of {self.path}: {changes}")
-        version = version.plus(self._write(version, rows, before_publish), may_replace_rows)
-        self._publish(version, step)
-        if len(version.folders) >= MAX_FOLDERS:
-            self._merge_newest()
-
-    def _merge_newest(self) -> None:
-        """Merge folders back to the first that outweighs all after it, so that old data is seldom rewritten."""
-        version = self._latest()
-        sizes = [estimated_bytes(self._scan(version, [folder])) for folder in version.folders]
-        start = len(sizes) - 2
-        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
-            start -= 1
-        kept, newest = version.only(version.folders[:start]), version.only(version.folders[start:])
-        self._publish(kept.plus(self._write(version, self._rows(newest)), may_replace_rows=bool(newest.patches)))
-
-    def _write(self, version: _Version, rows: DataFrame, before_publish: BeforePublish | None = None) -> str:
-        folder = f"{version.number + 1:010d}-{uuid4().hex[:8]}"
-        order = self.sorted_by + self.key
-        writer = (rows.sortWithinPartitions(*order) if order else rows).write
-        if self.sorted_by:
-            writer.options(**_BLOOM_FILTER_SIZE, **{f"parquet.bloom.filter.enabled#{key}": True for key in self.key})
-        writer.parquet(f"{self.path}/{folder}")
+        return replace(version, schema=version.schema or _schema_of(rows))
+
+    def _scan(self, version: _Version, paths: Collection[str]) -> DataFrame:
+        located = [f"{self.path}/{path}" for path in paths]
+        if not self.partitioned_by:
+            return self.spark.read.schema(version.schema).parquet(*located)
+        reader = self.spark.read.schema(f"{version.schema}, write string").option("basePath", self.path)
+        return reader.parquet(*located).drop("write")
+
+    def _narrowed(self, version: _Version, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        key = self.key[0]
+        if key in version.greatest:
+            batch = batch.where(F.col(key) <= version.greatest[key])
+        return narrow_to(stored, batch, key)
+
+    def _paths_with_keys(self, version: _Version, rows: DataFrame) -> set[str]:
+        """The files that hold a key of these rows, or simply all paths of a small table."""
+        stored = self._scan(version, version.paths)
+        if fits_broadcast(stored):
+            return set(version.paths)
+        located = stored.select(*self.key, F.substring_index("_metadata.file_path", "/", -2).alias("_path"))
+        files = self._narrowed(version, located, rows).join(rows, self.key, "left_semi").select("_path").distinct()
+        return {path for (path,) in files.collect()}
+
+    def _tidied(self, version: _Version) -> _Version:
+        if len(version.small) < MAX_SMALL_WRITES:
+            return version
+        return self._write(version.without(version.small), self._scan(version, version.small))
+
+    def _write(self, version: _Version, rows: DataFrame, before_publish: BeforePublish | None = None) -> _Version:
+        """Store rows in a new folder, and return the version with them added."""
+        folder = _folder_prefix(version.number + 1) + uuid4().hex[:8]
+        partition = [self.partitioned_by] if self.partitioned_by else []
+        marked = [name for name, kind in rows.dtypes if kind == ("string" if [name] == self.key[:1] else "timestamp_ntz")]
+        seen = Observation()
+        maxima = [F.max(name).cast("string").alias(name) for name in marked]
+        rows = rows.observe(seen, F.count("*").alias("_rows"), *maxima)
+        ordered = rows.sortWithinPartitions(*partition, *self.key) if partition or self.key else rows
+        ordered.write.parquet(f"{self.path}/{folder}", partitionBy=partition)
+
+        paths = [f"{folder}/{name}" for name in self._files.names(f"{folder}/*=*")] if partition else [folder]
         if before_publish:
-            before_publish(self._scan(version, [folder]))
-        return folder
+            before_publish(self._scan(version, paths))
+        found = {name: value for name, value in seen.get.items() if value is not None}
+        is_small = found.pop("_rows", 0) < SMALL_WRITE_ROWS and not partition
+        greatest = version.greatest | {name: max(text, version.greatest.get(name, "")) for name, text in found.items()}
+        return replace(version, paths=version.paths + paths, small=version.small + paths * is_small, greatest=greatest)
 
     def _publish(self, version: _Version, step: Step | None = None) -> None:
         positions = {**version.positions, step.writer: step.position} if step else version.positions
         successor = replace(version, number=version.number + 1, positions=positions)
-        self._files.create(f"_versions/{successor.number:010d}.json", json.dumps(asdict(successor)))
+        self._files.create(_version_file(successor.number), json.dumps(asdict(successor)))
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
+def _folder_prefix(number: int) -> str:
+    return f"write={number:010d}-"
 
 
 def _schema_of(rows: DataFrame) -> str:

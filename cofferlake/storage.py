@@ -19,10 +19,9 @@ class Folder:
         """The names of the files and folders that match a glob pattern, in ascending order."""
         return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern))]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, if there is one, without fetching the others from the JVM."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._child(name))
 
     def read(self, name: str) -> str:
         """The text of a file."""

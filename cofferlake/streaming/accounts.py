@@ -1,8 +1,9 @@
 """Streams of raw account states.
 
 No state is too late to count, so there is no point after which an account could be forgotten. The
-stored table therefore serves as the memory, rather than Spark's state store, and each batch reads
-and rewrites only the accounts that it has. Results do not depend on the order of arrival.
+stored table therefore serves as the memory, rather than Spark's state store, and each batch shuffles
+only the accounts that it has, and rewrites only the files that hold them. Results do not depend on
+the order of arrival.
 """
 
 from pyspark.sql import DataFrame
@@ -44,7 +45,7 @@ def maintain_history(stream: DataFrame, warehouse: Warehouse, every: str | None
             if not table.exists():
                 table.upsert(timeline(arrived).annotated_states(), step)
                 return
-            with cached(_open_to_revision(table, arrived)) as stored:
+            with cached(table.read_for(arrived)) as held, cached(_open_to_revision(held, arrived)) as stored:
                 revised = timeline(stored.select(*arrived.columns).unionByName(arrived)).annotated_states()
                 table.upsert(revised.subtract(stored.select(*revised.columns)), step)
 
@@ -60,8 +61,8 @@ def _history_table(warehouse: Warehouse) -> Table:
     return warehouse.table_in("snapshots", "live_account_history", ["account_id", "lchg_time"])
 
 
-def _open_to_revision(table: Table, arrived: DataFrame) -> DataFrame:
+def _open_to_revision(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored states of the versions that had not ended before their account's earliest new state."""
     earliest = arrived.groupBy("account_id").agg(F.min("lchg_time").alias("earliest"))
-    touched = join_spread(table.read_for(arrived), earliest, ["account_id"], sample_from=table.read_with_superseded())
+    touched = join_spread(stored, earliest, ["account_id"])
     return touched.where("valid_to IS NULL OR valid_to >= earliest").drop("earliest")

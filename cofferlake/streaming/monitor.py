@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cofferlake.operators.joins import join_lookup, join_spread
+from cofferlake.incremental.totals import add_to_totals
+from cofferlake.operators.joins import join_lookup, join_spread, narrow_to
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.silver import transactions
-from cofferlake.sources.declarations import LANDED_AT, TRANSACTION
-from cofferlake.sources.tables import Table
+from cofferlake.sources.declarations import LANDED_AT
+from cofferlake.sources.tables import Step, Table
 from cofferlake.streaming.runner import start
 
 
@@ -20,13 +21,21 @@ def daily_quality(warehouse: Warehouse) -> Table:
 def monitor_quality(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Count each day's raw rows, repeats included, and those with each kind of fault.
 
-    The running counts, one row per day, are held in Spark's state store, and the days that a batch
-    changes are upserted. Accounts and rates are those that the warehouse has when the stream starts.
+    Each batch is judged by the Silver accounts and the rates as they are stored at that moment, and its
+    counts are added to those of its days. The accounts are stored first if they are not there yet.
     """
-    known = warehouse.accounts().selectExpr("account_id", "true AS has_account")
-    cleaned = transactions.clean(stream, keep=[LANDED_AT])
-    landed_so_far = transactions.clean(warehouse.source(TRANSACTION))
-    owned = join_spread(cleaned, known, ["account_id"], "left", sample_from=landed_so_far)
+    warehouse.publish_missing(["stg_account"])
+
+    def write(batch: DataFrame, step: Step) -> None:
+        add_to_totals(daily_quality(warehouse), _faults_by_day(batch, warehouse), step)
+
+    return start(stream, warehouse, "quality_monitor", write, every)
+
+
+def _faults_by_day(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
+    cleaned = transactions.clean(batch, keep=[LANDED_AT])
+    known = narrow_to(warehouse.accounts().selectExpr("account_id", "true AS has_account"), cleaned, "account_id")
+    owned = join_spread(cleaned, known, ["account_id"], "left")
     rates = warehouse["fx_rates"].withColumnRenamed("currency_code", "tran_crncy")
     rated = join_lookup(owned, rates, "tran_crncy", "left")
     faults = {
@@ -37,8 +46,6 @@ def monitor_quality(stream: DataFrame, warehouse: Warehouse, every: str | None =
         "unclassified": transactions.direction(warehouse.rules) == "OTHER",
         "late_rows": transactions.is_late(warehouse.rules.lookback),
     }
-    counts = rated.groupBy(F.expr(f"CAST({LANDED_AT} AS DATE) AS landed_date")).agg(
+    return rated.groupBy(F.expr(f"CAST({LANDED_AT} AS DATE) AS landed_date")).agg(
         F.count("*").alias("row_count"), *[F.count_if(fault).alias(name) for name, fault in faults.items()]
     )
-    # A repeated batch is written again: the counts are the same, and computing them restores the state.
-    return start(counts, warehouse, "quality_monitor", lambda days, _: daily_quality(warehouse).upsert(days), every)

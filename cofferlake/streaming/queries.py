@@ -52,7 +52,7 @@ def stream_monthly_kpis(spark: SparkSession, folder: str, files_per_batch: int |
 def stream_branch_daily_flows(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Each branch's daily inflow and outflow in NPR, from the transactions that arrived in time."""
     warehouse = _drained(spark, folder, TRANSACTION, transactions.maintain_daily_flows, files_per_batch)
-    return transactions.daily_flows(warehouse).read()
+    return transactions.live_daily_flows(warehouse)
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -27,6 +27,6 @@ def start(
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, Step(f"{name}:{query_id}", batch_id))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = stream.writeStream.foreachBatch(write_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()

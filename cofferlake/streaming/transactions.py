@@ -1,25 +1,28 @@
-"""Streams of raw transaction versions.
+"""Streams of raw transaction versions. Their results do not depend on how rows are dealt into files and batches.
 
 An id can return months later, long after a watermark would have let Spark forget it. So the ids seen
-are kept in a table, of which each batch reads only the part that it can concern.
+are kept in a table, of which each batch shuffles only the rows that it can concern. Accounts are read
+from Silver, where they are stored once before a stream starts if they are not there yet.
 
 Totals are updated from a batch's rows once these are written and before they take effect. If the
 stream stops in between, the batch comes again and finds the same rows, and the totals ignore them.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cofferlake.functions.money import total
 from cofferlake.gold.facts import with_amounts_npr
-from cofferlake.incremental.loads import not_yet_stored
+from cofferlake.incremental.loads import sync_columns
 from cofferlake.incremental.totals import add_to_totals, as_monthly_kpis, monthly_increments
-from cofferlake.operators.dedup import new_leaders
+from cofferlake.operators.dedup import first_per_key, new_leaders
 from cofferlake.operators.joins import join_lookup, narrow_to
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.silver import transactions
-from cofferlake.silver.screening import accepted, winners
+from cofferlake.silver.screening import accepted
 from cofferlake.sources.declarations import LANDED_AT
 from cofferlake.sources.tables import Step, Table
 from cofferlake.streaming.runner import start
@@ -30,96 +33,132 @@ def late_rows(warehouse: Warehouse) -> Table:
     return warehouse.table_in("quarantine", "late_transactions")
 
 
-def daily_flows(warehouse: Warehouse) -> Table:
-    """The table that `maintain_daily_flows` keeps."""
-    return warehouse.table_in("gold", "branch_daily_flows", ["branch_id", "flow_date"])
+def live_daily_flows(warehouse: Warehouse) -> DataFrame:
+    """Each branch's inflow and outflow per day, as `maintain_daily_flows` has them now."""
+    return _daily_totals(warehouse).read().where("txn_count > 0")
 
 
 def live_monthly_kpis(warehouse: Warehouse) -> DataFrame:
     """Each month's transaction count, value and net flow, as `maintain_monthly_kpis` has them now."""
-    return as_monthly_kpis(_live_monthly_totals(warehouse).read())
+    return as_monthly_kpis(_monthly_totals(warehouse).read())
 
 
 def append_transactions(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append to Silver the first timely, valid delivery of each transaction, and set late rows aside.
+    """Store in Silver the timely, valid delivery of each transaction that landed first, and set late rows aside.
 
-    The stream must bring rows in the order in which they landed.
+    While rows come in the order in which they landed, this only appends. Files need not keep that order,
+    so a delivery that turns out to have landed before the stored one takes its place. What a batch load
+    has stored has no delivery time, and always stays.
     """
+    warehouse.publish_missing(["stg_account"])
     table = warehouse.table("stg_hist_transactional")
 
     def write(batch: DataFrame, step: Step) -> None:
         late_rows(warehouse).append(batch.where(transactions.is_late(warehouse.rules.lookback)), step)
-        table.append(_first_deliveries(batch, warehouse, table), step)
+        deliveries = _valid_deliveries(batch, warehouse)
+        sync_columns(table, deliveries)
+        table.upsert(new_leaders(_stored_for(batch, table, deliveries), deliveries, table.key, _first_landed()), step)
 
     return start(stream, warehouse, "transaction_append", write, every)
 
 
 def maintain_daily_flows(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep each known branch's inflow and outflow per day of creation.
-
-    It counts the transactions that `append_transactions` would store, and needs the same order.
-    """
+    """Keep each known branch's flows per day of creation, over the transactions that `append_transactions` stores."""
+    warehouse.publish_missing(["stg_account"])
     counted = warehouse.table_in("streams", "daily_flows_counted", ["tran_id"])
 
     def write(batch: DataFrame, step: Step) -> None:
-        def add(fresh: DataFrame) -> None:
-            add_to_totals(daily_flows(warehouse), _flows_by_day(fresh, warehouse), step)
+        def restate(added: DataFrame, displaced: DataFrame) -> None:
+            add_to_totals(_daily_totals(warehouse), _daily_increments(added, displaced), step)
 
-        counted.append(_first_deliveries(transactions.without_remarks(batch), warehouse, counted), step, add)
+        deliveries = _valid_deliveries(transactions.without_remarks(batch), warehouse)
+        held = _stored_for(batch, counted, deliveries)
+        earlier = with_amounts_npr(new_leaders(held, deliveries, counted.key, _first_landed()), warehouse["fx_rates"])
+        known = warehouse["dim_branch"].selectExpr("branch_id", "true AS has_branch")
+        _log_leaders(counted, join_lookup(earlier, known, "branch_id", "left"), held, _first_landed(), step, restate)
 
     return start(stream, warehouse, "daily_flows", write, every)
 
 
 def maintain_monthly_kpis(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the monthly KPIs at what a full build of all rows so far would give, in any order of arrival.
+    """Keep the monthly KPIs at what a full build of all rows so far would give.
 
-    Each transaction's latest version is stored, valid or not, as it was screened and converted on
-    arrival. When a newer one displaces it, just what it added is taken out of its month again, even
-    if accounts or rates have changed since.
+    Each transaction's latest version counts, valid or not, as it was screened and converted on arrival.
     """
+    warehouse.publish_missing(["stg_account"])
     latest = warehouse.table_in("streams", "latest_transaction_versions", ["tran_id"])
 
     def write(batch: DataFrame, step: Step) -> None:
+        def restate(added: DataFrame, displaced: DataFrame) -> None:
+            add_to_totals(_monthly_totals(warehouse), monthly_increments(accepted(added), accepted(displaced)), step)
+
         arrived = transactions.clean(transactions.without_remarks(batch)).where("tran_id IS NOT NULL")
-        held = latest.read_for(arrived)
-        newer = new_leaders(held, arrived, latest.key, transactions.latest_first())
+        held, order = latest.read_for(arrived), transactions.latest_first()
+        newer = new_leaders(held, arrived, latest.key, order)
         screened = transactions.screen(newer, _accounts_for(arrived, warehouse), sample_from=arrived)
         directed = transactions.with_derived_columns(screened, warehouse.rules)
+        _log_leaders(latest, with_amounts_npr(directed, warehouse["fx_rates"]), held, order, step, restate)
 
-        def restate(written: DataFrame) -> None:
-            displaced = accepted(held.join(written, latest.key, "left_semi")) if latest.exists() else None
-            add_to_totals(_live_monthly_totals(warehouse), monthly_increments(accepted(written), displaced), step)
+    return start(stream, warehouse, "monthly_kpis", write, every)
 
-        latest.upsert(with_amounts_npr(directed, warehouse["fx_rates"]), step, restate)
 
-    return start(stream, warehouse, "monthly_kpis", write, every)
+def _daily_totals(warehouse: Warehouse) -> Table:
+    return warehouse.table_in("gold", "branch_daily_flows", ["branch_id", "flow_date"])
 
 
-def _live_monthly_totals(warehouse: Warehouse) -> Table:
+def _monthly_totals(warehouse: Warehouse) -> Table:
     return warehouse.table_in("gold", "live_monthly_totals", ["tran_month"])
 
 
+def _first_landed() -> list[Column]:
+    return [F.asc_nulls_first(LANDED_AT), *transactions.latest_first()]
+
+
 def _accounts_for(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
     return narrow_to(warehouse.accounts().select("account_id"), cleaned, "account_id")
 
 
-def _first_deliveries(batch: DataFrame, warehouse: Warehouse, stored: Table) -> DataFrame:
-    """For each id that is not stored yet, its timely and valid row that landed first."""
+def _stored_for(batch: DataFrame, table: Table, like: DataFrame) -> DataFrame:
+    """The stored rows that a raw batch can concern. Its ids are cheaper to scan than those that prove valid."""
+    return table.read_for(transactions.clean(batch)) if table.exists() else like.limit(0)
+
+
+def _valid_deliveries(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The timely and valid rows of a batch, in the columns of Silver and with their delivery time."""
     timely = transactions.clean(batch, keep=[LANDED_AT]).where(~transactions.is_late(warehouse.rules.lookback))
-    valid = accepted(transactions.screen(timely, _accounts_for(timely, warehouse)))
-    first = winners(valid, "tran_id", [F.asc(LANDED_AT), *transactions.latest_first()])
-    staged = transactions.with_derived_columns(first, warehouse.rules)
-    return not_yet_stored(stored, staged.select(*staged.drop(LANDED_AT).columns, LANDED_AT), keys_from=timely)
+    valid = accepted(transactions.screen(timely.where("tran_id IS NOT NULL"), _accounts_for(timely, warehouse)))
+    staged = transactions.with_derived_columns(valid, warehouse.rules)
+    return staged.select(*staged.drop(LANDED_AT).columns, LANDED_AT)
+
+
+def _log_leaders(
+    log: Table,
+    leaders: DataFrame,
+    held: DataFrame,
+    order: Sequence[Column],
+    step: Step,
+    restate: Callable[[DataFrame, DataFrame], None],
+) -> None:
+    """Append the rows that now count for their ids to a log, and `restate` totals with them and those they displace.
+
+    A displaced row is taken out just as it was put in, even if accounts, branches or rates have changed since.
+    """
+
+    def restate_with(written: DataFrame) -> None:
+        beaten = held.join(written, log.key, "left_semi") if log.exists() else written.limit(0)
+        restate(written, first_per_key(beaten, log.key, order))
+
+    log.append(leaders, step, restate_with)
 
 
-def _flows_by_day(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    served = join_lookup(staged, warehouse["dim_branch"].select("branch_id"), "branch_id", "left_semi")
+def _daily_increments(added: DataFrame, displaced: DataFrame) -> DataFrame:
+    weighted = added.withColumn("weight", F.lit(1)).unionByName(displaced.withColumn("weight", F.lit(-1)))
     return (
-        with_amounts_npr(served, warehouse["fx_rates"])
+        weighted.where("has_branch")
         .groupBy("branch_id", F.expr("CAST(created_date AS DATE) AS flow_date"))
         .agg(
-            F.count("*").alias("txn_count"),
-            total(F.expr("IF(tran_direction = 'CREDIT', tran_amount_npr, NULL)")).alias("inflow_npr"),
-            total(F.expr("IF(tran_direction = 'DEBIT', tran_amount_npr, NULL)")).alias("outflow_npr"),
+            F.sum("weight").alias("txn_count"),
+            total(F.expr("IF(tran_direction = 'CREDIT', weight * tran_amount_npr, NULL)")).alias("inflow_npr"),
+            total(F.expr("IF(tran_direction = 'DEBIT', weight * tran_amount_npr, NULL)")).alias("outflow_npr"),
         )
     )

@@ -48,6 +48,20 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def measured(frame, metric):
+    """Compute a DataFrame, and return one of Spark's SQL metrics summed over all steps of the plan that ran."""
+
+    def total(step):
+        inner = {"AdaptiveSparkPlan": "executedPlan"}.get(step.nodeName(), "plan" * ("QueryStage" in step.nodeName()))
+        children = step.children()
+        below = [getattr(step, inner)()] if inner else [children.apply(index) for index in range(children.size())]
+        own = step.metrics().get(metric)
+        return (own.get().value() if own.isDefined() else 0) + sum(map(total, below))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def largest_partition_share(frame):
     """The share of a DataFrame's rows that come from its busiest task."""
     sizes = Counter(row[0] for row in frame.selectExpr("spark_partition_id()", "*").collect())

@@ -4,7 +4,7 @@ from cofferlake.history.snapshots import snapshot_table, take_snapshot
 from cofferlake.incremental.schedule import Run
 from cofferlake.sources.declarations import ACCOUNT
 from tests.bank import account, at, money, source_of
-from tests.compare import rows_of, values_of
+from tests.compare import plan_of, rows_of, values_of
 
 
 def test_only_tracked_changes_open_a_version(spark, warehouse_of):
@@ -41,6 +41,17 @@ def test_only_tracked_changes_open_a_version(spark, warehouse_of):
     assert [row.account_balance for row in queries.account_history(spark, warehouse, "BALANCE").collect()] == [100, 200]
 
 
+def test_the_history_is_a_plain_scan_and_closed_versions_are_never_rewritten(warehouse_of):
+    closed_files = []
+    for day in (1, 2, 3):
+        warehouse = warehouse_of(account("A1", day))
+        take_snapshot(warehouse, Run(at(day)))
+        history = snapshot_table(warehouse).read()
+        closed_files.append({name for name in history.inputFiles() if "is_open=false" in name})
+    assert closed_files[0] < closed_files[1] < closed_files[2]
+    assert "Join" not in plan_of(history) and "Exchange" not in plan_of(history)
+
+
 def test_a_backfill_skips_repeats_and_invalid_states_and_keeps_a_return(spark):
     states = [(1, at(1)), (1, at(2)), (-1, at(3)), (3, at(4)), (2, at(4)), (1, at(5)), (9, None)]
     raw = source_of(spark, [account("A1", balance, changed) for balance, changed in states])(ACCOUNT)

@@ -3,15 +3,16 @@ from datetime import datetime, timedelta
 from cofferlake import Rules
 from cofferlake.incremental.lateness import arrival_profile
 from cofferlake.incremental.load_log import load_log, record_load
-from cofferlake.incremental.loads import append_transactions, changed_accounts, merge_accounts
+from cofferlake.incremental.loads import append_transactions, changed_accounts, merge_accounts, not_yet_stored
 from cofferlake.incremental.schedule import Run
 from cofferlake.incremental.totals import as_monthly_kpis, monthly_totals, restate_months, restatements
 from cofferlake.plans.adhoc import open_warehouse
 from cofferlake.plans.refresh import full_refresh
 from cofferlake.quality import queries as quality
 from cofferlake.sources.declarations import TRANSACTION
+from cofferlake.sources.tables import Table
 from tests.bank import account, at, source_of, transaction
-from tests.compare import plan_of, rows_of, values_of
+from tests.compare import measured, plan_of, rows_of, values_of
 
 FIRST, SECOND, THIRD = Run(at(100)), Run(at(101)), Run(at(102))
 
@@ -62,6 +63,18 @@ def test_an_append_looks_back_and_never_rewrites_and_a_refresh_recovers_the_rest
     assert full_refresh(warehouse).isEmpty()
 
 
+def test_an_old_id_that_returns_does_not_make_an_append_shuffle_the_table(spark, tmp_path, nothing_fits_broadcast):
+    def ids(*bounds):
+        return spark.range(*bounds).selectExpr("lpad(id, 6, '0') AS tran_id")
+
+    table = Table(spark, str(tmp_path), ["tran_id"])
+    table.append(ids(0, 100_000))
+    batch = ids(7, 8).union(ids(99_900, 100_100))
+    fresh = not_yet_stored(table, batch, keys_from=batch)
+    assert 0 < measured(fresh, "shuffleRecordsWritten") < 1000
+    assert rows_of(fresh) == rows_of(ids(100_000, 100_100))
+
+
 def test_the_lookback_follows_the_rules(warehouse_of):
     landed = [account("A1"), transaction("T1", created=at(10))]
     append_transactions(warehouse_of(*landed), FIRST)

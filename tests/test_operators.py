@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cofferlake.operators.changes import ColumnChanges, changed_keys, column_changes, conform
+from cofferlake.operators.bloom import sift
 from cofferlake.operators.dedup import first_per_key, new_leaders, preference
 from cofferlake.operators.frames import literal_table
 from cofferlake.operators.graph import connected_components, nearest_sources
-from cofferlake.operators.joins import broadcast_limit, join_lookup, join_spread, narrow_to
+from cofferlake.operators.joins import broadcast_limit, join_lookup, join_spread, narrow_to, without_keys
 from cofferlake.operators.sequences import Sequences, join_as_of
 from tests.compare import in_order, largest_partition_share, plan_of, rows_of, values_of
 
@@ -72,7 +73,22 @@ def test_narrow_to_keeps_every_matching_row(spark, setting):
         assert values_of(narrow_to(stored, batch, "key"), "key") == ["003", "006"]
         assert narrow_to(stored, batch.limit(0), "key").isEmpty()
     with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert values_of(narrow_to(stored, batch, "key"), "key") == ["003", "004", "005", "006"]
+        assert values_of(narrow_to(stored, batch, "key"), "key") == ["003", "006"]
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_rows_are_taken_out_by_all_their_key_columns(spark, setting, limit):
+    stored = spark.range(1000).selectExpr("string(id DIV 2) AS key", "id % 2 AS version")
+    batch = stored.where("id % 3 = 0")
+    with setting("spark.sql.autoBroadcastJoinThreshold", limit):
+        assert rows_of(without_keys(stored, batch, ["key", "version"])) == rows_of(stored.where("id % 3 <> 0"))
+
+
+def test_a_bloom_filter_passes_all_members_and_few_others(spark):
+    rows, members = spark.range(2_000_000), spark.range(0, 2_000_000, 2)
+    passed = dict(sift(rows, members, "id").groupBy(F.expr("id % 2 = 0")).count().collect())
+    assert passed[True] == 1_000_000 and passed.get(False, 0) < 1000
+    assert sift(rows, members, "id", "left_anti").count() == 1_000_000 - passed.get(False, 0)
 
 
 @pytest.fixture(scope="module")

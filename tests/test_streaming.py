@@ -2,7 +2,9 @@
 
 import os
 import random
+import shutil
 from bisect import bisect
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -11,9 +13,9 @@ import pytest
 
 from cofferlake.plans.adhoc import open_warehouse
 from cofferlake.plans.refresh import full_refresh
-from cofferlake.sources.declarations import ACCOUNT, TRANSACTION
+from cofferlake.sources.declarations import ACCOUNT, DECLARED, TRANSACTION
 from cofferlake.sources.extracts import parquet_stream
-from cofferlake.streaming import accounts, monitor, transactions
+from cofferlake.streaming import accounts, monitor, queries, transactions
 from tests import bank
 from tests.bank import account, at, rate, transaction
 from tests.compare import assert_matches_sql, duckdb_result, rows_of, values_of
@@ -78,16 +80,60 @@ def test_monthly_kpis(streamed, extracts, nothing_fits_broadcast):
     assert_matches_sql(transactions.live_monthly_kpis(warehouse), extracts, "monthly_flows")
 
 
-def test_transaction_append(streamed, extracts):
-    warehouse = streamed(transactions.append_transactions, TRANSACTION, "stg_hist_transactional", in_landing_order=True)
+@pytest.mark.parametrize("in_landing_order", [True, False])
+def test_transaction_append(streamed, extracts, in_landing_order):
+    warehouse = streamed(transactions.append_transactions, TRANSACTION, "stg_hist_transactional", in_landing_order)
     assert_matches_sql(warehouse["stg_hist_transactional"], extracts, "stream_transaction_append")
     late = sum(row["is_late"] for row in duckdb_result(extracts, "transaction_rows"))
     assert transactions.late_rows(warehouse).read().count() == late
 
 
-def test_daily_flows(streamed, extracts):
-    warehouse = streamed(transactions.maintain_daily_flows, TRANSACTION, "daily_flows_counted", in_landing_order=True)
-    assert_matches_sql(transactions.daily_flows(warehouse).read(), extracts, "stream_branch_daily_flows")
+@pytest.mark.parametrize("in_landing_order", [True, False])
+def test_daily_flows(streamed, extracts, in_landing_order):
+    warehouse = streamed(transactions.maintain_daily_flows, TRANSACTION, "daily_flows_counted", in_landing_order)
+    assert_matches_sql(transactions.live_daily_flows(warehouse), extracts, "stream_branch_daily_flows")
+
+
+@pytest.mark.parametrize("name", ["stream_transaction_append", "stream_branch_daily_flows"])
+def test_ready_made_streams_take_shuffled_files_one_by_one(spark, extracts, tmp_path, nothing_fits_broadcast, name):
+    for table in DECLARED.keys() - {TRANSACTION.name}:
+        shutil.copy(Path(extracts, f"{table}.parquet"), tmp_path)
+    folder, rows = tmp_path / f"{TRANSACTION.name}.parquet", bank.arrow_table(TRANSACTION, ROWS)
+    folder.mkdir()
+    for number in range(3):
+        pq.write_table(rows[number::3], folder / f"{number}.parquet")
+    assert_matches_sql(getattr(queries, name)(spark, str(tmp_path), files_per_batch=1), extracts, name)
+
+
+def test_an_earlier_delivery_in_a_later_file_moves_a_transaction_to_its_day(feed, warehouse_of):
+    warehouse = warehouse_of(account("A1"))
+    deliveries = [[transaction("T1", day, at(day))] for day in (5, 3, 4, 1)]
+    feed(transactions.maintain_daily_flows, warehouse, TRANSACTION, *deliveries)
+    assert rows_of(transactions.live_daily_flows(warehouse)) == [("B1", at(1).date(), 1, 1, 0)]
+
+
+def test_raw_accounts_are_read_once_however_many_batches_there_are(feed, warehouse_of):
+    opened, read = warehouse_of(account("A1")), []
+    warehouse = replace(opened, source=lambda table: read.append(table) or opened.source(table))
+    feed(transactions.append_transactions, warehouse, TRANSACTION, [transaction("T1")], [transaction("T2")])
+    assert read.count(ACCOUNT) == 1
+
+
+def test_a_running_monitor_sees_the_accounts_opened_since_it_started(spark, warehouse_of, tmp_path):
+    warehouse, folder = warehouse_of(account("A1")), tmp_path / f"{TRANSACTION.name}.parquet"
+    folder.mkdir()
+    running = monitor.monitor_quality(parquet_stream(spark, str(tmp_path), TRANSACTION), warehouse, "100 milliseconds")
+    try:
+        for day in (1, 2):
+            delivery = bank.arrow_table(TRANSACTION, [transaction("T1", created=at(day), account_id="A2")])
+            pq.write_table(delivery, tmp_path / "landing")
+            (tmp_path / "landing").rename(folder / f"{day}.parquet")
+            running.processAllAvailable()
+            warehouse_of(account("A1"), account("A2")).publish("stg_account")
+    finally:
+        running.stop()
+    unknown = rows_of(monitor.daily_quality(warehouse).read(), "landed_date", "unknown_account")
+    assert unknown == [(at(1).date(), 1), (at(2).date(), 0)]
 
 
 def test_quality_monitor(streamed, extracts):

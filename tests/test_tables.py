@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from cofferlake.operators.frames import literal_table
 from cofferlake.sources import tables
 from cofferlake.sources.tables import Step, Table
-from cofferlake.storage import materialize, scratch_folder
+from cofferlake.storage import Folder, materialize, scratch_folder
 from tests.bank import at
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 
 @pytest.fixture
@@ -57,10 +57,10 @@ def test_rows_can_be_vetoed_after_they_are_written(table, frame):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_a_step_is_applied_once_per_writer_even_after_compaction(table, frame):
+def test_a_step_is_applied_once_per_writer_even_after_a_rewrite(table, frame):
     table.append(frame(a=1), Step("first", 1))
     table.append(frame(b=1), Step("first", 2))
-    table.compact()
+    table.replace(table.read())
     table.append(frame(b=9), Step("first", 2))
     table.upsert(frame(a=9), Step("first", 1))
     table.append(frame(c=1), Step("second", 1))
@@ -74,32 +74,57 @@ def test_the_latest_upsert_of_a_key_wins(table, frame):
     assert rows_of(table.read()) == [("a", 1), ("b", 3), ("c", None), ("d", 2)]
 
 
+def test_an_upsert_rewrites_only_the_files_that_lose_a_row(spark, table, frame, nothing_fits_broadcast):
+    expected = {f"k{number:03}": number for number in range(400)}
+    table.replace(spark.range(0, 400, 1, 4).selectExpr("'k' || lpad(id, 3, '0') AS key", "id AS value"))
+    original = set(table.read().inputFiles())
+    for rows, files_left in [({"k150x": 1, "z": 2}, 4), ({"k007": -7}, 3), ({"k008": -8, "k399": -9, "z": 3}, 2)]:
+        table.upsert(frame(**rows))
+        expected |= rows
+        assert rows_of(table.read()) == sorted(expected.items())
+        assert len(original.intersection(table.read().inputFiles())) == files_left
+
+    assert "Join" not in plan_of(table.read()) and "Exchange" not in plan_of(table.read())
+    for name in original:
+        assert (name.removeprefix("file://") in table.superseded_paths()) == (name not in table.read().inputFiles())
+
+
 @pytest.mark.parametrize("write", ["append", "upsert"])
 @pytest.mark.parametrize(("stored_rows", "is_rewritten"), [(1, True), (20_000, False)])
-def test_many_small_writes_are_merged_and_a_large_table_is_left_alone(table, frame, write, stored_rows, is_rewritten):
+def test_many_small_writes_are_merged_and_a_large_table_is_left_alone(
+    table, frame, setting, monkeypatch, write, stored_rows, is_rewritten
+):
     def folders():
         return {Path(name).parent.name for name in table.read().inputFiles()}
 
+    monkeypatch.setattr(tables, "SMALL_WRITE_ROWS", 1000)
     expected = {str(number): number for number in range(stored_rows)}
     table.replace(frame(**expected))
     (original,) = folders()
-    for number in range(1, tables.MAX_FOLDERS):
-        rows = {f"new{number}": number} | ({"0": -number} if write == "upsert" else {})
-        getattr(table, write)(frame(**rows))
-        expected |= rows
+    with setting("spark.sql.autoBroadcastJoinThreshold", "100"):
+        for number in range(is_rewritten, tables.MAX_SMALL_WRITES):
+            getattr(table, write)(frame(**{f"new{number}": number}))
+            expected[f"new{number}"] = number
 
     assert dict(rows_of(table.read())) == expected
     assert len(folders()) == (1 if is_rewritten else 2)
     assert (original not in folders()) == is_rewritten
 
 
+def test_the_latest_version_is_found_without_listing_them(table, frame, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for number in range(10):
+        table.replace(frame(a=number))
+        assert rows_of(table.read()) == [("a", number)]
+
+
 def test_only_folders_of_earlier_versions_count_as_superseded(table, frame):
     table.replace(frame(a=1))
     (first_file,) = table.read().inputFiles()
     table.replace(frame(a=2))
     seen_during_a_write = []
-    table.upsert(frame(a=3), before_publish=lambda _: seen_during_a_write.extend(table.superseded_folders()))
-    assert seen_during_a_write == table.superseded_folders() == [f"{table.path}/{Path(first_file).parent.name}"]
+    table.append(frame(b=3), before_publish=lambda _: seen_during_a_write.extend(table.superseded_paths()))
+    assert seen_during_a_write == table.superseded_paths() == [f"{table.path}/{Path(first_file).parent.name}"]
 
 
 def test_the_latest_time_is_found_in_whichever_write_has_it(spark, table):
@@ -108,11 +133,20 @@ def test_the_latest_time_is_found_in_whichever_write_has_it(spark, table):
         assert table.latest_time("time") == latest
 
 
-def test_files_are_sorted_for_skipping_and_keys_are_still_found(spark, tmp_path):
-    table = Table(spark, str(tmp_path), ["id"], sorted_by=["day"])
-    table.replace(spark.range(0, 1000, 1, 1).selectExpr("id % 20 AS day", "id"))
-    assert [tuple(row) for row in table.read().collect()] == rows_of(table.read())
-    assert rows_of(table.read().where("id = 123")) == [(3, 123)]
+def test_partitions_are_sorted_pruned_and_replaced_one_by_one(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["id"], partitioned_by="day")
+    rows = spark.range(999, -1, -1, 1).selectExpr("id", "id % 20 AS day")
+    table.append(rows.limit(0))
+    assert table.read().columns == ["id", "day"] and table.read().isEmpty()
+    table.append(rows)
+    one_day = table.read().where("day = 3")
+    assert [row.id for row in one_day.collect()] == list(range(3, 1000, 20))
+    assert "PartitionFilters: [isnotnull(day" in plan_of(one_day)
+
+    table.append(rows.where("id = 123"), replacing=["3", "4"])
+    assert rows_of(table.read().where("day IN (3, 4)")) == [(123, 3)] and table.read().count() == 901
+    empty_write, *replaced = [Path(path).name for path in table.superseded_paths()]
+    assert empty_write.startswith("write=0000000001") and replaced == ["day=3", "day=4"]
 
 
 def test_rows_with_other_columns_are_refused(table, frame):

@@ -16,7 +16,7 @@ from cofferlake.plans.scheduled import missed_records, run_scheduled
 from cofferlake.quality.generic import CheckFailed
 from cofferlake.quality.suite import CHECKS, report_table
 from tests.bank import account, at, card, customer, rate, transaction, write_extracts
-from tests.compare import plan_of, rows_of, values_of
+from tests.compare import measured, plan_of, rows_of, values_of
 
 SOUND_BANK = [customer("C1"), account("A1"), account("A2", -50, scheme="LD"), card("K1"), transaction("T1")]
 
@@ -101,6 +101,23 @@ def test_a_lookup_is_pushed_into_the_stored_fact(spark, built):
     assert rows_of(found) == [("T1", "A1", 10, "CREDIT", 10, 10)]
 
 
+def test_a_month_of_the_fact_opens_only_its_own_files_and_a_busy_one_has_several(spark, warehouse_of, many_partitions):
+    postings = [transaction(f"T{number}", created=at(40 if number else 1)) for number in range(64)]
+    warehouse = warehouse_of(account("A1"), *postings)
+    quiet, busy = (gold.transaction_lookup(spark, warehouse, "T0", month) for month in ("2024-03", "2024-04"))
+    assert "PartitionFilters: [isnotnull(tran_month" in plan_of(quiet)
+    assert measured(quiet, "numFiles") == 1 and values_of(quiet, "tran_id") == ["T0"]
+    assert measured(busy, "numFiles") > 10 and busy.isEmpty()
+
+
+def test_a_fact_with_an_account_that_the_stored_dimension_lacks_is_not_published(spark, warehouse_of):
+    warehouse_of(account("A2")).publish("dim_account")
+    warehouse = warehouse_of(*SOUND_BANK)
+    with pytest.raises(CheckFailed, match="1 missing from dim_account"):
+        gold.fct_transactions(spark, warehouse)
+    assert not warehouse.is_stored("fct_transactions")
+
+
 def test_a_gated_build_keeps_earlier_tables_below_a_failure_and_builds_the_rest(warehouse_of):
     warehouse_of(*SOUND_BANK).publish("fct_account_balance")
     warehouse = warehouse_of(*SOUND_BANK, account("A3"), rate("NPR", 0))
