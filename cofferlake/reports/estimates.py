@@ -1,13 +1,11 @@
 """Reports from sketches: every row is read, and only a summary of fixed size per group is shuffled."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cofferlake.functions.dates import month_label, month_number, month_of
+from cofferlake.functions.money import CONVERTED
 from cofferlake.operators.joins import join_lookup, join_spread
-from cofferlake.operators.sequences import Sequences
 from cofferlake.storage import materialize
 
 # 2 ** 14 registers give a standard error of 0.8%, so that an error of 5% is six deviations out.
@@ -16,8 +14,8 @@ HLL_BITS = 14
 PERCENTILES = {"p50_npr": 0.5, "p90_npr": 0.9, "p99_npr": 0.99}
 # An estimate's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 5000
-# Amounts below this have at most 15 digits, and pass through a double unchanged.
-EXACT_AS_DOUBLE = 10**13
+# Among amounts with the same double, it is off by one more part in this many.
+TIE_STEPS = 1000
 
 # An account is listed from this estimated share of its branch's rows. A sketch that tracks so many
 # accounts is off by under 0.2% of the rows, so all with 1% are listed and none with under 0.5%.
@@ -48,30 +46,34 @@ def active_customers(transactions: DataFrame, branches: DataFrame) -> DataFrame:
 def amount_percentiles(transactions: DataFrame) -> DataFrame:
     """About the median, 90th and 99th percentile of the NPR amounts per month and direction.
 
-    Each is an amount that occurs. The sketch holds doubles, which cannot tell vast amounts apart to
-    the cent, so if an estimate is of that size, the percentiles are worked out exactly instead.
+    Each is an amount that occurs. A sketch finds it as a double, which vast amounts can share. So a second
+    pass ranks the amounts with that double by how many cents they are off it, and takes the one whose turn it is.
     """
     group = ["month", "tran_direction"]
-    amounts = transactions.where("tran_amount_npr IS NOT NULL").withColumn("month", month_of("tran_date"))
-    sketched = F.percentile_approx("tran_amount_npr", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    found = materialize(amounts.groupBy(*group).agg(F.count("*").alias("txn_count"), sketched.alias("percentiles")))
-    if not found.where(f"exists(percentiles, amount -> abs(amount) >= {EXACT_AS_DOUBLE})").isEmpty():
-        found = _exact_percentiles(amounts, found.select(*group, "txn_count"), group)
-    return found.select(
-        month_label("month").alias("tran_month"),
-        "tran_direction",
-        "txn_count",
-        *[F.get("percentiles", place).alias(name) for place, name in enumerate(PERCENTILES)],
+    amounts = materialize(
+        transactions.where("tran_amount_npr IS NOT NULL").select(
+            month_of("tran_date").alias("month"), "tran_direction", F.col("tran_amount_npr").alias("amount")
+        )
     )
-
-
-def _exact_percentiles(amounts: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    histogram = materialize(amounts.groupBy(*group, "tran_amount_npr").count())
-    ranked = Sequences.of(histogram, group, ["tran_amount_npr"]).with_running_sums({"reached": "count"}).to_frame()
-    shares = PERCENTILES.values()
-    picks = [F.expr(f"min(IF(reached >= {share} * txn_count, tran_amount_npr, NULL))") for share in shares]
-    sized = join_spread(ranked, counts, group, sample_from=histogram)
-    return sized.groupBy(*group, "txn_count").agg(F.array(*picks).alias("percentiles"))
+    sketched = F.percentile_approx(F.expr("double(amount)"), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    estimates = amounts.groupBy(*group).agg(sketched.alias("doubles"))
+    anchored = materialize(estimates.withColumn("anchors", F.col("doubles").cast("array<decimal(24,2)>")))
+
+    steps = f"array({', '.join(f'{step / TIE_STEPS}D' for step in range(TIE_STEPS + 1))})"
+    ties, picks = [], []
+    for place, (name, share) in enumerate(PERCENTILES.items()):
+        is_tied, anchor = f"double(amount) = doubles[{place}]", f"anchors[{place}]"
+        cents = f"IF({is_tied}, bigint((amount - {anchor}) * 100), NULL)"
+        ranked_cents = f"percentile_approx({cents}, {steps}, {PERCENTILE_ACCURACY})"
+        ties.append(
+            f"struct(first({anchor}) AS anchor, count_if(double(amount) < doubles[{place}]) AS below, "
+            f"count_if({is_tied}) AS tied, {ranked_cents} AS cents) AS {name}"
+        )
+        turn = f"least(1, greatest(0, ({share}D * txn_count - {name}.below) / {name}.tied))"
+        picks.append(f"CAST({name}.anchor + {name}.cents[int({turn} * {TIE_STEPS})] * 0.01 AS {CONVERTED}) AS {name}")
+    groups = join_spread(amounts, anchored, group).groupBy(*group)
+    found = groups.agg(F.expr("count(*) AS txn_count"), *map(F.expr, ties))
+    return found.select(month_label("month").alias("tran_month"), "tran_direction", "txn_count", *map(F.expr, picks))
 
 
 def busiest_accounts(rows: DataFrame) -> DataFrame:

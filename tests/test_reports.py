@@ -1,3 +1,4 @@
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cofferlake.reports import estimates, queries
 from tests.bank import account, at, customer, money, transaction
-from tests.compare import duckdb_result, largest_partition_share, rows_of, values_of
+from tests.compare import duckdb_result, largest_partition_share, plan_of, rows_of, values_of
 
 
 def test_postings_count_as_doubles_up_to_five_minutes_after_their_predecessor(spark, warehouse_of):
@@ -99,12 +100,24 @@ def test_active_customers_are_within_five_percent_over_a_year_with_a_gap(spark):
         assert (in_month, in_year) == pytest.approx((20_000, len(trailing)), rel=0.05)
 
 
-def test_percentiles_are_amounts_of_nearly_the_right_rank(spark):
-    transactions = spark.range(0, 200_000, 1, 8).selectExpr(
+def amounts_with(spark, credit_offset):
+    """Many ordinary amounts, of which half the credits have an offset added."""
+    return spark.range(0, 200_000, 1, 8).selectExpr(
         "DATE '2024-01-01' AS tran_date",
         "IF(id % 4 = 0, 'CREDIT', 'DEBIT') AS tran_direction",
-        "CAST(id * id % 999983 * 0.01 + IF(id % 8 = 0, 1234567890123456789, 0) AS decimal(22,2)) AS tran_amount_npr",
+        f"CAST(id * id % 999983 * 0.01 + IF(id % 8 = 0, {credit_offset}, 0) AS decimal(22,2)) AS tran_amount_npr",
     )
+
+
+def test_vast_amounts_change_neither_the_plan_nor_another_groups_percentiles(spark):
+    plain, vast = (estimates.amount_percentiles(amounts_with(spark, offset).coalesce(1)) for offset in (0, 10**18))
+    assert re.findall(r"- (\w+)", plan_of(plain)) == re.findall(r"- (\w+)", plan_of(vast))
+    assert rows_of(plain)[1] == rows_of(vast)[1] and rows_of(plain)[0] != rows_of(vast)[0]
+
+
+@pytest.mark.parametrize("credit_offset", [0, 1234567890123456789, -9 * 10**19])
+def test_percentiles_are_amounts_of_nearly_the_right_rank(spark, credit_offset):
+    transactions = amounts_with(spark, credit_offset)
     amounts = defaultdict(list)
     for direction, amount in rows_of(transactions, "tran_direction", "tran_amount_npr"):
         amounts[direction].append(amount)
