@@ -4,13 +4,16 @@ Both run until nothing changes, however many steps that takes. Each step is writ
 scratch space, so plans stay short and a lost executor costs part of one step.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofferlake.operators.joins import join_spread
-from cofferlake.storage import materialize, scratch_folder
+from cofferlake.operators.frames import union_all
+from cofferlake.operators.joins import join_spread, narrow_to
+from cofferlake.operators.skew import sampling_once
+from cofferlake.storage import Relay, materialize
+
+# A search merges the levels that it has reached into one table when there are this many.
+MAX_LEVELS = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). It never adds edges, and a chain of n nodes takes about log n steps.
     """
-    links = materialize(edges.where("src <> dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low"))
+    relay = Relay()
+    links = relay.materialize(
+        edges.where("src <> dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
+    )
     while True:
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = relay.materialize(_small_star(relay.materialize(_large_star(links))))
         if links.where("moved").isEmpty():
             roots = links.selectExpr("low AS node", "low AS component").distinct()
             return links.selectExpr("high AS node", "low AS component").unionByName(roots)
@@ -47,25 +53,25 @@ def _small_star(links: DataFrame) -> DataFrame:
     return relinked.groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
 
+@sampling_once()
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """`(node, hops, source)` for every node that directed edges lead to from the distinct `sources(node)`.
 
     `hops` is the length of the shortest path from any source, and `source` the least source that is
     so near. The search is breadth-first from all sources at once, so each node is expanded once.
+    The edges are sampled once, and a hop shuffles only those that leave its frontier.
     """
-    spark = edges.sparkSession
     links = materialize(edges.selectExpr("src AS node", "dst").distinct())
-    level = sources.selectExpr("node", "0 AS hops", "node AS source")
-    folder, reader = scratch_folder(spark), spark.read.schema(level.schema)
-    for hops in count():
-        level.write.parquet(f"{folder}/{hops}")
-        frontier, reached = reader.parquet(f"{folder}/{hops}"), reader.parquet(f"{folder}/*")
-        if frontier.isEmpty():
-            break
-        level = (
-            join_spread(links, frontier, ["node"])
+    frontier = materialize(sources.selectExpr("node", "0 AS hops", "node AS source"))
+    levels, hops, merges = [frontier], Relay(), Relay()
+    while not frontier.isEmpty():
+        arrivals = hops.materialize(
+            join_spread(narrow_to(links, frontier, "node"), frontier, ["node"], sample_from=links)
             .groupBy(F.expr("dst AS node"))
             .agg(F.expr("min(hops) + 1 AS hops"), F.min("source").alias("source"))
-            .join(reached, "node", "left_anti")
         )
-    return reached
+        frontier = materialize(arrivals.join(narrow_to(union_all(levels), arrivals, "node"), "node", "left_anti"))
+        levels.append(frontier)
+        if len(levels) == MAX_LEVELS:
+            levels = [merges.materialize(union_all(levels))]
+    return union_all(levels)

@@ -63,7 +63,7 @@ def join_spread(
         return rows.join(F.broadcast(parents), list(keys), how)
 
     ways = F.ceil(F.count("*") / SAMPLED_PER_SHARE).cast("int").alias("_ways")
-    hot = describe_hot_keys(rows if sample_from is None else sample_from, keys, ways)
+    hot = describe_hot_keys((rows if sample_from is None else sample_from).select(*keys), keys, ways)
     if hot is None:
         return rows.join(parents, list(keys), how)
     # A row's first other column is normally its own id, and its partition tells identical rows apart.

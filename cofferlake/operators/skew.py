@@ -6,9 +6,12 @@ their list is safe to collect and broadcast. It comes from a sample, which only
 are processed: results are the same for any list.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from operator import and_
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 SHARES_PER_PARTITION = 8
 SAMPLED_PER_SHARE = 16
 
+_FOUND: ContextVar[dict] = ContextVar("hot keys found in this job")
+
 
 def share_count(spark: SparkSession) -> int:
     """The number of shares, which bounds both the hot keys and the pieces they are split into."""
@@ -23,14 +28,32 @@ def share_count(spark: SparkSession) -> int:
     return SHARES_PER_PARTITION * int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def sampling_once() -> Iterator[None]:
+    """Within this block or decorated job, the hot keys of a table are found once, however often they are asked for."""
+    token = _FOUND.set(_FOUND.get({}))
+    try:
+        yield
+    finally:
+        _FOUND.reset(token)
+
+
 def describe_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame | None:
     """One row per hot key, with the aggregate `summary` taken over its sampled rows; None if no key is hot.
 
     This scans `rows` at once. The answer is fixed in memory, so that every stage and every retried
-    task that uses it sees the same one. A stream cannot be sampled, and has no known hot keys.
+    task that uses it sees the same one.
     """
-    if rows.isStreaming:
-        return None
+    # `DataFrame.semanticHash` differs between two uses of functions like `nullif`; the optimized plan's does not.
+    plan = rows._jdf.queryExecution().optimizedPlan().semanticHash()
+    lock, answers = _FOUND.get({}).setdefault((plan, *keys, str(summary)), (Lock(), []))
+    with lock:
+        if not answers:
+            answers.append(_sample_hot_keys(rows, keys, summary))
+    return answers[0]
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame | None:
     spark = rows.sparkSession
     fraction = min(1.0, SAMPLED_PER_SHARE * share_count(spark) / max(rows.count(), 1))
     hot = (

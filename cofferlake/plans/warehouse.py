@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.kpis.accounts import with_dimensions
 from cofferlake.operators.joins import join_spread
+from cofferlake.operators.skew import sampling_once
 from cofferlake.plans.catalog import MODELS, in_waves
 from cofferlake.rules import Rules
 from cofferlake.session import concurrently
@@ -62,6 +63,7 @@ class Warehouse:
         else:
             self.table(name).replace(rows, before_publish)
 
+    @sampling_once()
     def publish_all(self, names: Iterable[str]) -> None:
         """Publish models after those they are built on, and independent ones side by side."""
         for wave in in_waves(names):

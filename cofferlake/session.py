@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,8 +34,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     """Call `job` on all `items` at once, so that small Spark jobs do not leave the cluster idle.
 
     Results come back in the order of `items`. If a job fails, its error is raised once the others
-    have ended. The jobs keep the caller's job group and tags, and can be cancelled with them.
+    have ended. The jobs keep the caller's context, job group and tags, and can be cancelled with them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

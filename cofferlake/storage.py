@@ -49,6 +49,10 @@ class Folder:
         self._files.deleteOnExit(folder)
         return folder.toString()
 
+    def remove(self) -> None:
+        """Remove this folder and all in it. Only for one that `new_temporary_folder` has made."""
+        self._files.delete(self._path, True)
+
     def _child(self, name: str):
         return self._path_class(self._path, name)
 
@@ -73,7 +77,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of any executor, and tells Spark the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+class Relay:
+    """`materialize` for the steps of a loop, each of which frees the scratch folder of the step before."""
+
+    def __init__(self):
+        self._spent: Folder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store `rows`. What the previous call returned cannot be read any more."""
+        folder = scratch_folder(rows.sparkSession)
+        stored = _stored(rows, folder)
+        if self._spent:
+            self._spent.remove()
+        self._spent = Folder(rows.sparkSession, folder)
+        return stored
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
