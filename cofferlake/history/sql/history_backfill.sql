@@ -6,7 +6,8 @@ WITH states AS (
     WHERE is_valid AND lchg_time IS NOT NULL
     QUALIFY place = min(place) OVER (PARTITION BY account_id, lchg_time)
 )
-SELECT COLUMNS('_id$'), schm_type, account_balance, lien_amt, acct_cls_flg, acct_crncy_code,
+SELECT account_id, cust_id, branch_id, product_id,
+       schm_type, account_balance, lien_amt, acct_cls_flg, acct_crncy_code,
        lchg_time AS valid_from,
        lead(lchg_time) OVER (PARTITION BY account_id ORDER BY lchg_time) AS valid_to
 FROM (FROM states QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY account_id ORDER BY lchg_time))
