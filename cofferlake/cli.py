@@ -21,12 +21,14 @@ from cofferlake.incremental.totals import recompute_monthly_totals
 from cofferlake.kpis import queries as kpis
 from cofferlake.learning import queries as learning
 from cofferlake.plans.build import build, build_gated, inventory
-from cofferlake.plans.catalog import MODELS, with_descendants
-from cofferlake.plans.refresh import full_refresh
-from cofferlake.plans.scheduled import missed_records, run_scheduled
+from cofferlake.plans.catalog import MODELS
+from cofferlake.plans.deliveries import load_and_publish
+from cofferlake.plans.purge import purge
+from cofferlake.plans.refresh import full_refresh, refresh_downstream
+from cofferlake.plans.scheduled import run_and_check
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.quality import queries as quality
-from cofferlake.quality.suite import Failures, run_checks, store_report
+from cofferlake.quality.suite import Failures, checks_of, run_checks, store_report
 from cofferlake.reports import queries as reports
 from cofferlake.rules import Rules
 from cofferlake.session import start_session
@@ -88,14 +90,20 @@ def _extract(warehouse: Warehouse, options: Options) -> bool:
 
 
 def _load_files(warehouse: Warehouse, options: Options) -> bool:
-    """Add comma-separated files of accounts or transactions to Bronze, and quarantine unreadable lines."""
+    """Add comma-separated files of accounts or transactions to Bronze, and skip those loaded before."""
     spark, bronze = warehouse.spark, Bronze(warehouse.spark, warehouse.root)
     table = ACCOUNT if options.kind == "accounts" else TRANSACTION
     if table is ACCOUNT:
         parsed = lines.parse_by_header(lines.read_headed_lines(spark, options.path), table, options.time)
     else:
         parsed = lines.parse_by_position(lines.read_lines(spark, options.path), table)
-    lines.store_lines(bronze, table, parsed, options.time)
+    if options.publish:
+        _require_bronze(options)
+        report = load_and_publish(warehouse, {table: parsed}, options.time)
+    else:
+        report = lines.load_files(bronze, {table: parsed}, options.time)
+    files = dict(report.groupBy("status").count().collect())
+    print(f"{files.get('LOADED', 0)} files loaded, {files.get('SKIPPED', 0)} skipped")
     _show(lines.stored_lines(bronze, table).groupBy("status").count())
     return True
 
@@ -103,7 +111,7 @@ def _load_files(warehouse: Warehouse, options: Options) -> bool:
 def _seed(warehouse: Warehouse, options: Options) -> bool:
     """Replace the exchange rates with those in a comma-separated file."""
     _show(load_rates(warehouse, options.path))
-    return _report_failures(run_checks(warehouse, ["fx_rates"]))
+    return _report_failures(run_checks(warehouse, checks_of(["fx_rates"])))
 
 
 def _build(warehouse: Warehouse, options: Options) -> bool:
@@ -119,19 +127,19 @@ def _build(warehouse: Warehouse, options: Options) -> bool:
 
 
 def _run(warehouse: Warehouse, options: Options) -> bool:
-    """Perform one scheduled run. To finish one that stopped, repeat it with the same --time."""
-    run_scheduled(warehouse, Run(options.time, options.landed_before), options.monthly_totals)
+    """Perform one scheduled run and all checks. To finish one that stopped, repeat it with the same --time."""
+    failures = run_and_check(warehouse, Run(options.time, options.landed_before), options.monthly_totals)
     _show(load_log(warehouse).read().orderBy("run_time", ascending=False))
-    missed = missed_records(warehouse).read().count()
-    print(f"{missed} eligible records are missing from Silver")
-    return not missed
+    return _report_failures(failures)
 
 
 def _publish(warehouse: Warehouse, options: Options) -> bool:
     """Rebuild the named models in full."""
-    models = with_descendants(options.models) if options.downstream else options.models
-    warehouse.publish_all(models)
-    if "stg_hist_transactional" in models:
+    if options.downstream:
+        _show(refresh_downstream(warehouse, options.models).where("was_rebuilt"))
+        return True
+    warehouse.publish_all(options.models)
+    if "stg_hist_transactional" in options.models:
         recompute_monthly_totals(warehouse)
     return True
 
@@ -148,9 +156,16 @@ def _refresh(warehouse: Warehouse, _: Options) -> bool:
     return True
 
 
+def _purge(warehouse: Warehouse, options: Options) -> bool:
+    """Delete long-closed accounts, with their cards and transactions, from Bronze and all that is built on it."""
+    _require_bronze(options)
+    _show(purge(warehouse, options.closed_before))
+    return True
+
+
 def _check(warehouse: Warehouse, options: Options) -> bool:
-    """Run the checks of the named models, or of all, and store the report."""
-    failures = run_checks(warehouse, options.models or MODELS)
+    """Run the checks of the named models, or of all, and enter them in the report."""
+    failures = run_checks(warehouse, checks_of(options.models or MODELS))
     store_report(warehouse, failures)
     return _report_failures(failures)
 
@@ -188,6 +203,11 @@ def _superseded(warehouse: Warehouse, _: Options) -> bool:
     return True
 
 
+def _require_bronze(options: Options) -> None:
+    if options.source:
+        raise SystemExit("this changes Bronze and builds on it, so it cannot be used with --source")
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
@@ -230,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("load-files", _load_files)
     option("kind", choices=["accounts", "transactions"])
     option("path")
+    option("--publish", action="store_true", help="then bring Silver, Gold and the KPIs up to date")
     option = command("seed", _seed)
     option("path")
     option = command("build", _build)
@@ -242,6 +263,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--downstream", action="store_true", help="also rebuild all that is built on them")
     command("snapshot", _snapshot)
     command("refresh", _refresh)
+    option = command("purge", _purge)
+    option("closed_before", type=datetime.fromisoformat, help="the time before which an account must have closed")
     option = command("check", _check)
     option("--models", nargs="+", choices=list(MODELS), metavar="model")
     option = command("stream", _stream, needs_source=True)

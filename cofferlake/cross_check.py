@@ -5,7 +5,7 @@ are written for clarity rather than scale, share nothing with the Spark code, an
 default arguments. Two kinds of comment line tie a file to the others::
 
     -- uses: stg_account, stg_product       the results that it reads
-    -- with: stg_account=incremental_merge  a result that stands in for another in all of those
+    -- with: stg_account=incremental_merge  a result that stands in for another, or a raw table, in all of those
 """
 
 from graphlib import TopologicalSorter
@@ -21,13 +21,13 @@ def statement(name: str) -> str:
     pending = [name]
     while pending:
         part = pending.pop()
-        if part in stand_ins:
-            texts[part], uses[part] = statement(stand_ins[part]), []
-        else:
-            texts[part] = files[part].read_text(encoding="utf-8")
-            uses[part] = _listed(texts[part], "uses")
+        texts[part] = files[part].read_text(encoding="utf-8")
+        uses[part] = [used for used in _listed(texts[part], "uses") if used not in stand_ins]
         pending += [used for used in uses[part] if used not in texts]
-    parts = [f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(uses).static_order()]
+    # All stand-ins are worked out before any takes its name, so that each still sees the true raw tables.
+    parts = [f"{part}_stand_in AS (\n{statement(other)})" for part, other in stand_ins.items()]
+    parts += [f"{part} AS (FROM {part}_stand_in)" for part in stand_ins]
+    parts += [f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(uses).static_order()]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 

@@ -4,13 +4,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cofferlake.functions.dates import moment
 from cofferlake.incremental.lateness import arrival_profile
 from cofferlake.incremental.load_log import load_log, record_load
 from cofferlake.incremental.loads import append_transactions, changed_accounts, merge_accounts, recent_transactions
-from cofferlake.incremental.replay import replayed
+from cofferlake.incremental.replay import replayed, with_run_numbers
 from cofferlake.incremental.schedule import CATCH_UP, Run
 from cofferlake.incremental.totals import restate_months, restatements
 from cofferlake.plans.adhoc import Data, open_warehouse
@@ -28,11 +26,6 @@ SECOND_EDITION = (
 )
 
 
-def _numbered(log: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    number = F.array_position(F.array(*[moment(run.time) for run in runs]), F.col("run_time")).cast("int")
-    return log.withColumn("run_time", number).withColumnRenamed("run_time", "run_no")
-
-
 def incremental_merge(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """Silver accounts after each run has merged the states that changed since the newest one stored."""
     return replayed(spark, folder, merge_accounts, runs=runs)["stg_account"]
@@ -58,7 +51,7 @@ def incremental_lookback(spark: SparkSession, folder: str, runs: Sequence[Run] =
 def incremental_load_log(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """For each load of each run, its mark and the rows that it saw, selected, inserted and updated."""
     logged_loads = [partial(load, listeners=[record_load]) for load in (merge_accounts, append_transactions)]
-    return _numbered(load_log(replayed(spark, folder, *logged_loads, runs=runs)).read(), runs)
+    return with_run_numbers(load_log(replayed(spark, folder, *logged_loads, runs=runs)).read(), runs)
 
 
 def incremental_schema_sync(
@@ -79,7 +72,7 @@ def incremental_schema_sync(
 def incremental_monthly_kpis(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
     """Keep the monthly KPIs current from the appended rows alone, and list the months each run changed."""
     append = partial(append_transactions, listeners=[restate_months])
-    return _numbered(restatements(replayed(spark, folder, merge_accounts, append, runs=runs)).read(), runs)
+    return with_run_numbers(restatements(replayed(spark, folder, merge_accounts, append, runs=runs)).read(), runs)
 
 
 def late_arrival_profile(spark: SparkSession, data: Data) -> DataFrame:

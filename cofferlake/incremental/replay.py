@@ -6,8 +6,10 @@ warehouse that is passed in instead of a folder has had its own runs, and is ret
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cofferlake.functions.dates import moment
 from cofferlake.incremental.schedule import CATCH_UP, Run
 from cofferlake.plans.adhoc import Data, open_warehouse
 from cofferlake.plans.warehouse import Warehouse
@@ -24,3 +26,9 @@ def replayed(
         for job in jobs:
             job(warehouse, run)
     return warehouse
+
+
+def with_run_numbers(log: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """A log with its `run_time` replaced by `run_no`, the run's place among `runs`, from 1."""
+    number = F.array_position(F.array(*[moment(run.time) for run in runs]), F.col("run_time")).cast("int")
+    return log.withColumn("run_time", number).withColumnRenamed("run_time", "run_no")

@@ -19,6 +19,17 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return before.join(after, key, "full").where("NOT (_old <=> _new)").selectExpr(key, f"{kind} AS change_kind")
 
 
+def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row with `rows_before`, `rows_after`, `rows_removed` and `rows_added`. Equal rows pair off one to one."""
+    if old is new:
+        copies = old.selectExpr("count(*) AS _old", "count(*) AS _new")
+    else:
+        sides = conform(old, new).selectExpr("*", "1 AS _old", "0 AS _new").union(new.selectExpr("*", "0", "1"))
+        copies = sides.groupBy(*new.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    counts = {"before": "_old", "after": "_new", "removed": "_old - _new", "added": "_new - _old"}
+    return copies.selectExpr(*[f"coalesce(sum(greatest({counts[name]}, 0)), 0) AS rows_{name}" for name in counts])
+
+
 def differing_columns(left: str, right: str, names: Sequence[str]) -> Column:
     """An array of those `names` in which the struct columns `left` and `right` differ; null equals null."""
     marks = [F.expr(f"IF({left}.{name} <=> {right}.{name}, NULL, '{name}')") for name in names]

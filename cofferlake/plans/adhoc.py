@@ -1,11 +1,14 @@
 """What the ready-made queries assume when all they are given is a folder of extracts."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.rules import Rules
+from cofferlake.sources.bronze import Bronze
+from cofferlake.sources.declarations import BANK_TABLES
 from cofferlake.sources.extracts import parquet_source
 from cofferlake.storage import scratch_folder
 
@@ -21,3 +24,13 @@ def open_warehouse(spark: SparkSession, data: Data) -> Warehouse:
     if isinstance(data, Warehouse):
         return data
     return Warehouse(spark, parquet_source(spark, data), scratch_folder(spark), Rules(as_of=REPORTING_DATE))
+
+
+def open_on_bronze(spark: SparkSession, data: Data) -> Warehouse:
+    """Like `open_warehouse`, but a folder's six bank tables are copied into Bronze and read from there."""
+    if isinstance(data, Warehouse):
+        return data
+    opened = open_warehouse(spark, data)
+    bronze = Bronze(spark, opened.root)
+    bronze.replace_all(opened.source)
+    return replace(opened, source=lambda table: bronze.read(table) if table in BANK_TABLES else opened.source(table))

@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.incremental.loads import append_transactions, merge_accounts
-from cofferlake.incremental.replay import replayed
+from cofferlake.incremental.replay import replayed, with_run_numbers
 from cofferlake.incremental.schedule import CATCH_UP, Run
-from cofferlake.plans.adhoc import Data, open_warehouse
+from cofferlake.plans.adhoc import Data, open_on_bronze, open_warehouse
 from cofferlake.plans.build import build, build_gated, gate_report, inventory
-from cofferlake.plans.refresh import full_refresh
-from cofferlake.plans.scheduled import run_scheduled
+from cofferlake.plans.purge import purge
+from cofferlake.plans.refresh import INCREMENTAL_MODELS, full_refresh, refresh_downstream
+from cofferlake.plans.scheduled import run_and_check, run_reports, run_scheduled
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +41,30 @@ def warehouse_incremental_run(spark: SparkSession, folder: str, runs: Sequence[R
     return replayed(spark, folder, run_scheduled, runs=runs).kpis()
 
 
+def warehouse_run_and_check(spark: SparkSession, folder: str, runs: Sequence[Run] = CATCH_UP) -> DataFrame:
+    """Take a new warehouse through the daily job for each run, and return the reports of all their checks."""
+    reports = with_run_numbers(run_reports(replayed(spark, folder, run_and_check, runs=runs)).read(), runs)
+    return reports.select("run_no", *reports.drop("run_no").columns)
+
+
+def warehouse_refresh_downstream(
+    spark: SparkSession, data: Data, models: Sequence[str] = INCREMENTAL_MODELS
+) -> DataFrame:
+    """Refresh models of an incrementally loaded warehouse with all their dependents, and list the effect on each."""
+    return refresh_downstream(replayed(spark, data, run_scheduled), models)
+
+
+def purge_closed_accounts(spark: SparkSession, data: Data, closed_before: datetime = datetime(2025, 1, 1)) -> DataFrame:
+    """Delete long-closed accounts from every layer, and list each table's rows before and after.
+
+    A folder of extracts is left as it is: it is copied into the Bronze layer of a new warehouse, which is built first.
+    """
+    warehouse = open_on_bronze(spark, data)
+    if warehouse is not data:
+        build(warehouse, CATCH_UP[-1].time)
+    return purge(warehouse, closed_before)
+
+
 def full_refresh_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """Reload incrementally loaded Silver tables in full, and list the records added, removed or changed."""
     return full_refresh(replayed(spark, data, merge_accounts, append_transactions))

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from cofferlake.operators.joins import join_lookup
 
+IS_NEGATIVE_DEPOSIT = "account_balance < 0 AND schm_type IS DISTINCT FROM 'LD'"
+IS_NON_POSITIVE_RATE = "rate_to_npr <= 0"
+
 
 def scheme_mismatches(accounts: DataFrame, products: DataFrame) -> DataFrame:
     """Accounts without a known product, or whose own scheme type is not their product's as it is now."""
@@ -16,7 +19,7 @@ def scheme_mismatches(accounts: DataFrame, products: DataFrame) -> DataFrame:
 
 def negative_deposits(accounts: DataFrame) -> DataFrame:
     """Accounts with a negative balance whose scheme type is not that of a loan."""
-    return accounts.where("account_balance < 0 AND schm_type IS DISTINCT FROM 'LD'")
+    return accounts.where(IS_NEGATIVE_DEPOSIT)
 
 
 def currency_mismatches(transactions: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def currencies_without_rate(accounts: DataFrame, transactions: DataFrame, rates:
 
 def non_positive_rates(rates: DataFrame) -> DataFrame:
     """Rates of 0 or less, which would wipe out or reverse whatever they convert."""
-    return rates.where("rate_to_npr <= 0")
+    return rates.where(IS_NON_POSITIVE_RATE)
 
 
 def unconverted_amounts(balances: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -45,13 +45,22 @@ def key_violations(rows: DataFrame, key: str) -> dict[str, DataFrame]:
     return {f"repeated {key}": repeated_values(rows, key), f"null {key}": null_rows(rows, key)}
 
 
-def count_violations(violations: Mapping[Name, DataFrame]) -> dict[Name, int]:
-    """The number of rows in each of several results, counted in one Spark query."""
-    if not violations:
-        return {}
-    numbered = (rows.selectExpr(f"{number} AS number", "count(*)") for number, rows in enumerate(violations.values()))
-    counts = dict(union_all(numbered).collect())
-    return {name: counts[number] for number, name in enumerate(violations)}
+def count_violations(
+    violations: Mapping[Name, DataFrame], rows: DataFrame | None = None, tallies: Mapping[Name, str] | None = None
+) -> dict[Name, int]:
+    """The number of rows in each of several results, counted in one Spark query.
+
+    Args:
+        tallies: Further counts, as SQL aggregates, which are all taken in one pass over `rows`.
+    """
+    numbered = [
+        found.selectExpr(f"{number} AS number", "count(*) AS n") for number, found in enumerate(violations.values())
+    ]
+    if tallies:
+        counted = rows.selectExpr(f"posexplode(array({', '.join(tallies.values())})) AS (place, n)")
+        numbered.append(counted.selectExpr(f"{len(violations)} + place AS number", "n"))
+    counts = dict(union_all(numbered).collect()) if numbered else {}
+    return {name: counts[number] for number, name in enumerate([*violations, *(tallies or ())])}
 
 
 def require(model: str, violations: Mapping[str, DataFrame]) -> None:

@@ -1,15 +1,19 @@
 """Ready-made data checks. Most list the rows at fault, so that an empty result is good news."""
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cofferlake.history.backfill import dated_states
 from cofferlake.incremental.loads import append_transactions, merge_accounts
 from cofferlake.incremental.replay import replayed
 from cofferlake.kpis.accounts import geo_kpis
 from cofferlake.operators.frames import union_all
+from cofferlake.operators.skew import sampling_once
 from cofferlake.plans.adhoc import Data, open_warehouse
 from cofferlake.plans.catalog import ACCOUNT_KPI_INPUTS, MODELS
 from cofferlake.plans.warehouse import Warehouse
-from cofferlake.quality import business, kpis, raw, reconcile, suite
+from cofferlake.quality import business, failures, kpis, movements, raw, reconcile, suite
 from cofferlake.session import concurrently
 from cofferlake.silver import accounts, transactions
 from cofferlake.sources.declarations import ACCOUNT, BANK_TABLES, TRANSACTION, RawTable
@@ -27,6 +31,7 @@ def _published_geo_kpi(spark: SparkSession, data: Data, kpi_code: str) -> DataFr
     return rows.where(rows.kpi_code == kpi_code)
 
 
+@sampling_once()
 def dq_suite(spark: SparkSession, data: Data) -> DataFrame:
     """Build whatever models are not stored yet, run all declared checks, and store and return the report."""
     warehouse = open_warehouse(spark, data)
@@ -35,6 +40,22 @@ def dq_suite(spark: SparkSession, data: Data) -> DataFrame:
     return suite.report_table(warehouse).read()
 
 
+@sampling_once()
+def dq_failing_rows(spark: SparkSession, data: Data, checks: str = "*") -> DataFrame:
+    """Build whatever models are not stored yet, and store and list the rows on which checks fail.
+
+    Args:
+        checks: A pattern for the ids of the checks to run, such as `stg_account.*` or `*.unique.*`.
+    """
+    chosen = [check for check in suite.CHECKS if fnmatchcase(check.id, checks)]
+    if not chosen:
+        raise ValueError(f"no check is called {checks}")
+    warehouse = open_warehouse(spark, data)
+    warehouse.publish_missing(MODELS)
+    failures.store_failing_rows(warehouse, chosen)
+    return failures.failing_rows(warehouse, chosen)
+
+
 def dq_bronze_constraints(spark: SparkSession, data: Data) -> DataFrame:
     """Store and list the raw records that break a declared key, length, foreign key or value rule."""
     warehouse = open_warehouse(spark, data)
@@ -115,6 +136,13 @@ def dq_monthly_kpi_drift(spark: SparkSession, data: Data) -> DataFrame:
     return reconcile.monthly_kpi_drift(fully_loaded, warehouse.transactions(), warehouse["fx_rates"])
 
 
+def balance_movement_reconcile(spark: SparkSession, data: Data) -> DataFrame:
+    """Each change of an account's balance, the transactions booked in between, and what they leave unexplained."""
+    warehouse = open_warehouse(spark, data)
+    periods = movements.balance_periods(dated_states(warehouse.source(ACCOUNT)))
+    return movements.reconcile_movements(periods, warehouse.transactions())
+
+
 def dq_converted_amounts_not_null(spark: SparkSession, data: Data) -> DataFrame:
     """The balances and transactions that could not be converted to NPR."""
     warehouse = open_warehouse(spark, data)

@@ -1,18 +1,20 @@
 """The checks that are declared on the warehouse's models, and the report of their results."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections import ChainMap
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.operators.frames import literal_table
+from cofferlake.operators.skew import sampling_once
 from cofferlake.plans.catalog import MODELS
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.quality import business, generic, kpis, reconcile
 from cofferlake.rules import CARD_TYPES, SCHEME_TYPES
 from cofferlake.session import concurrently
-from cofferlake.sources.declarations import ACCOUNT, TRANSACTION
+from cofferlake.silver import cards
+from cofferlake.sources.declarations import ACCOUNT, CARD, TRANSACTION
 from cofferlake.sources.tables import Table
 
 WHOLE_ROW = "*"
@@ -32,6 +34,12 @@ class AcceptedValues(NamedTuple):
         """Each `bad_value`, with its `row_count`."""
         return generic.unaccepted_values(rows, self.column, self.values)
 
+    @property
+    def tally(self) -> str:
+        """The number of those values, as a SQL aggregate."""
+        accepted = ", ".join(map(repr, self.values))
+        return f"count(DISTINCT IF({self.column} IN ({accepted}), NULL, {self.column}))"
+
 
 class Relationship(NamedTuple):
     """A column whose non-null values must be keys of the parent model."""
@@ -43,18 +51,34 @@ class Relationship(NamedTuple):
     def violations(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         """The `record_id` and `missing_value` of each row without a parent."""
         key = MODELS[self.model].key
-        sample_from = warehouse.transaction_traffic() if key == "tran_id" else None
+        sample_from = rows
+        if key == "tran_id":
+            sample_from = warehouse.transaction_traffic()
+        elif key == "card_number":
+            sample_from = cards.clean(warehouse.source(CARD))
         orphans = generic.orphans(rows, self.column, warehouse[self.parent], sample_from)
         return orphans.selectExpr(f"{key} AS record_id", f"{self.column} AS missing_value")
 
 
 class Check(NamedTuple):
-    """A check of one model. It passes if `violations` returns no rows."""
+    """A check of one model. It passes if `violations` returns no rows.
+
+    Attributes:
+        record_id: A SQL expression on a violation that names what failed.
+        tally: A SQL aggregate over the model that counts the violations, if they can be counted in passing.
+    """
 
     name: str
     model: str
     column: str
+    record_id: str
     violations: Violations
+    tally: str | None = None
+
+    @property
+    def id(self) -> str:
+        """What the check is called on the command line and in storage, such as `stg_card.unique.card_number`."""
+        return f"{self.model}.{self.name}.{self.column}".removesuffix(f".{WHOLE_ROW}")
 
 
 # The coded columns and their lists. The direction OTHER is not accepted: it means that a rule is missing.
@@ -75,90 +99,128 @@ RELATIONSHIPS = (
     Relationship("fct_transactions", "account_id", "dim_account"),
 )
 
-# The checks that concern more than one column, by the model that they are reported under.
-BUSINESS_RULES: dict[str, dict[str, Violations]] = {
-    "fx_rates": {
-        "fx_rates_positive": lambda rows, _: business.non_positive_rates(rows),
-    },
-    "stg_account": {
-        "no_negative_non_loan": lambda rows, _: business.negative_deposits(rows),
-        "accounts_reconcile": lambda rows, warehouse: reconcile.missing_accounts(warehouse.source(ACCOUNT), rows),
-        "scheme_matches_product": lambda rows, warehouse: business.scheme_mismatches(rows, warehouse["stg_product"]),
-    },
-    "stg_hist_transactional": {
-        "transactions_reconcile": lambda rows, warehouse: reconcile.missing_transactions(
-            warehouse.source(TRANSACTION), warehouse.accounts(), rows
-        ),
-        "fx_coverage": lambda rows, warehouse: business.currencies_without_rate(
-            warehouse.accounts(), rows, warehouse["fx_rates"]
-        ),
-    },
-    "fct_transactions": {
-        "converted_amounts_not_null": lambda rows, warehouse: business.unconverted_amounts(
-            warehouse["fct_account_balance"], rows
-        ),
-    },
-    "kpi_account": {
-        "deposits_reconcile": lambda rows, _: kpis.deposit_reconciliation(rows).where("NOT passed"),
-    },
-    "kpi_summary": {
-        "casa_ratio_bounds": lambda rows, _: kpis.shares_out_of_bounds(rows.where("kpi_name = 'CASA Ratio'")),
-        "all_kpis_present": lambda _, warehouse: kpis.kpi_presence(warehouse.kpis()).where("NOT passed"),
-    },
-}
 
+def _rule(name: str, model: str, record_id: str, violations: Violations) -> Check:
+    return Check(name, model, WHOLE_ROW, record_id, violations)
 
-def _unique(model: str, column: str) -> Check:
-    return Check("unique", model, column, lambda rows, _: generic.repeated_values(rows, column))
 
+def _no_row_where(name: str, model: str, column: str, fault: str) -> Check:
+    return Check(name, model, column, MODELS[model].key, lambda rows, _: rows.where(fault), f"count_if({fault})")
 
-def _not_null(model: str, column: str) -> Check:
-    return Check("not_null", model, column, lambda rows, _: generic.null_rows(rows, column))
 
+def _unique(model: str, column: str) -> Check:
+    return Check("unique", model, column, column, lambda rows, _: generic.repeated_values(rows, column))
+
+
+# The checks of Silver against the raw tables, which show what the incremental loads have missed.
+RECONCILIATIONS = (
+    _rule(
+        "accounts_reconcile",
+        "stg_account",
+        "missing_account_id",
+        lambda rows, warehouse: reconcile.missing_accounts(warehouse.source(ACCOUNT), rows),
+    ),
+    _rule(
+        "transactions_reconcile",
+        "stg_hist_transactional",
+        "missing_tran_id",
+        lambda rows, warehouse: reconcile.missing_transactions(
+            warehouse.source(TRANSACTION), warehouse.accounts(), rows
+        ),
+    ),
+)
+
+# The other checks that concern more than one column. Each is reported under one model.
+BUSINESS_RULES = (
+    _no_row_where("fx_rates_positive", "fx_rates", WHOLE_ROW, business.IS_NON_POSITIVE_RATE),
+    _no_row_where("no_negative_non_loan", "stg_account", WHOLE_ROW, business.IS_NEGATIVE_DEPOSIT),
+    _rule(
+        "scheme_matches_product",
+        "stg_account",
+        "account_id",
+        lambda rows, warehouse: business.scheme_mismatches(rows, warehouse["stg_product"]),
+    ),
+    _rule(
+        "fx_coverage",
+        "stg_hist_transactional",
+        "currency_code",
+        lambda rows, warehouse: business.currencies_without_rate(warehouse.accounts(), rows, warehouse["fx_rates"]),
+    ),
+    _rule(
+        "converted_amounts_not_null",
+        "fct_transactions",
+        "record_id",
+        lambda rows, warehouse: business.unconverted_amounts(warehouse["fct_account_balance"], rows),
+    ),
+    _rule(
+        "deposits_reconcile",
+        "kpi_account",
+        "'ALL'",
+        lambda rows, _: kpis.deposit_reconciliation(rows).where("NOT passed"),
+    ),
+    _rule(
+        "casa_ratio_bounds",
+        "kpi_summary",
+        "grain_value",
+        lambda rows, _: kpis.shares_out_of_bounds(rows.where("kpi_name = 'CASA Ratio'")),
+    ),
+    _rule(
+        "all_kpis_present",
+        "kpi_summary",
+        "kpi_code",
+        lambda _, warehouse: kpis.kpi_presence(warehouse.kpis()).where("NOT passed"),
+    ),
+)
 
-def _declared_checks() -> Iterator[Check]:
+
+def _column_checks() -> Iterator[Check]:
     for model in MODELS.values():
         if model.key:
             yield _unique(model.name, model.key)
-            yield _not_null(model.name, model.key)
-    yield _not_null("fx_rates", "rate_to_npr")
+            yield _no_row_where("not_null", model.name, model.key, f"{model.key} IS NULL")
+    yield _no_row_where("not_null", "fx_rates", "rate_to_npr", "rate_to_npr IS NULL")
     for rule in ACCEPTED_VALUES:
-        yield Check("accepted_values", rule.model, rule.column, rule.violations)
+        yield Check("accepted_values", rule.model, rule.column, "bad_value", rule.violations, rule.tally)
     for rule in RELATIONSHIPS:
-        yield Check("relationships", rule.model, rule.column, rule.violations)
-    for model_name, rules in BUSINESS_RULES.items():
-        for name, violations in rules.items():
-            yield Check(name, model_name, WHOLE_ROW, violations)
+        yield Check("relationships", rule.model, rule.column, "record_id", rule.violations)
 
 
-CHECKS = tuple(_declared_checks())
+CHECKS = (*_column_checks(), *RECONCILIATIONS, *BUSINESS_RULES)
 
 # The number of violations that each check found.
 Failures = dict[Check, int]
 
 
-def check_model(warehouse: Warehouse, name: str) -> Failures:
-    """Run every check of one model, all in one Spark query."""
-    rows = warehouse[name]
-    checks = [check for check in CHECKS if check.model == name]
-    return generic.count_violations({check: check.violations(rows, warehouse) for check in checks})
+def checks_of(models: Collection[str]) -> list[Check]:
+    """The checks that are reported under the named models."""
+    return [check for check in CHECKS if check.model in models]
+
 
+@sampling_once()
+def run_checks(warehouse: Warehouse, checks: Sequence[Check] = CHECKS) -> Failures:
+    """Run checks as one Spark query per model, side by side. A check that fails stops no other."""
 
-def run_checks(warehouse: Warehouse, models: Iterable[str] = tuple(MODELS)) -> Failures:
-    """Check the given models side by side. A check that fails stops no other."""
-    results = concurrently(warehouse.spark, partial(check_model, warehouse), models)
-    return {check: found for failures in results for check, found in failures.items()}
+    def check_model(name: str) -> Failures:
+        rows, own = warehouse[name], [check for check in checks if check.model == name]
+        violations = {check: check.violations(rows, warehouse) for check in own if not check.tally}
+        return generic.count_violations(violations, rows, {check: check.tally for check in own if check.tally})
+
+    found = ChainMap(*concurrently(warehouse.spark, check_model, dict.fromkeys(check.model for check in checks)))
+    return {check: found[check] for check in checks}
 
 
 def report_table(warehouse: Warehouse) -> Table:
-    """Where the results of the latest checks are stored."""
-    return warehouse.table_in("quality", "check_report")
+    """Where the latest result of each check is stored."""
+    return warehouse.table_in("quality", "check_report", ["check_name", "model", "column_name"])
 
 
-def store_report(warehouse: Warehouse, failures: Failures) -> None:
-    """Replace the report with one row per check that was run."""
-    rows = [
-        (check.name, check.model, check.column, found, "FAIL" if found else "PASS") for check, found in failures.items()
-    ]
+def as_report(spark: SparkSession, failures: Failures) -> DataFrame:
+    """One row per check, with its `failures` and its `status`."""
+    rows = [(*check[:3], found, "FAIL" if found else "PASS") for check, found in failures.items()]
     schema = "check_name string, model string, column_name string, failures bigint, status string"
-    report_table(warehouse).replace(literal_table(warehouse.spark, rows, schema))
+    return literal_table(spark, rows, schema)
+
+
+def store_report(warehouse: Warehouse, failures: Failures) -> None:
+    """Enter the results in the report. Checks that were not run keep their rows."""
+    report_table(warehouse).upsert(as_report(warehouse.spark, failures))

@@ -5,6 +5,7 @@ amount, date or time in it cannot be read, and otherwise OK. Nothing is trimmed,
 is null. Spark's CSV reader is not used, as it repairs broken quoting and accepts loose formats.
 """
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 
 from cofferlake.functions.dates import moment
 from cofferlake.functions.parsing import parse, split_quoted, unquote
-from cofferlake.operators.frames import cached
-from cofferlake.operators.joins import join_spread
+from cofferlake.operators.frames import cached, union_all
+from cofferlake.operators.joins import join_spread, narrow_to
 from cofferlake.sources.bronze import Bronze
 from cofferlake.sources.declarations import LANDED_AT, LOAD_TIME, Field, RawTable
-from cofferlake.sources.tables import Step
+from cofferlake.sources.tables import BeforePublish
 from cofferlake.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of the text files at a path, with its `file_name` and a distinct `line_id`."""
@@ -68,18 +71,35 @@ def parse_by_header(lines: DataFrame, declared: RawTable, load_time: datetime) -
     return _typed(matched, texts).withColumns(defaults).drop("_names", "_fields")
 
 
-def store_lines(bronze: Bronze, declared: RawTable, parsed: DataFrame, load_time: datetime) -> None:
-    """Append the readable lines to Bronze as rows that landed at `load_time`, and quarantine the others.
+def load_files(
+    bronze: Bronze, parsed: Mapping[RawTable, DataFrame], load_time: datetime, then: BeforePublish | None = None
+) -> DataFrame:
+    """Add the readable lines of new files to Bronze, as landed at `load_time`, and quarantine their other lines.
+
+    A file is known by its table and its name, whatever the time of the load. Returns, and logs under the
+    next `load_no`, each `table_name` and `file_name` offered, with the `status` LOADED or SKIPPED.
 
-    A load is known by its time: repeating it, or finishing it after a stop, stores nothing twice.
+    Args:
+        then: Called with that report once the lines are stored. The load is logged only if it returns.
     """
-    step = Step("files", load_time.isoformat(timespec="microseconds"))
-    values = [field.name for field in declared.delivered_fields]
-    landed = parsed.withColumns({"line": F.expr("IF(status = 'OK', NULL, line)"), LANDED_AT: moment(load_time)})
-    with cached(landed) as rows:
-        readable = rows.where("status = 'OK'").select("line_id", "file_name", *values, LANDED_AT)
-        bronze.file_rows(declared).append(readable, step)
-        bronze.unreadable_lines(declared).append(rows.where("status <> 'OK'").drop(*values), step)
+    log = bronze.file_log()
+    offered = union_all(
+        _store_new_files(bronze, declared, lines, load_time).selectExpr(f"'{declared.name}' AS table_name", "file_name")
+        for declared, lines in parsed.items()
+    )
+    earlier = log.read() if log.exists() else offered.limit(0).selectExpr("*", "0 AS load_no", "'' AS status")
+    load_no = (earlier.agg(F.max("load_no")).first()[0] or 0) + 1
+    report = offered.join(earlier.where("status = 'LOADED'"), offered.columns, "left").select(
+        F.lit(load_no).alias("load_no"),
+        moment(load_time).alias("load_time"),
+        *offered.columns,
+        F.expr("IF(status IS NULL, 'LOADED', 'SKIPPED') AS status"),
+    )
+    log.append(report, before_publish=then)
+    logged = log.read().where(F.col("load_no") == load_no)
+    if skipped := logged.where("status = 'SKIPPED'").count():
+        logger.warning("load %d skipped %d files that were loaded before; see %s", load_no, skipped, log.path)
+    return logged
 
 
 def stored_lines(bronze: Bronze, declared: RawTable) -> DataFrame:
@@ -90,6 +110,25 @@ def stored_lines(bronze: Bronze, declared: RawTable) -> DataFrame:
     return readable.unionByName(unreadable, allowMissingColumns=True)
 
 
+def _store_new_files(bronze: Bronze, declared: RawTable, parsed: DataFrame, load_time: datetime) -> DataFrame:
+    """Give Bronze and the quarantine the lines of the files that each lacks, and return the names of all offered.
+
+    Each takes a file's lines in one write and is asked on its own, so a stop between the two loses nothing.
+    """
+    values = [field.name for field in declared.delivered_fields]
+    landed = parsed.withColumns({"line": F.expr("IF(status = 'OK', NULL, line)"), LANDED_AT: moment(load_time)})
+    with cached(landed) as rows:
+        offered = materialize(rows.select("file_name").distinct())
+        readable = rows.where("status = 'OK'").select("line_id", "file_name", *values, LANDED_AT)
+        unreadable = rows.where("status <> 'OK'").drop(*values)
+        for table, lines in ((bronze.file_rows(declared), readable), (bronze.unreadable_lines(declared), unreadable)):
+            if table.exists():
+                stored = materialize(narrow_to(table.read().select("file_name"), offered, "file_name").distinct())
+                lines = join_spread(lines, stored, ["file_name"], "left_anti")
+            table.append(lines)
+    return offered
+
+
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr(
         "monotonically_increasing_id() AS line_id",

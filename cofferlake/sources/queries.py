@@ -10,7 +10,7 @@ from cofferlake.incremental.schedule import CATCH_UP
 from cofferlake.operators.frames import literal_table
 from cofferlake.plans.adhoc import Data, open_warehouse
 from cofferlake.plans.warehouse import Warehouse
-from cofferlake.quality.suite import check_model
+from cofferlake.quality.suite import checks_of, run_checks
 from cofferlake.sources import lines
 from cofferlake.sources.bronze import Bronze
 from cofferlake.sources.database import Database
@@ -25,7 +25,7 @@ def ingest_transaction_files(spark: SparkSession, data: Data, load_time: datetim
     warehouse = open_warehouse(spark, data)
     bronze = Bronze(spark, warehouse.root)
     parsed = lines.parse_by_position(warehouse.source(TRANSACTION_LINES), TRANSACTION)
-    lines.store_lines(bronze, TRANSACTION, parsed, load_time)
+    lines.load_files(bronze, {TRANSACTION: parsed}, load_time)
     return lines.stored_lines(bronze, TRANSACTION)
 
 
@@ -34,7 +34,7 @@ def ingest_defaults(spark: SparkSession, data: Data, load_time: datetime = CATCH
     warehouse = open_warehouse(spark, data)
     bronze = Bronze(spark, warehouse.root)
     parsed = lines.parse_by_header(warehouse.source(ACCOUNT_LINES), ACCOUNT, load_time)
-    lines.store_lines(bronze, ACCOUNT, parsed, load_time)
+    lines.load_files(bronze, {ACCOUNT: parsed}, load_time)
     return lines.stored_lines(bronze, ACCOUNT)
 
 
@@ -63,7 +63,7 @@ def load_rates(warehouse: Warehouse, path: str) -> DataFrame:
     Failed checks are logged. The rows stay, so that whoever keeps the file can see what is wrong.
     """
     replace(warehouse, source=with_rates_file(warehouse.spark, warehouse.source, path)).publish("fx_rates")
-    for check, found in check_model(warehouse, "fx_rates").items():
+    for check, found in run_checks(warehouse, checks_of(["fx_rates"])).items():
         if found:
             logger.warning("%s: check %s on %s found %d at fault", path, check.name, check.column, found)
     return warehouse["fx_rates"].selectExpr("*", "rate_to_npr > 0 AS is_positive")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cofferlake.operators.changes import column_changes
 from cofferlake.operators.joins import fits_broadcast, narrow_to, without_keys
+from cofferlake.sources.declarations import TIME
 from cofferlake.storage import Folder
 
 # Writes of fewer rows than this are small, and are merged into one when there are so many of them.
@@ -205,7 +206,7 @@ class Table:
         """Store rows in a new folder, and return the version with them added."""
         folder = _folder_prefix(version.number + 1) + uuid4().hex[:8]
         partition = [self.partitioned_by] if self.partitioned_by else []
-        marked = [name for name, kind in rows.dtypes if kind == ("string" if [name] == self.key[:1] else "timestamp_ntz")]
+        marked = [name for name, kind in rows.dtypes if kind == TIME or kind == "string" and name in self.key[:1]]
         seen = Observation()
         maxima = [F.max(name).cast("string").alias(name) for name in marked]
         rows = rows.observe(seen, F.count("*").alias("_rows"), *maxima)

@@ -22,8 +22,11 @@ def test_from_extracts_and_files_to_a_report(spark, run, tmp_path, capsys):
     assert run("ingest", "--source", tmp_path / "nowhere") == 1
     assert run("ingest", "--source", extracts) == 0
     assert run("load-files", "accounts", tmp_path / "accounts.csv") == 0
+    assert run("load-files", "accounts", tmp_path / "accounts.csv") == 0
+    assert "0 files loaded, 1 skipped" in capsys.readouterr().out
     assert run("seed", tmp_path / "rates.csv") == 0
-    assert run("run") == 0
+    assert run("run") == 1
+    assert "48 of 49 checks passed" in capsys.readouterr().out
     assert run("check", "--models", "stg_account") == 1
     assert "FAIL scheme_matches_product on stg_account.*: 1" in capsys.readouterr().out
     assert run("query", "currency_exposure", "--output", tmp_path / "report") == 0
@@ -34,9 +37,12 @@ def test_from_extracts_and_files_to_a_report(spark, run, tmp_path, capsys):
     with pytest.raises(SystemExit, match="no argument year"):
         run("query", "transaction_lookup", "year=2024")
     assert run("publish", "kpi_transactions", "--downstream") == 0
+    assert "kpi_summary" in capsys.readouterr().out
     assert run("superseded") == 0
     written_twice = [Path(line).parent.name for line in capsys.readouterr().out.split()]
-    assert written_twice == ["kpi_summary", "kpi_transactions", "fx_rates"]
+    assert written_twice == ["kpi_summary", "kpi_transactions", "loads", "check_report", "fx_rates"]
+    with pytest.raises(SystemExit, match="--source"):
+        run("purge", "2024-01-01", "--source", extracts)
 
 
 def test_a_streamed_warehouse_can_be_snapshotted_and_queried(run, tmp_path, capsys):

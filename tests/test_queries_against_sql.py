@@ -8,19 +8,20 @@ from types import SimpleNamespace
 
 import pytest
 
-import cofferlake
 from cofferlake.kpis.queries import kpi_lookup, kpi_summary
 from cofferlake.plans.adhoc import open_warehouse
 from cofferlake.storage import materialize
 from tests import bank
 from tests.compare import assert_matches_sql, plan_of, rows_of
 
+PACKAGES = "gold history incremental kpis learning plans quality reports silver sources streaming".split()
+
 
 def stated_queries():
-    for path in sorted(Path(cofferlake.__file__).parent.glob("*/queries.py")):
-        module = import_module(f"cofferlake.{path.parent.name}.queries")
+    for package in PACKAGES:
+        module = import_module(f"cofferlake.{package}.queries")
         for name, query in inspect.getmembers(module, inspect.isfunction):
-            if (path.parent / "sql" / f"{name}.sql").exists():
+            if (Path(module.__file__).parent / "sql" / f"{name}.sql").exists():
                 yield name, query
 
 
@@ -29,6 +30,7 @@ QUERIES = dict(stated_queries())
 # Between them, these take every way there is of dealing with a hot key.
 WITH_HOT_KEYS = (
     "account_statement",
+    "balance_movement_reconcile",
     "dq_bronze_constraints",
     "duplicate_postings",
     "history_backfill",

@@ -38,7 +38,7 @@ def test_transaction_files_join_bronze_once_and_bad_lines_are_quarantined(spark,
     bronze.ingest(source_of(spark, [transaction("T1")]), tables=[TRANSACTION])
     parsed = lines.parse_by_position(lines.read_lines(spark, str(tmp_path / "postings.csv")), TRANSACTION)
     for _ in range(2):
-        lines.store_lines(bronze, TRANSACTION, parsed, at(50))
+        lines.load_files(bronze, {TRANSACTION: parsed}, at(50))
 
     first, second = rows_of(bronze.read(TRANSACTION))
     assert first[0] == "T1"
@@ -49,6 +49,27 @@ def test_transaction_files_join_bronze_once_and_bad_lines_are_quarantined(spark,
     assert all(name.endswith("postings.csv") for name in values_of(quarantined, "file_name"))
 
 
+def test_new_files_load_at_any_time_and_known_ones_add_nothing_even_after_a_stop(spark, tmp_path, stopped_at, caplog):
+    def load(pattern, time):
+        parsed = lines.parse_by_position(lines.read_lines(spark, str(tmp_path / pattern)), TRANSACTION)
+        report = lines.load_files(bronze, {TRANSACTION: parsed}, time)
+        return {Path(name).stem: status for name, status in rows_of(report, "file_name", "status")}
+
+    bronze = Bronze(spark, str(tmp_path / "warehouse"))
+    for name in "abc":
+        # The broken last line is made up for the test.
+        (tmp_path / f"{name}.csv").write_text(f"{name},,,,,,,,,\n" * 2 + "broken\n")
+    assert load("a.csv", at(50)) == {"a": "LOADED"}
+    with stopped_at("bank_transaction_lines"):
+        load("b.csv", at(50))
+    assert load("b.csv", at(40)) == {"b": "LOADED"}
+    assert load("*.csv", at(60)) == {"a": "SKIPPED", "b": "SKIPPED", "c": "LOADED"}
+
+    assert "skipped 2 files" in caplog.text
+    assert values_of(bronze.read(TRANSACTION), "tran_id") == list("aabbcc")
+    assert values_of(bronze.unreadable_lines(TRANSACTION).read(), "line") == ["broken"] * 3
+
+
 def test_omitted_account_columns_get_defaults_and_empty_fields_do_not(spark, tmp_path, setting):
     (tmp_path / "short.csv").write_text("channel,account_id,account_id\nweb,A1,ignored\n")
     # The last two lines are broken on purpose.
