@@ -18,8 +18,13 @@ class Split:
     high: Split | bool
 
 
-def grow(features: np.ndarray, labels: np.ndarray, depth: int) -> Split | bool:
-    """Split until a node is pure, cannot be split, or is `depth` deep. Ties go to the earlier feature and to false."""
+def grow(features: np.ndarray, labels: np.ndarray, depth: int, leading: int = 0) -> Split | bool:
+    """Split until a node is pure, cannot be split, or is `depth` deep. Ties go to the earlier feature and to false.
+
+    Args:
+        leading: The first so many features divide the rows into kinds that follow different rules. They are
+            split on before any other, which a greedy search over few rows would not find out by itself.
+    """
     cuts = [
         (_impurity(labels[column <= threshold]) + _impurity(labels[column > threshold]), feature, float(threshold))
         for feature, column in enumerate(features.T)
@@ -28,9 +33,9 @@ def grow(features: np.ndarray, labels: np.ndarray, depth: int) -> Split | bool:
     ]
     if depth == 0 or not cuts or _impurity(labels) == 0:
         return bool(2 * labels.sum() > len(labels))
-    _, feature, threshold = min(cuts)
+    _, feature, threshold = min([cut for cut in cuts if cut[1] < leading] or cuts)
     low = features[:, feature] <= threshold
-    return Split(feature, threshold, *(grow(features[side], labels[side], depth - 1) for side in (low, ~low)))
+    return Split(feature, threshold, *(grow(features[side], labels[side], depth - 1, leading) for side in (low, ~low)))
 
 
 def decide(tree: Split | bool, row: Sequence[float]) -> bool:

@@ -17,6 +17,9 @@ from cofferlake.llm.html_blocks import UNMARKED, Block, text_blocks
 from cofferlake.llm.labelled_blocks import LABELLED_PAGES
 from cofferlake.llm.texts import per_text
 
+# The tree asks first what the markup says, and learns its own rules for each answer.
+MARKUP_FEATURES = 2
+
 
 class Features(NamedTuple):
     """What the tree sees of a block. `placement` is 1 inside the page's clearest container, -1 outside, 0 if none."""
@@ -58,7 +61,7 @@ def train_block_tree(pages: Iterable[Sequence[tuple[bool, Block]]] = LABELLED_PA
     for page in pages:
         features += block_features([block for _, block in page])
         labels += [keep for keep, _ in page]
-    return grow(np.array(features, float), np.array(labels, bool), depth)
+    return grow(np.array(features, float), np.array(labels, bool), depth, leading=MARKUP_FEATURES)
 
 
 def main_text(html: str, tree: Split | bool) -> str:
