@@ -54,7 +54,7 @@ class Packing:
     Attributes:
         capacity: The tokens of a full sequence.
         end_id: The id that closes every document.
-        hidden_size: The model's width h. Per layer, n tokens cost 12nh² in matrices and 2n²h in causal attention.
+        hidden_size: The model's width h. Per layer, n tokens cost 12nh² in matrices and n²h in causal attention.
         pool_sequences: About how many sequences are balanced against each other, and held in memory at once.
     """
 
@@ -63,9 +63,9 @@ class Packing:
     hidden_size: int = 1024
     pool_sequences: int = 1024
 
-    def cost(self, tokens: int) -> float:
-        """What a piece costs, in units of one token without attention."""
-        return tokens + tokens**2 / (6 * self.hidden_size)
+    def cost(self, tokens: int) -> int:
+        """What a piece costs, in multiplications per layer."""
+        return 12 * tokens * self.hidden_size**2 + tokens**2 * self.hidden_size
 
     def arrange(self, lengths: Sequence[int]) -> list[Piece]:
         """Lay out documents of these lengths in the fewest sequences that can hold them.
@@ -75,8 +75,8 @@ class Packing:
         """
         waiting = [(-length, document, 0) for document, length in enumerate(lengths)]
         heapify(waiting)
-        by_cost = [(0.0, sequence, self.capacity) for sequence in range(-(-sum(lengths) // self.capacity))]
-        too_full: list[tuple[int, float, int]] = []
+        by_cost = [(0, sequence, self.capacity) for sequence in range(-(-sum(lengths) // self.capacity))]
+        too_full: list[tuple[int, int, int]] = []
         pieces = []
         while waiting:
             negative_length, document, start = heappop(waiting)
