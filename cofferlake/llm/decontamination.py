@@ -4,8 +4,8 @@ A mask such as `1101111` is laid over the words at every position, and the words
 hashed. Equal hashes in a document and a benchmark item are a hit, even if the words under the zeros
 were replaced. The words around each hit are then compared one by one.
 
-The corpus is never shuffled: its seeds pass a broadcast Bloom filter of fixed greatest size while it is
-scanned, and only those that get through are joined to the benchmark's, which may be of any size.
+The search does not shuffle the corpus: its seeds pass a broadcast Bloom filter of fixed greatest size
+during the scan, and only those that get through are joined to the benchmark's, which may be of any size.
 """
 
 from dataclasses import dataclass
@@ -15,14 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cofferlake.llm.rows import document_key, unwrapped, wrapped
+from cofferlake.operators.bloom import sift
 from cofferlake.storage import materialize
 
-# The Bloom filter is a table of at most this many 64-bit blocks. Ten million seeds let 1% of strangers pass.
-FILTER_BLOCKS = 2**21
-
-_FILTER_BLOCK = f"seed & {FILTER_BLOCKS - 1}"
-_FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (40, 46, 52))
-
 
 def _ones(mask: str) -> list[int]:
     return [index for index, digit in enumerate(mask) if digit == "1"]
@@ -81,10 +76,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     item_seeds = materialize(
         _seeds(items, matching).selectExpr("seed", "item_id", needed, f"{_around(matching)} AS theirs").distinct()
     )
-    bloom = item_seeds.groupBy(F.expr(f"{_FILTER_BLOCK} AS block")).agg(F.expr(f"bit_or({_FILTER_BITS}) AS bits"))
+    texts = docs.select(document_key().alias("document"), _words().alias("words"))
     hits = (
-        _seeds(docs.select(document_key().alias("document"), _words().alias("words")), matching)
-        .join(F.broadcast(bloom), F.expr(f"block = ({_FILTER_BLOCK}) AND (({_FILTER_BITS}) & ~bits) = 0"), "left_semi")
+        sift(_seeds(texts, matching), item_seeds, "seed")
         .selectExpr("seed", "document", "at", f"{_around(matching)} AS ours")
         .join(item_seeds, "seed")
     )
@@ -114,7 +108,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _words() -> Column:
     """The words of `text`, each as a 32-bit hash."""
-    return F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), lambda word: F.hash(word))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.transform(words, lambda word: F.hash(word))
 
 
 def _seeds(texts: DataFrame, matching: Matching) -> DataFrame:

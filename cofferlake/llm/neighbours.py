@@ -89,7 +89,7 @@ class CurveIndex:
         return materialize(located.selectExpr("vec_id", "embedding", "curve", "coalesce(home, 0) AS home"))
 
     def tune(self, located: DataFrame) -> tuple[int, float]:
-        """The fewest blocks on either side of their homes at which sampled queries reach the recall, and that recall."""
+        """The least reach, in blocks on either side, at which sampled queries get the recall, and their recall."""
         sample = _drawn(located.where("curve = 0"), self.search.tuning_queries, self.search.seed)
         truth = exact_neighbours(self.vectors, sample.toArrow(), self.search.neighbours)
         true_blocks = self.entries.join(F.broadcast(truth), "vec_id").select("query_id", "rank", "curve", "block")
@@ -177,7 +177,8 @@ def _with_keys(vectors: DataFrame, curves: Curves) -> DataFrame:
     def keys(embeddings: pa.Array) -> pa.Array:
         return pa.array([list(map(bytes, row)) for row in curves.keys(_units(embeddings))], pa.list_(pa.binary()))
 
-    return vectors.select("*", F.posexplode_outer(F.arrow_udf(keys, "array<binary>")("embedding")).alias("curve", "key"))
+    per_curve = F.arrow_udf(keys, "array<binary>")("embedding")
+    return vectors.select("*", F.posexplode_outer(per_curve).alias("curve", "key"))
 
 
 def _merged(matches: DataFrame, count: int) -> DataFrame:

@@ -161,5 +161,6 @@ def _as_batch(pieces: Sequence[Piece], pool: Sequence[_Document], first_id: int)
     rows = []
     for sequence, offset, document, start, length in pieces:
         _, doc_id, ids = pool[document]
-        rows.append((doc_id, start, length, len(ids), first_id + sequence, offset, ids[start : start + length].tobytes()))
+        content = ids[start : start + length].tobytes()
+        rows.append((doc_id, start, length, len(ids), first_id + sequence, offset, content))
     return pa.record_batch(list(zip(*rows)), schema=_PIECES)

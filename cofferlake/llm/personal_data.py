@@ -131,7 +131,9 @@ RECOGNIZERS = (
         "address client host ip ipv login server",
         telltales=":",
     ),
-    Recognizer("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", _is_social_security_number, 0.3, "security social ssn taxpayer"),
+    Recognizer(
+        "ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", _is_social_security_number, 0.3, "security social ssn taxpayer"
+    ),
     Recognizer(
         "local_phone",
         r"(?<![\w+(])(?<![0-9][ .-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9])",

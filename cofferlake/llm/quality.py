@@ -24,7 +24,7 @@ _ROLL, _SCATTER = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Subwords:
-    """The features of a text, as numbers below `2**bits`. Case and punctuation are kept, as they tell junk from prose."""
+    """The features of a text, as numbers below `2**bits`. Case and punctuation count, as they betray junk."""
 
     bits: int = 18
     shortest: int = 2

@@ -51,7 +51,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 1
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write a new folder with one subfolder per shard, whose files hold consecutive slots, in the order of their names."""
+    """Write a new folder with one subfolder per shard, whose files hold its slots in the order of their names."""
     in_ranges = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_ranges.write.partitionBy("shard").parquet(path)
 
@@ -75,7 +75,8 @@ def _settle(counts: Mapping[int, int], owners: Sequence[int], capacities: Sequen
         for arc, left in waiting.items():
             shard = owners[(arc + steps) % len(owners)]
             if size := min(left, capacities[shard] - loads[shard]):
-                yield {"arc": arc, "first": counts[arc] - left, "size": size, "shard": shard, "first_slot": loads[shard]}
+                first = counts[arc] - left
+                yield {"arc": arc, "first": first, "size": size, "shard": shard, "first_slot": loads[shard]}
                 loads[shard] += size
                 waiting[arc] -= size
         waiting, steps = {arc: left for arc, left in waiting.items() if left}, steps + 1

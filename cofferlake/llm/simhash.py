@@ -93,7 +93,9 @@ def _with_keepers(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame
     return join_spread(prints, keepers, ["fingerprint"])
 
 
-def near_links(fingerprints: DataFrame, radius: int, tile_rows: int = TILE_ROWS, segments: int | None = None) -> DataFrame:
+def near_links(
+    fingerprints: DataFrame, radius: int, tile_rows: int = TILE_ROWS, segments: int | None = None
+) -> DataFrame:
     """Edges `(src, dst)` that connect distinct `fingerprints(fingerprint)` just as all pairs within `radius` do.
 
     Fingerprints with the same population counts form a cell, which is dealt into tiles of about

@@ -60,13 +60,15 @@ def _as_tiktoken(file: dict) -> tiktoken.Encoding | None:
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *[token[option] for token in added for option in ("single_word", "lstrip", "rstrip")],
     ]
-    if (model.get("type"), splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True) or any(extras):
+    kind = (model.get("type"), splitter.get("type"), splitter.get("use_regex"))
+    if kind != ("BPE", "ByteLevel", True) or any(extras):
         return None
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
     if merged != sorted(merged, key=model["vocab"].get):
         return None
     unprintable = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
     byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(unprintable, start=256))
-    ranks = {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in [*map(chr, byte_of), *merged]}
+    tokens = [*map(chr, byte_of), *merged]
+    ranks = {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in tokens}
     special = {token["content"]: token["id"] for token in added}
     return tiktoken.Encoding("byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
