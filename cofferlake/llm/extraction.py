@@ -6,6 +6,7 @@ Features", 2010). Those cannot tell a reader's comment from a paragraph, so the
 markup places a block. Pages are independent, and nothing is shuffled.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -22,7 +23,11 @@ MARKUP_FEATURES = 2
 
 
 class Features(NamedTuple):
-    """What the tree sees of a block. `placement` is 1 inside the page's clearest container, -1 outside, 0 if none."""
+    """What the tree sees of a block.
+
+    `placement` is 1 inside the page's clearest container, -1 outside, and 0 if it has none. `group_share`
+    is the unlinked words of the block's group, as a share of those of the page's wordiest group.
+    """
 
     furniture: bool
     placement: int
@@ -33,11 +38,16 @@ class Features(NamedTuple):
     next_link_density: float
     next_words: int
     heading: bool
+    group_share: float
 
 
 def block_features(blocks: Sequence[Block]) -> list[Features]:
     """The features of each block of one page. Beyond its ends lie blocks without words."""
     clearest = max((block.container for block in blocks if not block.furniture), default=UNMARKED)
+    weights = Counter()
+    for block in blocks:
+        weights[block.group] += 0 if block.furniture else block.words * (1 - block.link_density)
+    heaviest = max([1, *weights.values()])
     padded = [Block("", 0), *blocks, Block("", 0)]
     return [
         Features(
@@ -50,6 +60,7 @@ def block_features(blocks: Sequence[Block]) -> list[Features]:
             after.link_density,
             after.words,
             block.heading,
+            weights[block.group] / heaviest,
         )
         for before, block, after in zip(padded, blocks, padded[2:])
     ]

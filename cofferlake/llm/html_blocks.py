@@ -3,14 +3,16 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
-# HTML elements that start a new block, are headings, have no end tag, or hold nothing that is read as text.
+# HTML elements that start a block, group blocks, are headings, have no end tag, or hold nothing that is read as text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+GROUP_TAGS = frozenset("article aside body center div footer form header main nav section td".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset(
@@ -38,7 +40,8 @@ class Block(NamedTuple):
     """A run of text between block-level tags.
 
     `container` is how clearly its ancestors say that it is content: `UNMARKED`, `CONTENT` or `ARTICLE`.
-    `furniture` is whether they say that it is a menu, advert, comment or the like.
+    `furniture` is whether they say that it is a menu, advert, comment or the like. `group` numbers
+    the nearest element around it that groups blocks, such as a `div`.
     """
 
     text: str
@@ -47,6 +50,7 @@ class Block(NamedTuple):
     heading: bool = False
     container: int = UNMARKED
     furniture: bool = False
+    group: int = 0
 
 
 class _Scope(NamedTuple):
@@ -58,6 +62,7 @@ class _Scope(NamedTuple):
     heading: bool = False
     container: int = UNMARKED
     furniture: bool = False
+    group: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -83,6 +88,7 @@ class _BlockParser(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_words = 0
+        self._elements = count(1)
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
@@ -93,7 +99,8 @@ class _BlockParser(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         elif tag not in VOID_TAGS:
-            self._scopes.append(_enter(self._scopes[-1], tag, {name: value or "" for name, value in attrs}))
+            attributes = {name: value or "" for name, value in attrs}
+            self._scopes.append(_enter(self._scopes[-1], tag, attributes, next(self._elements)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -111,9 +118,8 @@ class _BlockParser(HTMLParser):
     def end_block(self):
         if words := "".join(self._parts).split():
             scope, density = self._scopes[-1], min(1.0, self._link_words / len(words))
-            self.blocks.append(
-                Block(" ".join(words), len(words), density, scope.heading, scope.container, scope.furniture)
-            )
+            markup = scope.heading, scope.container, scope.furniture, scope.group
+            self.blocks.append(Block(" ".join(words), len(words), density, *markup))
         self._parts, self._link_words = [], 0
 
     def _close(self, tag):
@@ -124,7 +130,7 @@ class _BlockParser(HTMLParser):
             self._open_tags[self._scopes.pop().tag] -= 1
 
 
-def _enter(outer: _Scope, tag: str, attributes: dict[str, str]) -> _Scope:
+def _enter(outer: _Scope, tag: str, attributes: dict[str, str], number: int) -> _Scope:
     container, furniture = outer.container, outer.furniture
     if tag in BLOCK_TAGS and tag not in ("html", "body"):
         names = {tag} if tag in HEADING_TAGS or not attributes else {tag, *_names(attributes)}
@@ -143,6 +149,7 @@ def _enter(outer: _Scope, tag: str, attributes: dict[str, str]) -> _Scope:
         heading=outer.heading or tag in HEADING_TAGS,
         container=container,
         furniture=furniture,
+        group=number if tag in GROUP_TAGS else outer.group,
     )
 
 

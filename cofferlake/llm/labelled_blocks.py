@@ -2,7 +2,7 @@
 
 Each row is `(belongs to the main text, block)`, in page order; a block's text only says what it stands for.
 The first pages mark their parts with elements or class names. The later ones do not, so that only the
-word counts and link densities of a block and its neighbours can tell.
+word counts and link densities of a block, its neighbours and its group can tell.
 """
 
 from cofferlake.llm.html_blocks import ARTICLE, CONTENT, Block
@@ -73,65 +73,83 @@ BRIEF_AMONG_TEASERS = [
 ]
 
 PLAIN_ESSAY = [
-    (False, Block("site name", 3)),
-    (False, Block("menu", 7, 0.86)),
-    (True, Block("title", 6, heading=True)),
-    (True, Block("paragraph", 88)),
-    (True, Block("short paragraph", 5)),
-    (True, Block("paragraph", 64, 0.14)),
-    (True, Block("subheading", 3, heading=True)),
-    (True, Block("paragraph", 120, 0.02)),
-    (True, Block("closing sentence", 9)),
-    (False, Block("link to the top", 3, 1.0)),
-    (False, Block("copyright line", 7)),
+    (False, Block("site name", 3, group=1)),
+    (False, Block("menu", 7, 0.86, group=1)),
+    (True, Block("title", 6, heading=True, group=2)),
+    (True, Block("paragraph", 88, group=2)),
+    (True, Block("short paragraph", 5, group=2)),
+    (True, Block("paragraph", 64, 0.14, group=2)),
+    (True, Block("subheading", 3, heading=True, group=3)),
+    (True, Block("paragraph", 60, 0.02, group=3)),
+    (True, Block("closing sentence", 9, group=3)),
+    (False, Block("link to the top", 3, 1.0, group=3)),
+    (False, Block("copyright line", 7, group=4)),
 ]
 
 TABLE_LAYOUT = [
-    (False, Block("date", 4)),
-    (False, Block("login prompt", 6, 0.33)),
-    (False, Block("menu heading", 1, heading=True)),
-    (False, Block("menu entry", 1, 1.0)),
-    (False, Block("menu entry of this page", 2)),
-    (False, Block("menu entry", 2, 1.0)),
-    (True, Block("opening paragraph", 24)),
-    (True, Block("paragraph", 37, 0.27)),
-    (False, Block("link to another story", 11, 0.82)),
-    (True, Block("paragraph", 49)),
-    (True, Block("quotation", 13)),
-    (True, Block("paragraph", 21)),
-    (False, Block("list of headlines", 42, 0.9)),
-    (False, Block("postal address", 12)),
-    (False, Block("visitor counter", 4)),
+    (False, Block("date", 4, group=1)),
+    (False, Block("login prompt", 6, 0.33, group=2)),
+    (False, Block("menu heading", 1, heading=True, group=3)),
+    (False, Block("menu entry", 1, 1.0, group=3)),
+    (False, Block("menu entry of this page", 2, group=3)),
+    (False, Block("menu entry", 2, 1.0, group=3)),
+    (True, Block("opening paragraph", 24, group=4)),
+    (True, Block("paragraph", 37, 0.27, group=4)),
+    (False, Block("link to another story", 11, 0.82, group=4)),
+    (True, Block("paragraph", 49, group=4)),
+    (True, Block("quotation", 13, group=5)),
+    (True, Block("paragraph", 21, group=4)),
+    (False, Block("list of headlines", 42, 0.9, group=6)),
+    (False, Block("postal address", 12, group=7)),
+    (False, Block("visitor counter", 4, group=7)),
 ]
 
 PLAIN_NOTE = [
-    (False, Block("menu", 5, 1.0, furniture=True)),
+    (False, Block("menu", 5, 1.0, furniture=True, group=1)),
     (True, Block("title", 4, heading=True)),
     (True, Block("the only paragraph", 19)),
-    (False, Block("copyright line", 9, furniture=True)),
+    (False, Block("copyright line", 9, furniture=True, group=2)),
 ]
 
 PLAIN_INTERVIEW = [
-    (False, Block("menu", 9, 1.0)),
-    (False, Block("slogan", 10)),
-    (True, Block("title", 8, heading=True)),
-    (True, Block("introduction", 35, 0.06)),
-    (True, Block("question", 7)),
-    (True, Block("short answer", 2)),
-    (True, Block("question", 11)),
-    (True, Block("answer", 67)),
-    (False, Block("sharing links", 5, 0.8)),
-    (False, Block("heading of further links", 2, heading=True)),
-    (False, Block("further link", 7, 1.0)),
-    (False, Block("legal links", 13, 0.46)),
+    (False, Block("cookie notice", 26, 0.08, group=1)),
+    (False, Block("menu", 9, 1.0, group=2)),
+    (False, Block("advert", 12, group=3)),
+    (True, Block("title", 13, heading=True, group=4)),
+    (True, Block("introduction", 75, 0.06, group=4)),
+    (True, Block("question", 7, group=4)),
+    (True, Block("short answer", 2, group=4)),
+    (True, Block("question", 11, group=4)),
+    (True, Block("answer", 97, group=4)),
+    (False, Block("sharing links", 5, 0.8, group=4)),
+    (False, Block("commenter's name", 3, 0.33, group=5)),
+    (False, Block("comment", 44, group=5)),
+    (False, Block("commenter's name", 3, group=6)),
+    (False, Block("comment", 17, group=6)),
+    (False, Block("heading of further links", 2, heading=True, group=7)),
+    (False, Block("further link", 7, 1.0, group=7)),
+    (False, Block("legal links", 13, 0.46, group=8)),
+]
+
+PARAGRAPHS_AS_BOXES = [
+    (False, Block("menu", 6, 1.0, group=1)),
+    (False, Block("slogan", 7, group=2)),
+    (False, Block("breadcrumbs", 5, 0.8, group=3)),
+    (True, Block("title", 5, heading=True, group=4)),
+    (True, Block("paragraph", 52, group=5)),
+    (True, Block("short paragraph", 14, group=6)),
+    (True, Block("long paragraph", 130, 0.03, group=7)),
+    (True, Block("paragraph", 36, group=8)),
+    (True, Block("paragraph", 28, 0.11, group=9)),
+    (True, Block("one sentence", 8, group=10)),
+    (True, Block("last paragraph", 57, group=11)),
+    (False, Block("copyright line", 8, group=12)),
 ]
 
 LINK_DIRECTORY = [
-    (False, Block("heading", 2, heading=True)),
     (False, Block("link", 4, 1.0)),
-    (False, Block("caption", 8)),
-    (False, Block("link", 5, 1.0)),
-    (False, Block("caption", 14)),
+    (False, Block("link with a date", 8, 0.62)),
+    (False, Block("link", 25, 1.0)),
     (False, Block("page numbers", 10, 0.9)),
 ]
 
@@ -148,6 +166,7 @@ LABELLED_PAGES = [
     TABLE_LAYOUT,
     PLAIN_NOTE,
     PLAIN_INTERVIEW,
+    PARAGRAPHS_AS_BOXES,
     LINK_DIRECTORY,
     BARE_SENTENCE,
     BARE_PARAGRAPH,

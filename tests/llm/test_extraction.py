@@ -32,8 +32,9 @@ MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>"
         f"<article>{STORY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
         f"<div>Site</div>{MENU}<div>{STORY}</div>{MENU}<div>All rights reserved.</div>",
         f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/>Back to the top</a></table>",
+        f"<div><p>{ASIDE[:150]}</div>{MENU}<div>{STORY}</div><div><b>A reader</b><p>{ASIDE[:150]}</div>{MENU}",
     ],
-    ids=["elements", "comments", "classes", "form", "wrappers", "own header", "unmarked", "table"],
+    ids=["elements", "comments", "classes", "form", "wrappers", "own header", "unmarked", "table", "unmarked comment"],
 )
 def test_only_the_story_is_kept_in_any_layout(page):
     assert main_text(page, TREE) == f"A short title\n\n{FIRST}\n\nYes.\n\n{SECOND}"
