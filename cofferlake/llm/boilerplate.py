@@ -31,8 +31,14 @@ def boilerplate_lines(docs: DataFrame, host: str, max_ratio: float, min_pages: i
     return shares.where(F.col("ratio") > max_ratio)
 
 
-def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
-    """Take the `boilerplate_lines` of each host out of `text`, and add their number as `removed_lines`.
+def drop_boilerplate(
+    docs: DataFrame,
+    host: str = "source",
+    max_ratio: float = 0.01,
+    min_pages: int = 3,
+    count_as: str | None = "removed_lines",
+) -> DataFrame:
+    """Take the `boilerplate_lines` of each host out of `text`, and add their number as `count_as`, unless that is None.
 
     Lines end at a line feed and are compared without the spaces, tabs and carriage returns around them.
     Blank lines and all others stay as they are, in order. Every row stays, even if no line of it does.
@@ -54,11 +60,8 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0
     marked = join_spread(pages, lists, ["site"], "left").select(
         "row", F.zip_with("lines", _hashes(F.col("lines")), unless_listed).alias("lines")
     )
-    return unwrapped(
-        marked,
-        text=F.array_join("lines", "\n"),
-        removed_lines=F.coalesce(F.array_size(F.filter("lines", F.isnull)), F.lit(0)),
-    )
+    removed = F.coalesce(F.array_size(F.filter("lines", F.isnull)), F.lit(0))
+    return unwrapped(marked, text=F.array_join("lines", "\n"), **({count_as: removed} if count_as else {}))
 
 
 def _site(host: str) -> Column:

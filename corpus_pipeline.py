@@ -12,7 +12,7 @@ from cofferlake.llm.decontamination import drop_contaminated
 from cofferlake.llm.quality import drop_low_quality
 from cofferlake.llm.queries import quality_model, read_table, training_pieces
 from cofferlake.llm.simhash import drop_near_duplicates
-from cofferlake.storage import materialize
+from cofferlake.storage import Relay
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a source repeats on many of its documents, and count the characters anew."""
-    return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
+    return drop_boilerplate(docs, count_as=None).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each one's result is written as Parquet to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`. Each result is Parquet in the shared folder until the next is written."""
+    docs, relay = read_table(spark, sf_dir, "documents"), Relay()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = relay.materialize(stage(spark, docs, sf_dir))
     return docs

@@ -10,8 +10,8 @@ from cofferlake.operators.frames import literal_table
 
 # Names that the operators use for their own columns while they work.
 WORKING_NAMES = (
-    "row document words seed site lines boilerplate first size position point arc nearest _salt _place a.b".split()
-)
+    "row document words seed site lines boilerplate first size position point arc nearest _salt _place _block _bits a.b"
+).split()
 
 
 def documents(spark, texts, ids=None):

@@ -23,7 +23,7 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     labels = [(doc_id, int(doc_id not in range(40, 60))) for doc_id in texts if doc_id % 4 != 1 and doc_id != 62]
     write_tables(spark, tmp_path, [*rows, rows[20], (None, prose(60, 65), "en", "other", 1)], labels, [(1, item)])
 
-    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").selectExpr("*", "'own' AS removed_lines", "'' AS score")
     columns, results = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, str(tmp_path)))
