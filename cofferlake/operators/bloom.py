@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # A filter has at most this many rows, each a block of 64 bits. Ten million keys let 1% of the others pass.
 MAX_BLOCKS = 2**21
 
+# With more keys than this, about half of the others pass, and sifting is not worth a scan of its own.
+MAX_USEFUL_KEYS = 32 * MAX_BLOCKS
+
 
 def sift(rows: DataFrame, members: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """All rows whose `key` is among the members', and a few others; `rows` is not shuffled.
@@ -16,3 +19,13 @@ def sift(rows: DataFrame, members: DataFrame, key: str, how: str = "left_semi")
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52))
     bloom = members.groupBy(F.expr(f"{block} AS _block")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     return rows.join(F.broadcast(bloom), F.expr(f"{block} = _block AND (({bits}) & ~_bits) = 0"), how)
+
+
+def separate(rows: DataFrame, members: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` is certainly not among the members', and all the others, as two scans of `rows`.
+
+    If there are too many members for that to pay, all rows are among the others.
+    """
+    if members.count() > MAX_USEFUL_KEYS:
+        return rows.limit(0), rows
+    return sift(rows, members, key, "left_anti"), sift(rows, members, key)

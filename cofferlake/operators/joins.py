@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofferlake.operators.bloom import sift
+from cofferlake.operators.bloom import separate, sift
 from cofferlake.operators.skew import SAMPLED_PER_SHARE, attach_hot, describe_hot_keys
 
 # Code tables have a limit of their own, as most rows share a few of their keys and would shuffle badly.
@@ -93,5 +93,5 @@ def without_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     taken = batch.select(*keys)
     if fits_broadcast(taken):
         return stored.join(F.broadcast(taken), list(keys), "left_anti")
-    doubtful = sift(stored, taken, keys[0])
-    return sift(stored, taken, keys[0], "left_anti").unionByName(doubtful.join(taken, list(keys), "left_anti"))
+    clear, doubtful = separate(stored, taken, keys[0])
+    return clear.unionByName(doubtful.join(taken, list(keys), "left_anti"))

@@ -76,8 +76,9 @@ def test_narrow_to_keeps_every_matching_row(spark, setting):
         assert values_of(narrow_to(stored, batch, "key"), "key") == ["003", "006"]
 
 
-@pytest.mark.parametrize("limit", ["10m", "-1"])
-def test_rows_are_taken_out_by_all_their_key_columns(spark, setting, limit):
+@pytest.mark.parametrize(("limit", "useful_keys"), [("10m", 1000), ("-1", 1000), ("-1", 10)])
+def test_rows_are_taken_out_by_all_their_key_columns(spark, setting, monkeypatch, limit, useful_keys):
+    monkeypatch.setattr("cofferlake.operators.bloom.MAX_USEFUL_KEYS", useful_keys)
     stored = spark.range(1000).selectExpr("string(id DIV 2) AS key", "id % 2 AS version")
     batch = stored.where("id % 3 = 0")
     with setting("spark.sql.autoBroadcastJoinThreshold", limit):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cofferlake.operators.frames import literal_table
 from cofferlake.sources import tables
 from cofferlake.sources.tables import Step, Table
-from cofferlake.storage import Folder, materialize, scratch_folder
+from cofferlake.storage import Folder, Relay, materialize, scratch_folder
 from tests.bank import at
 from tests.compare import plan_of, rows_of
 
@@ -168,6 +168,15 @@ def test_scratch_data_goes_to_new_folders_in_the_shared_space(spark):
     assert all(Path(shared).name in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_relay_keeps_only_its_latest_step(spark):
+    relay = Relay()
+    first = relay.materialize(spark.range(3))
+    spent = [Path(name.removeprefix("file://")) for name in first.inputFiles()]
+    assert all(path.exists() for path in spent)
+    second = relay.materialize(first.selectExpr("id + 1 AS id"))
+    assert rows_of(second) == [(1,), (2,), (3,)] and not any(path.exists() for path in spent)
+
+
 def test_a_cluster_must_name_its_shared_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
