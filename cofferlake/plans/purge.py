@@ -1,7 +1,8 @@
 """Deleting long-closed accounts from every layer, by the rules of the source system.
 
 Cards and transactions go with their account, and a customer goes with their last one. The rows leave the
-tables at once; the files that held them are then superseded, and go with the next retention job.
+tables at once; the files that held them are then superseded, and go with the next retention job. Logs,
+quarantined lines, stored check results and the tables that streams keep are not searched.
 """
 
 from datetime import datetime
