@@ -18,6 +18,8 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A warehouse build compiles more than the default 100 classes, most of them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Some years of month folders are listed sooner in place than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
