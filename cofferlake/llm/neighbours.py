@@ -25,7 +25,9 @@ from cofferlake.operators.dedup import first_per_key
 from cofferlake.operators.sequences import join_as_of
 from cofferlake.storage import materialize
 
-QUERIES_PER_GROUP = 2048
+# One matrix product compares about this many queries with at most this many vectors.
+QUERIES_PER_GROUP = 1024
+STRETCH_ROWS = 4096
 
 _MATCHES = "query_id long, vec_id long, score double"
 # Matrix products may round differently from call to call. Whatever is this close to a shortlist gets on it.
@@ -39,6 +41,7 @@ class Search:
     Attributes:
         neighbours: How many are returned per query.
         curves: The number of orderings, each through `axes` projected dimensions of `bits` bits (at most 16).
+            Each costs one more shuffle of the vectors, which is dearer than the wider windows that it saves.
         block_rows: The vectors of a block. A window is a query's own block and some on either side.
         fit_rows: The curves are centred and scaled on at most this many vectors, drawn by a hash of their ids.
         tuning_queries: Recall is measured on at most this many queries, drawn likewise.
@@ -46,7 +49,7 @@ class Search:
     """
 
     neighbours: int = 5
-    curves: int = 8
+    curves: int = 4
     axes: int = 16
     bits: int = 12
     block_rows: int = 512
@@ -106,17 +109,20 @@ class CurveIndex:
     def nearest(self, located: DataFrame, reach: int) -> DataFrame:
         """`(query_id, rank, vec_id, score)` of the best within `reach` blocks of each query's homes.
 
-        A block that many queries visit is copied, so that no group has much over `QUERIES_PER_GROUP`.
+        Wide windows are rounded outwards to stretches of several blocks, so that a query is sent to few groups.
+        A stretch that many queries visit is copied, so that no group has much over `QUERIES_PER_GROUP`.
         """
-        count = self.search.neighbours
-        last_block = (self.vectors.count() - 1) // self.search.block_rows
-        window = f"sequence(greatest(home - {reach}, 0), least(home + {reach}, {last_block}))"
-        visits = located.selectExpr("vec_id", "embedding", "curve", f"explode({window}) AS block")
-        copies = visits.groupBy("curve", "block").agg(F.expr(f"int(ceil(count(*) / {QUERIES_PER_GROUP})) AS copies"))
-        group = ["curve", "block", "copy"]
-        visitors = visits.join(copies, ["curve", "block"]).withColumn("copy", F.expr("pmod(hash(vec_id), copies)"))
+        count, block_rows = self.search.neighbours, self.search.block_rows
+        last_block = (self.vectors.count() - 1) // block_rows
+        width = max(1, min(reach // 3, STRETCH_ROWS // block_rows))
+        window = f"sequence(greatest(home - {reach}, 0) DIV {width}, least(home + {reach}, {last_block}) DIV {width})"
+        place, group = ["curve", "stretch"], ["curve", "stretch", "copy"]
+        visits = located.selectExpr("vec_id", "embedding", "curve", f"explode({window}) AS stretch")
+        copies = visits.groupBy(*place).agg(F.expr(f"int(ceil(count(*) / {QUERIES_PER_GROUP})) AS copies"))
+        visitors = visits.join(copies, place).withColumn("copy", F.expr("pmod(hash(vec_id), copies)"))
         members = (
-            self.entries.join(copies, ["curve", "block"])
+            self.entries.withColumn("stretch", F.expr(f"block DIV {width}"))
+            .join(copies, place)
             .withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
             .join(self.vectors, "vec_id")
         )
