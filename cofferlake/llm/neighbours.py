@@ -32,6 +32,8 @@ STRETCH_ROWS = 4096
 _MATCHES = "query_id long, vec_id long, score double"
 # Matrix products may round differently from call to call. Whatever is this close to a shortlist gets on it.
 _ROUNDING = 1e-9
+# Vectors of one direction all tie, so a shortlist can hold every pair of a group. It is scored in parts.
+_PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -217,7 +219,11 @@ def _best_matches(queries: pa.Table, block: pa.Table | pa.RecordBatch, count: in
     place = max(0, len(ids) - count)
     least = np.maximum(np.partition(rough, place, axis=1)[:, [place]], -1)
     rows, columns = np.nonzero(rough >= least - _ROUNDING)
-    scores = (left[rows] * right[columns]).sum(axis=1) / (left_lengths[rows] * right_lengths[columns])
+    scores = np.empty(len(rows))
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        pairs = slice(start, start + _PAIRS_AT_ONCE)
+        scores[pairs] = (left[rows[pairs]] * right[columns[pairs]]).sum(axis=1)
+    scores /= left_lengths[rows] * right_lengths[columns]
     order = np.lexsort((ids[columns], -scores, rows))
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
     return pa.record_batch([query_ids[rows[best]], ids[columns[best]], scores[best]], names)

@@ -63,6 +63,12 @@ def test_among_a_flood_of_copies_the_least_ids_are_nearest(spark):
     assert [row[2] for row in found] == [0, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
+def test_a_flood_of_vectors_of_one_direction_gives_neighbours_of_that_direction(spark):
+    vectors = table(spark, [(number, [3.0 * (number + 1), 4.0 * (number + 1)]) for number in range(600)])
+    found = rows_of(nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0")), "score")
+    assert found == [(1.0,)] * 300
+
+
 def test_unsound_vectors_take_no_part_and_all_of_a_few_are_returned(spark):
     unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]
     sound = [(0, [1.0, 0.0]), (1, [0.0, 1e-300]), (1, [0.0, 1e-300]), (2, [-1e300, 0.0])]
