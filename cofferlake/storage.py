@@ -49,10 +49,6 @@ class Folder:
         self._files.deleteOnExit(folder)
         return folder.toString()
 
-    def remove(self) -> None:
-        """Remove this folder and all in it. Only for one that `new_temporary_folder` has made."""
-        self._files.delete(self._path, True)
-
     def _child(self, name: str):
         return self._path_class(self._path, name)
 
@@ -77,25 +73,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of any executor, and tells Spark the true size.
     """
-    return _stored(rows, scratch_folder(rows.sparkSession))
+    return _Scratch(rows).rows
 
 
 class Relay:
     """`materialize` for the steps of a loop, each of which frees the scratch folder of the step before."""
 
     def __init__(self):
-        self._spent: Folder | None = None
+        self._latest: _Scratch | None = None
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Store `rows`. What the previous call returned cannot be read any more."""
-        folder = scratch_folder(rows.sparkSession)
-        stored = _stored(rows, folder)
-        if self._spent:
-            self._spent.remove()
-        self._spent = Folder(rows.sparkSession, folder)
-        return stored
+        spent, self._latest = self._latest, _Scratch(rows)
+        if spent:
+            spent.remove()
+        return self._latest.rows
+
 
+class _Scratch(Folder):
+    """Rows stored in a scratch folder that was made for them."""
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        path = scratch_folder(spark)
+        super().__init__(spark, path)
+        rows.write.parquet(f"{path}/rows")
+        self.rows = spark.read.schema(rows.schema).parquet(f"{path}/rows")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -65,6 +65,13 @@ def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, text, limit):
         assert broadcast_limit(spark) == limit
 
 
+def test_a_search_keeps_what_it_has_reached_when_its_levels_are_merged(spark, monkeypatch):
+    monkeypatch.setattr("cofferlake.operators.graph.MAX_LEVELS", 2)
+    ring = spark.range(4).selectExpr("id AS src", "(id + 1) % 4 AS dst")
+    reached = nearest_sources(ring, spark.range(1).selectExpr("id AS node"))
+    assert rows_of(reached) == [(node, node, 0) for node in range(4)]
+
+
 def test_narrow_to_keeps_every_matching_row(spark, setting):
     stored = spark.range(1000).selectExpr("lpad(id, 3, '0') AS key")
     batch = literal_table(spark, [("003",), ("006",), ("006",), (None,)], "key string")
