@@ -19,6 +19,7 @@ from cofferlake.llm.sharding import assign_shards
 from cofferlake.llm.simhash import near_duplicate_groups
 from cofferlake.llm.texts import utf8
 from cofferlake.llm.tokens import Vocabulary
+from cofferlake.storage import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CORE_KINDS = ("email", "ip", "card", "phone")
@@ -112,7 +113,7 @@ def shard_manifest(spark: SparkSession, folder: str, shards: int = 16) -> DataFr
     entries = read_table(spark, folder, "documents").select(
         "doc_id", (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
     )
-    return assign_shards(entries, "doc_id", shards).selectExpr(
+    return assign_shards(materialize(entries), "doc_id", shards).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 

@@ -26,7 +26,8 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 1
 
     Null is a key like any other. Rows with one key start at the same node and overflow like other rows,
     in an order that follows from their content, so the result does not depend on how they are partitioned.
-    What is collected and broadcast is bounded by `shards` times `virtual_nodes`.
+    What is collected and broadcast is bounded by `shards` times `virtual_nodes`. The rows are read twice,
+    so store them first if they are dear to compute.
 
     Args:
         slack: By what share a shard may exceed the mean, which lets more keys stay at their own node.
