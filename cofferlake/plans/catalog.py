@@ -33,6 +33,7 @@ class Model:
     Attributes:
         is_view: Whether it is computed whenever it is read, instead of being stored.
         partitioned_by: The column, if any, that readers mostly filter on. It must be the last.
+        marked: The columns whose greatest values incremental loads go by.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Model:
     parents: Sequence[str] = ()
     is_view: bool = False
     partitioned_by: str | None = None
+    marked: Sequence[str] = ()
 
 
 MODELS: dict[str, Model] = {}
@@ -103,7 +105,7 @@ def stg_product(warehouse: Warehouse) -> DataFrame:
     return products.stage(warehouse.source(PRODUCT))
 
 
-@model("silver", key="account_id", parents=["stg_product"])
+@model("silver", key="account_id", parents=["stg_product"], marked=["lchg_time"])
 def stg_account(warehouse: Warehouse) -> DataFrame:
     """Each account at its latest state. This is the full load; scheduled runs merge into it."""
     return accounts.stage(warehouse.source(ACCOUNT), warehouse["stg_product"])
@@ -115,7 +117,7 @@ def stg_card(warehouse: Warehouse) -> DataFrame:
     return cards.stage(warehouse.source(CARD), warehouse.accounts(), warehouse.rules.as_of)
 
 
-@model("silver", key="tran_id", parents=["stg_account"])
+@model("silver", key="tran_id", parents=["stg_account"], marked=["tran_id", "created_date"])
 def stg_hist_transactional(warehouse: Warehouse) -> DataFrame:
     """Each transaction at its latest version. This is the full load; scheduled runs append to it."""
     return transactions.stage(warehouse.source(TRANSACTION), warehouse.accounts(), warehouse.rules)

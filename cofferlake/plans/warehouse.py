@@ -41,11 +41,12 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """Where a model is stored."""
         model = MODELS[name]
-        return self.table_in(model.layer, name, [model.key] if model.key else [], model.partitioned_by)
+        key = [model.key] if model.key else []
+        return self.table_in(model.layer, name, key, partitioned_by=model.partitioned_by, marked=model.marked)
 
-    def table_in(self, layer: str, name: str, key: Sequence[str] = (), partitioned_by: str | None = None) -> Table:
-        """Any table of the warehouse, such as a history, a log or a quarantine."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}", key, partitioned_by)
+    def table_in(self, layer: str, name: str, key: Sequence[str] = (), **layout) -> Table:
+        """Any table of the warehouse, such as a history, a log or a quarantine. `layout` is passed on to `Table`."""
+        return Table(self.spark, f"{self.root}/{layer}/{name}", key, **layout)
 
     def is_stored(self, name: str) -> bool:
         """Whether a model has been written."""

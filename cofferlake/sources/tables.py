@@ -22,16 +22,15 @@ from itertools import count
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofferlake.operators.changes import column_changes
 from cofferlake.operators.joins import fits_broadcast, narrow_to, without_keys
-from cofferlake.sources.declarations import TIME
 from cofferlake.storage import Folder
 
-# Writes of fewer rows than this are small, and are merged into one when there are so many of them.
-SMALL_WRITE_ROWS = 1_000_000
+# Writes below this size are small, and are merged into one when there are so many of them.
+SMALL_WRITE_BYTES = 32 * 1024 * 1024
 MAX_SMALL_WRITES = 16
 
 # Called with the rows of a write when they are on disk but not yet visible. If it raises, the
@@ -52,7 +51,7 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
-    """A state of a table. `greatest` has, as text, the highest value written to its key and each time column."""
+    """A state of a table. `greatest` has, as text, the highest value written to each marked column."""
 
     number: int = 0
     schema: str = ""
@@ -73,13 +72,22 @@ class Table:
     """The table stored at `path`. Each file is sorted by the non-null `key` columns, so that searches skip most of it.
 
     Rows are kept in one folder per value of the column `partitioned_by`, and a filter on it opens no others.
+    The greatest values of the `marked` text and time columns are kept with each version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partitioned_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partitioned_by: str | None = None,
+        marked: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.partitioned_by = partitioned_by
+        self.marked = list(marked)
         self._files = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -104,7 +112,9 @@ class Table:
         return self._narrowed(version, self._scan(version, version.paths), batch) if version.number else batch.limit(0)
 
     def latest_time(self, column: str) -> datetime | None:
-        """The greatest value of a time column that upserts never lower; None if it has no value. It runs no job."""
+        """The greatest value written to a marked time column; None if there was none. It runs no job."""
+        if column not in self.marked:
+            raise ValueError(f"{column} is not a marked column of {self.path}")
         text = self._existing().greatest.get(column)
         return datetime.fromisoformat(text) if text else None
 
@@ -112,7 +122,7 @@ class Table:
         """Make `rows` the whole table. Their columns may differ from the stored ones."""
         latest = self._latest()
         empty = _Version(latest.number, _schema_of(rows), positions=latest.positions)
-        self._publish(self._write(empty, rows, before_publish))
+        self._publish(self._add(empty, rows, before_publish))
 
     def append(
         self,
@@ -125,14 +135,14 @@ class Table:
         if version := self._awaiting(rows, step):
             endings = tuple(f"/{self.partitioned_by}={value}" for value in replacing)
             kept = version.without([path for path in version.paths if path.endswith(endings)])
-            self._publish(self._tidied(self._write(kept, rows, before_publish)), step)
+            self._publish(self._tidied(self._add(kept, rows, before_publish)), step)
 
     def upsert(self, rows: DataFrame, step: Step | None = None, before_publish: BeforePublish | None = None) -> None:
         """Let each row replace the stored one with its key, or add it. Only files that lose a row are rewritten."""
         if not self.key or self.partitioned_by:
             raise ValueError(f"{self.path} must have a key, and no partitions, to upsert on")
         if version := self._awaiting(rows, step):
-            grown = self._write(version, rows, before_publish)
+            grown = self._add(version, rows, before_publish)
             written = self._scan(grown, grown.paths[len(version.paths) :])
             if version.paths and (touched := self._paths_with_keys(version, written)):
                 opened = {path.partition("/")[0] for path in touched}.intersection(version.paths) - touched
@@ -202,24 +212,29 @@ class Table:
             return version
         return self._write(version.without(version.small), self._scan(version, version.small))
 
-    def _write(self, version: _Version, rows: DataFrame, before_publish: BeforePublish | None = None) -> _Version:
-        """Store rows in a new folder, and return the version with them added."""
+    def _add(self, version: _Version, rows: DataFrame, before_publish: BeforePublish | None) -> _Version:
+        """`_write` rows that are new to the table, and raise its marks by them."""
+        grown = self._write(version, rows)
+        if not (before_publish or self.marked):
+            return grown
+        written, greatest = self._scan(grown, grown.paths[len(version.paths) :]), dict(version.greatest)
+        if before_publish:
+            before_publish(written)
+        if self.marked:
+            # An `Observation` would save this scan, but in Spark 4.1 it breaks ML models for the rest of the session.
+            maxima = written.selectExpr(*[f"string(max({name}))" for name in self.marked]).first()
+            greatest |= {name: max(text, greatest.get(name, "")) for name, text in zip(self.marked, maxima) if text}
+        return replace(grown, greatest=greatest)
+
+    def _write(self, version: _Version, rows: DataFrame) -> _Version:
+        """Store rows in a new folder, and return the version with that added."""
         folder = _folder_prefix(version.number + 1) + uuid4().hex[:8]
         partition = [self.partitioned_by] if self.partitioned_by else []
-        marked = [name for name, kind in rows.dtypes if kind == TIME or kind == "string" and name in self.key[:1]]
-        seen = Observation()
-        maxima = [F.max(name).cast("string").alias(name) for name in marked]
-        rows = rows.observe(seen, F.count("*").alias("_rows"), *maxima)
         ordered = rows.sortWithinPartitions(*partition, *self.key) if partition or self.key else rows
         ordered.write.parquet(f"{self.path}/{folder}", partitionBy=partition)
-
         paths = [f"{folder}/{name}" for name in self._files.names(f"{folder}/*=*")] if partition else [folder]
-        if before_publish:
-            before_publish(self._scan(version, paths))
-        found = {name: value for name, value in seen.get.items() if value is not None}
-        is_small = found.pop("_rows", 0) < SMALL_WRITE_ROWS and not partition
-        greatest = version.greatest | {name: max(text, version.greatest.get(name, "")) for name, text in found.items()}
-        return replace(version, paths=version.paths + paths, small=version.small + paths * is_small, greatest=greatest)
+        small = [folder] if not partition and self._files.size(folder) < SMALL_WRITE_BYTES else []
+        return replace(version, paths=version.paths + paths, small=version.small + small)
 
     def _publish(self, version: _Version, step: Step | None = None) -> None:
         positions = {**version.positions, step.writer: step.position} if step else version.positions

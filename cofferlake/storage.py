@@ -23,6 +23,10 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._child(name))

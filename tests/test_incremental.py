@@ -67,7 +67,7 @@ def test_an_old_id_that_returns_does_not_make_an_append_shuffle_the_table(spark,
     def ids(*bounds):
         return spark.range(*bounds).selectExpr("lpad(id, 6, '0') AS tran_id")
 
-    table = Table(spark, str(tmp_path), ["tran_id"])
+    table = Table(spark, str(tmp_path), ["tran_id"], marked=["tran_id"])
     table.append(ids(0, 100_000))
     batch = ids(7, 8).union(ids(99_900, 100_100))
     fresh = not_yet_stored(table, batch, keys_from=batch)

@@ -14,7 +14,7 @@ from tests.compare import plan_of, rows_of
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), ["key"])
+    return Table(spark, str(tmp_path / "table"), ["key"], marked=["key"])
 
 
 @pytest.fixture
@@ -97,7 +97,7 @@ def test_many_small_writes_are_merged_and_a_large_table_is_left_alone(
     def folders():
         return {Path(name).parent.name for name in table.read().inputFiles()}
 
-    monkeypatch.setattr(tables, "SMALL_WRITE_ROWS", 1000)
+    monkeypatch.setattr(tables, "SMALL_WRITE_BYTES", 10_000)
     expected = {str(number): number for number in range(stored_rows)}
     table.replace(frame(**expected))
     (original,) = folders()
@@ -127,7 +127,8 @@ def test_only_folders_of_earlier_versions_count_as_superseded(table, frame):
     assert seen_during_a_write == table.superseded_paths() == [f"{table.path}/{Path(first_file).parent.name}"]
 
 
-def test_the_latest_time_is_found_in_whichever_write_has_it(spark, table):
+def test_the_latest_time_is_found_in_whichever_write_has_it(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["key"], marked=["time"])
     for key, time, latest in [("a", None, None), ("b", at(5), at(5)), ("c", at(2), at(5)), ("d", None, at(5))]:
         table.append(literal_table(spark, [(key, time)], "key string, time timestamp_ntz"))
         assert table.latest_time("time") == latest
