@@ -44,6 +44,8 @@ class Matching:
             raise ValueError("a mask consists of ones and zeros, and starts and ends with a one")
         if self.min_item_words < self.shortest_mask:
             raise ValueError(f"no mask fits an item of {self.min_item_words} words")
+        if self.lead + self.window > 62:
+            raise ValueError("the words around a hit must fit 62 bits: use a shorter window or longer masks")
         placements = [
             {offset + index for index in _ones(mask)}
             for mask in self.masks
@@ -71,15 +73,19 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     `document_key`, and the word positions from the first to just after the last agreeing word.
     Repeated rows of either table count once. Null and empty texts overlap nothing.
     """
-    items = benchmark.select("item_id", _words().alias("words")).where(f"size(words) >= {matching.min_item_words}")
-    needed = f"least(size(words), {matching.window - matching.substitutions}) AS needed"
+    items = benchmark.select("item_id", _words(matching))
+    length = f"size(words) - {matching.lead}"
+    around = f"struct(at, slice(words, at + 1, {matching.lead + matching.window}) AS words)"
+    needed = f"least({length}, {matching.window - matching.substitutions})"
     item_seeds = materialize(
-        _seeds(items, matching).selectExpr("seed", "item_id", needed, f"{_around(matching)} AS theirs").distinct()
+        _seeds(items.where(f"{length} >= {matching.min_item_words}"), matching)
+        .selectExpr("seed", "item_id", f"{needed} AS needed", f"{around} AS theirs")
+        .distinct()
     )
-    texts = docs.select(document_key().alias("document"), _words().alias("words"))
+    texts = docs.select(document_key().alias("document"), _words(matching))
     hits = (
         sift(_seeds(texts, matching), item_seeds, "seed")
-        .selectExpr("seed", "document", "at", f"{_around(matching)} AS ours")
+        .selectExpr("seed", "document", "at", f"{around} AS ours")
         .join(item_seeds, "seed")
     )
     return _verified(hits, matching)
@@ -106,35 +112,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return unwrapped(wrapped(docs, document=document_key()).join(found, "document", "left_anti"))
 
 
-def _words() -> Column:
-    """The words of `text`, each as a 32-bit hash."""
+def _words(matching: Matching) -> Column:
+    """The `words` of `text`, each as a 32-bit hash, after `lead` nulls on which windows can start."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.hash(word))
+    padding = F.array_repeat(F.lit(None).cast("int"), matching.lead)
+    return F.concat(padding, F.transform(words, lambda word: F.hash(word))).alias("words")
 
 
 def _seeds(texts: DataFrame, matching: Matching) -> DataFrame:
     """A row for each position `at` and mask, with its `seed`. Generated code shares `words` among those rows."""
     hashes = [
-        f"xxhash64({number}, {', '.join(f'get(words, at + {index})' for index in _ones(mask))})"
+        f"xxhash64({number}, {', '.join(f'get(words, at + {matching.lead + index})' for index in _ones(mask))})"
         for number, mask in enumerate(matching.masks)
     ]
-    last = f"size(words) - {matching.shortest_mask}"
+    last = f"size(words) - {matching.lead + matching.shortest_mask}"
     positions = texts.selectExpr("*", f"explode(IF({last} >= 0, sequence(0, {last}), NULL)) AS at")
     return positions.selectExpr("*", f"explode(array({', '.join(hashes)})) AS seed")
 
 
-def _around(matching: Matching) -> str:
-    """A seed's position and the words of all windows that can hold it; null beyond the ends of the text."""
-    words = ", ".join(f"get(words, at + {step})" for step in range(-matching.lead, matching.window))
-    return f"struct(at, array({words}) AS words)"
-
-
 def _verified(hits: DataFrame, matching: Matching) -> DataFrame:
     """Compare the words around each hit as a bit set, and merge the windows that agree well enough."""
-    agreeing = " | ".join(
-        f"IF(ours.words[{index}] = theirs.words[{index}], {1 << index}L, 0L)"
-        for index in range(matching.lead + matching.window)
-    )
+    # Written out word by word, this would swell the scan's generated code beyond what the JVM compiles.
+    same = "zip_with(ours.words, theirs.words, (a, b) -> IF(a = b, 1L, 0L))"
+    agreeing = f"aggregate(reverse({same}), 0L, (bits, bit) -> 2 * bits + bit)"
     windows = ", ".join(f"agreeing & {(2**matching.window - 1) << start}L" for start in range(matching.lead + 1))
     return (
         hits.selectExpr("document", "item_id", "needed", "at", "at - theirs.at AS alignment", f"{agreeing} AS agreeing")
