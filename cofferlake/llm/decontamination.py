@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cofferlake.llm.rows import document_key, unwrapped, wrapped
 from cofferlake.operators.bloom import sift
+from cofferlake.operators.joins import without_keys
 from cofferlake.storage import materialize
 
 
@@ -109,7 +110,7 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents that overlap no benchmark item, unchanged."""
     found = materialize(find_overlaps(docs, benchmark, matching).select("document").distinct())
-    return unwrapped(wrapped(docs, document=document_key()).join(found, "document", "left_anti"))
+    return unwrapped(without_keys(wrapped(docs, document=document_key()), found, ["document"]))
 
 
 def _words(matching: Matching) -> Column:

@@ -10,7 +10,8 @@ from cofferlake.storage import materialize
 
 def document_key() -> Column:
     """A join key that is never null and tells apart documents whose ids are null or shared."""
-    return F.struct("doc_id", F.xxhash64("text").alias("digest"))
+    # With nullable fields, the key has the type of one read from Parquet, and joins to it without another shuffle.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("digest"))
 
 
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:

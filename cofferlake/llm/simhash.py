@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cofferlake.llm.rows import document_key, unwrapped, wrapped
 from cofferlake.llm.texts import chunks, per_text
+from cofferlake.operators.bloom import separate
 from cofferlake.operators.dedup import first_per_key
 from cofferlake.operators.graph import connected_components
 from cofferlake.operators.joins import join_spread
@@ -71,10 +72,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_groups`: one with the least id, even if rows or ids repeat."""
-    keepers = _with_keepers(docs, shingle_words, radius).where("document = keeper").select("document").distinct()
-    rows = first_per_key(wrapped(docs, document=document_key()), ["document"], [F.xxhash64(F.expr("string(row)"))])
-    return unwrapped(rows.join(keepers, "document", "left_semi"))
+    """Exactly one row of each of the `near_duplicate_groups`: one with the least id, even if rows or ids repeat.
+
+    Texts that a Bloom filter shows to be neither beaten nor repeated go straight through, without a shuffle.
+    """
+    contested = materialize(
+        _with_keepers(docs, shingle_words, radius)
+        .groupBy("document", F.expr("document = keeper AS stays"))
+        .count()
+        .where("count > 1 OR NOT stays")
+    )
+    clear, doubtful = separate(wrapped(docs, document=document_key()), contested, "document")
+    once_each = first_per_key(doubtful, ["document"], [F.xxhash64(F.expr("string(row)"))])
+    return unwrapped(clear.unionByName(once_each.join(contested.where("NOT stays"), "document", "left_anti")))
 
 
 def _with_keepers(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
