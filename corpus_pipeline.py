@@ -16,8 +16,9 @@ from cofferlake.storage import Relay
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the labelled ones, takes for junk."""
-    return drop_low_quality(docs, quality_model(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the documents that a classifier, learned from the folder's labelled ones, takes for junk."""
+    model = quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_low_quality(docs, model)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
