@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cofferlake.functions.dates import duration, moment
 from cofferlake.incremental.schedule import Run
 from cofferlake.operators.changes import column_changes, conform
+from cofferlake.operators.joins import narrow_to
 from cofferlake.plans.warehouse import Warehouse
 from cofferlake.silver import accounts, transactions
 from cofferlake.sources.declarations import ACCOUNT, TRANSACTION
@@ -119,8 +120,10 @@ def append_transactions(warehouse: Warehouse, run: Run, listeners: Sequence[List
     if _is_done(table, run):
         return
     selection = recent_transactions(warehouse, run)
-    batch = transactions.stage(selection.selected, warehouse.accounts(), warehouse.rules)
-    fresh = not_yet_stored(table, batch, keys_from=transactions.clean(selection.selected))
+    cleaned, owners = transactions.clean(selection.selected), warehouse.accounts().select("account_id")
+    if selection.mark:
+        owners = narrow_to(owners, cleaned, "account_id")
+    fresh = not_yet_stored(table, transactions.stage(selection.selected, owners, warehouse.rules), keys_from=cleaned)
     table.append(fresh, run.step, _notifier(listeners, warehouse, "stg_hist_transactional", run, selection))
 
 

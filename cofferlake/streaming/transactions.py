@@ -103,7 +103,7 @@ def maintain_monthly_kpis(stream: DataFrame, warehouse: Warehouse, every: str |
 
 
 def _daily_totals(warehouse: Warehouse) -> Table:
-    return warehouse.table_in("gold", "branch_daily_flows", ["branch_id", "flow_date"])
+    return warehouse.table_in("gold", "branch_daily_flows", ["flow_date", "branch_id"])
 
 
 def _monthly_totals(warehouse: Warehouse) -> Table:
