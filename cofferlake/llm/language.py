@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cofferlake.llm.rows import unwrapped, wrapped
-from cofferlake.llm.texts import CHUNK_CHARS, chunks, decoded, per_text, utf8
+from cofferlake.llm.texts import CHUNK_CHARS, chunks, decoded, for_python, per_text
 
 UNDETERMINED = "und"
 
@@ -59,7 +59,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000, max_languages: int = 1000)
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     top = (
         docs.where("lang IS NOT NULL")
-        .select(F.col("lang").cast("string"), utf8("text").alias("text"))
+        .select(F.col("lang").cast("string"), for_python("text").alias("text"))
         .mapInArrow(count, "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cofferlake.llm.texts import decoded, utf8
+from cofferlake.llm.texts import decoded, for_python
 from cofferlake.llm.tokens import Vocabulary
 
 _ID_TYPE = np.dtype("<u4")
@@ -125,7 +125,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
                 yield _as_batch(pieces[index : index + _PIECES_PER_BATCH], pool, first_id)
             used += pieces[-1].sequence + 1
 
-    texts = docs.select(F.spark_partition_id(), F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = docs.select(F.spark_partition_id(), F.col("doc_id").cast("long"), for_python("text").alias("text"))
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(_PIECES))
 
 

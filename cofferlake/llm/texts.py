@@ -4,12 +4,13 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 CHUNK_CHARS = 2**19
+BATCH_BYTES = "8m"
 
 _SPACE = re.compile(r"[\x20\x09-\x0D]")
 
@@ -19,6 +20,17 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def for_python(column: str) -> Column:
+    """A text column as `utf8`, to be handed to Python.
+
+    A batch is held several times outside the JVM's heap, so this sets the session's limit on Arrow batches
+    to `BATCH_BYTES`, unless one was chosen. No result depends on it.
+    """
+    settings, name = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings.set(name, settings.get(name, BATCH_BYTES))
+    return utf8(column)
+
+
 def decoded(texts: pa.Array) -> Iterator[str]:
     """The values of a `utf8` column, one at a time. Bytes that are not UTF-8 become U+FFFD."""
     return (text.as_py().decode(errors="replace") for text in texts)
@@ -32,7 +44,7 @@ def per_text(function: Callable[[str], object], result_type: str, column: str) -
     def on_batch(texts: pa.Array) -> pa.Array:
         return pa.array([function(text) for text in decoded(texts)], arrow_type)
 
-    return F.arrow_udf(on_batch, spark_type)(utf8(column))
+    return F.arrow_udf(on_batch, spark_type)(for_python(column))
 
 
 def chunks(text: str) -> Iterator[str]:
