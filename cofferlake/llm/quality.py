@@ -113,14 +113,15 @@ def fit(examples: Sequence[tuple[str, int]], training: Training = Training()) ->
     embeddings = np.zeros((2**training.subwords.bits, training.dimensions), np.float32)
     weights = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    bags = [_bag(text, training.subwords) for text, _ in examples]
     order = [index for _ in range(training.epochs) for index in random.permutation(len(examples))]
     for step, index in enumerate(order):
-        (features, shares), rate = bags[index], training.learning_rate * (1 - step / len(order))
+        (text, label), rate = examples[index], training.learning_rate * (1 - step / len(order))
+        # Features take six times the memory of their text, so they are worked out anew in each epoch.
+        features, shares = _bag(text, training.subwords)
         vectors = embeddings.take(features, axis=0)
         average = shares @ vectors
         error = _softmax(average @ weights + bias)
-        error[examples[index][1]] -= 1
+        error[label] -= 1
         if features.size:
             # Dividing by the shares' squared length moves the average of a long text as far as that of a short one.
             embeddings[features] = vectors - np.outer(shares / (shares @ shares), rate * weights @ error)
