@@ -6,6 +6,7 @@ were replaced. The words around each hit are then compared one by one.
 
 The search does not shuffle the corpus: its seeds pass a broadcast Bloom filter of fixed greatest size
 during the scan, and only those that get through are joined to the benchmark's, which may be of any size.
+The seeds of a passage that very many documents quote are salted, and copies of an item are searched for once.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cofferlake.llm.rows import document_key, unwrapped, wrapped
 from cofferlake.operators.bloom import sift
-from cofferlake.operators.joins import without_keys
+from cofferlake.operators.joins import fits_broadcast, without_keys
+from cofferlake.operators.skew import share_count
 from cofferlake.storage import materialize
 
 
@@ -84,20 +86,21 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
         .distinct()
     )
     texts = docs.select(document_key().alias("document"), _words(matching))
-    hits = (
-        sift(_seeds(texts, matching), item_seeds, "seed")
-        .selectExpr("seed", "document", "at", f"{around} AS ours")
-        .join(item_seeds, "seed")
-    )
-    return _verified(hits, matching)
+    sifted = sift(_seeds(texts, matching), item_seeds, "seed").selectExpr("seed", "document", "at", f"{around} AS ours")
+    return _verified(_hits(sifted, item_seeds), matching)
 
 
 def with_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add `contaminated`, the number of items overlapped as `n_items`, and `longest_overlap` in words (0 if none)."""
+    """Add `contaminated`, the number of items overlapped as `n_items`, and `longest_overlap` in words (0 if none).
+
+    An id that comes with several wordings counts as that many items.
+    """
     found = materialize(
-        find_overlaps(docs, benchmark, matching)
+        find_overlaps(docs, _wordings(benchmark, matching), matching)
+        .groupBy("document", "item_id")
+        .agg(F.expr("max(end - start) AS longest"))
         .groupBy("document")
-        .agg(F.expr("count(DISTINCT struct(item_id)) AS n_items"), F.expr("max(end - start) AS longest_overlap"))
+        .agg(F.expr("sum(item_id.copies) AS n_items"), F.expr("max(longest) AS longest_overlap"))
     )
     return unwrapped(
         wrapped(docs, document=document_key()).join(found, "document", "left"),
@@ -109,10 +112,19 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents that overlap no benchmark item, unchanged."""
-    found = materialize(find_overlaps(docs, benchmark, matching).select("document").distinct())
+    found = materialize(find_overlaps(docs, _wordings(benchmark, matching), matching).select("document").distinct())
     return unwrapped(without_keys(wrapped(docs, document=document_key()), found, ["document"]))
 
 
+def _wordings(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """One item for all that have the same words. Its `item_id` is a `digest` of those, and the number of `copies`."""
+    return (
+        benchmark.groupBy(_words(matching))
+        .agg(F.min("text").alias("text"), F.expr("count(DISTINCT struct(item_id)) AS copies"))
+        .selectExpr("struct(xxhash64(words) AS digest, copies) AS item_id", "text")
+    )
+
+
 def _words(matching: Matching) -> Column:
     """The `words` of `text`, each as a 32-bit hash, after `lead` nulls on which windows can start."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -131,6 +143,25 @@ def _seeds(texts: DataFrame, matching: Matching) -> DataFrame:
     return positions.selectExpr("*", f"explode(array({', '.join(hashes)})) AS seed")
 
 
+def _hits(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Join on `seed`: by broadcast if the benchmark's fit, and otherwise with each hot seed spread over many tasks.
+
+    A seed is hot if it fills more than one share of the work, so the broadcast list has fewer rows than shares.
+    """
+    if fits_broadcast(item_seeds):
+        return seeds.join(F.broadcast(item_seeds), "seed")
+    stored = materialize(seeds)
+    share = stored.count() // share_count(seeds.sparkSession) + 1
+    hot = materialize(stored.groupBy("seed").agg(F.expr(f"int(ceil(count(*) / {share})) AS ways")).where("ways > 1"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        spread = rows.join(F.broadcast(hot), "seed", "left").fillna({"ways": 1})
+        return spread.withColumn("salt", F.expr(salt)).drop("ways")
+
+    copies = salted(item_seeds, "explode(sequence(0, ways - 1))")
+    return salted(stored, "pmod(hash(document, at), ways)").join(copies, ["seed", "salt"])
+
+
 def _verified(hits: DataFrame, matching: Matching) -> DataFrame:
     """Compare the words around each hit as a bit set, and merge the windows that agree well enough."""
     # Written out word by word, this would swell the scan's generated code beyond what the JVM compiles.

@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cofferlake.llm.decontamination import Matching, drop_contaminated, find_overlaps, with_contamination
+from cofferlake.llm.decontamination import Matching, _hits, drop_contaminated, find_overlaps, with_contamination
 from cofferlake.llm.queries import benchmark_contamination
 from tests.compare import plan_of, rows_of, values_of
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, stored, with_clashing_columns, words
@@ -57,6 +58,21 @@ def test_odd_rows_are_judged_each_by_its_own_text(spark):
     assert values_of(drop_contaminated(docs, items), "text") == ["", "clean", None]
 
 
+def test_a_flood_of_quotes_meets_a_flood_of_copies_of_an_item_without_pairing_them(spark):
+    item = F.lit(prose(20, seed=1))
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, item).alias("text"))
+    items = spark.range(50_000).select(F.col("id").alias("item_id"), F.concat(item, F.lit("?")).alias("text"))
+    counts = with_contamination(docs, items).groupBy("n_items", "longest_overlap").count()
+    assert rows_of(counts) == [(0, 0, 6000), (50_000, 20, 3000)]
+
+
+def test_a_seed_with_a_third_of_all_hits_is_spread_over_tasks(spark, nothing_fits_broadcast, many_partitions):
+    seeds = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS seed", "id AS document", "0 AS at")
+    hits = _hits(seeds, spark.range(30_000).toDF("seed"))
+    per_task = values_of(hits.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 30_000 and max(per_task) < 2500
+
+
 def test_either_table_may_be_empty(spark):
     assert with_contamination(documents(spark, []), benchmark(spark, [prose(20, 1)])).isEmpty()
     assert drop_contaminated(documents(spark, [prose(20, 1)]), benchmark(spark, [])).count() == 1
