@@ -40,10 +40,15 @@ class Curves:
 
     @classmethod
     def fit(cls, sample: np.ndarray, count: int, axes: int, bits: int, seed: int) -> "Curves":
-        """Draw the curves, centred on a sample of unit vectors and scaled to its spread."""
+        """Draw the curves, centred on a sample of unit vectors and scaled to its spread.
+
+        As far as there are dimensions, all their axes are at right angles, so that each curve misses other neighbours.
+        """
         random = np.random.default_rng(seed)
-        centre = sample.mean(axis=0)
-        projections = random.normal(size=(count, sample.shape[1], axes))
+        centre, dimensions = sample.mean(axis=0), sample.shape[1]
+        drawn = random.normal(size=(dimensions, axes * count))
+        upright = [np.linalg.qr(drawn[:, first : first + dimensions]).Q for first in range(0, axes * count, dimensions)]
+        projections = np.hstack(upright).reshape(dimensions, axes, count).transpose(2, 0, 1)
         spread = ((sample - centre) @ projections).std(axis=1, keepdims=True)
         return cls(centre, projections / np.maximum(spread, 1e-6), random.uniform(0, 0.25, (count, axes)), bits)
 

@@ -1,39 +1,42 @@
 """Approximate nearest neighbours by cosine, along shifted space-filling curves.
 
 Each curve orders all vectors by a Hilbert key. The orderings are range-partitioned and cut into blocks of
-equal size. On every curve a query is compared with a window of blocks around its own key, and what the
-windows find is merged and ranked by exact cosine.
+equal size. On every curve a query is compared with the key windows that neighbour it, and what they
+find is merged and ranked by exact cosine.
 
-How wide a window must be depends on the data: a few blocks if the vectors cluster, and a good share of the
-curve if they are spread evenly over many dimensions. So the width is not fixed, but set from the recall
-that a sample of the queries gets against brute force.
+The first window is the blocks around the query's own key, which is enough where vectors cluster. But a
+curve through many dimensions passes close to a point again and again, at keys far apart. So a query can
+also visit the sections of the curve that lie nearest to it. How much of either is needed depends on the
+data, and is set from the recall that a sample of the queries gets against brute force.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from cofferlake.llm.cosine import MATCHES, Tile, best_matches, in_parts, unit_rows
 from cofferlake.llm.hilbert import Curves
-from cofferlake.llm.rows import with_positions
-from cofferlake.operators.dedup import first_per_key
+from cofferlake.llm.rows import leading_per_key, with_positions
+from cofferlake.operators.joins import join_lookup
 from cofferlake.operators.sequences import join_as_of
-from cofferlake.storage import materialize
+from cofferlake.storage import Relay, materialize
 
-# One matrix product compares about this many queries with at most this many vectors.
-QUERIES_PER_GROUP = 1024
-STRETCH_ROWS = 4096
+# A task holds one stretch of a curve and queries that visit it: about this many numbers of each, at most.
+GROUP_VALUES = 2**22
+# A curve that would fit fewer tasks is still cut into so many stretches.
+MIN_STRETCHES = 8
+# The centres of a curve's sections go with every task, and have at most this many numbers together.
+CENTRE_VALUES = 2**18
 
-_MATCHES = "query_id long, vec_id long, score double"
-# Matrix products may round differently from call to call. Whatever is this close to a shortlist gets on it.
-_ROUNDING = 1e-9
-# Vectors of one direction all tie, so a shortlist can hold every pair of a group. It is scored in parts.
-_PAIRS_AT_ONCE = 4096
+# Directions are added up in whole multiples of this, so that the order of adding does not matter.
+_GRAIN = 2**-20
 
 
 @dataclass(frozen=True)
@@ -44,31 +47,88 @@ class Search:
         neighbours: How many are returned per query.
         curves: The number of orderings, each through `axes` projected dimensions of `bits` bits (at most 16).
             Each costs one more shuffle of the vectors, which is dearer than the wider windows that it saves.
-        block_rows: The vectors of a block. A window is a query's own block and some on either side.
+        block_rows: The vectors of a block. Windows consist of whole blocks.
         fit_rows: The curves are centred and scaled on at most this many vectors, drawn by a hash of their ids.
         tuning_queries: Recall is measured on at most this many queries, drawn likewise.
         recall: The share of their true neighbours that the windows must hold.
     """
 
     neighbours: int = 5
-    curves: int = 4
+    curves: int = 3
     axes: int = 16
     bits: int = 12
-    block_rows: int = 512
+    block_rows: int = 256
     fit_rows: int = 4096
     tuning_queries: int = 256
     recall: float = 0.96
     seed: int = 0
 
 
+class Windows(NamedTuple):
+    """Where a query looks on each curve: `reach` blocks on either side of its own, and the `probes` nearest sections.
+
+    `recall` is what the sampled queries got there.
+    """
+
+    reach: int
+    probes: int
+    recall: float
+
+
+@dataclass(frozen=True)
+class Sections:
+    """The `blocks` of each curve in runs of `span`, and `centres[curve, section]`: their vectors' mean direction."""
+
+    blocks: int
+    span: int
+    centres: np.ndarray
+
+    @classmethod
+    def measure(cls, vectors: DataFrame, curves: int, blocks: int, dimensions: int) -> "Sections":
+        """Add up all `vectors(embedding, blocks)` by section, first within each task."""
+        span = ceil(blocks / max(1, CENTRE_VALUES // dimensions))
+        shape = curves, ceil(blocks / span), dimensions
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape, np.int64)
+            for batch in batches:
+                grains = np.rint(unit_rows(batch["embedding"]) / _GRAIN).astype(np.int64)
+                for on_curve, block in zip(sums, np.asarray(batch["blocks"].flatten()).reshape(-1, curves).T):
+                    np.add.at(on_curve, block // span, grains)
+            cells = np.flatnonzero(sums)
+            yield pa.record_batch([cells, sums.flat[cells]], ["cell", "total"])
+
+        partial = vectors.select("embedding", "blocks").mapInArrow(add_up, "cell long, total long")
+        cells, totals = partial.groupBy("cell").sum("total").toArrow().columns
+        centres = np.zeros(shape)
+        centres.flat[np.asarray(cells)] = np.asarray(totals)
+        return cls(blocks, span, centres / np.maximum(np.linalg.norm(centres, axis=2, keepdims=True), 1))
+
+    def by_nearness(self, unit: np.ndarray, curve: int) -> np.ndarray:
+        """The sections of a curve, those nearest to a vector first."""
+        return np.argsort(-(self.centres[curve] @ unit), kind="stable")
+
+    def visited(self, unit: np.ndarray, curve: int, home: int, windows: Windows) -> np.ndarray:
+        """The blocks of a query's windows on one curve, ascending."""
+        blocks = np.arange(max(0, home - windows.reach), home + windows.reach + 1)
+        if windows.probes:
+            firsts = self.by_nearness(unit, curve)[: windows.probes] * self.span
+            blocks = np.union1d(blocks, np.add.outer(firsts, np.arange(self.span)))
+        return blocks[blocks < self.blocks]
+
+
 @dataclass(frozen=True)
 class CurveIndex:
-    """The stored `vectors(vec_id, embedding)` and their `entries(curve, key, block, vec_id)`."""
+    """The stored `vectors(vec_id, embedding, blocks)` with their block on each curve.
+
+    `starts(curve, key, home)` has the first key of each block.
+    """
 
     search: Search
     curves: Curves
+    sections: Sections
     vectors: DataFrame
-    entries: DataFrame
+    starts: DataFrame
 
     @classmethod
     def build(cls, vectors: DataFrame, search: Search = Search()) -> "CurveIndex":
@@ -79,64 +139,93 @@ class CurveIndex:
         """
         if search.block_rows <= search.neighbours:
             raise ValueError("a block must hold more vectors than are asked for")
-        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-        leading = materialize(vectors.withColumn("copy", copy).where(f"copy <= {search.neighbours + 1}").drop("copy"))
-        sample = _drawn(leading, search.fit_rows, search.seed).toArrow()
-        curves = Curves.fit(_units(sample["embedding"]), search.curves, search.axes, search.bits, search.seed)
-        entries = with_positions(_with_keys(leading, curves).drop("embedding"), "curve", ["key", "vec_id"])
-        return cls(search, curves, leading, entries.withColumn("block", F.expr(f"position DIV {search.block_rows}")))
+        relay = Relay()
+        leading = relay.materialize(leading_per_key(vectors, "embedding", "vec_id", search.neighbours + 1))
+        sample = unit_rows(_drawn(leading, search.fit_rows, search.seed).toArrow()["embedding"])
+        curves = Curves.fit(sample, search.curves, search.axes, search.bits, search.seed)
+
+        keys = _with_keys(leading, curves).drop("embedding")
+        entries = with_positions(keys, "curve", ["key", "vec_id"]).selectExpr(
+            "*", f"position DIV {search.block_rows} AS block", f"position % {search.block_rows} = 0 AS is_first"
+        )
+        blocks = entries.groupBy("vec_id").agg(F.expr("sort_array(collect_list(struct(curve, block))).block AS blocks"))
+        placed = relay.materialize(leading.join(blocks, "vec_id"))
+        sections = Sections.measure(placed, search.curves, ceil(placed.count() / search.block_rows), sample.shape[1])
+        starts = entries.where("is_first").groupBy("curve", "key").agg(F.max("block").alias("home"))
+        return cls(search, curves, sections, placed, starts)
 
     def locate(self, queries: DataFrame) -> DataFrame:
         """`(vec_id, embedding, curve, home)`: the block of each curve that each query's key falls into."""
-        starts = self.entries.where(f"position % {self.search.block_rows} = 0")
-        homes = starts.groupBy("curve", "key").agg(F.max("block").alias("home"))
-        located = join_as_of(materialize(_with_keys(queries, self.curves)), homes, "curve", "key", "vec_id")
+        located = join_as_of(materialize(_with_keys(queries, self.curves)), self.starts, "curve", "key", "vec_id")
         return materialize(located.selectExpr("vec_id", "embedding", "curve", "coalesce(home, 0) AS home"))
 
-    def tune(self, located: DataFrame) -> tuple[int, float]:
-        """The least reach, in blocks on either side, at which sampled queries get the recall, and their recall."""
-        sample = _drawn(located.where("curve = 0"), self.search.tuning_queries, self.search.seed)
-        truth = exact_neighbours(self.vectors, sample.toArrow(), self.search.neighbours)
-        true_blocks = self.entries.join(F.broadcast(truth), "vec_id").select("query_id", "rank", "curve", "block")
-        gaps = (
-            located.withColumnRenamed("vec_id", "query_id")
-            .join(F.broadcast(true_blocks), ["query_id", "curve"])
-            .groupBy("query_id", "rank")
-            .agg(F.expr("min(abs(block - home)) AS gap"))
-        )
-        needed = sorted(row.gap for row in gaps.collect()) or [0]
-        reach = max(1, needed[ceil(self.search.recall * len(needed)) - 1])
-        return reach, sum(gap <= reach for gap in needed) / len(needed)
-
-    def nearest(self, located: DataFrame, reach: int) -> DataFrame:
-        """`(query_id, rank, vec_id, score)` of the best within `reach` blocks of each query's homes.
-
-        Wide windows are rounded outwards to stretches of several blocks, so that a query is sent to few groups.
-        A stretch that many queries visit is copied, so that no group has much over `QUERIES_PER_GROUP`.
+    def tune(self, located: DataFrame) -> Windows:
+        """The windows of the fewest blocks in which sampled queries get the recall."""
+        search, sections = self.search, self.sections
+        sample = _drawn(located.where("curve = 0"), search.tuning_queries, search.seed)
+        truth = exact_neighbours(self.vectors, sample.toArrow(), search.neighbours)
+        wanted = self.vectors.join(F.broadcast(truth), "vec_id").selectExpr("query_id AS vec_id", "rank", "blocks")
+        pairs = located.join(F.broadcast(wanted), "vec_id").withColumn("block", F.expr("blocks[curve]")).toArrow()
+        if not pairs.num_rows:
+            return Windows(reach=1, probes=0, recall=1.0)
+
+        pairs = pairs.sort_by([(name, "ascending") for name in ("vec_id", "rank", "curve")])
+        ways = [
+            (abs(block - home), 1 + np.argmax(sections.by_nearness(unit, curve) == block // sections.span))
+            for (unit, curve, home), block in zip(_whereabouts(pairs), pairs["block"].to_pylist())
+        ]
+        gaps, places = np.reshape(ways, (-1, search.curves, 2)).min(axis=1).T
+
+        def windows_with(reach: int) -> Windows:
+            needed = np.sort(np.where(gaps <= reach, 0, places))
+            probes = int(needed[ceil(search.recall * len(needed)) - 1])
+            return Windows(reach, probes, float(np.mean(needed <= probes)))
+
+        options = map(windows_with, sorted({1, *gaps.tolist()} - {0}))
+        return min(options, key=lambda windows: (2 * windows.reach + windows.probes * sections.span, windows.probes))
+
+    def visits(self, located: DataFrame, windows: Windows, width: int) -> DataFrame:
+        """`(vec_id, embedding, curve, stretch, blocks)`: what each query looks at in each stretch of `width` blocks."""
+        sections, kept = self.sections, ["vec_id", "embedding", "curve"]
+
+        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, query in enumerate(_whereabouts(batch)):
+                    blocks = sections.visited(*query, windows)
+                    stretches, firsts = np.unique(blocks // width, return_index=True)
+                    per_stretch = pa.ListArray.from_arrays(np.append(firsts, len(blocks)), blocks)
+                    copies = batch.select(kept).take(np.full(len(stretches), row))
+                    yield copies.append_column("stretch", pa.array(stretches)).append_column("blocks", per_stretch)
+
+        return located.mapInArrow(spread, f"{located.select(kept).schema.toDDL()}, stretch long, blocks array<long>")
+
+    def nearest(self, located: DataFrame, windows: Windows) -> DataFrame:
+        """`(query_id, rank, vec_id, score)` of the best in each query's windows.
+
+        A query is sent once to each stretch that it visits, and a stretch is copied only if more queries
+        visit it than `GROUP_VALUES` lets one task hold.
         """
-        count, block_rows = self.search.neighbours, self.search.block_rows
-        last_block = (self.vectors.count() - 1) // block_rows
-        width = max(1, min(reach // 3, STRETCH_ROWS // block_rows))
-        window = f"sequence(greatest(home - {reach}, 0) DIV {width}, least(home + {reach}, {last_block}) DIV {width})"
-        place, group = ["curve", "stretch"], ["curve", "stretch", "copy"]
-        visits = located.selectExpr("vec_id", "embedding", "curve", f"explode({window}) AS stretch")
-        copies = visits.groupBy(*place).agg(F.expr(f"int(ceil(count(*) / {QUERIES_PER_GROUP})) AS copies"))
-        visitors = visits.join(copies, place).withColumn("copy", F.expr("pmod(hash(vec_id), copies)"))
-        members = (
-            self.entries.withColumn("stretch", F.expr(f"block DIV {width}"))
-            .join(copies, place)
-            .withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
-            .join(self.vectors, "vec_id")
+        count, group_rows = self.search.neighbours, max(1, GROUP_VALUES // len(self.curves.centre))
+        width = max(1, min(ceil(self.sections.blocks / MIN_STRETCHES), group_rows // self.search.block_rows))
+        place, group = F.expr(f"stretch * {self.search.curves} + curve"), ["place", "copy"]
+        visits = materialize(self.visits(located, windows, width).withColumn("place", place))
+        copies = materialize(visits.groupBy("place").agg(F.expr(f"int(ceil(count(*) / {group_rows})) AS copies")))
+        visitors = join_lookup(visits, copies, "place").withColumn("copy", F.expr("pmod(hash(vec_id), copies)"))
+        entries = (
+            self.vectors.selectExpr("vec_id", "embedding", "posexplode(blocks) AS (curve, block)")
+            .withColumn("stretch", F.expr(f"block DIV {width}"))
+            .withColumn("place", place)
         )
+        members = join_lookup(entries, copies, "place").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
         left, right = (
-            side.select(*[F.col(name).alias(name) for name in (*group, "vec_id", "embedding")]).groupBy(*group)
-            for side in (visitors, members)
+            side.select(*[F.col(name).alias(name) for name in (*group, "vec_id", "embedding", where)]).groupBy(*group)
+            for side, where in ((visitors, "blocks"), (members, "block"))
         )
 
-        def compare(queries: pa.Table, block: pa.Table) -> pa.Table:
-            return pa.table(_best_matches(queries, block, count))
+        def compare(queries: pa.Table, stretch: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(_search_stretch(queries, stretch, count), MATCHES)
 
-        return _merged(left.cogroup(right).applyInArrow(compare, _MATCHES), count)
+        return _merged(left.cogroup(right).applyInArrow(compare, from_arrow_schema(MATCHES)), count)
 
 
 def searchable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
@@ -150,7 +239,7 @@ def searchable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     )
     if dimensions is None:
         dimensions = sound.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-    return first_per_key(sound.where(F.size("embedding") == F.lit(dimensions)), ["vec_id"], [F.col("embedding")])
+    return leading_per_key(sound.where(F.size("embedding") == F.lit(dimensions)), "vec_id", "embedding", 1)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
@@ -159,22 +248,38 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     Both tables have `(vec_id, embedding)`, and a query never finds its own id. Ranks start at 1, ties go
     to the lesser id, and `score` is the cosine in double precision. With few vectors, all are returned.
     """
-    sound = materialize(searchable(vectors))
+    sound = searchable(vectors)
     if sound.isEmpty():
         return sound.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score")
     index = CurveIndex.build(sound, search)
     located = index.locate(searchable(queries, len(index.curves.centre)))
-    reach, _ = index.tune(located)
-    return index.nearest(located, reach)
+    return index.nearest(located, index.tune(located))
 
 
 def exact_neighbours(vectors: DataFrame, queries: pa.Table, count: int) -> DataFrame:
     """The true neighbours of a few queries, by comparing them with all `searchable` vectors, a batch at a time."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_best_matches(queries, batch, count) for batch in batches)
+        for batch in batches:
+            for asking in map(Tile.of, in_parts(queries)):
+                yield best_matches(((asking, Tile.of(part)) for part in in_parts(batch)), count)
+
+    return _merged(vectors.select("vec_id", "embedding").mapInArrow(scan, from_arrow_schema(MATCHES)), count)
 
-    return _merged(vectors.mapInArrow(scan, _MATCHES), count)
+
+def _search_stretch(queries: pa.Table, stretch: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
+    """Compare each block of a stretch with just the queries that visit it."""
+    own = np.asarray(stretch["block"])
+    tiles = {block: Tile.of(stretch.filter(own == block)) for block in np.unique(own)}
+    for part in in_parts(queries):
+        asking, lists = Tile.of(part), part["blocks"].combine_chunks()
+        visitor, visited = np.repeat(np.arange(len(part)), lists.value_lengths()), np.asarray(lists.flatten())
+        pairs = ((asking.take(visitor[visited == block]), tiles[block]) for block in np.unique(visited))
+        yield best_matches(pairs, count)
+
+
+def _whereabouts(located: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, int, int]]:
+    return zip(unit_rows(located["embedding"]), located["curve"].to_pylist(), located["home"].to_pylist())
 
 
 def _drawn(vectors: DataFrame, count: int, seed: int) -> DataFrame:
@@ -183,7 +288,7 @@ def _drawn(vectors: DataFrame, count: int, seed: int) -> DataFrame:
 
 def _with_keys(vectors: DataFrame, curves: Curves) -> DataFrame:
     def keys(embeddings: pa.Array) -> pa.Array:
-        return pa.array([list(map(bytes, row)) for row in curves.keys(_units(embeddings))], pa.list_(pa.binary()))
+        return pa.array([list(map(bytes, row)) for row in curves.keys(unit_rows(embeddings))], pa.list_(pa.binary()))
 
     per_curve = F.arrow_udf(keys, "array<binary>")("embedding")
     return vectors.select("*", F.posexplode_outer(per_curve).alias("curve", "key"))
@@ -193,37 +298,3 @@ def _merged(matches: DataFrame, count: int) -> DataFrame:
     """Each query's best distinct matches. Tasks drop their own losers before the shuffle."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {count}").distinct()
-
-
-def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors as rows of doubles, and their lengths. Each is scaled by a power of two, so that squares stay finite."""
-    values = np.asarray(pc.list_flatten(embeddings), np.float64).reshape(len(embeddings), -1)
-    rows = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-    return rows, np.sqrt((rows * rows).sum(axis=1))
-
-
-def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    rows, lengths = _matrix(embeddings)
-    return rows / lengths[:, None]
-
-
-def _best_matches(queries: pa.Table, block: pa.Table | pa.RecordBatch, count: int) -> pa.RecordBatch:
-    """Each query's best `count` in a block. A pair's score is the same to the last bit in any block."""
-    names = ["query_id", "vec_id", "score"]
-    query_ids, ids = np.asarray(queries["vec_id"]), np.asarray(block["vec_id"])
-    if not (len(query_ids) and len(ids)):
-        return pa.record_batch([query_ids[:0], ids[:0], np.empty(0)], names)
-    (left, left_lengths), (right, right_lengths) = _matrix(queries["embedding"]), _matrix(block["embedding"])
-    rough = (left / left_lengths[:, None]) @ (right / right_lengths[:, None]).T
-    rough[query_ids[:, None] == ids] = -np.inf
-    place = max(0, len(ids) - count)
-    least = np.maximum(np.partition(rough, place, axis=1)[:, [place]], -1)
-    rows, columns = np.nonzero(rough >= least - _ROUNDING)
-    scores = np.empty(len(rows))
-    for start in range(0, len(rows), _PAIRS_AT_ONCE):
-        pairs = slice(start, start + _PAIRS_AT_ONCE)
-        scores[pairs] = (left[rows[pairs]] * right[columns[pairs]]).sum(axis=1)
-    scores /= left_lengths[rows] * right_lengths[columns]
-    order = np.lexsort((ids[columns], -scores, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-    return pa.record_batch([query_ids[rows[best]], ids[columns[best]], scores[best]], names)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cofferlake.operators.bloom import separate
 from cofferlake.storage import materialize
 
 
@@ -27,6 +28,20 @@ def unwrapped(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def leading_per_key(rows: DataFrame, key: str, order: str, count: int) -> DataFrame:
+    """The first `count` rows of each `key`, for wide rows of which few share one. They are scanned up to three times.
+
+    Only hashes of the keys are shuffled to be counted. Of a key that has too many rows, each task sends `count`.
+    """
+    hashed = wrapped(rows, key=F.col(key), order=F.col(order), digest=F.xxhash64(key))
+    crowded = materialize(hashed.groupBy("digest").count().where(F.col("count") > count))
+    if crowded.isEmpty():
+        return rows
+    clear, doubtful = separate(hashed, crowded, "digest")
+    placed = doubtful.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("order")))
+    return unwrapped(clear).unionByName(unwrapped(placed.where(F.col("place") <= count)))
+
+
 def count_at_most(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are at most `value`, by binary search."""
 

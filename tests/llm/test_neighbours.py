@@ -1,11 +1,12 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cofferlake.llm import neighbours
+from cofferlake.llm import cosine, neighbours
 from cofferlake.llm.hilbert import hilbert_keys
-from cofferlake.llm.neighbours import CurveIndex, Search, nearest_neighbours
+from cofferlake.llm.neighbours import CurveIndex, Search, exact_neighbours, nearest_neighbours, searchable
 from cofferlake.llm.queries import embedding_neighbours
 from cofferlake.operators.frames import literal_table
 from tests.compare import plan_of, rows_of
@@ -39,22 +40,55 @@ def test_the_curve_visits_every_cell_by_steps_to_a_neighbour(axes, bits):
     assert len(set(keys)) == len(cells) and (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
-@pytest.mark.parametrize(("noise", "reaches"), [(0.1, range(1, 3)), (100, range(5, 40))], ids=["clustered", "even"])
-def test_windows_are_as_wide_as_the_recall_needs(spark, monkeypatch, noise, reaches):
-    monkeypatch.setattr(neighbours, "QUERIES_PER_GROUP", 32)
+@pytest.mark.parametrize(
+    ("noise", "sections", "reaches", "max_share"),
+    [(0.1, 100, range(1, 3), 0.2), (100, 100, range(1, 40), 0.7), (100, 15, range(1, 40), 1.3)],
+    ids=["clustered", "even", "even in long sections"],
+)
+def test_windows_are_as_wide_as_the_recall_needs(spark, monkeypatch, noise, sections, reaches, max_share):
+    monkeypatch.setattr(neighbours, "GROUP_VALUES", 80 * 32)
+    monkeypatch.setattr(neighbours, "CENTRE_VALUES", sections * 32)
     random = np.random.default_rng(0)
     matrix = random.normal(size=(199, 32))[np.arange(4000) % 199] + noise * random.normal(size=(4000, 32))
     vectors = table(spark, enumerate(matrix.tolist()))
     index = CurveIndex.build(vectors, Search(block_rows=40, tuning_queries=100))
     located = index.locate(vectors.where("vec_id % 20 = 0"))
-    reach, measured_recall = index.tune(located)
-    found = index.nearest(located, reach)
+    windows = index.tune(located)
+    found = index.nearest(located, windows)
 
-    assert reach in reaches and measured_recall >= Search.recall
+    assert windows.reach in reaches and windows.recall >= Search.recall
+    blocks_visited = index.visits(located, windows, width=1).count()
+    assert blocks_visited <= max_share * 200 * index.sections.blocks
     assert recall_of(found, matrix, every=20) >= 0.9
     assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
 
 
+def test_tiles_of_any_size_give_the_same_matches(monkeypatch):
+    matrix = np.random.default_rng(2).integers(1, 4, size=(100, 3)).astype(float)
+    vectors = pa.table({"vec_id": np.arange(100)[::-1], "embedding": matrix.tolist()})
+
+    def matches():
+        return cosine.best_matches(product(map(cosine.Tile.of, cosine.in_parts(vectors)), repeat=2), 5)
+
+    in_one_tile = matches()
+    monkeypatch.setattr(cosine, "TILE_ROWS", 7)
+    assert matches() == in_one_tile and len(in_one_tile) == 500
+
+
+@pytest.mark.parametrize("group_rows", [100, 5000], ids=["copied stretches", "several tiles of queries"])
+def test_windows_over_whole_curves_find_what_brute_force_finds(spark, monkeypatch, nothing_fits_broadcast, group_rows):
+    monkeypatch.setattr(neighbours, "GROUP_VALUES", group_rows * 6)
+    vectors = table(spark, enumerate(np.random.default_rng(3).normal(size=(1100, 6)).tolist()))
+    index = CurveIndex.build(vectors, Search(block_rows=64))
+    found = index.nearest(index.locate(vectors), neighbours.Windows(reach=1, probes=index.sections.blocks, recall=1))
+    assert rows_of(found) == rows_of(exact_neighbours(vectors, vectors.toArrow(), 5))
+
+
+def test_vectors_with_ids_of_their_own_are_screened_without_a_shuffle(spark):
+    vectors = spark.range(100).selectExpr("id AS vec_id", "array(double(id), 1D) AS embedding")
+    assert "Exchange" not in plan_of(searchable(vectors))
+
+
 def test_among_a_flood_of_copies_the_least_ids_are_nearest(spark):
     matrix = np.random.default_rng(1).normal(size=(900, 8))
     matrix[::3] = matrix[0]
