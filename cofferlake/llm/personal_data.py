@@ -21,6 +21,8 @@ DOUBTING_WORDS = frozenset("dummy example invoice isbn order sample serial track
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = "0123456789"
+# The space between two groups of an IBAN. These words often follow one, and look like a further group.
+_IBAN_GAP = r" (?!(?:BANK|BIC|EUR|IBAN)\b)"
 
 
 def _digits(text: str) -> str:
@@ -118,7 +120,8 @@ RECOGNIZERS = (
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.6, "call fax mobile phone tel", telltales="+"),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        r"\b[A-Z]{2}[0-9]{2}"
+        rf"(?:[A-Z0-9]{{11,30}}|(?:{_IBAN_GAP}[A-Z0-9]{{4}}){{2,8}}(?:{_IBAN_GAP}[A-Z0-9]{{1,3}})?)\b",
         _passes_mod_97,
         0.8,
         "account bank iban transfer",

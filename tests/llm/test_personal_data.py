@@ -90,3 +90,9 @@ def test_the_report_counts_and_digests_the_core_spans(spark, medium_extracts):
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         expected.append((doc["doc_id"], *[sum(span[0] == kind for span in spans) for kind in CORE_KINDS], digest))
     assert rows_of(personal_data_spans(spark, medium_extracts).drop("spans")) == sorted(expected)
+
+
+@pytest.mark.parametrize("after", ["", " BIC ABCDBEBB", " EUR 20", " BANK", " IBAN"])
+def test_an_iban_in_groups_ends_before_the_banking_word_that_follows(after):
+    # The account number is made up for the test.
+    assert ("iban", 0, 19) in [span[:3] for span in find_spans(f"BE68 5390 0754 7034{after}")]
