@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cofferlake.operators.bloom import separate
+from cofferlake.operators.joins import fits_broadcast
+from cofferlake.storage import materialize
+
 
 def preference(latest: Sequence[str] = (), smallest: Sequence[str] = ()) -> list[Column]:
     """A sort order: greatest first in the `latest` columns, then least first in `smallest`, nulls last."""
@@ -21,6 +25,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def first_per_rarely_repeated_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """`first_per_key` for wide rows, of which only those that may have a rival are sorted and shuffled.
+
+    The keys of a large table are counted at once to find them.
+    """
+    if fits_broadcast(rows):
+        return first_per_key(rows, [key], order)
+    repeated = materialize(rows.groupBy(key).agg(F.count("*").alias("_copies")).where("_copies > 1").select(key))
+    alone, rivals = separate(rows, repeated, key)
+    return alone.unionByName(first_per_key(rivals, [key], order))
+
+
 def new_leaders(
     holders: DataFrame, challengers: DataFrame, keys: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:

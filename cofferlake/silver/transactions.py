@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from cofferlake.functions.dates import duration
 from cofferlake.functions.text import code, identifier
-from cofferlake.operators.dedup import preference
+from cofferlake.operators.dedup import first_per_rarely_repeated_key, preference
 from cofferlake.operators.joins import join_spread
 from cofferlake.rules import REPORTING_CURRENCY, Rules
-from cofferlake.silver.screening import REJECT_REASON, accepted, winners, with_reject_reason
+from cofferlake.silver.screening import REJECT_REASON, accepted, with_reject_reason
 
 # Versions of one transaction with the same two times are decided by their values, in this order.
 TIE_BREAKERS = ("account_id", "branch_id", "tran_amount", "tran_crncy", "tran_date", "tran_particular", "tran_remarks")
@@ -80,7 +80,7 @@ def screen(versions: DataFrame, accounts: DataFrame, sample_from: DataFrame | No
 def screened(raw: DataFrame, accounts: DataFrame, account_columns: Sequence[str] = ()) -> DataFrame:
     """Each transaction's latest version, with the reason to reject it if there is one."""
     cleaned = clean(raw)
-    latest = winners(cleaned, "tran_id", latest_first())
+    latest = first_per_rarely_repeated_key(cleaned.where("tran_id IS NOT NULL"), "tran_id", latest_first())
     return screen(latest, accounts.select("account_id", *account_columns), sample_from=cleaned)
 
 

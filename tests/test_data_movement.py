@@ -1,7 +1,11 @@
 """Large jobs give the same rows as small ones while they shuffle little and keep their tasks small."""
 
 from cofferlake.operators.changes import count_changes
-from tests.compare import plan_of, rows_of
+from cofferlake.plans.adhoc import open_warehouse
+from cofferlake.silver import transactions
+from cofferlake.sources.declarations import TRANSACTION
+from tests.bank import at, transaction, write_extracts
+from tests.compare import measured, plan_of, rows_of
 
 
 def test_changes_are_counted_without_holding_the_scanned_rows(spark):
@@ -10,3 +14,16 @@ def test_changes_are_counted_without_holding_the_scanned_rows(spark):
     changes = count_changes(old, new)
     assert "HashAggregate" not in plan_of(changes).split("Exchange hashpartitioning")[-1]
     assert rows_of(changes) == [(6, 5, 2, 1)]
+
+
+def postings(count):
+    return [transaction(f"T{number}") for number in range(count)]
+
+
+def test_only_transactions_with_a_rival_are_shuffled_to_find_the_latest(spark, tmp_path, setting):
+    rivals = [transaction(" t1", 20, modified_date=at(3)), transaction("T2"), transaction(None)]
+    warehouse = open_warehouse(spark, write_extracts(tmp_path, [*postings(500), *rivals]))
+    with setting("spark.sql.autoBroadcastJoinThreshold", "1k"):
+        staged = transactions.stage(warehouse.source(TRANSACTION), spark.sql("SELECT 'A1' account_id"), warehouse.rules)
+        assert measured(staged, "shuffleRecordsWritten") < 50
+        assert rows_of(staged, "tran_id", "tran_amount") == sorted((f"T{n}", 20 if n == 1 else 10) for n in range(500))
