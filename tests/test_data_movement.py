@@ -2,9 +2,10 @@
 
 from cofferlake.operators.changes import count_changes
 from cofferlake.plans.adhoc import open_warehouse
+from cofferlake.quality import reconcile
 from cofferlake.silver import transactions
 from cofferlake.sources.declarations import TRANSACTION
-from tests.bank import at, transaction, write_extracts
+from tests.bank import account, at, transaction, write_extracts
 from tests.compare import measured, plan_of, rows_of
 
 
@@ -27,3 +28,15 @@ def test_only_transactions_with_a_rival_are_shuffled_to_find_the_latest(spark, t
         staged = transactions.stage(warehouse.source(TRANSACTION), spark.sql("SELECT 'A1' account_id"), warehouse.rules)
         assert measured(staged, "shuffleRecordsWritten") < 50
         assert rows_of(staged, "tran_id", "tran_amount") == sorted((f"T{n}", 20 if n == 1 else 10) for n in range(500))
+
+
+def test_reconciliation_ranks_only_absent_transactions(spark, tmp_path, nothing_fits_broadcast, monkeypatch):
+    ranked, winners = [], reconcile.winners
+    monkeypatch.setattr(reconcile, "winners", lambda rows, *rest: ranked.append(rows.count()) or winners(rows, *rest))
+    absent = [transaction(" m1"), transaction("M1"), transaction("M2"), transaction("M2", -1, modified_date=at(3))]
+    unfit = [transaction(None), transaction("M3", account_id="A9")]
+    warehouse = open_warehouse(spark, write_extracts(tmp_path, [account("A1"), *postings(500), *absent, *unfit]))
+    staged = spark.range(500).selectExpr("'T' || id AS tran_id")
+    missing = reconcile.missing_transactions(warehouse.source(TRANSACTION), warehouse.accounts(), staged)
+    assert 0 < sum(ranked) < 10
+    assert rows_of(missing) == [("M1", "A1", at(2))]
