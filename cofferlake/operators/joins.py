@@ -12,6 +12,9 @@ from cofferlake.storage import materialize
 # Code tables have a limit of their own, as most rows share a few of their keys and would shuffle badly.
 LOOKUP_LIMIT_BYTES = 32 * 1024 * 1024
 
+# A list of bare keys is broadcast up to this length, at which it takes about 100 MB in memory.
+MAX_BROADCAST_KEYS = 1_000_000
+
 _BYTES_PER_UNIT = {"k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 
@@ -104,3 +107,15 @@ def unmatched_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     both = rows.selectExpr(key, "false AS _is_known").union(others.selectExpr(key, "true"))
     keys = both.where(F.isnotnull(key)).groupBy(key).agg(F.max("_is_known").alias("_is_known"))
     return materialize(keys.where("NOT _is_known").select(key))
+
+
+def without_parents(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The rows that belong to none of the `parents`, which are counted at once. Any of them may be hot.
+
+    Few parents are broadcast. With many, only the rows that a Bloom filter cannot clear are shuffled.
+    """
+    listed = parents.select(key)
+    if listed.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(listed), key, "left_anti").select(*rows.columns)
+    clear, doubtful = separate(rows, listed, key)
+    return clear.unionByName(join_spread(doubtful, listed, [key], "left_anti"))

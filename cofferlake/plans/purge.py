@@ -15,7 +15,7 @@ from cofferlake.functions.text import identifier
 from cofferlake.history.backfill import history_table
 from cofferlake.history.snapshots import snapshot_table
 from cofferlake.operators.frames import union_all
-from cofferlake.operators.joins import join_spread
+from cofferlake.operators.joins import without_parents
 from cofferlake.plans.build import contents, inventory
 from cofferlake.plans.refresh import rebuild
 from cofferlake.plans.warehouse import Warehouse
@@ -54,7 +54,7 @@ def purge(warehouse: Warehouse, closed_before: datetime) -> DataFrame:
 def _remove(table: Table, gone: DataFrame, column: str) -> None:
     """Rewrite a table without the rows whose id in `column`, however it is spelt, is one of those that are `gone`."""
     rows = table.read().withColumn("_id", identifier(column))
-    table.replace(join_spread(rows, gone.selectExpr(f"{column} AS _id"), ["_id"], "left_anti").drop("_id"))
+    table.replace(without_parents(rows, gone.selectExpr(f"{column} AS _id"), "_id").drop("_id"))
 
 
 def _row_counts(warehouse: Warehouse, bronze: Bronze, name: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Large jobs give the same rows as small ones while they shuffle little and keep their tasks small."""
 
+import pytest
+
 from cofferlake.operators.changes import count_changes
+from cofferlake.plans import purge
 from cofferlake.plans.adhoc import open_warehouse
 from cofferlake.quality import reconcile
 from cofferlake.silver import transactions
 from cofferlake.sources.declarations import TRANSACTION
+from cofferlake.sources.tables import Table
 from tests.bank import account, at, transaction, write_extracts
-from tests.compare import measured, plan_of, rows_of
+from tests.compare import measured, plan_of, rows_of, values_of
 
 
 def test_changes_are_counted_without_holding_the_scanned_rows(spark):
@@ -40,3 +44,28 @@ def test_reconciliation_ranks_only_absent_transactions(spark, tmp_path, nothing_
     missing = reconcile.missing_transactions(warehouse.source(TRANSACTION), warehouse.accounts(), staged)
     assert 0 < sum(ranked) < 10
     assert rows_of(missing) == [("M1", "A1", at(2))]
+
+
+@pytest.fixture
+def replacements(monkeypatch):
+    """The rows with which each table was last replaced, as they were handed to it, by the table's name."""
+    handed, replace = {}, Table.replace
+
+    def recorded(table, rows, *arguments):
+        handed[table.path.rpartition("/")[2]] = rows
+        replace(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "replace", recorded)
+    return handed
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_a_purge_does_not_shuffle_the_rows_that_stay(
+    spark, tmp_path, nothing_fits_broadcast, monkeypatch, replacements, broadcast_keys
+):
+    monkeypatch.setattr("cofferlake.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
+    table = Table(spark, str(tmp_path / "held"))
+    table.replace(spark.range(500).selectExpr("id", "' a' || nullif(id % 100, 0) AS account_id"))
+    purge._remove(table, spark.range(3).selectExpr("'A' || nullif(id, 0) AS account_id"), "account_id")
+    assert measured(replacements["held"], "shuffleRecordsWritten") < 50
+    assert values_of(table.read(), "id") == [number for number in range(500) if number % 100 not in (1, 2)]
