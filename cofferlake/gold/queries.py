@@ -69,7 +69,7 @@ def fct_transactions(spark: SparkSession, data: Data) -> DataFrame:
 def transaction_lookup(
     spark: SparkSession, data: Data, tran_id: str = "TX0000000000001", month: str = ""
 ) -> DataFrame:
-    """Fetch one transaction from the stored fact, in which each file holds one range of a month's ids.
+    """Fetch one transaction from the stored fact, whose files each hold rows of one month, sorted by id.
 
     Args:
         month: The booking month as `yyyy-MM`, if it is known. Only that month's files are then opened.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofferlake.operators.bloom import separate, sift
-from cofferlake.operators.skew import SAMPLED_PER_SHARE, attach_hot, describe_hot_keys
+from cofferlake.operators.skew import SAMPLED_PER_SHARE, attach_hot, describe_hot_keys, in_small_tasks
 from cofferlake.storage import materialize
 
 # Code tables have a limit of their own, as most rows share a few of their keys and would shuffle badly.
@@ -49,6 +49,7 @@ def join_spread(
     keys: Sequence[str],
     how: str = "inner",
     sample_from: DataFrame | None = None,
+    small_tasks: bool = False,
 ) -> DataFrame:
     """Join rows to their parents when any share of the rows may have the same parent.
 
@@ -60,23 +61,32 @@ def join_spread(
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         sample_from: A table with about the same keys as `rows` that is cheaper to scan.
+        small_tasks: Count the rows and size the tasks by them, for a join whose tasks go on to sort or group.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of an unmatched parent")
     if fits_broadcast(parents):
         return rows.join(F.broadcast(parents), list(keys), how)
 
+    traffic = rows if sample_from is None else sample_from
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if small_tasks:
+            row_count = traffic.count()
+            left, right = in_small_tasks(left, on, row_count), in_small_tasks(right, on, row_count)
+        return left.join(right, on, how)
+
     ways = F.ceil(F.count("*") / SAMPLED_PER_SHARE).cast("int").alias("_ways")
-    hot = describe_hot_keys((rows if sample_from is None else sample_from).select(*keys), keys, ways)
+    hot = describe_hot_keys(traffic.select(*keys), keys, ways)
     if hot is None:
-        return rows.join(parents, list(keys), how)
+        return join(rows, parents, list(keys))
     # A row's first other column is normally its own id, and its partition tells identical rows apart.
     # Unlike a random salt, both are the same when a lost task is run again.
     own_id = [name for name in rows.columns if name not in keys][:1]
     salts = F.expr("coalesce(_ways, 1)")
     salted = attach_hot(rows, hot, keys).withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *own_id), salts))
     copies = attach_hot(parents, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+    return join(salted.drop("_ways"), copies.drop("_ways"), [*keys, "_salt"]).drop("_salt")
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -51,6 +51,9 @@ MODELS: dict[str, Model] = {}
 # What the account KPIs read several times over, and is worth storing before they are computed.
 ACCOUNT_KPI_INPUTS = ("stg_account", "dim_branch", "dim_product")
 
+# What the transaction fact takes from each transaction's account.
+FACT_ACCOUNT_COLUMNS = ("cust_id", "product_id")
+
 
 def model(layer: str, **attributes) -> Callable[[Derivation], Derivation]:
     """Enter a function in `MODELS` under its own name, with the given attributes of a `Model`."""
@@ -164,7 +167,7 @@ def fct_account_balance(warehouse: Warehouse) -> DataFrame:
 )
 def fct_transactions(warehouse: Warehouse) -> DataFrame:
     """Each transaction with its customer, its product and its amounts in NPR, stored by month."""
-    return facts.transaction_fact(warehouse.transactions("cust_id", "product_id"), warehouse["fx_rates"])
+    return facts.transaction_fact(warehouse.transactions(*FACT_ACCOUNT_COLUMNS), warehouse["fx_rates"])
 
 
 @model("gold")

@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.kpis.accounts import with_dimensions
-from cofferlake.operators.joins import join_spread
+from cofferlake.operators.joins import estimated_bytes, fits_broadcast, join_spread
 from cofferlake.operators.skew import sampling_once
-from cofferlake.plans.catalog import MODELS, in_waves
+from cofferlake.plans.catalog import FACT_ACCOUNT_COLUMNS, MODELS, in_waves
 from cofferlake.rules import Rules
 from cofferlake.session import concurrently
 from cofferlake.silver import accounts, transactions
@@ -20,6 +20,9 @@ from cofferlake.sources.extracts import Source, landed_before
 from cofferlake.sources.tables import BeforePublish, Table
 from cofferlake.storage import Folder
 
+# Up to this size, a second shuffle of the transactions costs less than the tiny files that it prevents.
+FEW_TRANSACTIONS_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -58,7 +61,7 @@ class Warehouse:
         rows = model.derive(self)
         if model.is_view:
             rows.createOrReplaceTempView(name)
-        elif model.partitioned_by:
+        elif model.partitioned_by and not self._is_spread_by_account(name):
             # A busy partition is thus written by several tasks, a quiet one by one, and each file has its own keys.
             self.table(name).replace(rows.repartitionByRange(model.partitioned_by, model.key), before_publish)
         else:
@@ -101,7 +104,8 @@ class Warehouse:
         if self.is_stored("stg_hist_transactional"):
             rows = self["stg_hist_transactional"]
             if account_columns:
-                rows = join_spread(rows, self.accounts().select("account_id", *account_columns), ["account_id"])
+                owners = self.accounts().select("account_id", *account_columns)
+                rows = join_spread(rows, owners, ["account_id"], small_tasks=True)
         else:
             raw = self.source(TRANSACTION) if remarks else transactions.without_remarks(self.source(TRANSACTION))
             rows = transactions.stage(raw, self.accounts(), self.rules, account_columns)
@@ -120,3 +124,9 @@ class Warehouse:
     def kpis(self) -> DataFrame:
         """The rows of all twelve KPIs."""
         return self["kpi_account"].unionByName(self["kpi_transactions"])
+
+    def _is_spread_by_account(self, name: str) -> bool:
+        """Whether this is a large transaction fact, which its join with the accounts already shuffles evenly."""
+        if name != "fct_transactions" or estimated_bytes(self.transaction_traffic()) <= FEW_TRANSACTIONS_BYTES:
+            return False
+        return not fits_broadcast(self.accounts().select("account_id", *FACT_ACCOUNT_COLUMNS))

@@ -69,3 +69,15 @@ def test_a_purge_does_not_shuffle_the_rows_that_stay(
     purge._remove(table, spark.range(3).selectExpr("'A' || nullif(id, 0) AS account_id"), "account_id")
     assert measured(replacements["held"], "shuffleRecordsWritten") < 50
     assert values_of(table.read(), "id") == [number for number in range(500) if number % 100 not in (1, 2)]
+
+
+def test_a_large_fact_is_written_by_the_tasks_of_its_join(
+    warehouse_of, nothing_fits_broadcast, many_partitions, monkeypatch, replacements
+):
+    monkeypatch.setattr("cofferlake.plans.warehouse.FEW_TRANSACTIONS_BYTES", 0)
+    warehouse = warehouse_of(account("A1"), *postings(500), transaction("LATER", created=at(40)))
+    warehouse.publish_all(["stg_account", "stg_hist_transactional", "fct_transactions"])
+    assert "rangepartitioning" not in plan_of(replacements["fct_transactions"])
+    fact = warehouse["fct_transactions"]
+    assert rows_of(fact.groupBy("tran_month", "cust_id").count(), "cust_id", "count") == [("C1", 1), ("C1", 500)]
+    assert len([name for name in fact.inputFiles() if "tran_month=2024-03" in name]) > 10
