@@ -8,6 +8,7 @@ from cofferlake.functions.money import TOTAL
 from cofferlake.kpis.transactions import MONTHLY_KPIS, flow_measures
 from cofferlake.operators.frames import union_all
 from cofferlake.operators.joins import join_lookup
+from cofferlake.operators.skew import in_small_tasks
 from cofferlake.storage import materialize
 
 CUBE_DIMENSIONS = ("tran_month", "province", "product_category")
@@ -73,12 +74,13 @@ def _customers_per_subtotal(cells: DataFrame) -> DataFrame:
     """The distinct customers of every row of the cube, from one row per cell and customer.
 
     A distinct count in a cube would shuffle eight copies of those rows. Here they are shuffled once,
-    by customer, who has at most one per cell; the copies are then made and told apart in place.
+    by customer, who has at most one per cell; the copies are then made and told apart in place, in
+    tasks that are sized for the copies.
     """
     bits = {name: 2**place for place, name in enumerate(reversed(CUBE_DIMENSIONS))}
     kept = [f"IF(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in bits.items()]
     return (
-        cells.repartition("cust_id")
+        in_small_tasks(cells, ["cust_id"], cells.count() * 2 ** len(bits))
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(bits))))))
         .selectExpr("cust_id", "rolled_up", *kept)
         .distinct()

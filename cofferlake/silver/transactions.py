@@ -67,7 +67,8 @@ def screen(versions: DataFrame, accounts: DataFrame, sample_from: DataFrame | No
 
     Pass only the account columns that are wanted. `sample_from` is as in `join_spread`.
     """
-    owned = join_spread(versions, accounts.withColumn("_has_account", F.lit(True)), ["account_id"], "left", sample_from)
+    known = accounts.withColumn("_has_account", F.lit(True))
+    owned = join_spread(versions, known, ["account_id"], "left", sample_from, small_tasks=True)
     requirements = {
         "UNKNOWN_ACCOUNT": "_has_account",
         "NO_DATE": "tran_date IS NOT NULL",

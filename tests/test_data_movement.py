@@ -6,6 +6,7 @@ from cofferlake.operators.changes import count_changes
 from cofferlake.plans import purge
 from cofferlake.plans.adhoc import open_warehouse
 from cofferlake.quality import reconcile
+from cofferlake.reports.queries import cash_flow_cube
 from cofferlake.silver import transactions
 from cofferlake.sources.declarations import TRANSACTION
 from cofferlake.sources.tables import Table
@@ -81,3 +82,13 @@ def test_a_large_fact_is_written_by_the_tasks_of_its_join(
     fact = warehouse["fct_transactions"]
     assert rows_of(fact.groupBy("tran_month", "cust_id").count(), "cust_id", "count") == [("C1", 1), ("C1", 500)]
     assert len([name for name in fact.inputFiles() if "tran_month=2024-03" in name]) > 10
+
+
+def test_the_cube_counts_customers_in_more_tasks_as_they_grow(spark, warehouse_of, monkeypatch):
+    monkeypatch.setattr("cofferlake.operators.skew.ROWS_PER_TASK", 8)
+    holders = range(spark.sparkContext.defaultParallelism + 10)
+    accounts = [account(f"A{number}", customer_id=f"C{number}") for number in holders]
+    booked = [transaction(f"T{number}", account_id=f"A{number}") for number in holders]
+    cube = cash_flow_cube(spark, warehouse_of(*accounts, *booked))
+    assert f", {len(holders)}), REPARTITION_BY_NUM" in plan_of(cube)
+    assert rows_of(cube, "rolled_up", "customer_count") == [(subtotal, len(holders)) for subtotal in range(8)]
