@@ -95,7 +95,7 @@ def maintain_monthly_kpis(stream: DataFrame, warehouse: Warehouse, every: str |
         arrived = transactions.clean(transactions.without_remarks(batch)).where("tran_id IS NOT NULL")
         held, order = latest.read_for(arrived), transactions.latest_first()
         newer = new_leaders(held, arrived, latest.key, order)
-        screened = transactions.screen(newer, _accounts_for(arrived, warehouse), sample_from=arrived)
+        screened = transactions.screen(newer, _accounts_for(arrived, warehouse), keys_from=arrived)
         directed = transactions.with_derived_columns(screened, warehouse.rules)
         _log_leaders(latest, with_amounts_npr(directed, warehouse["fx_rates"]), held, order, step, restate)
 

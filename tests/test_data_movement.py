@@ -92,3 +92,16 @@ def test_the_cube_counts_customers_in_more_tasks_as_they_grow(spark, warehouse_o
     cube = cash_flow_cube(spark, warehouse_of(*accounts, *booked))
     assert f", {len(holders)}), REPARTITION_BY_NUM" in plan_of(cube)
     assert rows_of(cube, "rolled_up", "customer_count") == [(subtotal, len(holders)) for subtotal in range(8)]
+
+
+@pytest.mark.parametrize(("broadcast_keys", "is_shuffled"), [(0, True), (10, False)])
+def test_accounts_are_validated_in_place_while_few_are_unknown(
+    warehouse_of, nothing_fits_broadcast, monkeypatch, broadcast_keys, is_shuffled
+):
+    monkeypatch.setattr("cofferlake.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
+    strays = [transaction("X1", account_id="A9"), transaction("X2", account_id=None), transaction("X3", -1)]
+    warehouse = warehouse_of(account("A1"), *postings(200), *strays)
+    cleaned = transactions.clean(warehouse.source(TRANSACTION))
+    screened = transactions.screen(cleaned, warehouse.accounts().select("account_id"))
+    assert (measured(screened, "shuffleRecordsWritten") > 0) == is_shuffled
+    assert values_of(screened, "reject_reason") == ["NEGATIVE_AMOUNT", *["UNKNOWN_ACCOUNT"] * 2, *[None] * 200]
