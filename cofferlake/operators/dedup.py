@@ -1,10 +1,12 @@
 """Keeping one row per key."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cofferlake.operators import skew
 from cofferlake.operators.bloom import separate
 from cofferlake.operators.joins import fits_broadcast
 from cofferlake.storage import materialize
@@ -37,11 +39,38 @@ def first_per_rarely_repeated_key(rows: DataFrame, key: str, order: Sequence[Col
     return alone.unionByName(first_per_key(rivals, [key], order))
 
 
+def first_per_key_in_small_tasks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], sized_by: DataFrame
+) -> DataFrame:
+    """`first_per_key` in which no task sorts all that it scans. Only hot keys are reduced ahead of the shuffle.
+
+    Args:
+        sized_by: A table with about the same keys as `rows`, as often, that is cheap to scan. It is scanned at once.
+    """
+    row_count = sized_by.count()
+    if row_count <= skew.ROWS_PER_TASK:
+        return first_per_key(rows, keys, order)
+    hot = skew.describe_hot_keys(sized_by.select(*keys), keys, F.count("*").alias("_copies"))
+    if hot is not None:
+        marked = skew.attach_hot(rows, hot, keys)
+        reduced = first_per_key(marked.where("_copies IS NOT NULL"), keys, order)
+        rows = marked.where("_copies IS NULL").unionByName(reduced).drop("_copies")
+    return first_per_key(skew.in_small_tasks(rows, keys, row_count), keys, order)
+
+
 def new_leaders(
-    holders: DataFrame, challengers: DataFrame, keys: Sequence[str], order: Sequence[Column]
+    holders: DataFrame,
+    challengers: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """The challengers that come first for their key. A holder keeps its key against an equal row."""
+    """The challengers that come first for their key. A holder keeps its key against an equal row.
+
+    With `sized_by`, they are ranked by `first_per_key_in_small_tasks`.
+    """
     field = holders.select(*challengers.columns, F.lit(False).alias("_is_new")).unionByName(
         challengers.withColumn("_is_new", F.lit(True))
     )
-    return first_per_key(field, keys, [*order, F.asc("_is_new")]).where("_is_new").drop("_is_new")
+    rank = first_per_key if sized_by is None else partial(first_per_key_in_small_tasks, sized_by=sized_by)
+    return rank(field, keys, [*order, F.asc("_is_new")]).where("_is_new").drop("_is_new")

@@ -57,7 +57,8 @@ def append_transactions(stream: DataFrame, warehouse: Warehouse, every: str | No
         late_rows(warehouse).append(batch.where(transactions.is_late(warehouse.rules.lookback)), step)
         deliveries = _valid_deliveries(batch, warehouse)
         sync_columns(table, deliveries)
-        table.upsert(new_leaders(_stored_for(batch, table, deliveries), deliveries, table.key, _first_landed()), step)
+        held = _stored_for(batch, table, deliveries)
+        table.upsert(new_leaders(held, deliveries, table.key, _first_landed(), sized_by=_ids_of(batch)), step)
 
     return start(stream, warehouse, "transaction_append", write, every)
 
@@ -114,6 +115,10 @@ def _first_landed() -> list[Column]:
     return [F.asc_nulls_first(LANDED_AT), *transactions.latest_first()]
 
 
+def _ids_of(batch: DataFrame) -> DataFrame:
+    return transactions.clean(batch).select("tran_id").where("tran_id IS NOT NULL")
+
+
 def _accounts_for(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
     return narrow_to(warehouse.accounts().select("account_id"), cleaned, "account_id")
 

@@ -10,6 +10,7 @@ from cofferlake.reports.queries import cash_flow_cube
 from cofferlake.silver import transactions
 from cofferlake.sources.declarations import TRANSACTION
 from cofferlake.sources.tables import Table
+from cofferlake.streaming.queries import stream_transaction_append
 from tests.bank import account, at, transaction, write_extracts
 from tests.compare import measured, plan_of, rows_of, values_of
 
@@ -105,3 +106,11 @@ def test_accounts_are_validated_in_place_while_few_are_unknown(
     screened = transactions.screen(cleaned, warehouse.accounts().select("account_id"))
     assert (measured(screened, "shuffleRecordsWritten") > 0) == is_shuffled
     assert values_of(screened, "reject_reason") == ["NEGATIVE_AMOUNT", *["UNKNOWN_ACCOUNT"] * 2, *[None] * 200]
+
+
+def test_a_large_batch_is_appended_in_small_tasks_even_with_a_hot_id(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cofferlake.operators.skew.ROWS_PER_TASK", 40)
+    copies = [transaction("T1", 99, landed_at=at(3))] * 300
+    stored = stream_transaction_append(spark, write_extracts(tmp_path, [account("A1"), *postings(500), *copies]))
+    assert rows_of(stored, "tran_id", "tran_amount") == sorted((f"T{number}", 10) for number in range(500))
+    assert max(values_of(stored.groupBy("_metadata.file_name").count(), "count")) < 60
