@@ -231,7 +231,7 @@ class Table:
         folder = _folder_prefix(version.number + 1) + uuid4().hex[:8]
         partition = [self.partitioned_by] if self.partitioned_by else []
         ordered = rows.sortWithinPartitions(*partition, *self.key) if partition or self.key else rows
-        ordered.write.parquet(f"{self.path}/{folder}", partitionBy=partition)
+        ordered.write.parquet(f"{self.path}/{folder}", partitionBy=partition, compression="zstd")
         paths = [f"{folder}/{name}" for name in self._files.names(f"{folder}/*=*")] if partition else [folder]
         small = [folder] if not partition and self._files.size(folder) < SMALL_WRITE_BYTES else []
         return replace(version, paths=version.paths + paths, small=version.small + small)

@@ -10,6 +10,7 @@ from cofferlake.reports.queries import cash_flow_cube
 from cofferlake.silver import transactions
 from cofferlake.sources.declarations import TRANSACTION
 from cofferlake.sources.tables import Table
+from cofferlake.storage import Folder
 from cofferlake.streaming.queries import stream_transaction_append
 from tests.bank import account, at, transaction, write_extracts
 from tests.compare import measured, plan_of, rows_of, values_of
@@ -114,3 +115,11 @@ def test_a_large_batch_is_appended_in_small_tasks_even_with_a_hot_id(spark, tmp_
     stored = stream_transaction_append(spark, write_extracts(tmp_path, [account("A1"), *postings(500), *copies]))
     assert rows_of(stored, "tran_id", "tran_amount") == sorted((f"T{number}", 10) for number in range(500))
     assert max(values_of(stored.groupBy("_metadata.file_name").count(), "count")) < 60
+
+
+def test_a_table_takes_less_room_than_a_plain_parquet_write(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("'TX' || lpad(id, 13, '0') AS tran_id")
+    rows.write.parquet(str(tmp_path / "plain"))
+    Table(spark, str(tmp_path / "table")).replace(rows)
+    folder = Folder(spark, str(tmp_path))
+    assert folder.size("table") < 0.7 * folder.size("plain")
