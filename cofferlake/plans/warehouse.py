@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -18,7 +18,7 @@ from cofferlake.silver import accounts, transactions
 from cofferlake.sources.declarations import ACCOUNT, TRANSACTION
 from cofferlake.sources.extracts import Source, landed_before
 from cofferlake.sources.tables import BeforePublish, Table
-from cofferlake.storage import Folder
+from cofferlake.storage import Folder, materialize
 
 # Up to this size, a second shuffle of the transactions costs less than the tiny files that it prevents.
 FEW_TRANSACTIONS_BYTES = 8 * 1024 * 1024
@@ -37,8 +37,11 @@ class Warehouse:
     source: Source
     root: str
     rules: Rules = field(default_factory=Rules)
+    computed_views: Mapping[str, DataFrame] = field(default_factory=dict, kw_only=True, compare=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.computed_views:
+            return self.computed_views[name]
         return self.table(name).read() if self.is_stored(name) else MODELS[name].derive(self)
 
     def table(self, name: str) -> Table:
@@ -92,6 +95,13 @@ class Warehouse:
         """The same warehouse with a source that has only what landed before `cutoff`."""
         return replace(self, source=landed_before(self.source, cutoff))
 
+    def with_views_computed(self, names: Iterable[str]) -> Warehouse:
+        """The same warehouse for a job that reads the named models often: their large views are computed once, now."""
+        views = {name: self[name] for name in set(names) if MODELS[name].is_view}
+        large = {name: rows for name, rows in views.items() if not fits_broadcast(rows)}
+        computed = concurrently(self.spark, materialize, large.values())
+        return replace(self, computed_views=dict(zip(large, computed, strict=True)))
+
     def accounts(self) -> DataFrame:
         """Silver accounts, for readers that can do without the two columns taken from the product."""
         return self["stg_account"] if self.is_stored("stg_account") else accounts.current(self.source(ACCOUNT))

@@ -21,6 +21,7 @@ def failures_table(warehouse: Warehouse) -> Table:
 @sampling_once()
 def store_failing_rows(warehouse: Warehouse, checks: Sequence[Check] = CHECKS) -> None:
     """Evaluate the checks and replace their stored rows, all in one step. Other checks keep theirs."""
+    warehouse = warehouse.with_views_computed(check.model for check in checks)
 
     def described(check: Check) -> DataFrame:
         return check.violations(warehouse[check.model], warehouse).select(

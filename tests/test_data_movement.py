@@ -6,13 +6,15 @@ from cofferlake.operators.changes import count_changes
 from cofferlake.plans import purge
 from cofferlake.plans.adhoc import open_warehouse
 from cofferlake.quality import reconcile
+from cofferlake.quality.failures import failing_rows, store_failing_rows
+from cofferlake.quality.suite import CHECKS, run_checks
 from cofferlake.reports.queries import cash_flow_cube
-from cofferlake.silver import transactions
+from cofferlake.silver import customers, transactions
 from cofferlake.sources.declarations import TRANSACTION
 from cofferlake.sources.tables import Table
 from cofferlake.storage import Folder
 from cofferlake.streaming.queries import stream_transaction_append
-from tests.bank import account, at, transaction, write_extracts
+from tests.bank import account, at, customer, transaction, write_extracts
 from tests.compare import measured, plan_of, rows_of, values_of
 
 
@@ -123,3 +125,14 @@ def test_a_table_takes_less_room_than_a_plain_parquet_write(spark, tmp_path):
     Table(spark, str(tmp_path / "table")).replace(rows)
     folder = Folder(spark, str(tmp_path))
     assert folder.size("table") < 0.7 * folder.size("plain")
+
+
+@pytest.mark.parametrize("job", [run_checks, store_failing_rows])
+def test_checks_clean_the_customers_once(warehouse_of, nothing_fits_broadcast, monkeypatch, job):
+    cleanings, clean = [], customers.clean
+    monkeypatch.setattr(customers, "clean", lambda raw: cleanings.append(raw) or clean(raw))
+    checks = [check for check in CHECKS if check.column == "cust_id" and check.model != "dim_customer"]
+    warehouse = warehouse_of(customer("C1"), customer(" c1"), account("A1"), account("A2", customer_id="C9"))
+    found = job(warehouse, checks)
+    assert len(cleanings) == 1
+    assert (sum(found.values()) if found else failing_rows(warehouse).count()) == 1
