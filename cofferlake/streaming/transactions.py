@@ -74,7 +74,8 @@ def maintain_daily_flows(stream: DataFrame, warehouse: Warehouse, every: str | N
 
         deliveries = _valid_deliveries(transactions.without_remarks(batch), warehouse)
         held = _stored_for(batch, counted, deliveries)
-        earlier = with_amounts_npr(new_leaders(held, deliveries, counted.key, _first_landed()), warehouse["fx_rates"])
+        first = new_leaders(held, deliveries, counted.key, _first_landed(), sized_by=_ids_of(batch))
+        earlier = with_amounts_npr(first, warehouse["fx_rates"])
         known = warehouse["dim_branch"].selectExpr("branch_id", "true AS has_branch")
         _log_leaders(counted, join_lookup(earlier, known, "branch_id", "left"), held, _first_landed(), step, restate)
 
@@ -95,7 +96,7 @@ def maintain_monthly_kpis(stream: DataFrame, warehouse: Warehouse, every: str |
 
         arrived = transactions.clean(transactions.without_remarks(batch)).where("tran_id IS NOT NULL")
         held, order = latest.read_for(arrived), transactions.latest_first()
-        newer = new_leaders(held, arrived, latest.key, order)
+        newer = new_leaders(held, arrived, latest.key, order, sized_by=arrived)
         screened = transactions.screen(newer, _accounts_for(arrived, warehouse), keys_from=arrived)
         directed = transactions.with_derived_columns(screened, warehouse.rules)
         _log_leaders(latest, with_amounts_npr(directed, warehouse["fx_rates"]), held, order, step, restate)

@@ -11,9 +11,11 @@ from cofferlake.quality.suite import CHECKS, run_checks
 from cofferlake.reports.queries import cash_flow_cube
 from cofferlake.silver import customers, transactions
 from cofferlake.sources.declarations import TRANSACTION
+from cofferlake.sources.extracts import parquet_stream
 from cofferlake.sources.tables import Table
 from cofferlake.storage import Folder
 from cofferlake.streaming.queries import stream_transaction_append
+from cofferlake.streaming.transactions import live_daily_flows, maintain_daily_flows
 from tests.bank import account, at, customer, transaction, write_extracts
 from tests.compare import measured, plan_of, rows_of, values_of
 
@@ -136,3 +138,14 @@ def test_checks_clean_the_customers_once(warehouse_of, nothing_fits_broadcast, m
     found = job(warehouse, checks)
     assert len(cleanings) == 1
     assert (sum(found.values()) if found else failing_rows(warehouse).count()) == 1
+
+
+def test_a_large_batch_of_daily_flows_is_counted_in_small_tasks(spark, tmp_path, nothing_fits_broadcast, monkeypatch):
+    monkeypatch.setattr("cofferlake.operators.skew.ROWS_PER_TASK", 25)
+    strays = [transaction("T1", 99, landed_at=at(3)), transaction("X1", account_id="A9")]
+    extracts = write_extracts(tmp_path, [account("A1"), *postings(500), *strays])
+    warehouse = open_warehouse(spark, extracts)
+    maintain_daily_flows(parquet_stream(spark, extracts, TRANSACTION), warehouse).awaitTermination()
+    assert rows_of(live_daily_flows(warehouse), "txn_count", "inflow_npr") == [(500, 5000)]
+    counted = warehouse.table_in("streams", "daily_flows_counted").read()
+    assert max(values_of(counted.groupBy("_metadata.file_name").count(), "count")) < 60
